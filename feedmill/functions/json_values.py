@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from feedmill.functions.missing import finite
 from feedmill.functions.text_forms import TEMPORAL_FORMS, format_text, parse_text
-from feedmill.functions.types import spark_type
+from feedmill.functions.types import let, spark_type
 
 # A type name, a dict of shapes for an object, or a one-element list of a shape for an array.
 Shape = str | Mapping[str, "Shape"] | list["Shape"]
@@ -35,10 +35,7 @@ def parse_document(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))).try_cast("array<variant>")
-    return F.transform(
-        F.array(framed),
-        lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == seal), F.get(pair, 0)),
-    )[0]
+    return let(framed, lambda pair: F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == seal), pair[0]))
 
 
 def is_object(value: Column) -> Column:

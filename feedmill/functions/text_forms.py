@@ -113,7 +113,8 @@ def format_text(value: Column, type_name: str, pattern: str | None = None, array
         raise ValueError(f"a number pattern looks like '0' or '0.000', not {pattern!r}")
     scale = len(pattern.partition(".")[2])
     fixed = value.try_cast(f"decimal(38,{scale})")
-    return F.when(fixed.isNotNull(), F.call_function("format_number", fixed, F.lit(pattern)))
+    # A cast is much faster, but may switch to an exponent beyond six decimals.
+    return fixed.cast("string") if scale <= 6 else F.call_function("format_number", fixed, F.lit(pattern))
 
 
 def _temporal_pattern(kind: str, compact: bool) -> str:

@@ -8,7 +8,7 @@ of nanoseconds; a MONTH is its first day; other times of day are intervals since
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -80,6 +80,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly expression once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def spark_type(name: str) -> T.DataType:
     """The Spark type of a type name such as ``LONG``, ``DOUBLE[]`` or ``DECIMAL(18,3)``."""
     name = name.upper()

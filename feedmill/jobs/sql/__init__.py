@@ -1,6 +1,7 @@
 """What the jobs compute, stated independently in DuckDB SQL. The tests hold each job to its statement.
 
-A statement reads the input tables by name. ``{{name}}`` stands for the text of ``shared/name.sql``.
+A statement reads the input tables by name. ``{{name}}`` stands for the text of ``shared/name.sql``,
+and ``{{name:argument}}`` for the same with the argument in place of every ``@``.
 """
 
 from __future__ import annotations
@@ -10,10 +11,20 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: statement(f"shared/{match[1]}").strip(), text)
+    return _expand(_read(name))
 
 
 def statement_names() -> list[str]:
     files = resources.files(__name__).iterdir()
     return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
+
+
+def _read(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip()
+
+
+def _expand(text: str) -> str:
+    def shared(match: re.Match) -> str:
+        return _expand(_read(f"shared/{match[1]}").replace("@", match[2] or ""))
+
+    return re.sub(r"\{\{(\w+)(?::(.*?))?\}\}", shared, text)

@@ -33,6 +33,16 @@ def presence(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     return words.agg(F.bit_or(_shift_left(1, F.col(number))).alias("mask"))
 
 
+def lowest_number() -> Column:
+    """The least number in a row of :func:`presence`."""
+    return F.col("word") * 64 + _lowest_free_bit(F.bitwise_not("mask"))
+
+
+def highest_number() -> Column:
+    """The greatest number in a row of :func:`presence`."""
+    return F.col("word") * 64 + _highest_bit(F.col("mask"))
+
+
 def merge_presence(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first.unionByName(second).groupBy(*keys, "word").agg(F.bit_or("mask").alias("mask"))
 
@@ -41,7 +51,7 @@ def missing_stretches(rows: DataFrame, keys: Sequence[str], number: str) -> Data
     """Every maximal stretch of numbers from 1 that is absent below a key's highest number."""
     words = presence(rows.where(F.col(number) >= 1), keys, number)
     mask, base = F.col("mask"), F.col("word") * 64
-    linked = scan(words, keys, ["word"], numbered_blocks(words, "word"), before=previous(base + _highest_bit(mask)))
+    linked = scan(words, keys, ["word"], numbered_blocks(words, "word"), before=previous(highest_number()))
     before = F.coalesce("before", F.lit(0))
     starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
     start_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get(starts, bit) == 1)

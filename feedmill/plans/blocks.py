@@ -63,9 +63,12 @@ def sampled_blocks(rows: DataFrame, columns: Sequence[str]) -> Column:
     return CutPoints(rows, columns).block()
 
 
-def numbered_blocks(rows: DataFrame, number: Column | str) -> Column:
-    """Blocks of an integer that is unique within its group. They take no pass over the data."""
-    return F.shiftright(number, block_bits(rows))
+def numbered_blocks(rows: DataFrame, number: Column | str, weight: int = 1) -> Column:
+    """Blocks of an integer that is unique within its group. They take no pass over the data.
+
+    ``weight`` says how many ordinary rows one of these rows is worth, to make blocks of large rows shorter.
+    """
+    return F.shiftright(number, max(block_bits(rows) - (weight.bit_length() - 1), 1))
 
 
 def block_bits(rows: DataFrame) -> int:

@@ -8,7 +8,6 @@ then all blocks run at once.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,6 +15,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -87,18 +87,18 @@ def apply_sequential(
 
     def summarize(block: pa.Table) -> pa.Table:
         summary = function.summarize(*inputs(block.sort_by(sort_keys, null_placement="at_start")))
-        return block.select(cell).slice(0, 1).append_column(_CARRIED, [[pickle.dumps(summary)]])
+        return block.select(cell).slice(0, 1).append_column(_CARRIED, [[cloudpickle.dumps(summary)]])
 
     def chain(summaries: pa.Table) -> pa.Table:
         summaries = summaries.sort_by(_BLOCK)
         state, incoming = function.initial, []
         for summary in summaries[_CARRIED].to_pylist():
-            incoming.append(pickle.dumps(state))
-            state = function.advance(state, pickle.loads(summary))
+            incoming.append(cloudpickle.dumps(state))
+            state = function.advance(state, cloudpickle.loads(summary))
         return summaries.select(cell).append_column(_CARRIED, [incoming])
 
     def run_block(block: pa.Table, seed: pa.Table) -> pa.Table:
-        state = pickle.loads(seed[_CARRIED][0].as_py()) if seed.num_rows else function.initial
+        state = cloudpickle.loads(seed[_CARRIED][0].as_py()) if seed.num_rows else function.initial
         return run(state, block.sort_by(sort_keys, null_placement="at_start").drop_columns(_BLOCK))[0]
 
     cuts = CutPoints(rows if sample is None else sample, [*keys, *order])

@@ -73,7 +73,7 @@ def shared_root(spark: SparkSession) -> str:
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     own = SharedPath(spark, f"file:{tempfile.mkdtemp(prefix='feedmill-')}")
-    own._fs.deleteOnExit(own._path)
+    _remove_at_exit(own)
     context.setCheckpointDir(own.qualified())
     return context.getCheckpointDir()
 
@@ -87,11 +87,12 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Cut lineage by writing the rows to the shared folder, so that they outlive any executor.
 
     Later passes read only the columns they need, and the planner sees the true size of the data
-    when it decides whether a join side is small enough to broadcast.
+    when it decides whether a join side is small enough to broadcast. The files go when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, f"scratch/{label}")
     rows.write.parquet(path)
+    _remove_at_exit(SharedPath(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -103,3 +104,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _remove_at_exit(own_folder: SharedPath) -> None:
+    own_folder._fs.deleteOnExit(own_folder._path)
