@@ -38,6 +38,11 @@ def from_micros(micros: Column) -> Column:
     return moment("1970-01-01") + microseconds(micros)
 
 
+def from_nanos(nanos: Column) -> Column:
+    """Nanoseconds since 1970 as a timestamp, floored to microseconds."""
+    return from_micros(quotient(nanos, 1000) - (nanos % 1000 < 0).cast("int"))
+
+
 def packed_date(packed: Column) -> Column:
     """The date of an integer ``yyyyMMdd``; null if there is no such day."""
     text = F.concat_ws(

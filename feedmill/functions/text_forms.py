@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedmill.functions.missing import finite
-from feedmill.functions.temporal import from_micros, microseconds, moment, packed_date, quotient
+from feedmill.functions.temporal import from_nanos, microseconds, moment, packed_date, quotient
 from feedmill.functions.types import spark_type
 
 INTEGER = r"-?[0-9]+"
@@ -151,7 +151,7 @@ def _format_temporal(value: Column, kind: str, pattern: str | None) -> Column:
     extra_nanos = F.lit(0)
     if kind.startswith("NANO"):
         extra_nanos = F.pmod(value, F.lit(1000))
-        value = from_micros(quotient(value - extra_nanos, 1000))
+        value = from_nanos(value)
     elif not date_form:
         value = moment("1970-01-01") + value
     # Spark's date_format goes through the session's time zone, which shifts times in a daylight-saving gap.

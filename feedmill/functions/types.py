@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 Schema = Mapping[str, str] | Iterable[tuple[str, str]]
 
@@ -65,6 +66,7 @@ _ARROW_TYPES = {
     "time32[ms]": "TIME",
     "time64[ns]": "NANOTIME",
 }
+_ARROW_TYPES_WIDENED = {"halffloat": "FLOAT", "date64[ms]": "TIMESTAMP", "time64[us]": "TIME"}
 
 _DECIMAL = re.compile(r"DECIMAL\((\d+), ?(\d+)\)")
 _CONVERTIBLE = (
@@ -152,6 +154,14 @@ def arrow_type_name(arrow_type: pa.DataType) -> str:
     return _ARROW_TYPES.get(str(arrow_type), "VOID")
 
 
+def loaded_type(arrow_type: pa.DataType) -> T.DataType:
+    """The Spark type that an Arrow type loads as. Types without a name here take Spark's own mapping."""
+    if pa.types.is_list(arrow_type) or pa.types.is_large_list(arrow_type):
+        return T.ArrayType(loaded_type(arrow_type.value_type))
+    name = _ARROW_TYPES_WIDENED.get(str(arrow_type)) or arrow_type_name(arrow_type)
+    return from_arrow_type(arrow_type, prefer_timestamp_ntz=True) if name == "VOID" else spark_type(name)
+
+
 def convert_arrow(values: pa.Array | pa.ChunkedArray, target: pa.DataType) -> pa.Array | pa.ChunkedArray:
     """Convert stored values to a type that Spark holds.
 
