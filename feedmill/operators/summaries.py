@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.plans.storage import materialize
-
-_ROOM_FOR_COPIES = 32
+from feedmill.plans.skew import first_distinct
 
 
 def minmax(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -21,14 +19,6 @@ def minmax(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Data
 
 
 def top_distinct(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` distinct rows in a total order, with their ``place`` from 1.
-
-    Removing copies first would shuffle the whole table. A heap per task finds a somewhat longer
-    list without a shuffle, and only if copies crowd that list is the whole table made distinct.
-    """
-    if count < 0:
-        raise ValueError("the number of rows must not be negative")
-    leading = materialize(rows.orderBy(*order).limit(count * _ROOM_FOR_COPIES).distinct(), "leading")
-    candidates = leading if leading.count() >= count else rows.distinct()
-    best = candidates.orderBy(*order).limit(count)
+    """The first ``count`` distinct rows in a total order, with their ``place`` from 1."""
+    best = first_distinct(rows, order, count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), *rows.columns)

@@ -9,10 +9,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.plans.storage import materialize
 from feedmill.session import block_rows
 
 MAX_HOT_KEYS = 10_000
 _SAMPLES_PER_HOT_KEY = 16
+_ROOM_FOR_COPIES = 4
 
 
 class HotKeys:
@@ -83,6 +85,19 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], c
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
+def first_distinct(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` distinct rows in a total order.
+
+    Removing copies first would shuffle the whole table. A heap per task finds a somewhat longer
+    list without a shuffle, and only if copies crowd that list is the whole table made distinct.
+    """
+    if count < 0:
+        raise ValueError("the number of rows must not be negative")
+    leading = materialize(rows.orderBy(*order).limit(count * _ROOM_FOR_COPIES).distinct(), "leading")
+    candidates = leading if leading.count() >= count else rows.distinct()
+    return candidates.orderBy(*order).limit(count)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use all cores for costly per-row work on a small scan. Large scans pass without a shuffle.
 

@@ -3,24 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyarrow import feather
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmill.functions.missing import MISSING_MARKERS
-from feedmill.plans.storage import SharedPath
-from feedmill.sinks.task_files import atomic_file
+from feedmill.sinks.task_files import write_files
 from feedmill.sources.containers import mat_bytes
 
 PARQUET_COMPRESSIONS = ("snappy", "gzip", "zstd")
 ORC_COMPRESSIONS = ("snappy", "zlib", "zstd")
 FEATHER_COMPRESSIONS = ("uncompressed", "lz4", "zstd")
 
-_FEATHER_FILE_BYTES = 128 << 20
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -59,44 +56,19 @@ def save_feather(
     level: int | None = None,
     dictionary_columns: Sequence[str] = (),
 ) -> None:
-    """Feather 2 files, each with dictionaries of its own so that it can be read alone.
-
-    Tasks write under hidden names and report them. Only the files of attempts that Spark accepted are
-    then given their real names, so retried and speculative tasks leave no rows behind.
-    """
+    """Feather 2 files, each with dictionaries of its own so that it can be read alone."""
     compression = _checked(compression, FEATHER_COMPRESSIONS)
-    if level is not None and level not in _levels(compression):
+    if level is not None and not 1 <= level <= _highest_level(compression):
         raise ValueError(f"{compression} has no compression level {level}")
     if unknown := [name for name in dictionary_columns if name not in rows.columns]:
         raise ValueError(f"unknown dictionary columns {unknown}")
-    spark = rows.sparkSession
-    root = SharedPath(spark, folder).qualified()
-    if SharedPath(spark, root).exists():
-        raise FileExistsError(root)
 
-    def write(table: pa.Table) -> str:
+    def write(table: pa.Table, file: pa.NativeFile) -> None:
         for name in dictionary_columns:
             table = table.set_column(table.column_names.index(name), name, table[name].dictionary_encode())
-        name = f"part-{uuid.uuid4().hex}.feather"
-        with atomic_file(f"{root}/.{name}") as file:
-            feather.write_feather(table, file, compression, level)
-        return name
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, waiting, size = [], [], 0
-        for batch in batches:
-            waiting.append(batch)
-            size += batch.nbytes
-            if size >= _FEATHER_FILE_BYTES:
-                names.append(write(pa.Table.from_batches(waiting)))
-                waiting, size = [], 0
-        if waiting:
-            names.append(write(pa.Table.from_batches(waiting)))
-        yield pa.record_batch({"name": pa.array(names, pa.string())})
-
-    written = [row.name for row in rows.mapInArrow(write_partition, "name string").collect()]
-    for name in written or [write(to_arrow_schema(rows.schema).empty_table())]:
-        SharedPath(spark, f"{root}/.{name}").publish_as(SharedPath(spark, f"{root}/{name}"))
+        feather.write_feather(table, file, compression, level)
+
+    write_files(rows, folder, ".feather", write)
 
 
 def to_mat_objects(rows: DataFrame, object_key: Column, order: Sequence[str]) -> DataFrame:
@@ -123,7 +95,5 @@ def _checked(compression: str, known: Sequence[str]) -> str:
     return compression.lower()
 
 
-def _levels(compression: str) -> range:
-    if compression == "uncompressed":
-        return range(0)
-    return range(max(pa.Codec.minimum_compression_level(compression), 1), pa.Codec.maximum_compression_level(compression) + 1)
+def _highest_level(compression: str) -> int:
+    return 0 if compression == "uncompressed" else pa.Codec.maximum_compression_level(compression)

@@ -5,11 +5,17 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from feedmill.plans.storage import SharedPath
+
+_FILE_BYTES = 128 << 20
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -37,3 +43,37 @@ def atomic_file(uri: str) -> Iterator[pa.NativeFile]:
     with file_system.open_output_stream(draft, compression=None) as stream:
         yield stream
     file_system.move(draft, path)
+
+
+def write_files(rows: DataFrame, folder: str, suffix: str, write: Callable[[pa.Table, pa.NativeFile], object]) -> None:
+    """Write rows into a new folder, calling ``write`` for each file with a bounded table.
+
+    Tasks write under hidden names and report them. Only the files of attempts that Spark accepted are
+    then given their real names, so retried and speculative tasks leave no rows behind.
+    """
+    spark = rows.sparkSession
+    root = SharedPath(spark, folder).qualified()
+    if SharedPath(spark, root).exists():
+        raise FileExistsError(root)
+
+    def write_hidden(table: pa.Table) -> str:
+        name = f"part-{uuid.uuid4().hex}{suffix}"
+        with atomic_file(f"{root}/.{name}") as file:
+            write(table, file)
+        return name
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, waiting, size = [], [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= _FILE_BYTES:
+                names.append(write_hidden(pa.Table.from_batches(waiting)))
+                waiting, size = [], 0
+        if waiting:
+            names.append(write_hidden(pa.Table.from_batches(waiting)))
+        yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+    accepted = [row.name for row in rows.mapInArrow(write_partition, "name string").collect()]
+    for name in accepted or [write_hidden(to_arrow_schema(rows.schema).empty_table())]:
+        SharedPath(spark, f"{root}/.{name}").publish_as(SharedPath(spark, f"{root}/{name}"))
