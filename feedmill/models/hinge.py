@@ -19,6 +19,9 @@ from feedmill.models.passes import RowMatrices
 
 MAX_PASSES = 200
 
+# Training goes on at least until less than this share of the objective is left to gain.
+OBJECTIVE_GAP = 0.001
+
 # The fractions of a proposed step whose loss each pass measures; the last is no step at all.
 _FRACTIONS = np.r_[0.5 ** np.arange(0, 4, 0.5), 0.25 ** np.arange(2, 10), 0.0]
 _NARROWING = 4
@@ -30,7 +33,8 @@ class HingeLoss:
 
     For a ``positive`` class, u = m - y * f with y = 1 for its rows and -1 for others. Without one the
     label is a target, and each row has the two hinges u = m ± (label - f). The margin m is given, or
-    is learned if it has a price.
+    is learned if it has a price. A ``tolerance`` bounds how far any row may break its optimality
+    condition, which is the width of the smoothing.
     """
 
     basis: Basis
@@ -39,6 +43,7 @@ class HingeLoss:
     positive: float | None = None
     bias_price: float = 0.0
     margin_price: float | None = None
+    tolerance: float | None = None
 
     def measure(self, design: np.ndarray, labels: np.ndarray, trial: _Trial) -> np.ndarray:
         """The smoothed loss along a step and, at its end, the smoothing's excess, the gradient and the Hessian."""
@@ -70,13 +75,12 @@ class _Trial:
     next_width: float
 
 
-def minimize(rows: RowMatrices, losses: Sequence[HingeLoss], width: float, tolerance: float) -> list[np.ndarray]:
+def minimize(rows: RowMatrices, losses: Sequence[HingeLoss], width: float) -> list[np.ndarray]:
     """For each loss, the landmark coefficients followed by the bias and the margin.
 
-    Rows hold the features and then the label. ``width`` is the first smoothing, about the size of the
-    labels, and ``tolerance`` the share of the objective that may be left to gain.
+    Rows hold the features and then the label. ``width`` is the first smoothing, about the size of the labels.
     """
-    searches = [_Search(loss, width, tolerance) for loss in losses]
+    searches = [_Search(loss, width) for loss in losses]
     for _ in range(MAX_PASSES):
         active = [search for search in searches if not search.done]
         if not active:
@@ -98,10 +102,9 @@ def minimize(rows: RowMatrices, losses: Sequence[HingeLoss], width: float, toler
 class _Search:
     """Newton's method on one loss, in whitened weights followed by the bias and the margin."""
 
-    def __init__(self, loss: HingeLoss, width: float, tolerance: float):
+    def __init__(self, loss: HingeLoss, width: float):
         self.loss, self.done = loss, False
         self._width = self._next_width = width
-        self._tolerance = tolerance
         whitening = loss.basis.whitening()
         self._expand = np.pad(whitening, (0, 2))
         self._expand[-2:, -2:] = np.eye(2)
@@ -133,12 +136,16 @@ class _Search:
         self._step = np.zeros_like(self._point)
         self._step[free] = -np.linalg.solve(hessian[free, free], gradient[free])
         expected_gain = -gradient @ self._step / 2
-        allowed = self._tolerance * max(abs(objectives[0]), 1e-6)
-        self.done = expected_gain + excess <= allowed
-        if expected_gain < excess and excess > allowed / 2:
-            self._next_width = self._width / _NARROWING
+        self._narrow_or_stop(expected_gain, excess, OBJECTIVE_GAP * max(abs(objectives[0]), 1e-6))
         return rest
 
+    def _narrow_or_stop(self, expected_gain: float, excess: float, allowed: float) -> None:
+        is_solved = expected_gain <= excess + allowed * 1e-6
+        is_sharp = self.loss.tolerance is None or (is_solved and self._width <= self.loss.tolerance)
+        self.done = is_sharp and expected_gain + excess <= allowed
+        if is_solved and (excess > allowed / 2 or not is_sharp):
+            self._next_width = self._width / _NARROWING
+
 
 def _excess(hinges: np.ndarray, width: float) -> np.ndarray:
     """What smoothing adds to a sum of hinges: it replaces each by a parabola within ``width`` of its corner."""

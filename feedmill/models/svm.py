@@ -6,6 +6,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -40,6 +41,8 @@ class SvmParams:
     """The usual parameters and defaults; ``gamma`` defaults to one over the number of features.
 
     ``landmarks`` is the width of the kernel's approximation. With as many as there are rows it is exact.
+    Training stops within 0.1% of the least objective. With a ``tolerance`` it goes on, as exact solvers do,
+    until no row breaks its optimality condition by more than that, which takes a few times as many passes.
     """
 
     form: str = "c_svc"
@@ -50,7 +53,7 @@ class SvmParams:
     gamma: float | None = None
     coef0: float = 0.0
     degree: int = 3
-    tolerance: float = 0.001
+    tolerance: float | None = None
     landmarks: int = 256
 
     def __post_init__(self) -> None:
@@ -62,7 +65,7 @@ class SvmParams:
             "epsilon must not be negative": self.epsilon >= 0,
             "gamma must be positive": self.gamma is None or self.gamma > 0,
             "degree must be at least 1": self.degree >= 1,
-            "tolerance must be positive": self.tolerance > 0,
+            "tolerance must be positive": self.tolerance is None or self.tolerance > 0,
             f"landmarks must lie between 1 and {MAX_LANDMARKS}": 1 <= self.landmarks <= MAX_LANDMARKS,
         }
         if broken := [rule for rule, holds in rules.items() if not holds]:
@@ -154,8 +157,7 @@ def fit_svms(
     width = (spread_of_target or 1.0) if "regression" in tasks else 2.0
     columns = [value.alias(f"x{index}") for index, value in enumerate([*scaling.columns(), target])]
     with row_matrices(spread(rows.select(*columns))) as matrices:
-        tolerance = min(params.tolerance for params in candidates)
-        solutions = iter(minimize(matrices, [loss for group in losses for loss in group], width, tolerance))
+        solutions = iter(minimize(matrices, [loss for group in losses for loss in group], width))
 
     models = []
     for params, group in zip(candidates, losses):
@@ -179,14 +181,14 @@ def _draw_landmarks(rows: DataFrame, scaling: Scaling, candidates: Sequence[SvmP
 
 
 def _losses(params: SvmParams, basis: Basis, classes: list, count: int) -> list[HingeLoss]:
-    nu_cost = 1 / (params.nu * count)
+    loss, nu_cost = partial(HingeLoss, basis, tolerance=params.tolerance), 1 / (params.nu * count)
     if params.form == "one_class":
-        return [HingeLoss(basis, nu_cost, margin=0.0, positive=1.0, bias_price=1.0)]
+        return [loss(nu_cost, margin=0.0, positive=1.0, bias_price=1.0)]
     if params.form == "epsilon_svr":
-        return [HingeLoss(basis, params.c, margin=-params.epsilon)]
+        return [loss(params.c, margin=-params.epsilon)]
     if params.form == "nu_svr":
-        return [HingeLoss(basis, params.c, margin=0.0, margin_price=-params.c / nu_cost)]
+        return [loss(params.c, margin=0.0, margin_price=-params.c / nu_cost)]
     positives = classes if len(classes) > 2 else classes[-1:]
     if params.form == "nu_svc":
-        return [HingeLoss(basis, nu_cost, margin=0.0, positive=positive, margin_price=-1.0) for positive in positives]
-    return [HingeLoss(basis, params.c, margin=1.0, positive=positive) for positive in positives]
+        return [loss(nu_cost, margin=0.0, positive=positive, margin_price=-1.0) for positive in positives]
+    return [loss(params.c, margin=1.0, positive=positive) for positive in positives]

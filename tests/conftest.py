@@ -3,6 +3,7 @@ import os
 import pytest
 
 from feedmill.session import BLOCK_ROWS, DEFAULT_BLOCK_ROWS, session_settings
+from tests.hostile_tables import write_tables
 from tests.support import start_session
 
 
@@ -31,3 +32,14 @@ def any_block_size(request, spark):
     """Runs a test twice: as small data runs, and with every group treated as too large for one task."""
     with session_settings(spark, {BLOCK_ROWS: str(request.param)}):
         yield request.param
+
+
+@pytest.fixture
+def tiny_blocks(spark):
+    with session_settings(spark, {BLOCK_ROWS: "8"}):
+        yield
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory, small_data_dir):
+    return write_tables(tmp_path_factory.mktemp("hostile"), like=small_data_dir)

@@ -70,3 +70,11 @@ def _close(got, wanted, tolerance: float) -> bool:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
+
+
+def objects_of(spark: SparkSession, contents: dict[str, bytes | None]) -> DataFrame:
+    return spark.createDataFrame(contents.items(), "object_key string, content binary")
+
+
+def stored_objects(data_dir: str, suffix: str = "") -> list[tuple[str, bytes | None]]:
+    return tuples(run_sql(f"SELECT object_key, content FROM bucket_objects WHERE ends_with(object_key, '{suffix}')", data_dir))
