@@ -46,7 +46,7 @@ class HingeLoss:
     tolerance: float | None = None
 
     def measure(self, design: np.ndarray, labels: np.ndarray, trial: _Trial) -> np.ndarray:
-        """The smoothed loss along a step and, at its end, the smoothing's excess, the gradient and the Hessian."""
+        """The smoothed loss, the smoothing's excess and the gradient along a step, and the Hessian at its end."""
         ends = np.column_stack([trial.start, trial.step])
         decisions = design @ ends[:-2] + ends[-2]
         if self.positive is None:
@@ -56,15 +56,19 @@ class HingeLoss:
         start, change = (ends[-1] - sign[:, None] * decisions[rows]).T
         start = start + sign * labels[rows] if self.positive is None else start
 
-        along = start + _FRACTIONS[:, None] * change
+        along, width = start + _FRACTIONS[:, None] * change, trial.next_width
         losses = np.maximum(along, 0).sum(axis=1) + _excess(along, trial.width)
-        end, width = along[0], trial.next_width
-        slope, bending = np.clip((end + width) / (2 * width), 0, 1), np.abs(end) < width
-        pull = np.bincount(rows, -sign * slope)
-        bent = np.column_stack([design[rows[bending]], np.ones(bending.sum()), -sign[bending]])
-        hessian = bent.T @ bent / (2 * width)
-        gradient = [pull @ design, [pull.sum(), slope.sum()]]
-        return self.cost * np.concatenate([losses, [_excess(end, width)], *gradient, hessian.ravel()])
+        slopes = np.clip((along + width) / (2 * width), 0, 1)
+        pulls = (-sign * slopes).reshape(len(along), -1, len(labels)).sum(axis=1)
+        gradients = np.column_stack([pulls @ design, pulls.sum(axis=1), slopes.sum(axis=1)])
+
+        # A row that the step throws right across its corner counts too, which keeps the next step from doing the same.
+        crossing = np.abs(slopes[0] - slopes[-1]) // 1 / np.maximum(np.abs(change), width)
+        curvature = np.where(np.abs(along[0]) < width, 1 / (2 * width), crossing)
+        bends = curvature > 0
+        bent = np.column_stack([design[rows[bends]], np.ones(bends.sum()), -sign[bends]])
+        bent *= np.sqrt(curvature[bends, None])
+        return self.cost * np.concatenate([losses, _excess(along, width), gradients.ravel(), (bent.T @ bent).ravel()])
 
 
 @dataclass(frozen=True)
@@ -112,31 +116,30 @@ class _Search:
         self._prices = np.r_[np.zeros(whitening.shape[1]), loss.bias_price, loss.margin_price or 0]
         self._point = np.r_[np.zeros(whitening.shape[1] + 1), loss.margin]
         self._step = np.zeros_like(self._point)
+        self._curvature = 0.0
 
     def trial(self) -> _Trial:
         return _Trial(self._expand @ self._point, self._expand @ self._step, self._width, self._next_width)
 
     def advance(self, totals: np.ndarray) -> np.ndarray:
         """Use this search's part of a pass's totals, and return the rest."""
-        size = len(self._expand)
-        losses, [excess], gradient, hessian, rest = np.split(totals, np.cumsum([len(_FRACTIONS), 1, size, size * size]))
+        size, count = len(self._expand), len(_FRACTIONS)
+        losses, excesses, gradients, hessian, rest = np.split(totals, np.cumsum([count, count, count * size, size**2]))
         points = self._point + _FRACTIONS[:, None] * self._step
         objectives = losses + points**2 @ self._penalty / 2 + points @ self._prices
-        gains = objectives[-1] - objectives
-        if gains[0] < gains.max() / 2:
-            self._step = self._step * _FRACTIONS[gains.argmax()]
-            return rest
-
-        self._point, self._width = points[0], self._next_width
-        gradient = self._expand.T @ gradient + self._penalty * self._point + self._prices
-        hessian = self._expand.T @ hessian.reshape(size, size) @ self._expand
+        best = objectives.argmin()
+        self._point, self._width = points[best], self._next_width
+        gradient = self._expand.T @ gradients.reshape(count, size)[best] + self._penalty * self._point + self._prices
+        measured = self._expand.T @ hessian.reshape(size, size) @ self._expand
+        # The Hessian was measured at the end of the step, so a step cut short keeps part of the earlier one.
+        self._curvature = measured + (1 - _FRACTIONS[best]) * self._curvature
         # Bias and margin have no penalty, so they get a trace of curvature for when no row bends.
-        hessian += np.diag(np.where(self._penalty > 0, 1, self.loss.cost / self._width / 100))
+        hessian = self._curvature + np.diag(np.where(self._penalty > 0, 1, self.loss.cost / self._width / 100))
         free = slice(None, -1 if self.loss.margin_price is None else None)
         self._step = np.zeros_like(self._point)
         self._step[free] = -np.linalg.solve(hessian[free, free], gradient[free])
         expected_gain = -gradient @ self._step / 2
-        self._narrow_or_stop(expected_gain, excess, OBJECTIVE_GAP * max(abs(objectives[0]), 1e-6))
+        self._narrow_or_stop(expected_gain, excesses[best], OBJECTIVE_GAP * max(abs(objectives[best]), 1e-6))
         return rest
 
     def _narrow_or_stop(self, expected_gain: float, excess: float, allowed: float) -> None:
