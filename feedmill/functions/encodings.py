@@ -46,8 +46,11 @@ def percent_encode(text: Column) -> Column:
 
 def query_string(entries: Column) -> Column:
     """An array of ``struct<key, value>``, such as ``map_entries`` gives, as ``key=value&...``."""
-    pairs = F.transform(entries, lambda pair: F.concat(percent_encode(pair.key), F.lit("="), percent_encode(pair.value)))
-    return F.array_join(pairs, "&")
+
+    def pair(entry: Column) -> Column:
+        return F.concat(percent_encode(entry.key), F.lit("="), percent_encode(entry.value))
+
+    return F.array_join(F.transform(entries, pair), "&")
 
 
 def query_entries(query: Column) -> Column:

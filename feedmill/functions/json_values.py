@@ -13,6 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedmill.functions.codes import translate
 from feedmill.functions.missing import finite
 from feedmill.functions.text_forms import TEMPORAL_FORMS, format_text, parse_text
 from feedmill.functions.types import let, spark_type
@@ -20,6 +21,17 @@ from feedmill.functions.types import let, spark_type
 # A type name, a dict of shapes for an object, or a one-element list of a shape for an array.
 Shape = str | Mapping[str, "Shape"] | list["Shape"]
 
+# The kind of JSON value behind each type that Spark gives to a parsed one.
+_KINDS = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+}
+
 
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last of two equal keys win, as JSON parsers do. Spark only offers this per session."""
@@ -47,6 +59,16 @@ def elements(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
+def members(value: Column) -> Column:
+    """The members of a JSON object as a map of variants; null for anything else."""
+    return value.try_cast("map<string,variant>")
+
+
+def kind_of(value: Column) -> Column:
+    """Which of JSON's six kinds a value is."""
+    return translate(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0), _KINDS, F.lit("null"))
+
+
 def member(value: Column, key: str) -> Column:
     """The member of a JSON object with exactly that key; null if there is none."""
     quote = "'" if '"' in key else '"'
@@ -64,7 +86,7 @@ def typed(value: Column, shape: Shape) -> Column:
     data_type = spark_type(shape)
     kind = F.schema_of_variant(value)
     if _is_quoted(shape):
-        return parse_text(F.when(kind == "STRING", value.try_cast("string")), shape)
+        return let(F.when(kind == "STRING", value.try_cast("string")), lambda text: parse_text(text, shape))
     if isinstance(data_type, T.BooleanType):
         return F.when(kind == "BOOLEAN", value.try_cast(data_type))
     if isinstance(data_type, T.IntegralType):

@@ -83,7 +83,8 @@ class FunctionRegistry:
         def apply(groups: pa.Array) -> pa.Array:
             columns = [values.to_numpy(zero_copy_only=False) for values in groups.values.flatten()]
             spans = pairwise(groups.offsets.to_pylist())
-            return pa.array([function(*[values[start:stop] for values in columns]) for start, stop in spans], arrow_type)
+            results = [function(*[values[start:stop] for values in columns]) for start, stop in spans]
+            return pa.array(results, arrow_type)
 
         fields = [F.col(argument).alias(f"argument{index}") for index, argument in enumerate(arguments)]
         return apply(F.collect_list(F.struct(*fields)))

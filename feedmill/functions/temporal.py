@@ -26,7 +26,7 @@ def microseconds(count: Column) -> Column:
 
 
 def interval_micros(interval: Column) -> Column:
-    return (interval.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    return quotient(interval, microseconds(F.lit(1)))
 
 
 def to_micros(timestamp: Column) -> Column:
@@ -45,13 +45,10 @@ def from_nanos(nanos: Column) -> Column:
 
 def packed_date(packed: Column) -> Column:
     """The date of an integer ``yyyyMMdd``; null if there is no such day."""
-    text = F.concat_ws(
-        "-",
-        F.lpad(quotient(packed, 10_000).cast("string"), 4, "0"),
-        (quotient(packed, 100) % 100).cast("string"),
-        (packed % 100).cast("string"),
-    )
-    return F.when(packed.between(1_01_01, 9999_12_31), text.try_cast("date"))
+    year, month, day = quotient(packed, 10_000), quotient(packed, 100) % 100, (packed % 100).cast("int")
+    first_day = F.make_date(F.when(year.between(1, 9999), year), F.when(month.between(1, 12), month), F.lit(1))
+    date = F.date_add(first_day, day - 1)
+    return F.when(F.dayofmonth(date) == day, date)
 
 
 def packed_millis(packed: Column) -> Column:

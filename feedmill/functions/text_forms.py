@@ -131,7 +131,7 @@ def _temporal_pattern(kind: str, compact: bool) -> str:
 
 def _parse_temporal(text: Column, kind: str, compact: bool) -> Column:
     if kind in ("DATETIME", "TIMESTAMP") and not compact:
-        standard = F.concat(F.translate(text.substr(1, 10), ".", "-"), text.substr(11, 13))
+        standard = F.concat(F.replace(text.substr(1, 10), F.lit("."), F.lit("-")), text.substr(11, 13))
         return F.when(has_form(text, _temporal_pattern(kind, compact)), standard.try_cast("timestamp_ntz"))
     parts = temporal_parts(text, kind, compact)
     day, nanos = parts["day"], parts["nanos"]

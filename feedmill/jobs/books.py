@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.jobs.feeds import read_feeds
-from feedmill.operators import depth, order_life, queues
+from feedmill.operators import depth, order_life, queues, snapshots
 from feedmill.plans.storage import new_folder
 from feedmill.sinks.partitioned import Table
 from feedmill.sources.tables import read_table
@@ -20,6 +20,11 @@ def order_state_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_life.write_state_log(*read_feeds(spark, data_dir), log, unknown_ops).read()
 
 
+def order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's final status, filled quantity and cost: the backfill of the live status table."""
+    return order_life.last_steps(_steps(*read_feeds(spark, data_dir)))
+
+
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states that each order went through, and when."""
     return order_life.histories(_steps(*read_feeds(spark, data_dir)))
@@ -50,21 +55,18 @@ def book_depth_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incremental depth feed: every change of every price level, with running totals."""
-    orders, trades = read_feeds(spark, data_dir)
-    return depth.level_changes(_steps(orders, trades), depth.time_blocks(orders))
+    return depth.level_changes(_steps(*read_feeds(spark, data_dir)))
 
 
 def book_depth_replay(spark: SparkSession, data_dir: str, book_depth: int = depth.DEFAULT_DEPTH) -> DataFrame:
     """A table of the best levels of each book at every time at which they changed."""
-    orders, trades = read_feeds(spark, data_dir)
-    snapshots = depth.depth_snapshots(_steps(orders, trades), depth.time_blocks(orders), book_depth)
-    return Table(spark, new_folder(spark, "book-depth")).append(snapshots).read()
+    books = snapshots.depth_snapshots(_steps(*read_feeds(spark, data_dir)), book_depth)
+    return Table(spark, new_folder(spark, "book-depth")).append(books).read()
 
 
 def bbo_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a symbol's best bid or best offer."""
-    orders, trades = read_feeds(spark, data_dir)
-    return depth.best_quotes(_steps(orders, trades), depth.time_blocks(orders))
+    return snapshots.best_quotes(_steps(*read_feeds(spark, data_dir)))
 
 
 def price_time_rank(spark: SparkSession, data_dir: str) -> DataFrame:

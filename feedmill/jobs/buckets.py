@@ -110,6 +110,11 @@ def rowgroup_map_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collections and the fields of their documents, as a start for writing a schema."""
+    return documents.field_catalog(_objects(spark, data_dir))
+
+
 def document_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and finished repairs as a flat typed table."""
 

@@ -20,7 +20,8 @@ def all_jobs() -> dict[str, Job]:
     for entry in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
         for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
             signature = inspect.signature(function)
-            is_job = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+            takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+            is_job = takes_folder and signature.return_annotation == "DataFrame"
             if is_job and function.__module__ == entry.name and not name.startswith("_"):
                 found[name] = function
     return found

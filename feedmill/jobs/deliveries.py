@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from feedmill.jobs import payloads
 from feedmill.operators.ticks import TICK, unit_price
 from feedmill.operators.topics import topic_matches
-from feedmill.plans.skew import spread
+from feedmill.plans.parallelism import spread
 from feedmill.plans.storage import SharedPath, new_folder
 from feedmill.sinks import key_value
+from feedmill.sinks.arrow_messages import from_arrow_payloads, to_arrow_payloads
 from feedmill.sinks.partitioned import Table
 from feedmill.sinks.publish import CsvPublisher, encode, publish, row_messages
 from feedmill.sources.message_log import MESSAGE
@@ -48,6 +49,13 @@ def publish_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("topic", F.col("msg_offset").alias("reading_id"), "msg_key", "payload")
 
 
+def publish_arrow_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes sent as Arrow payloads, which lose no value or type, and as a subscriber decodes them."""
+    quotes = read_table(spark, data_dir, "quote_snapshots")
+    log = Table(spark, new_folder(spark, "quote-log")).append(to_arrow_payloads(quotes, dictionary_columns=["phase"]))
+    return from_arrow_payloads(log.read(), quotes.schema)
+
+
 def kv_batch_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A key-value store holding the latest payload of every message key."""
     store = _new_store(spark)

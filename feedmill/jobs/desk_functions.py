@@ -23,7 +23,10 @@ def median_by_volume(prices: np.ndarray, volumes: np.ndarray) -> int:
 
 
 def _run_average(average: float | None, prices: np.ndarray) -> tuple[list[float], float]:
-    steps = accumulate(prices.astype(float).tolist(), lambda old, new: KEPT_SHARE * old + NEW_SHARE * new, initial=average)
+    def blend(old: float, new: float) -> float:
+        return KEPT_SHARE * old + NEW_SHARE * new
+
+    steps = accumulate(prices.astype(float).tolist(), blend, initial=average)
     averages = list(steps)[-len(prices) :]
     return averages, averages[-1]
 

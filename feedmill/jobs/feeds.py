@@ -18,7 +18,7 @@ def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of sequence numbers that were never captured, so that they can be requested again."""
-    return ticks.find_gaps(ticks.both_feeds(*read_feeds(spark, data_dir), [*ticks.TICK, "received_at"]))
+    return ticks.find_gaps(_receipts(spark, data_dir))
 
 
 def sequence_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,19 @@ def daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.with_daily_index(captured.distinct(), SESSION_START, sample=captured).drop("arrival_day")
 
 
+def tick_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick with its exchange time and its delay, to find the ticks behind a bad percentile."""
+    return ticks.with_latency(_receipts(spark, data_dir).distinct()).drop("packed_time")
+
+
 def feed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long ticks took from the exchange to the capture, per channel and day."""
-    captured = ticks.both_feeds(*read_feeds(spark, data_dir), [*ticks.TICK, "packed_time", "received_at"])
-    return ticks.latency_summary(captured.distinct())
+    return ticks.latency_summary(_receipts(spark, data_dir).distinct())
+
+
+def feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feed and market delivered per day: rows, repeats, and the first and last receipt."""
+    return ticks.capture_status(_receipts(spark, data_dir))
 
 
 def feed_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +69,7 @@ def top_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     amount = ticks.trade_amount(F.col("price"), F.col("quantity")).alias("amount")
     trades = read_table(spark, data_dir, "tick_trades").select(*ticks.TICK, "symbol", amount)
     return summaries.top_distinct(trades, [F.desc("amount"), "trade_date", "market_code", "channel", "seq"], 100)
+
+
+def _receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ticks.both_feeds(*read_feeds(spark, data_dir), [*ticks.TICK, "packed_time", "received_at"])

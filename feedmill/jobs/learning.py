@@ -14,13 +14,15 @@ from feedmill.models.features import Scaling
 from feedmill.models.kernels import KERNELS
 from feedmill.models.linear import LinearModel
 from feedmill.models.svm import SvmModel, SvmParams, fit_svm, fit_svms
-from feedmill.operators import book_signals, depth
+from feedmill.operators import book_signals
 from feedmill.operators.order_life import order_events, order_steps
+from feedmill.operators.snapshots import depth_snapshots
 from feedmill.plans.storage import materialize, new_folder
 from feedmill.sources.tables import read_table, stream_table
 from feedmill.streaming.scoring import ModelScorer
 
 FACTORS = [f"f{number}" for number in range(1, 9)]
+VALIDATION_START = "2024-03-05 13:00:00"
 FIRST_TEST_DAY = "2024-03-06"
 
 DEPLOYED_MODEL = LinearModel(
@@ -54,13 +56,13 @@ def svm_one_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def svm_kernel_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The C and nu classifiers of rises over four kernels, compared on a validation fold; the best is saved.
+    """The C and nu classifiers of rises over four kernels, compared on held-out rows; the best is saved.
 
-    The choice never sees the test days, so their accuracy is a fair estimate for the chosen model too.
+    The choice is made on the afternoon before the test days, so their accuracy is fair to the chosen model too.
     """
     rows = _factor_rows(spark, data_dir).where(F.col("rises").isNotNull())
-    in_last_fold = F.pmod(F.xxhash64("sample_id"), F.lit(5)) == 4
-    rows = rows.withColumn("role", F.when(~_is_early(), "test").when(in_last_fold, "validation").otherwise("train"))
+    trains = F.col("observed_at") < moment(VALIDATION_START)
+    rows = rows.withColumn("role", F.when(trains, "train").when(_is_early(), "validation").otherwise("test"))
     candidates = [SvmParams(form, kernel) for form in ("c_svc", "nu_svc") for kernel in KERNELS]
     models = fit_svms(rows.where(F.col("role") == "train"), FACTORS, "rises", candidates)
 
@@ -121,7 +123,8 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "model-scoring")
     DEPLOYED_MODEL.save(spark, f"{folder}/model.json")
     model = LinearModel.load(spark, f"{folder}/model.json")
-    return ModelScorer(stream_table(spark, data_dir, "factor_rows"), folder, model, ["sample_id"]).run().predictions.read()
+    scorer = ModelScorer(stream_table(spark, data_dir, "factor_rows"), folder, model, ["sample_id"])
+    return scorer.run().predictions.read()
 
 
 def book_signal_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +132,8 @@ def book_signal_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last trading day is held out. ``majority_accuracy`` is what always naming its commoner move would score.
     """
-    orders, trades = read_feeds(spark, data_dir)
-    blocks = depth.time_blocks(orders)
-    snapshots = depth.depth_snapshots(order_steps(order_events(orders, trades)), blocks, depth=5)
-    rows = materialize(book_signals.labelled_features(snapshots, blocks), "book-features")
+    snapshots = depth_snapshots(order_steps(order_events(*read_feeds(spark, data_dir))), depth=5)
+    rows = materialize(book_signals.labelled_features(snapshots), "book-features")
     rises = F.col("rises")
     is_early = F.col("trade_date") < rows.where(rises.isNotNull()).agg(F.max("trade_date")).first()[0]
     rows = rows.withColumn("is_train", is_early & rises.isNotNull())

@@ -70,6 +70,11 @@ def frame_reassembly(spark: SparkSession, data_dir: str) -> DataFrame:
     return socket_frames.frames(read_table(spark, data_dir, "socket_chunks"))
 
 
+def socket_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines of all captured connections, however long each connection lasted."""
+    return socket_frames.text_records(read_table(spark, data_dir, "socket_chunks"))
+
+
 def _distinct_payloads(spark: SparkSession, data_dir: str, topic: str, payload: str) -> DataFrame:
     messages = read_table(spark, data_dir, "broker_messages").where(F.col("topic") == topic)
     return messages.select(*_POSITION, payload).distinct()

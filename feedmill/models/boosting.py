@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.missing import finite
 from feedmill.functions.types import column
 from feedmill.models.features import Scaling, require_features
-from feedmill.plans.skew import spread
+from feedmill.plans.parallelism import spread
 from feedmill.plans.storage import SharedPath, cached, shared_root
 
 _PARALLEL_CLASSES = 8
@@ -40,7 +40,7 @@ class BoostingParams:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A regression if ``classes`` is empty; otherwise an ensemble per class against the rest, or one for two classes."""
+    """A regression if ``classes`` is empty; else an ensemble per class against the rest, or one for two classes."""
 
     scaling: Scaling
     classes: list[int]
@@ -59,7 +59,8 @@ class BoostedTrees:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(shared_root(spark))
         usable = column(label).isin(classes) if classes else finite(column(label)).isNotNull()
-        vectors = _with_vector(rows.where(usable), scaling).select("_features", column(label).cast("double").alias("label"))
+        target = column(label).cast("double").alias("label")
+        vectors = _with_vector(rows.where(usable), scaling).select("_features", target)
         options = {
             "featuresCol": "_features",
             "maxIter": params.trees,
@@ -82,7 +83,8 @@ class BoostedTrees:
             return cls(scaling, classes, _side_by_side(spark, fit_class, classes if len(classes) > 2 else classes[1:]))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        _side_by_side(spark, lambda part: self.ensembles[part].save(f"{folder}/ensemble_{part}"), range(len(self.ensembles)))
+        parts = range(len(self.ensembles))
+        _side_by_side(spark, lambda part: self.ensembles[part].save(f"{folder}/ensemble_{part}"), parts)
         description = {"scaling": asdict(self.scaling), "classes": self.classes, "ensembles": len(self.ensembles)}
         SharedPath(spark, f"{folder}/model.json").write_text(json.dumps(description))
 
@@ -90,7 +92,8 @@ class BoostedTrees:
     def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
         saved = json.loads(SharedPath(spark, f"{folder}/model.json").read_text())
         reader = GBTClassificationModel if saved["classes"] else GBTRegressionModel
-        ensembles = _side_by_side(spark, lambda part: reader.load(f"{folder}/ensemble_{part}"), range(saved["ensembles"]))
+        folders = [f"{folder}/ensemble_{part}" for part in range(saved["ensembles"])]
+        ensembles = _side_by_side(spark, reader.load, folders)
         return cls(Scaling(**saved["scaling"]), saved["classes"], ensembles)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -101,10 +104,12 @@ class BoostedTrees:
             return self.ensembles[0].transform(scored).drop("_features")
         chances = []
         for part, ensemble in enumerate(self.ensembles):
-            outputs = {ensemble.probabilityCol: f"_chances{part}", ensemble.rawPredictionCol: "", ensemble.predictionCol: ""}
+            unwanted = {ensemble.rawPredictionCol: "", ensemble.predictionCol: ""}
+            outputs = {ensemble.probabilityCol: f"_chances{part}", **unwanted}
             scored = ensemble.transform(scored, outputs)
             chances.append(vector_to_array(F.col(f"_chances{part}")))
-        scored = scored.withColumn("_chances", chances[0] if len(chances) == 1 else F.array(*[pair[1] for pair in chances]))
+        by_class = chances[0] if len(chances) == 1 else F.array(*[pair[1] for pair in chances])
+        scored = scored.withColumn("_chances", by_class)
         floored = F.transform("_chances", lambda chance: F.greatest(chance, F.lit(1e-300)))
         shares = F.transform(floored, lambda chance: chance / F.aggregate(floored, F.lit(0.0), lambda a, b: a + b))
         best = F.array_position("probabilities", F.array_max("probabilities")) - 1
@@ -113,7 +118,7 @@ class BoostedTrees:
 
 
 def dump_trees(spark: SparkSession, folder: str, ensemble: int = 0) -> DataFrame:
-    """The nodes of a saved ensemble. A row's raw prediction is the sum of the ``leaf_value`` that it reaches in each tree.
+    """The nodes of a saved ensemble. A row's raw prediction sums the ``leaf_value`` that it reaches in each tree.
 
     A split sends a value of at most ``threshold``, in the feature's own units, to ``left_node``.
     """

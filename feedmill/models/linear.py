@@ -16,7 +16,7 @@ from feedmill.plans.storage import SharedPath
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights by feature name. A null or non-finite feature counts as 0, and a margin above ``threshold`` is class 1."""
+    """Weights by feature name. A null or non-finite feature counts as 0; a margin above ``threshold`` is class 1."""
 
     weights: dict[str, float]
     intercept: float = 0.0

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import islice
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from feedmill.models.features import Scaling, distinct_labels, require_features
 from feedmill.models.hinge import HingeLoss, minimize
 from feedmill.models.kernels import KERNELS, Basis
 from feedmill.models.passes import row_matrices
-from feedmill.plans.skew import first_distinct, spread
+from feedmill.plans.parallelism import spread
+from feedmill.plans.skew import first_distinct
 from feedmill.plans.storage import SharedPath
 
 # The task that each form of model solves.
@@ -92,7 +94,7 @@ class SvmModel:
         return cls(**saved | {"params": SvmParams(**saved["params"]), "scaling": Scaling(**saved["scaling"])})
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the greatest ``decision`` value and the ``prediction``: a class, a number, or 1 for usual and -1 for not."""
+        """Add the greatest ``decision`` value and the ``prediction``: a class, a number, or 1 (usual) or -1."""
         require_features(rows, self.scaling.features)
         values = F.col("_decisions")
         outputs = {"decision": F.array_max(values), "prediction": self._prediction(values)}
@@ -107,7 +109,7 @@ class SvmModel:
         features = self.scaling.columns()
         if self.params.kernel == "linear":
             functions = zip(self.coefficients, self.biases)
-            return F.array(*[sum((w * x for w, x in zip(weights, features)), F.lit(bias)) for weights, bias in functions])
+            return F.array(*[sum(map(mul, weights, features), F.lit(bias)) for weights, bias in functions])
         basis = _basis(self.params, np.array(self.landmarks))
         coefficients, biases = np.array(self.coefficients), np.array(self.biases)
 
@@ -145,7 +147,10 @@ def fit_svms(
     count, spread_of_target = rows.agg(F.count("*"), F.stddev_pop(target)).first()
     if not count:
         raise ValueError("there are no training rows")
-    classes = distinct_labels(rows, label, MAX_CLASSES) if "classification" in tasks else [-1, 1] if label is None else []
+    if "classification" in tasks:
+        classes = distinct_labels(rows, label, MAX_CLASSES)
+    else:
+        classes = [-1, 1] if "one_class" in tasks else []
 
     landmarks = _draw_landmarks(rows, scaling, candidates)
     bases, losses = {}, []

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from feedmill.functions.temporal import quotient, to_micros
-from feedmill.plans.blocks import sampled_blocks
 from feedmill.plans.scans import number_rows
 from feedmill.plans.sequential import Sequential, apply_sequential
 from feedmill.sources.message_log import MESSAGE, PARTITION
@@ -104,7 +103,7 @@ def row_range(rows: DataFrame, order: Sequence[str], start_row: int = 0, row_cou
     """The rows at a range of positions in a unique order, each with its ``row_no`` from 0."""
     if start_row < 0 or (row_count is not None and row_count < 0):
         raise ValueError("the start row and the number of rows must not be negative")
-    numbered = number_rows(rows, [], order, sampled_blocks(rows, order), "row_no").where(F.col("row_no") >= start_row)
+    numbered = number_rows(rows, [], order, "row_no").where(F.col("row_no") >= start_row)
     return numbered if row_count is None else numbered.where(F.col("row_no") < start_row + row_count)
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.depth import BOOK
+from feedmill.plans.blocks import SampledBlocks
 from feedmill.plans.scans import last_known, previous, scan
 from feedmill.plans.storage import materialize
 
 FEATURES = ["spread_bps", "top_imbalance", "depth_imbalance", "count_imbalance", "gap_imbalance", "last_move_bps"]
 
 
-def labelled_features(snapshots: DataFrame, block: Column) -> DataFrame:
+def labelled_features(snapshots: DataFrame) -> DataFrame:
     """The ``FEATURES`` of every two-sided snapshot, and whether the mid price ``rises`` when it next changes.
 
     Features use only the snapshot and the one before it. The label is null if the price never changes again.
@@ -30,14 +31,16 @@ def labelled_features(snapshots: DataFrame, block: Column) -> DataFrame:
         _imbalance(_total("bid_counts"), _total("ask_counts")).alias("count_imbalance"),
         _imbalance(F.get("ask_prices", 1) - ask, bid - F.get("bid_prices", 1)).alias("gap_imbalance"),
     )
-    moves = scan(materialize(shapes, "book-shapes"), BOOK, ["packed_time"], block, mid_before=previous(mid))
+    shapes = materialize(shapes, "book-shapes")
+    moves = scan(shapes, BOOK, ["packed_time"], SampledBlocks(shapes, BOOK, ["packed_time"]), mid_before=previous(mid))
     moves = moves.withColumn("last_move_bps", 1e4 * (mid / F.col("mid_before") - 1)).drop("mid_before")
 
     # Each move is repeated as a row just before its own time, where a scan against time meets it next.
     move, countdown = F.col("last_move_bps"), -2 * time.cast("bigint")
     rows = F.array(F.struct(countdown, F.lit(None).cast("int")), F.struct(countdown + 1, (move > 0).cast("int")))
     both = moves.select("*", F.inline(F.slice(rows, 1, F.when(move != 0, 2).otherwise(1))).alias("countdown", "rose"))
-    labelled = scan(both, BOOK, ["countdown"], -block, rises=last_known("rose"))
+    backwards = SampledBlocks(shapes.withColumn("countdown", countdown), BOOK, ["countdown"])
+    labelled = scan(both, BOOK, ["countdown"], backwards, rises=last_known("rose"))
     return labelled.where(F.col("rose").isNull()).drop("countdown", "rose")
 
 

@@ -7,33 +7,20 @@ depth is a plain aggregate, and depth over time is a running sum that can be spl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.codes import has_condition
 from feedmill.operators.ticks import FEED_ORDER
-from feedmill.plans.blocks import sampled_blocks
+from feedmill.plans.blocks import SampledBlocks
 from feedmill.plans.scans import running_sum, scan
+from feedmill.plans.storage import materialize
 
 BOOK = ["trade_date", "symbol"]
 SIDE = [*BOOK, "is_sell"]
 LEVEL = [*SIDE, "price"]
 DEFAULT_DEPTH = 10
 
-_SNAPSHOT_ARRAYS = ["bid_prices", "bid_qtys", "bid_counts", "ask_prices", "ask_qtys", "ask_counts"]
-_END_OF_DAY = 2**31 - 1
-_BEFORE_BLOCK = -(2**40)
-_MOMENTS_PER_SWEEP = 256
-
-
-def time_blocks(orders: DataFrame) -> Column:
-    """Blocks of each book's day, sized by the raw order feed: many for a busy symbol, one for a quiet one."""
-    return sampled_blocks(orders, [*BOOK, "packed_time"])
-
 
 def level_deltas(steps: DataFrame) -> DataFrame:
     """What each step adds to or takes from levels. Only a change of price touches two."""
@@ -73,7 +60,7 @@ def closing_levels(steps: DataFrame) -> DataFrame:
 
 def best_levels(levels: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
     """The best levels of each side, with ``level_no`` from 0. Spark applies the limit before the shuffle too."""
-    _check_depth(depth)
+    check_depth(depth)
     best_first = Window.partitionBy(*SIDE).orderBy(F.when(F.col("is_sell"), F.col("price")).otherwise(-F.col("price")))
     ranked = levels.withColumn("level_no", F.row_number().over(best_first)).where(F.col("level_no") <= depth)
     return ranked.withColumn("level_no", F.col("level_no") - 1)
@@ -85,117 +72,20 @@ def market_prices(trades: DataFrame) -> DataFrame:
     return real.groupBy(*BOOK).agg(F.max_by("price", F.struct(*FEED_ORDER)).alias("market_price"))
 
 
-def level_changes(steps: DataFrame, block: Column) -> DataFrame:
+def level_changes(steps: DataFrame) -> DataFrame:
     """The incremental depth feed: each level's net change per exchange time, with its totals afterwards."""
-    changes = net_changes(level_deltas(steps), "packed_time")
+    deltas = materialize(level_deltas(steps), "level-deltas")
     totals = scan(
-        changes,
+        net_changes(deltas, "packed_time"),
         LEVEL,
         ["packed_time"],
-        block,
+        SampledBlocks(deltas, LEVEL, ["packed_time"]),
         aggregate_qty=running_sum("qty_change"),
         order_count=running_sum("count_change"),
     )
     return totals.select(*LEVEL, "packed_time", "aggregate_qty", "order_count", "qty_change", "count_change")
 
 
-def depth_snapshots(steps: DataFrame, block: Column, depth: int = DEFAULT_DEPTH) -> DataFrame:
-    """The best ``depth`` levels of both sides, at every exchange time at which they change."""
-    _check_depth(depth)
-    return _replay(level_deltas(steps), block, depth)
-
-
-def best_quotes(steps: DataFrame, block: Column) -> DataFrame:
-    """The best bid and offer at every exchange time at which their prices or quantities change."""
-    uncounted = level_deltas(steps).withColumn("count_change", F.lit(0))
-    quote = [F.get(f"{name}s", 0).alias(name) for name in ("bid_price", "bid_qty", "ask_price", "ask_qty")]
-    return _replay(uncounted, block, 1).select(*BOOK, "packed_time", *quote)
-
-
-def _replay(deltas: DataFrame, block: Column, depth: int) -> DataFrame:
-    """Each time block of a book starts from the levels that earlier blocks left, so all replay at once."""
-    changes = net_changes(deltas, "packed_time").withColumn("block", block)
-    arrays = ", ".join(f"{name} array<bigint>" for name in _SNAPSHOT_ARRAYS)
-
-    def replay_block(rows: pa.Table) -> pa.Table:
-        snapshots = pa.Table.from_batches(_sweep(rows, depth))
-        book = {name: pa.repeat(rows[name][0], snapshots.num_rows) for name in BOOK}
-        return pa.table({**book, **dict(zip(snapshots.column_names, snapshots.columns))})
-
-    return (
-        changes.unionByName(_inherited_levels(changes, block), allowMissingColumns=True)
-        .groupBy("block", *BOOK)
-        .applyInArrow(replay_block, f"trade_date int, symbol string, packed_time int, {arrays}")
-    )
-
-
-def _check_depth(depth: int) -> None:
+def check_depth(depth: int) -> None:
     if depth < 0:
         raise ValueError(f"the book depth must not be negative, not {depth}")
-
-
-def _inherited_levels(changes: DataFrame, block: Column) -> DataFrame:
-    """For each block, the levels that are in the book when it starts, as changes without a time."""
-    in_time = Window.partitionBy(*LEVEL).orderBy("block")
-    after_block = net_changes(changes, "block").withColumn("packed_time", F.lit(_END_OF_DAY))
-    standing = after_block.select(
-        *LEVEL,
-        (F.col("block") + 1).alias("since"),
-        F.coalesce(F.lead("block").over(in_time), block).alias("until"),
-        F.sum("qty_change").over(in_time).alias("qty_change"),
-        F.sum("count_change").over(in_time).alias("count_change"),
-    ).where((F.col("qty_change") > 0) & (F.col("since") <= F.col("until")))
-    return standing.withColumn("block", F.explode(F.sequence("since", "until"))).drop("since", "until")
-
-
-def _sweep(rows: pa.Table, depth: int) -> Iterator[pa.RecordBatch]:
-    """Snapshots of one block of one book. Moment 0 is the inherited book, which is never emitted."""
-    times = rows["packed_time"].cast(pa.int64()).fill_null(_BEFORE_BLOCK).to_numpy()
-    moments = np.union1d(times, [_BEFORE_BLOCK])
-    moment_of, price = np.searchsorted(moments, times), rows["price"].to_numpy()
-    change = np.column_stack([rows["qty_change"].to_numpy(), rows["count_change"].to_numpy()])
-    sells = rows["is_sell"].to_numpy()
-    bids = _best_of_side(moment_of[~sells], -price[~sells], change[~sells], len(moments), depth)
-    asks = _best_of_side(moment_of[sells], price[sells], change[sells], len(moments), depth)
-    last = None
-    for start, sides in zip(range(0, len(moments), _MOMENTS_PER_SWEEP), zip(bids, asks)):
-        books = np.stack(sides, axis=1)
-        before = np.concatenate([books[:1] if last is None else last, books[:-1]])
-        changed = np.flatnonzero((books != before).any(axis=(1, 2, 3)))
-        last = books[-1:]
-        columns = [pa.array(moments[start + changed], pa.int32())]
-        for side in books[changed].transpose(1, 0, 2, 3):
-            present = side[:, :, 1] > 0
-            offsets = np.concatenate([[0], present.sum(axis=1).cumsum()]).astype(np.int32)
-            columns += [pa.ListArray.from_arrays(offsets, field) for field in side[present].T]
-        yield pa.record_batch(columns, names=["packed_time", *_SNAPSHOT_ARRAYS])
-
-
-def _best_of_side(
-    moment_of: np.ndarray, priority: np.ndarray, change: np.ndarray, moment_count: int, depth: int
-) -> Iterator[np.ndarray]:
-    """Price, quantity and count of the best levels at each moment, a stretch of moments at a time.
-
-    Within a stretch only the levels that change and the best few that do not can show, so the
-    running sums cover a narrow matrix however deep the book is.
-    """
-    in_time = np.argsort(moment_of, kind="stable")
-    levels, level_of = np.unique(priority[in_time], return_inverse=True)
-    moment_of, change = moment_of[in_time], change[in_time]
-    totals = np.zeros((len(levels), 2), dtype=np.int64)
-    for start in range(0, moment_count, _MOMENTS_PER_SWEEP):
-        length = min(_MOMENTS_PER_SWEEP, moment_count - start)
-        now = slice(*np.searchsorted(moment_of, [start, start + length]))
-        resting = totals[:, 0] > 0
-        resting[level_of[now]] = False
-        relevant = np.union1d(level_of[now], np.flatnonzero(resting)[:depth])
-        running = np.zeros((length, len(relevant), 2), dtype=np.int64)
-        running[moment_of[now] - start, np.searchsorted(relevant, level_of[now])] = change[now]
-        running = running.cumsum(axis=0) + totals[relevant]
-        totals[relevant] = running[-1]
-        present = running[:, :, 0] > 0
-        rank = present.cumsum(axis=1) - 1
-        moment, level = np.nonzero(present & (rank < depth))
-        best = np.zeros((length, depth, 3), dtype=np.int64)
-        best[moment, rank[moment, level]] = np.column_stack([np.abs(levels[relevant[level]]), running[moment, level]])
-        yield best

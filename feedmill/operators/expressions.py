@@ -28,7 +28,7 @@ def linear_values(terms: DataFrame, solution: DataFrame, key: str) -> DataFrame:
 def check_constraints(
     constraints: DataFrame, terms: DataFrame, solution: DataFrame, tolerance: float = FEASIBILITY_TOLERANCE
 ) -> DataFrame:
-    """How far each constraint (``constraint_id``, a ``sense`` of ``<``, ``>`` or ``=``, a finite ``rhs``) is violated."""
+    """How far each constraint (``constraint_id``, ``sense`` ``<``, ``>`` or ``=``, finite ``rhs``) is violated."""
     sides = constraints.where(finite(F.col("rhs")).isNotNull())
     sides = sides.join(linear_values(terms, solution, "constraint_id"), "constraint_id", "left")
     sense, lhs = F.col("sense"), F.coalesce("lhs", F.lit(0.0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators import sequences
-from feedmill.plans.blocks import numbered_blocks
+from feedmill.plans.blocks import NumberedBlocks
 from feedmill.plans.scans import last_known, running_sum, scan
 from feedmill.plans.storage import materialize
 from feedmill.sources.message_log import PARTITION
@@ -47,7 +47,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         merged,
         PARTITION,
         ["word", "is_position"],
-        numbered_blocks(merged, "word"),
+        NumberedBlocks("word"),
         through_word=running_sum(F.bit_count(mask)),
         nearest=last_known(F.when(mask.isNotNull(), F.struct(word, mask))),
     ).where("is_position")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.codes import ADD, CANCEL, CONDITION_BITS, MODIFY, has_condition
 from feedmill.functions.temporal import from_micros, packed_micros
 from feedmill.operators.ticks import FEED_ORDER, PRICE_PRECISION, TICK
-from feedmill.plans.blocks import sampled_blocks
+from feedmill.plans.blocks import Blocks, SampledBlocks
 from feedmill.plans.scans import Running, last_known, previous, running_count, running_sum, scan
 from feedmill.plans.skew import HotKeys, earliest, latest, lookup
 from feedmill.plans.storage import materialize
@@ -69,7 +69,7 @@ def order_steps(events: DataFrame, price_precision: int = PRICE_PRECISION) -> Da
     steps = _apply_rules(ordinary, None)
     if hot:
         crowded = materialize(crowded.distinct(), "crowded-orders")
-        steps = steps.unionByName(_apply_rules(crowded, sampled_blocks(crowded, [*ORDER, *_EVENT_ORDER])))
+        steps = steps.unionByName(_apply_rules(crowded, SampledBlocks(crowded, ORDER, _EVENT_ORDER)))
     op = F.col("op")
     status = (
         F.when(op == ADD, "Accepted")
@@ -186,10 +186,10 @@ def _is_valid_add() -> Column:
     return (F.col("op") == ADD) & F.col("symbol").isNotNull() & _has_valid_terms()
 
 
-def _apply_rules(events: DataFrame, block: Column | None) -> DataFrame:
+def _apply_rules(events: DataFrame, blocks: Blocks | None) -> DataFrame:
     def running(rows: DataFrame, **outputs: Running) -> DataFrame:
-        scanned = scan(rows, ORDER, _EVENT_ORDER, block, **outputs)
-        return scanned if block is None else materialize(scanned, "crowded-orders")
+        scanned = scan(rows, ORDER, _EVENT_ORDER, blocks, **outputs)
+        return scanned if blocks is None else materialize(scanned, "crowded-orders")
 
     op, price, quantity, filled = F.col("op"), F.col("price"), F.col("quantity"), F.col("filled_quantity")
     position = F.struct(*_EVENT_ORDER)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators.depth import BOOK, SIDE
 from feedmill.operators.order_life import ORDER, open_orders
-from feedmill.plans.blocks import sampled_blocks
+from feedmill.plans.blocks import SampledBlocks
 from feedmill.plans.scans import running_count, running_min, running_sum, scan
 from feedmill.plans.storage import materialize
 
@@ -28,7 +28,7 @@ def queue_positions(steps: DataFrame) -> DataFrame:
         resting,
         SIDE,
         queue,
-        sampled_blocks(resting, [*SIDE, *queue]),
+        SampledBlocks(resting, SIDE, queue),
         queue_rank=running_count(),
         queued=running_sum("open_quantity"),
     )
@@ -52,10 +52,11 @@ def crossing_buys(steps: DataFrame) -> DataFrame:
         resting,
         BOOK,
         ladder,
-        sampled_blocks(resting, [*BOOK, *ladder]),
+        SampledBlocks(resting, BOOK, ladder),
         sell_count=running_count(sells),
         sell_quantity=running_sum(F.when(sells, F.col("open_quantity"))),
         lowest_sell_price=running_min(F.when(sells, price)),
     )
     crossing = totals.where(F.col("is_buy") & (F.col("sell_count") > 0))
-    return crossing.select(*ORDER, "symbol", "price", "open_quantity", "sell_count", "sell_quantity", "lowest_sell_price")
+    crossed = ["sell_count", "sell_quantity", "lowest_sell_price"]
+    return crossing.select(*ORDER, "symbol", "price", "open_quantity", *crossed)

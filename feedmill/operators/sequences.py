@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.plans.blocks import numbered_blocks
+from feedmill.plans.blocks import NumberedBlocks
 from feedmill.plans.scans import previous, scan
 from feedmill.plans.storage import materialize
 
@@ -22,6 +22,11 @@ def word_of(number: Column) -> Column:
     return F.shiftright(number.cast("bigint"), 6)
 
 
+def own_bit(number: Column) -> Column:
+    """The bit that stands for a number in its word."""
+    return _shift_left(1, number)
+
+
 def bits_below(mask: Column, number: Column) -> Column:
     """The bits of a number's word that stand for lower numbers."""
     return mask.bitwiseAND(F.bitwise_not(_shift_left(_FULL, number)))
@@ -30,7 +35,7 @@ def bits_below(mask: Column, number: Column) -> Column:
 def presence(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """One row per key and ``word``, whose ``mask`` has a bit for each number that occurs."""
     words = rows.groupBy(*keys, word_of(F.col(number)).alias("word"))
-    return words.agg(F.bit_or(_shift_left(1, F.col(number))).alias("mask"))
+    return words.agg(F.bit_or(own_bit(F.col(number))).alias("mask"))
 
 
 def lowest_number() -> Column:
@@ -47,11 +52,18 @@ def merge_presence(first: DataFrame, second: DataFrame, keys: Sequence[str]) ->
     return first.unionByName(second).groupBy(*keys, "word").agg(F.bit_or("mask").alias("mask"))
 
 
+def absent_from(rows: DataFrame, words: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The rows whose number has no bit in a table of :func:`presence`."""
+    located = rows.withColumn("word", word_of(F.col(number))).join(words, [*keys, "word"], "left")
+    is_absent = F.coalesce("mask", F.lit(0)).bitwiseAND(own_bit(F.col(number))) == 0
+    return located.where(is_absent).select(*rows.columns)
+
+
 def missing_stretches(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Every maximal stretch of numbers from 1 that is absent below a key's highest number."""
     words = presence(rows.where(F.col(number) >= 1), keys, number)
     mask, base = F.col("mask"), F.col("word") * 64
-    linked = scan(words, keys, ["word"], numbered_blocks(words, "word"), before=previous(highest_number()))
+    linked = scan(words, keys, ["word"], NumberedBlocks("word"), before=previous(highest_number()))
     before = F.coalesce("before", F.lit(0))
     starts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
     start_bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.bit_get(starts, bit) == 1)

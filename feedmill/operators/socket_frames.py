@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.encodings import split_bytes, utf8_text
-from feedmill.plans.blocks import numbered_blocks
+from feedmill.plans.blocks import NumberedBlocks
 from feedmill.plans.scans import Running, last_known, running_count, running_sum, scan
 
 CHUNK = ["link_id", "chunk_no"]
@@ -61,8 +61,8 @@ def place_in_frames(chunks: DataFrame, **outputs: Running) -> DataFrame:
     slots = claims.groupBy(*CHUNK).agg(filled.alias("content"))
     slots = slots.select(*CHUNK, "content.*", F.col("content").isNull().alias("is_break"))
     boundary = F.when(F.col("is_break") | F.col("opens").isNotNull(), F.struct("opens"))
-    block = numbered_blocks(slots, "chunk_no", _CHUNK_WEIGHT)
-    placed = scan(slots, ["link_id"], ["chunk_no"], block, frame=last_known(boundary), **outputs)
+    blocks = NumberedBlocks("chunk_no", _CHUNK_WEIGHT)
+    placed = scan(slots, ["link_id"], ["chunk_no"], blocks, frame=last_known(boundary), **outputs)
     return placed.where(~F.col("is_break")).withColumn("frame", F.col("frame.opens")).drop("is_break")
 
 
@@ -88,7 +88,7 @@ def frame_lines(placed: DataFrame) -> DataFrame:
     )
     is_record = F.col("is_finished") & ~F.col("line").isin(b"", b"\r")
     lines = lines.withColumns({"head_chunk_no": F.col("frame.head_chunk_no"), "is_record": is_record})
-    counted = scan(lines, FRAME, ["line_no"], numbered_blocks(lines, "line_no"), records=running_count(is_record))
+    counted = scan(lines, FRAME, ["line_no"], NumberedBlocks("line_no"), records=running_count(is_record))
     return counted.withColumn("records", F.col("records") + F.col("frame.records")).drop("frame", "line_no")
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from feedmill.functions import codes
 from feedmill.functions.encodings import decode_charset
-from feedmill.functions.temporal import moment, packed_micros, to_micros
-from feedmill.operators.sequences import missing_stretches
-from feedmill.plans.blocks import sampled_blocks
+from feedmill.functions.temporal import moment, packed_micros, packed_timestamp, to_micros
+from feedmill.operators.sequences import missing_stretches, own_bit, word_of
+from feedmill.plans.blocks import SampledBlocks
 from feedmill.plans.scans import running_count, scan
 from feedmill.plans.storage import materialize
 
@@ -82,9 +82,9 @@ def with_daily_index(ticks: DataFrame, start: str, sample: DataFrame | None = No
     ``sample`` is a cheaper DataFrame of the same ticks, repeats allowed, to size the blocks by.
     """
     counted = F.col("received_at") >= moment(start)
-    blocks = sampled_blocks(ticks if sample is None else sample, [*CHANNEL, *ARRIVAL_ORDER])
-    dated = ticks.withColumn("arrival_day", F.col("received_at").cast("date"))
-    numbered = scan(dated, CHANNEL_DAY, ARRIVAL_ORDER, blocks, daily_index=running_count(counted))
+    day = {"arrival_day": F.col("received_at").cast("date")}
+    blocks = SampledBlocks((ticks if sample is None else sample).withColumns(day), CHANNEL_DAY, ARRIVAL_ORDER)
+    numbered = scan(ticks.withColumns(day), CHANNEL_DAY, ARRIVAL_ORDER, blocks, daily_index=running_count(counted))
     return numbered.withColumn("daily_index", F.when(counted, F.col("daily_index") - 1))
 
 
@@ -112,6 +112,31 @@ def latency_summary(ticks: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
     return summary.where(F.col("tick_count") > 0).withColumns(named).drop("percentiles")
 
 
+def with_latency(ticks: DataFrame) -> DataFrame:
+    """Add each tick's ``event_time`` at the exchange and its ``latency_us``. It works on streams too."""
+    event_time = packed_timestamp(F.col("trade_date"), F.col("packed_time"))
+    return ticks.withColumns({"event_time": event_time, "latency_us": latency_micros()})
+
+
+def capture_status(ticks: DataFrame) -> DataFrame:
+    """Per ``msg_type``, market and day: the rows captured, how many are repeats, and the first and last receipt.
+
+    Distinct ticks are counted exactly, as the bits of their sequence numbers, so ticks are never shuffled.
+    """
+    words = ticks.groupBy("msg_type", *LINE, word_of(F.col("seq"))).agg(
+        F.count("*").alias("rows"),
+        F.bit_count(F.bit_or(own_bit(F.col("seq")))).alias("ticks"),
+        F.min("received_at").alias("first"),
+        F.max("received_at").alias("last"),
+    )
+    return words.groupBy("msg_type", codes.market_name(F.col("market_code")).alias("market"), "trade_date").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.col("rows") - F.col("ticks")).alias("repeat_count"),
+        F.min("first").alias("first_received_at"),
+        F.max("last").alias("last_received_at"),
+    )
+
+
 def coverage(orders: DataFrame) -> DataFrame:
     """Rows captured per market and day, with estimates of distinct symbols and orders (about 1% error)."""
 

@@ -1,74 +1,105 @@
-"""Block numbers: columns that cut an ordered group into consecutive pieces of bounded size."""
+"""Blocks: consecutive pieces of bounded size into which ordered groups are cut, so that tasks can share a group."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from feedmill.session import block_rows
 
+BLOCK = "_block"
+
 MAX_BLOCKS = 1 << 15
 SAMPLES_PER_BLOCK = 16
 
+# Blocks reach tasks by their hash, which evens out only if there are several to a core.
+_BLOCKS_PER_CORE = 8
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-class CutPoints:
-    """Points that cut rows into blocks of about equal size along some columns.
 
-    Name the group keys first and the order after them: a large group then spans many blocks and a
-    small one stays whole. The points come from a sample of at most ``MAX_BLOCKS * SAMPLES_PER_BLOCK``
-    rows, which only affects balance. They enter the plan as constants, so they apply to any
-    DataFrame with the same columns and give the same blocks when a task is run again.
-    """
+class Blocks(ABC):
+    """A rule that gives each row a block number, which never decreases along the order of its group."""
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        spark = rows.sparkSession
-        points = rows.select(*columns)
-        total = points.count()
-        wanted = min(max(total // block_rows(spark) + 1, spark.sparkContext.defaultParallelism), MAX_BLOCKS)
-        fraction = min(1.0, wanted * SAMPLES_PER_BLOCK / max(total, 1))
-        self._point = F.struct(*columns)
-        sample = points.sample(fraction, seed=1).select(self._point, F.to_json(self._point)).collect()
-        sample.sort(key=lambda row: [(value is not None, value) for value in row[0]])
-        stride = max(len(sample) // wanted, 1)
-        texts = list(dict.fromkeys(text for _, text in sample[stride::stride]))
-        self._count = len(texts)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(points.schema)))
+    splits_groups = True
 
-    def block(self) -> Column:
-        """The number of cut points at or before the row, found by binary search."""
-        steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(max(self._count.bit_length(), 1)))])
+    @abstractmethod
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """The rows with their number in the column ``BLOCK``."""
 
-        def search(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + step - 1) <= self._point, passed + step).otherwise(passed)
 
-        return F.aggregate(steps, F.lit(0), search)
+@dataclass(frozen=True)
+class NumberedBlocks(Blocks):
+    """Blocks of an integer column that is unique within its group. They take no pass over the data.
+
+    ``weight`` says how many ordinary rows one of these rows is worth, to make blocks of large rows shorter.
+    """
 
-    def splits(self, keys: Sequence[str], block: Column) -> Column:
-        """Whether a cut point falls inside the row's group, so that it may span several blocks."""
+    number: str
+    weight: int = 1
 
-        def inside(cut: Column) -> Column:
-            same = cut.isNotNull()
-            for key in keys:
-                same &= cut[key].eqNullSafe(F.col(key))
-            return same
+    def assign(self, rows: DataFrame) -> DataFrame:
+        bits = max(block_bits(rows) - (self.weight.bit_length() - 1), 1)
+        return rows.withColumn(BLOCK, F.shiftright(self.number, bits))
 
-        return inside(F.get(self._cuts, block - 1)) | inside(F.get(self._cuts, block))
 
+class SampledBlocks(Blocks):
+    """Blocks of about equal size along any columns: a large group spans many, and small ones share one.
 
-def sampled_blocks(rows: DataFrame, columns: Sequence[str]) -> Column:
-    """Blocks of about equal size along any columns; see :class:`CutPoints`."""
-    return CutPoints(rows, columns).block()
+    The cut points come from a sample of about ``MAX_BLOCKS * SAMPLES_PER_BLOCK`` rows at most, which
+    only affects balance. They enter the plan as constants. Unlike those of ``repartitionByRange``, they
+    therefore apply to any DataFrame with the same columns and stay put when a stage is run again.
+    """
 
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        points = rows.select(*keys, *order)
+        self._keys, self._schema = list(keys), points.schema
 
-def numbered_blocks(rows: DataFrame, number: Column | str, weight: int = 1) -> Column:
-    """Blocks of an integer that is unique within its group. They take no pass over the data.
+        spark, total = rows.sparkSession, max(points.count(), 1)
+        cores, full_blocks = spark.sparkContext.defaultParallelism, total // block_rows(spark) + 1
+        wanted = min(max(full_blocks, cores * _BLOCKS_PER_CORE), MAX_BLOCKS)
+        sample = self._sorted_sample(points, min(1.0, wanted * SAMPLES_PER_BLOCK / total))
+        stride = max(len(sample) // wanted, 1)
 
-    ``weight`` says how many ordinary rows one of these rows is worth, to make blocks of large rows shorter.
-    """
-    return F.shiftright(number, max(block_bits(rows) - (weight.bit_length() - 1), 1))
+        # A group is split if it exceeds a block or a core's share. Other cuts move to the start of their group.
+        fair_share = max(len(sample) / max(full_blocks, cores), stride)
+        sizes = Counter(row.group for row in sample)
+        self._split = {group for group, size in sizes.items() if size > fair_share}
+        cuts = (row.at_row if row.group in self._split else row.at_group for row in sample[stride::stride])
+        self._cuts = list(dict.fromkeys(cuts))
+        self.splits_groups = bool(self._split)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """A binary search among the cut points, with a projection per step so that it stays in generated code."""
+        block = F.col(BLOCK)
+        rows = rows.withColumns({"_point": F.struct(*self._schema.names), BLOCK: F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            pivots = ",".join(self._cuts[(1 << bit) - 1 :: 2 << bit])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(self._schema), _EXACT_TIMES), block)
+            rows = rows.withColumn(BLOCK, block * 2 + F.when(pivot <= F.col("_point"), 1).otherwise(0))
+        return rows.drop("_point")
+
+    def is_split(self) -> Column:
+        """Whether the row's group may span several blocks."""
+        return self._group().isin(sorted(self._split))
+
+    def _group(self) -> Column:
+        return F.xxhash64(F.struct(*self._keys))
+
+    def _sorted_sample(self, points: DataFrame, fraction: float) -> list[Row]:
+        point = F.struct(*points.columns)
+        sample = points.sample(fraction, seed=1).select(
+            point.alias("point"),
+            self._group().alias("group"),
+            F.to_json(point, _EXACT_TIMES).alias("at_row"),
+            F.to_json(F.struct(*self._keys), _EXACT_TIMES).alias("at_group"),
+        )
+        return sorted(sample.collect(), key=lambda row: [(value is not None, value) for value in row.point])
 
 
 def block_bits(rows: DataFrame) -> int:

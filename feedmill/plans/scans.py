@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BLOCK = "_block"
+from feedmill.plans.blocks import BLOCK, Blocks, SampledBlocks
+from feedmill.plans.skew import finest_first
+
 _IS_ROW = "_is_row"
 
 
@@ -70,42 +72,46 @@ def previous(value: Column | str) -> Running:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None, /, **outputs: Running
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: Blocks | None, /, **outputs: Running
 ) -> DataFrame:
     """Add running values per group of ``keys``, in ascending ``order``.
 
-    ``order`` must be non-null and should be unique within a group. ``block`` must never decrease
-    along that order (see :mod:`feedmill.plans.blocks`); pass None only for groups known to be small.
+    ``order`` must be non-null and should be unique within a group. If ``blocks`` finds no group
+    large enough to split, this is a plain window; pass None only for groups that are known to be small.
     """
     valued = rows.withColumns({name: running.value for name, running in outputs.items()})
 
     def accumulated(window: WindowSpec, end: int) -> dict[str, Column]:
         return {name: running.accumulate(F.col(name), window, end) for name, running in outputs.items()}
 
-    if block is None:
-        return valued.withColumns(accumulated(Window.partitionBy(*keys).orderBy(*order), Window.currentRow))
+    if blocks is None or not blocks.splits_groups:
+        within_group = Window.partitionBy(*finest_first(keys)).orderBy(*order)
+        return valued.withColumns(accumulated(within_group, Window.currentRow))
 
-    valued = valued.withColumn(_BLOCK, block)
+    valued = blocks.assign(valued)
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     seeds = (
-        valued.groupBy(*keys, _BLOCK)
+        valued.groupBy(*keys, BLOCK)
         .agg(*[running.summarize(F.col(name), position).alias(name) for name, running in outputs.items()])
-        .withColumns(accumulated(Window.partitionBy(*keys).orderBy(_BLOCK), -1))
+        .withColumns(accumulated(Window.partitionBy(*keys).orderBy(BLOCK), -1))
         .withColumn(_IS_ROW, F.lit(False))
     )
-    within_block = Window.partitionBy(_BLOCK, *keys).orderBy(_IS_ROW, *order)
+    within_block = Window.partitionBy(BLOCK, *keys).orderBy(_IS_ROW, *order)
     return (
         valued.withColumn(_IS_ROW, F.lit(True))
         .unionByName(seeds, allowMissingColumns=True)
         .withColumns(accumulated(within_block, Window.currentRow))
         .where(_IS_ROW)
-        .drop(_BLOCK, _IS_ROW)
+        .drop(BLOCK, _IS_ROW)
     )
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, name: str, first: int = 0
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, sample: DataFrame | None = None
 ) -> DataFrame:
-    """Number the rows of each group without holes, as a 64-bit column."""
-    counted = scan(rows, keys, order, block, **{name: running_count()})
-    return counted.withColumn(name, F.col(name) + (first - 1))
+    """Number the rows of each group from 0 without holes, as a 64-bit column.
+
+    ``sample`` is a cheaper DataFrame with the same keys and order to size the blocks by.
+    """
+    blocks = SampledBlocks(rows if sample is None else sample, keys, order)
+    return scan(rows, keys, order, blocks, **{name: running_count()}).withColumn(name, F.col(name) - 1)

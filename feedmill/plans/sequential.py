@@ -17,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
 
-from feedmill.plans.blocks import CutPoints
+from feedmill.plans.arrow_groups import group_starts, sorted_batch
+from feedmill.plans.blocks import BLOCK, SampledBlocks
 
-_BLOCK = "_block"
+_LEADS_BLOCK = "_leads_block"
 _CARRIED = "_carried"
 
 
@@ -60,66 +60,73 @@ def apply_sequential(
     if not order:
         raise ValueError("a sequential function needs an order")
     schema = StructType([*rows.schema, output])
-    arrow_type = to_arrow_type(output.dataType)
-    sort_keys = [(name, "ascending") for name in order]
-
-    def inputs(table: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-        return [table[name].to_numpy(zero_copy_only=False) for name in arguments]
-
-    def run(state: Any, table: pa.Table | pa.RecordBatch) -> tuple[pa.Table | pa.RecordBatch, Any]:
-        values, state = function.run(state, *inputs(table))
-        return table.append_column(output.name, pa.array(values, arrow_type)), state
-
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, state = None, None
-        for batch in batches:
-            for piece in _pieces_by_key(batch, keys):
-                key = [piece[name][0] for name in keys]
-                result, state = run(state if key == current else function.initial, piece)
-                current = key
-                yield result
-
+    call = _Call(function, list(keys), list(order), list(arguments), output.name, to_arrow_type(output.dataType))
     if function.summarize is None or function.advance is None:
         grouped = rows.repartition(*keys) if keys else rows.repartition(1)
-        return grouped.sortWithinPartitions(*keys, *order).mapInArrow(stream, schema)
+        return grouped.sortWithinPartitions(*keys, *order).mapInArrow(call.stream, schema)
 
-    cell = [*keys, _BLOCK]
+    blocks = SampledBlocks(rows if sample is None else sample, keys, order)
+    placed = blocks.assign(rows)
+    if not blocks.splits_groups:
+        return placed.groupBy(BLOCK).applyInArrow(lambda block: call.run_block(block), schema)
+    carried = placed.select(*keys, BLOCK).schema.add(_LEADS_BLOCK, BooleanType()).add(_CARRIED, BinaryType())
+    summaries = placed.groupBy(BLOCK).applyInArrow(lambda block: call.summarize_edges(block), carried)
+    seeds = summaries.groupBy(*keys).applyInArrow(lambda group: call.chain(group), carried)
+    seeded = placed.groupBy(BLOCK).cogroup(seeds.groupBy(BLOCK))
+    return seeded.applyInArrow(lambda block, seed: call.run_block(block, seed), schema)
 
-    def summarize(block: pa.Table) -> pa.Table:
-        summary = function.summarize(*inputs(block.sort_by(sort_keys, null_placement="at_start")))
-        return block.select(cell).slice(0, 1).append_column(_CARRIED, [[cloudpickle.dumps(summary)]])
 
-    def chain(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by(_BLOCK)
-        state, incoming = function.initial, []
+@dataclass(frozen=True)
+class _Call:
+    """A sequential function bound to its columns. The methods run inside tasks."""
+
+    function: Sequential
+    keys: list[str]
+    order: list[str]
+    arguments: list[str]
+    output: str
+    output_type: pa.DataType
+
+    def stream(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, state = None, None
+        for batch in filter(len, batches):
+            goes_on = [batch[name][0] for name in self.keys] == last_key
+            result, state = self._run(batch, state if goes_on else self.function.initial)
+            last_key = [batch[name][-1] for name in self.keys]
+            yield result
+
+    def run_block(self, block: pa.Table, seed: pa.Table | None = None) -> pa.Table:
+        state = self.function.initial if seed is None else cloudpickle.loads(seed[_CARRIED][0].as_py())
+        return pa.table(self._run(sorted_batch(block.drop_columns(BLOCK), self.keys + self.order), state)[0])
+
+    def summarize_edges(self, block: pa.Table) -> pa.Table:
+        """Summaries of the block's first and last group, the only ones that other blocks can share."""
+        batch = sorted_batch(block, self.keys + self.order)
+        groups = list(self._groups(batch))
+        edges = dict([groups[0], groups[-1]])
+        summaries = [cloudpickle.dumps(self.function.summarize(*columns)) for columns in edges.values()]
+        places = pa.table(batch.select([*self.keys, BLOCK]).take(list(edges)))
+        leads = [start == 0 for start in edges]
+        return places.append_column(_LEADS_BLOCK, [leads]).append_column(_CARRIED, [summaries])
+
+    def chain(self, summaries: pa.Table) -> pa.Table:
+        """The state in which one group enters each block that it leads."""
+        summaries = summaries.sort_by(BLOCK)
+        state, incoming = self.function.initial, []
         for summary in summaries[_CARRIED].to_pylist():
             incoming.append(cloudpickle.dumps(state))
-            state = function.advance(state, cloudpickle.loads(summary))
-        return summaries.select(cell).append_column(_CARRIED, [incoming])
-
-    def run_block(block: pa.Table, seed: pa.Table) -> pa.Table:
-        state = cloudpickle.loads(seed[_CARRIED][0].as_py()) if seed.num_rows else function.initial
-        return run(state, block.sort_by(sort_keys, null_placement="at_start").drop_columns(_BLOCK))[0]
-
-    cuts = CutPoints(rows if sample is None else sample, [*keys, *order])
-    blocks = rows.withColumn(_BLOCK, cuts.block())
-    carried = blocks.select(*cell).schema.add(_CARRIED, BinaryType())
-    seeds = (
-        blocks.where(cuts.splits(keys, F.col(_BLOCK)))
-        .select(*dict.fromkeys([*cell, *order, *arguments]))
-        .groupBy(*cell)
-        .applyInArrow(summarize, carried)
-        .groupBy(*keys)
-        .applyInArrow(chain, carried)
-    )
-    return blocks.groupBy(*cell).cogroup(seeds.groupBy(*cell)).applyInArrow(run_block, schema)
-
-
-def _pieces_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    if not batch.num_rows:
-        return
-    changed = np.zeros(batch.num_rows - 1, dtype=bool)
-    for key in keys:
-        changed |= np.diff(batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()) != 0
-    for start, stop in pairwise([0, *(np.flatnonzero(changed) + 1), batch.num_rows]):
-        yield batch.slice(start, stop - start)
+            state = self.function.advance(state, cloudpickle.loads(summary))
+        return summaries.drop_columns(_CARRIED).append_column(_CARRIED, [incoming]).filter(summaries[_LEADS_BLOCK])
+
+    def _run(self, batch: pa.RecordBatch, state: Any) -> tuple[pa.RecordBatch, Any]:
+        """Sorted rows with their output, given the state of the first group; and the state after the last."""
+        outputs = []
+        for start, columns in self._groups(batch):
+            values, state = self.function.run(self.function.initial if start else state, *columns)
+            outputs.append(pa.array(values, self.output_type))
+        return batch.append_column(self.output, pa.concat_arrays(outputs)), state
+
+    def _groups(self, batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
+        columns = [batch[name].to_numpy(zero_copy_only=False) for name in self.arguments]
+        for start, stop in pairwise([*np.flatnonzero(group_starts(batch, self.keys)).tolist(), batch.num_rows]):
+            yield start, [values[start:stop] for values in columns]

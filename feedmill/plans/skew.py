@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -67,6 +67,11 @@ def lookup(rows: DataFrame, table: DataFrame, hot: HotKeys) -> DataFrame:
     return ordinary.join(table, hot.keys, "left").unionByName(crowded.join(F.broadcast(matches), hot.keys, "left"))
 
 
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys named from coarse to fine, in the order that sorts fastest: Spark's sort mostly compares the first."""
+    return list(reversed(keys))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The last row of each key. An aggregate, unlike a window, shrinks a hot key before the shuffle."""
     return _pick(rows, keys, order, F.max_by)
@@ -77,11 +82,11 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return _pick(rows, keys, order, F.min_by)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose) -> DataFrame:
+def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], choose: Callable) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     if not others:
         return rows.distinct()
-    picked = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
+    picked = rows.groupBy(*finest_first(keys)).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))
     return picked.select(*keys, "_row.*").select(*rows.columns)
 
 
@@ -96,12 +101,3 @@ def first_distinct(rows: DataFrame, order: Sequence[Column | str], count: int) -
     leading = materialize(rows.orderBy(*order).limit(count * _ROOM_FOR_COPIES).distinct(), "leading")
     candidates = leading if leading.count() >= count else rows.distinct()
     return candidates.orderBy(*order).limit(count)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for costly per-row work on a small scan. Large scans pass without a shuffle.
-
-    A scan of no more splits than cores may hold all of its rows in one row group, so it is dealt out.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.session import session_settings
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -98,12 +100,16 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several writes. Lineage stays, so lost blocks are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+    """Keep rows that feed several writes. Lineage stays, so lost blocks are computed again.
+
+    The rows are read only a few times, so compressing them would cost more than it saves.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def _remove_at_exit(own_folder: SharedPath) -> None:

@@ -32,4 +32,5 @@ def mean_band_power(records: DataFrame, keys: Sequence[str], bands: Mapping[str,
         (F.sum(F.when((hertz >= low) & (hertz < high), F.col("power")).otherwise(0.0)) / sample_count).alias(name)
         for name, (low, high) in bands.items()
     ]
-    return bins.groupBy(*keys).agg(F.count_if(is_first).alias("record_count"), sample_count.alias("sample_count"), *means)
+    counts = [F.count_if(is_first).alias("record_count"), sample_count.alias("sample_count")]
+    return bins.groupBy(*keys).agg(*counts, *means)

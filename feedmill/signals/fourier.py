@@ -77,7 +77,8 @@ def dst(series: Series) -> DataFrame:
 
     short, long = series.split_by_length()
     n, length, x = F.col("position"), F.col("length"), F.col("value").cast("double")
-    result = _per_value(short, series.keys, kernel, "coefficient double").select(*series.keys, n.alias("k"), "coefficient")
+    result = _per_value(short, series.keys, kernel, "coefficient double")
+    result = result.select(*series.keys, n.alias("k"), "coefficient")
     if not long:
         return result
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.temporal import to_micros
+from feedmill.plans.arrow_groups import group_starts, sorted_batch
 from feedmill.signals.waveforms import Waveforms
 
 _CELLS_PER_PRODUCT = 1 << 18
@@ -40,12 +41,15 @@ def stack_correlations(
     bits = max(waveforms.block_span_bits, reach.bit_length())
 
     def stack(group: pa.Table) -> pa.Table:
-        channel = group["sid"].combine_chunks().dictionary_encode().indices.to_numpy()
-        order = np.lexsort([group["micros"].to_numpy(), channel])
-        times, values, weights = (group[name].to_numpy()[order] for name in ("micros", "amplitude", "weight"))
-        breaks = np.cumsum(np.r_[False, (np.diff(times) != step) | (np.diff(channel[order]) != 0)])
-        ends = breaks[shapes.shape[1] - 1 :]
-        starts = np.flatnonzero((ends == breaks[: len(ends)]) & (times[: len(ends)] >> bits == group["block"][0].as_py()))
+        pieces = sorted_batch(group, ["sid", "start"])
+        piece = pieces["values"].value_parent_indices().to_numpy()
+        place = np.arange(len(piece)) - pieces["values"].offsets.to_numpy()[piece]
+        times, weights = pieces["start"].to_numpy()[piece] + place * step, pieces["weight"].to_numpy()[piece]
+        channel, values = group_starts(pieces, ["sid"]).cumsum()[piece], pieces["values"].flatten().to_numpy()
+        runs = np.cumsum(np.r_[False, (np.diff(times) != step) | (np.diff(channel) != 0)])
+        run_at_end = runs[shapes.shape[1] - 1 :]
+        starts = np.flatnonzero(run_at_end == runs[: len(run_at_end)])
+        starts = starts[times[starts] >> bits == group["block"][0].as_py()]
         scores = _correlations(values.astype(np.float64), starts, shapes)
         moments, moment_of = np.unique(times[starts], return_inverse=True)
         total_weight = np.bincount(moment_of, weights[starts])
@@ -59,11 +63,15 @@ def stack_correlations(
             }
         )
 
-    micros = F.col("micros")
-    blocks = F.explode(F.sequence(F.shiftright(micros - reach, bits), F.shiftright(micros, bits)))
+    # A piece that starts within reach of the block before also sends that block its first samples.
+    own, values = F.col("block"), F.col("values")
+    target = F.explode(F.sequence(F.shiftright(F.col("start") - reach, bits), own))
+    sent = F.when(F.col("target") == own, values).otherwise(F.slice(values, 1, shapes.shape[1]))
     return (
-        waveforms.cleaned()
-        .select("*", station.alias("station"), weight.cast("double").alias("weight"), blocks.alias("block"))
+        waveforms.pieces(bits)
+        .withColumn("target", target)
+        .withColumns({"station": station, "weight": weight.cast("double"), "block": F.col("target"), "values": sent})
+        .select("block", "station", "sid", "weight", "start", "values")
         .groupBy("block", "station")
         .applyInArrow(stack, "station string, template int, ts timestamp_ntz, channel_count int, score double")
     )

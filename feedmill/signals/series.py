@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from feedmill.functions.temporal import quotient
-from feedmill.plans.blocks import block_bits, sampled_blocks
+from feedmill.plans.blocks import block_bits
 from feedmill.plans.scans import number_rows
 from feedmill.plans.storage import materialize
 
@@ -28,7 +28,7 @@ def task_bits(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class Series:
-    """Many series. ``segments`` has the ``keys``, the series' ``length``, an ``offset`` and the ``values`` from there."""
+    """Many series. ``segments`` has the ``keys``, the series' ``length``, and the ``values`` from an ``offset``."""
 
     segments: DataFrame
     keys: Sequence[str]
@@ -42,7 +42,7 @@ class Series:
     @classmethod
     def from_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> Series:
         """Series of one value per row, in a unique order per non-null key."""
-        numbered = number_rows(rows, keys, order, sampled_blocks(rows, [*keys, *order]), "position")
+        numbered = number_rows(rows, keys, order, "position")
         pieces = numbered.groupBy(*keys, F.shiftright("position", block_bits(rows))).agg(
             F.min("position").alias("offset"),
             F.count("*").alias("size"),

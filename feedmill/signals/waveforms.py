@@ -13,9 +13,10 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.functions.temporal import from_micros, microseconds, quotient, to_micros
+from feedmill.functions.temporal import from_micros, microseconds, quotient
 from feedmill.plans.blocks import block_bits
 from feedmill.plans.storage import materialize
+from feedmill.signals.pieces import cut_into_pieces
 from feedmill.signals.series import Series
 
 
@@ -41,14 +42,13 @@ class Waveforms:
     def is_usable(self) -> Column:
         return F.col("ts").isNotNull() & F.col("amplitude").isNotNull()
 
-    def cleaned(self) -> DataFrame:
-        """The greatest ``amplitude`` per ``sid`` and time, with the time in ``micros``."""
-        kept = self.samples.where(self.is_usable()).groupBy("sid", "ts").agg(F.max("amplitude").alias("amplitude"))
-        return kept.select("sid", to_micros(F.col("ts")).alias("micros"), "amplitude")
+    def pieces(self, span_bits: int) -> DataFrame:
+        """The usable samples as :func:`cut_into_pieces` gives them."""
+        return cut_into_pieces(self.samples.where(self.is_usable()), self.step, span_bits)
 
     def runs(self) -> Series:
         """A series per ``sid`` and ``run_start``."""
-        segments = self._pieces.select(
+        segments = self._linked_pieces.select(
             "sid",
             from_micros(F.col("run_start")).alias("run_start"),
             (quotient(F.col("run_end") - F.col("run_start"), self.step) + 1).alias("length"),
@@ -60,7 +60,8 @@ class Waveforms:
     def traces(self) -> Series:
         """A series per ``sid``: all of its amplitudes in time order, gaps ignored."""
         offset = (F.col("samples_before_block") + F.col("place_in_block")).alias("offset")
-        return Series(self._pieces.select("sid", F.col("trace_length").alias("length"), offset, "values"), ["sid"])
+        length = F.col("trace_length").alias("length")
+        return Series(self._linked_pieces.select("sid", length, offset, "values"), ["sid"])
 
     def time_of(self, position: Column) -> Column:
         """The time of a position in one of :meth:`runs`."""
@@ -68,7 +69,7 @@ class Waveforms:
 
     def run_summary(self) -> DataFrame:
         """One row per run with its times, size, range of amplitudes and the break before it."""
-        runs = self._pieces.groupBy("sid", "run_start", "run_end").agg(
+        runs = self._linked_pieces.groupBy("sid", "run_start", "run_end").agg(
             F.sum("size").alias("sample_count"),
             F.min(F.array_min("values")).alias("min_amplitude"),
             F.max(F.array_max("values")).alias("max_amplitude"),
@@ -77,8 +78,8 @@ class Waveforms:
         return runs.withColumns({name: from_micros(F.col(name)) for name in ("run_start", "run_end")})
 
     @cached_property
-    def _pieces(self) -> DataFrame:
-        pieces = materialize(self._cut_into_pieces(), "waveform-pieces")
+    def _linked_pieces(self) -> DataFrame:
+        pieces = materialize(self.pieces(self.block_span_bits), "waveform-pieces")
         start, end = F.col("start"), F.col("end")
         return pieces.join(self._link_blocks(pieces), ["sid", "block"]).withColumns(
             {
@@ -88,25 +89,6 @@ class Waveforms:
             }
         )
 
-    def _cut_into_pieces(self) -> DataFrame:
-        micros = F.col("micros")
-        in_block = Window.partitionBy("block", "sid").orderBy(micros)
-        so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            self.cleaned()
-            .withColumn("block", F.shiftright(micros, self.block_span_bits))
-            .withColumns({"gap": micros - F.lag(micros).over(in_block), "place": F.row_number().over(in_block) - 1})
-            .withColumn("start", F.max(F.when(~F.col("gap").eqNullSafe(self.step), micros)).over(so_far))
-            .groupBy("block", "sid", "start")
-            .agg(
-                F.max(micros).alias("end"),
-                F.count("*").alias("size"),
-                F.min("place").alias("place_in_block"),
-                F.min_by("gap", micros).alias("gap"),
-                F.sort_array(F.collect_list(F.struct("place", "amplitude")))["amplitude"].alias("values"),
-            )
-        )
-
     def _link_blocks(self, pieces: DataFrame) -> DataFrame:
         """Per block, where the runs that cross its edges start and end, and how many samples come before it."""
         blocks = pieces.groupBy("sid", "block").agg(

@@ -77,14 +77,11 @@ def denoise(series: Series, threshold: float) -> DataFrame:
     """Each ``value`` and its ``denoised`` form: one step, details shrunk by ``threshold``, and the step undone."""
     if threshold < 0:
         raise ValueError("the threshold must not be negative")
-
-    def with_partner(value: Column, index: Column) -> Column:
-        partner = F.coalesce(F.get("values", index.bitwiseXOR(1)), value)
-        return F.struct((F.col("offset") + index).alias("position"), value.alias("value"), partner.alias("partner"))
-
     slabs = series.aligned(1 << block_bits(series.segments))
-    pairs = slabs.select(*series.keys, F.inline(F.transform("values", with_partner)))
-    own, partner = F.col("value").cast("double"), F.col("partner")
+    pairs = slabs.select("*", F.posexplode("values").alias("index", "value"))
+    pairs = pairs.withColumn("position", F.col("offset") + F.col("index"))
+    own = F.col("value").cast("double")
+    partner = F.coalesce(F.get("values", F.col("index").bitwiseXOR(1)), own)
     approximation, detail = (own + partner) / _ROOT_2, (own - partner) / _ROOT_2
     shrunk = F.signum(detail) * F.greatest(F.abs(detail) - threshold, F.lit(0.0))
     return pairs.select(*series.keys, "position", "value", ((approximation + shrunk) / _ROOT_2).alias("denoised"))

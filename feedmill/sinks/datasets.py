@@ -39,7 +39,8 @@ class Container:
             raise FileNotFoundError(f"there is no dataset {name!r}")
         stored = table.schema()[:-1]
         require_schema(rows.schema, stored, f"dataset {name}")
-        table.append(_fitted(rows, {field.name: field.metadata[_WIDTH] for field in stored if _WIDTH in field.metadata}))
+        widths = {field.name: field.metadata[_WIDTH] for field in stored if _WIDTH in field.metadata}
+        table.append(_fitted(rows, widths))
 
     def read(self, name: str) -> DataFrame:
         return self._table(name).read()

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from feedmill.plans.blocks import sampled_blocks
 from feedmill.plans.scans import number_rows
 from feedmill.plans.skew import HotKeys, latest, lookup
 from feedmill.plans.storage import SharedPath
@@ -89,7 +88,7 @@ def batch_push(
     """
     _require_text(rows, key, value)
     items = rows.select(F.col(key).alias("key"), F.col(value).alias("value"), *order).dropna(subset=["key", "value"])
-    placed = number_rows(items, ["key"], order, sampled_blocks(items, ["key", *order]), "position")
+    placed = number_rows(items, ["key"], order, "position")
     if lengths is not None:
         placed = lookup(placed, lengths, HotKeys(items, ["key"]))
         placed = placed.withColumn("position", F.col("position") + F.coalesce("length", F.lit(0)))

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedmill.functions.types import column, require_schema
+from feedmill.plans.parallelism import task_size_for_all_cores
 from feedmill.plans.storage import SharedPath
+from feedmill.session import session_settings
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -24,13 +26,15 @@ class Table:
     """A folder of Parquet files that any engine can read, with its columns and layout noted beside them.
 
     The note lets an append be refused before it writes, keeps the types and order of partition
-    columns, and makes an empty table readable.
+    columns, and makes an empty table readable. ``arrives_grouped`` says that an append spans only a few
+    partitions, as a live feed does of days, so that its rows need no shuffle to give large files.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    arrives_grouped: bool = False
 
     def exists(self) -> bool:
         return self._description().exists()
@@ -61,11 +65,13 @@ class Table:
         Rebalancing, unlike repartitioning, lets Spark split a partition that holds much of the data
         among many tasks and merge small ones, so files come out evenly sized.
         """
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+        settings = {}
+        if self.partition_by and not self.arrives_grouped:
+            rows, settings = rows.hint("rebalance", *self.partition_by), task_size_for_all_cores(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.mode("append").partitionBy(*self.partition_by).parquet(folder)
+        with session_settings(rows.sparkSession, settings):
+            rows.write.mode("append").partitionBy(*self.partition_by).parquet(folder)
 
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._description().read_text())["schema"])

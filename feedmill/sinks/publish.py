@@ -12,7 +12,6 @@ from feedmill.functions.json_values import format_object
 from feedmill.functions.temporal import from_micros, quotient
 from feedmill.functions.text_forms import format_text
 from feedmill.functions.types import column, require_schema, struct_type
-from feedmill.plans.blocks import sampled_blocks
 from feedmill.plans.scans import number_rows
 from feedmill.sinks.partitioned import Table
 
@@ -48,8 +47,7 @@ class CsvPublisher:
         ``sample`` is a cheaper DataFrame with the same topics and order to size the blocks by.
         """
         require_schema(rows.drop("topic").schema, struct_type(self.schema), "the publisher")
-        blocks = sampled_blocks(rows if sample is None else sample, ["topic", *order])
-        numbered = number_rows(rows, ["topic"], order, blocks, "_row_no")
+        numbered = number_rows(rows, ["topic"], order, "_row_no", sample)
         lines = F.sort_array(F.collect_list(F.struct("_row_no", self.line().alias("line"))))["line"]
         return numbered.groupBy("topic", quotient(F.col("_row_no"), self.batch_size).alias("msg_offset")).agg(
             F.lit(None).cast("string").alias("msg_key"),
@@ -71,13 +69,9 @@ def encode(encoding: str, values: Mapping[str, tuple[Column, str]]) -> Column:
 
 def row_messages(rows: DataFrame, offset: str, key: str, payloads: Mapping[str, Column]) -> DataFrame:
     """One keyed message per row and topic of ``payloads``, numbered by the unique column ``offset``."""
-    by_topic = F.create_map(*[part for topic, payload in payloads.items() for part in (F.lit(topic), payload)])
-    return rows.select(
-        F.explode(by_topic).alias("topic", "payload"),
-        F.col(offset).alias("msg_offset"),
-        F.col(key).alias("msg_key"),
-        F.lit(1).alias("row_count"),
-    )
+    heads = {"msg_offset": F.col(offset), "msg_key": F.col(key), "row_count": F.lit(1)}
+    encoded = rows.select(*[value.alias(name) for name, value in {**heads, **payloads}.items()])
+    return encoded.unpivot(list(heads), list(map(column, payloads)), "topic", "payload")
 
 
 def publish(messages: DataFrame, log: Table) -> Table:

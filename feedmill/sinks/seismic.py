@@ -53,7 +53,8 @@ def save_records(waveforms: Waveforms, folder: str, report: Table, record_length
 
     nulls = waveforms.samples.where(~waveforms.is_usable()).groupBy("sid").agg(F.count("*").alias("sample_count"))
     refused = waveforms.runs().segments.where(~_is_packable() & (F.col("offset") == 0))
-    refused = refused.select("sid", "run_start", F.col("length").alias("sample_count"), F.lit("bad_sid").alias("problem"))
+    refused = refused.select("sid", "run_start", F.col("length").alias("sample_count"))
+    refused = refused.withColumn("problem", F.lit("bad_sid"))
     report.append(refused.unionByName(nulls.withColumn("problem", F.lit("null_sample")), allowMissingColumns=True))
     return packed
 

@@ -13,7 +13,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from feedmill.plans.storage import SharedPath
+from feedmill.plans.arrow_groups import bundled
+from feedmill.plans.storage import SharedPath, materialize
 
 _FILE_BYTES = 128 << 20
 
@@ -33,47 +34,55 @@ def open_file(uri: str) -> pa.NativeFile:
     return file_system.open_input_file(path)
 
 
+def create_file(uri: str) -> pa.NativeFile:
+    file_system, path = locate(uri)
+    file_system.create_dir(posixpath.dirname(path))
+    return file_system.open_output_stream(path, compression=None)
+
+
 @contextmanager
 def atomic_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename at the end, so that a lost task leaves no partial file in view."""
-    file_system, path = locate(uri)
-    folder = posixpath.dirname(path)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None) as stream:
+    draft = f"{posixpath.dirname(uri)}/.draft-{uuid.uuid4().hex}"
+    with create_file(draft) as stream:
         yield stream
-    file_system.move(draft, path)
+    _reveal(draft, uri)
 
 
 def write_files(rows: DataFrame, folder: str, suffix: str, write: Callable[[pa.Table, pa.NativeFile], object]) -> None:
     """Write rows into a new folder, calling ``write`` for each file with a bounded table.
 
-    Tasks write under hidden names and report them. Only the files of attempts that Spark accepted are
-    then given their real names, so retried and speculative tasks leave no rows behind.
+    Tasks write under hidden names and report them. A second job gives real names to the files of the
+    attempts that Spark accepted, so retried and speculative tasks leave no rows behind.
     """
-    spark = rows.sparkSession
-    root = SharedPath(spark, folder).qualified()
-    if SharedPath(spark, root).exists():
+    root = SharedPath(rows.sparkSession, folder).qualified()
+    if SharedPath(rows.sparkSession, root).exists():
         raise FileExistsError(root)
 
-    def write_hidden(table: pa.Table) -> str:
-        name = f"part-{uuid.uuid4().hex}{suffix}"
-        with atomic_file(f"{root}/.{name}") as file:
-            write(table, file)
-        return name
+    def write_hidden(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bundled(batches, _FILE_BYTES):
+            name = f"part-{uuid.uuid4().hex}{suffix}"
+            with create_file(f"{root}/.{name}") as file:
+                write(pa.table(batch), file)
+            yield pa.record_batch({"name": [name]})
 
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, waiting, size = [], [], 0
+    def reveal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            waiting.append(batch)
-            size += batch.nbytes
-            if size >= _FILE_BYTES:
-                names.append(write_hidden(pa.Table.from_batches(waiting)))
-                waiting, size = [], 0
-        if waiting:
-            names.append(write_hidden(pa.Table.from_batches(waiting)))
-        yield pa.record_batch({"name": pa.array(names, pa.string())})
-
-    accepted = [row.name for row in rows.mapInArrow(write_partition, "name string").collect()]
-    for name in accepted or [write_hidden(to_arrow_schema(rows.schema).empty_table())]:
-        SharedPath(spark, f"{root}/.{name}").publish_as(SharedPath(spark, f"{root}/{name}"))
+            for name in batch["name"].to_pylist():
+                _reveal(f"{root}/.{name}", f"{root}/{name}")
+            yield batch
+
+    accepted = materialize(rows.mapInArrow(write_hidden, "name string"), "accepted-files")
+    if not accepted.mapInArrow(reveal, "name string").count():
+        with atomic_file(f"{root}/empty{suffix}") as file:
+            write(to_arrow_schema(rows.schema).empty_table(), file)
+
+
+def _reveal(draft: str, uri: str) -> None:
+    """Rename a finished draft, unless another attempt of the same task already has."""
+    (file_system, source), (_, target) = locate(draft), locate(uri)
+    try:
+        file_system.move(source, target)
+    except FileNotFoundError:
+        if not file_system.get_file_info(target).is_file:
+            raise

@@ -106,7 +106,8 @@ def map_reduce_pieces(
             results.append({"group_no": group, "first_row": first_rows[group], "row_count": sizes[group], **mapped})
         return results
 
-    schema = StructType([*StructType.fromDDL("group_no int, first_row bigint, row_count bigint"), *struct_type(outputs)])
+    place = StructType.fromDDL("group_no int, first_row bigint, row_count bigint")
+    schema = StructType([*place, *struct_type(outputs)])
     per_file = Window.partitionBy("object_key")
     reduced = {f"file_{name}": reduce(F.col(name)).over(per_file) for name, reduce in reduce_file.items()}
     return decode_objects(objects, decode, schema).rows().withColumns(reduced)

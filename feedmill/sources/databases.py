@@ -71,7 +71,8 @@ class Database:
             low, high = bounds.load().first()
             if low is not None:
                 readers = min(self.max_connections, self.spark.sparkContext.defaultParallelism)
-                reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=readers)
+                ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": readers}
+                reader = reader.options(**ranges)
         return reader.load()
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:

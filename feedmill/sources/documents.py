@@ -12,7 +12,7 @@ from feedmill.functions import json_values
 from feedmill.functions.encodings import split_bytes, utf8_text
 from feedmill.functions.json_values import Shape
 from feedmill.functions.types import let
-from feedmill.plans.skew import spread
+from feedmill.plans.parallelism import spread
 from feedmill.plans.storage import cached
 from feedmill.sinks.partitioned import Table, Transform
 
@@ -47,6 +47,15 @@ def fields_of(parsed: DataFrame) -> DataFrame:
     return parsed.select(*place, F.inline(F.array_compact(F.array("document"))))
 
 
+def field_catalog(objects: DataFrame, root: str = "docs") -> DataFrame:
+    """Per collection, top-level field and kind of JSON value, the number of documents that hold it."""
+    json_values.accept_repeated_keys(objects.sparkSession)
+    members = json_values.members(json_values.parse_document(utf8_text(F.col("line"))))
+    fields = document_lines(objects, root=root).select("collection", F.explode(members).alias("field", "value"))
+    kinds = fields.groupBy("collection", "field", json_values.kind_of(F.col("value")).alias("json_kind"))
+    return kinds.agg(F.count("*").alias("document_count"))
+
+
 def unwind(documents: DataFrame, field: str) -> DataFrame:
     """One row per element of an array of objects: the element's fields, and its ``position`` from 0."""
     return documents.select("*", F.posexplode(field).alias("position", "_element")).select(

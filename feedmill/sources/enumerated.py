@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 
-def decode_symbols(rows: DataFrame, symbols: DataFrame, code: str, unknown: Mapping[str, str] | None = None) -> DataFrame:
+def decode_symbols(
+    rows: DataFrame, symbols: DataFrame, code: str, unknown: Mapping[str, str] | None = None
+) -> DataFrame:
     """Replace a code by the other columns of its row in ``symbols``; ``unknown`` fills them for codes without one.
 
     Both sides are plain scans, so Spark broadcasts the symbol file while its size allows and otherwise

@@ -17,6 +17,7 @@ SYMBOL_DIGITS = 6
 
 _TICK = {"market_code": "INT", "channel": "LONG", "trade_date": "INT", "seq": "LONG"}
 _TERMS = {"price": "LONG", "quantity": "LONG"}
+_ACTION = {"packed_time": "INT", "op": "INT", "side": "INT"}
 _PARTIES = {"buy_order_id": "LONG", "sell_order_id": "LONG"}
 _LEVELS = {name: "LONG[]" for name in ("bid_prices", "bid_qtys", "ask_prices", "ask_qtys")}
 
@@ -26,9 +27,7 @@ _CODE, _SYMBOL = {"security_code": "INT"}, {"symbol": "SYMBOL"}
 FEED_SCHEMAS = {
     "order": {1: _TICK | _CODE | _TERMS, 2: _TICK | _SYMBOL | _TERMS | {"threshold_price": "LONG"}},
     "trade": {1: _TICK | _CODE | _TERMS, 2: _TICK | _SYMBOL | _TERMS | _PARTIES},
-    "order_trade": {
-        2: _TICK | {"msg_type": "SYMBOL"} | _SYMBOL | {"packed_time": "INT", "op": "INT", "side": "INT"} | _PARTIES | _TERMS
-    },
+    "order_trade": {2: _TICK | {"msg_type": "SYMBOL"} | _SYMBOL | _ACTION | _PARTIES | _TERMS},
     "snapshot": {2: {"trade_date": "INT"} | _SYMBOL | {"packed_time": "INT"} | _LEVELS},
 }
 
@@ -74,7 +73,8 @@ def upgrade(archives: Mapping[int, DataFrame], data_type: str, **flags: bool) ->
     upgraded = []
     for version, archive in archives.items():
         stored = {field.name: field.dataType for field in archive.schema}
-        if wrong := [field.name for field in feed_schema(data_type, version) if stored.get(field.name) != field.dataType]:
+        expected = feed_schema(data_type, version)
+        if wrong := [field.name for field in expected if stored.get(field.name) != field.dataType]:
             raise TypeError(f"the version {version} archive lacks or mistypes {wrong}")
         values = [value(archive, field).alias(field.name) for field in current]
         upgraded.append(archive.select(F.lit(version).alias("data_version"), *values))

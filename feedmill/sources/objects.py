@@ -19,9 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmill.functions.temporal import from_micros
-from feedmill.plans.blocks import sampled_blocks
+from feedmill.plans.arrow_groups import bundled
+from feedmill.plans.parallelism import spread
 from feedmill.plans.scans import number_rows
-from feedmill.plans.skew import spread
 from feedmill.plans.storage import SharedPath, cached
 from feedmill.sinks.partitioned import Table, Transform
 
@@ -109,8 +109,8 @@ def list_objects(objects: DataFrame, prefix: str = "", offset: int = 0, length:
         F.md5("content").alias("etag"),
         F.substring("content", offset + 1, length).alias("range_bytes"),
     )
-    numbered = number_rows(listed, [], ["object_key"], sampled_blocks(listed, ["object_key"]), "list_index", first=1)
-    return numbered.select("object_key", "list_index", *listed.columns[1:])
+    numbered = number_rows(listed, [], ["object_key"], "place")
+    return numbered.select("object_key", (F.col("place") + 1).alias("list_index"), *listed.columns[1:])
 
 
 def decode_objects(
@@ -135,7 +135,8 @@ def decode_objects(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (pair for batch in batches for pair in zip(*batch.columns))
-        return _merge_small(part for key, content in pairs for part in outcomes_of(key.as_py(), content.as_py()))
+        parts = (part for key, content in pairs for part in outcomes_of(key.as_py(), content.as_py()))
+        return bundled(parts, _BATCH_BYTES)
 
     return Decoded(spread(objects.select("object_key", "content")).mapInArrow(run, outcome))
 
@@ -150,15 +151,3 @@ def _as_table(piece: Piece, schema: pa.Schema) -> pa.Table:
             values = pa.array(values, field.type)
         columns.append(values if isinstance(values, sequences) else pa.repeat(pa.scalar(values, field.type), length))
     return pa.Table.from_arrays(columns, schema=schema)
-
-
-def _merge_small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size >= _BATCH_BYTES or len(waiting) >= 1024:
-            yield pa.concat_batches(waiting)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)

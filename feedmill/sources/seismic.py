@@ -25,7 +25,7 @@ _RECORDS_PER_PIECE = 1024
 
 
 def decode_records(objects: DataFrame, with_samples: bool = True) -> Decoded:
-    """One row per record, with its ``samples`` if asked. An object counts up to its first bad record, which is reported."""
+    """One row per record, with its ``samples`` if asked. An object's first bad record ends it and is reported."""
     columns = _HEADER | ({"samples": "array<double>"} if with_samples else {})
 
     def piece(rows: list[tuple]) -> Piece:
@@ -55,7 +55,8 @@ def sample_time(sample_no: Column) -> Column:
 
 def record_index(objects: DataFrame) -> DataFrame:
     """The headers of all records, with the time at which a gapless successor of each would start."""
-    headers = decode_records(objects, with_samples=False).rows().withColumn("next_time", sample_time(F.col("sample_count")))
+    headers = decode_records(objects, with_samples=False).rows()
+    headers = headers.withColumn("next_time", sample_time(F.col("sample_count")))
     timed = headers.withColumn("start_micros", from_micros(F.col("start_micros")))
     return timed.withColumnRenamed("start_micros", "start_time")
 

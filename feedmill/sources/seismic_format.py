@@ -173,6 +173,7 @@ def _pack_steim(samples: np.ndarray, differences: np.ndarray, room: int) -> Iter
         held = counts[first : first + per_record]
         payload, codes = np.zeros((2, slots), dtype=np.int64)
         payload[:2] = samples[starts[first]], samples[starts[first] + held.sum() - 1]
-        payload[2 : 2 + len(held)], codes[2 : 2 + len(held)] = words[first : first + per_record], _STEIM_FRAME_CODE[held]
+        payload[2 : 2 + len(held)] = words[first : first + per_record]
+        codes[2 : 2 + len(held)] = _STEIM_FRAME_CODE[held]
         frames = np.column_stack([(codes.reshape(-1, 15) << _CODE_SHIFTS[1:]).sum(axis=1), payload.reshape(-1, 15)])
         yield STEIM2, int(held.sum()), frames.astype(">u4").tobytes()

@@ -81,23 +81,32 @@ def load_text_objects(
     elif keys is not None:
         objects = objects.where(F.col("object_key").isin(list(keys)))
     chunks = materialize(_checked_chunks(objects, text_format), "text-chunks")
-
-    # These windows see one narrow row per chunk, not the text.
-    chunk = ["object_key", "file_no", "chunk_no"]
-    of_object, in_file = Window.partitionBy("object_key"), Window.partitionBy(*chunk[:2]).orderBy("chunk_no")
-    starts = (
-        chunks.withColumn("problems", F.count("error_code").over(of_object))
-        .where(F.col("problems") == 0)
-        .select(*chunk, (F.sum("line_count").over(in_file) - F.col("line_count")).alias("first_row"))
-    )
-    lines = chunks.join(starts, chunk).select(*chunk[:2], "first_row", F.posexplode("lines"))
-    fields = lines.withColumn("fields", split_at(F.col("col"), text_format.delimiter))
+    fields = _numbered_lines(chunks).withColumn("fields", split_at(F.col("line"), text_format.delimiter))
     typed = typed_fields(F.col("fields"), text_format.schema, text_format.array_delimiter)
-    table.append(fields.select(*chunk[:2], (F.col("first_row") + F.col("pos")).alias("row_no"), *typed), transform)
+    table.append(fields.select("object_key", "file_no", "row_no", *typed), transform)
     report.append(_report(chunks))
     return table
 
 
+def _numbered_lines(chunks: DataFrame) -> DataFrame:
+    """The lines of sound objects with their ``row_no``.
+
+    The windows see one narrow row per chunk. Only chunks that failed or continue a file need their
+    result, so while those are few Spark broadcasts them and the text is not shuffled.
+    """
+    file, chunk = ["object_key", "file_no"], ["object_key", "file_no", "chunk_no"]
+    of_object, in_file = Window.partitionBy("object_key"), Window.partitionBy(*file).orderBy("chunk_no")
+    places = chunks.select(
+        *chunk,
+        (F.count("error_code").over(of_object) > 0).alias("failed"),
+        (F.sum("line_count").over(in_file) - F.col("line_count")).alias("first_row"),
+    )
+    unusual = materialize(places.where(F.col("failed") | (F.col("first_row") > 0)), "unusual-chunks")
+    sound = chunks.join(unusual, chunk, "left").fillna({"failed": False, "first_row": 0}).where(~F.col("failed"))
+    lines = sound.select(*file, "first_row", F.posexplode("lines").alias("place", "line"))
+    return lines.select(*file, (F.col("first_row") + F.col("place")).alias("row_no"), "line")
+
+
 def _checked_chunks(objects: DataFrame, text_format: TextFormat) -> DataFrame:
     def unpack(key: str, content: bytes) -> Iterator[Piece]:
         with parsing():

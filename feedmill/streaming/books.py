@@ -20,8 +20,8 @@ from feedmill.operators.order_life import ORDER, last_steps, order_events, order
 from feedmill.operators.ticks import PRICE_PRECISION
 from feedmill.plans.storage import cached
 from feedmill.streaming.job import StreamJob
+from feedmill.streaming.tables import WARM_UP, within_bounds
 
-_WARM_UP = -1
 _LEVELS = "trade_date int, symbol string, is_sell boolean, price bigint, aggregate_qty bigint, order_count bigint"
 _STATUSES = (
     "trade_date int, order_id bigint, symbol string, status string, cond_bits int, price bigint, "
@@ -30,27 +30,26 @@ _STATUSES = (
 
 
 class _OrderReplay(StreamJob):
+    rereads_batch = False
+
     def __init__(self, orders: DataFrame, trades: DataFrame, folder: str):
         super().__init__(order_events(orders, trades), folder)
-        self._events = self.batch_table("events", self.stream.schema, ["trade_date"], ["order_id"])
+        self._events = self.daily_history("events", self.stream.schema, sort_by=["order_id"])
 
     @contextmanager
-    def _recorded(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame | None]:
-        """Store a batch and give the earlier events of its orders, or None for the first batch.
+    def _recorded(self, batch: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+        """Store a batch, and give it as stored with the earlier events of its orders, None for the first batch.
 
         The batch's range of days prunes folders, and its range of ids prunes row groups of the sorted files.
         """
         self._events.append_batch(batch, batch_id)
-        batches = self._events.batches(before=batch_id)
-        if not batches:
-            yield None
+        arrived = self._events.recent.read_batch(batch_id)
+        if self._events.is_first(batch_id):
+            yield arrived, None
             return
-        bounds = batch.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in ORDER]).first()
-        events = self._events.read_batches(batches)
-        for name in ORDER:
-            events = events.where(F.col(name).between(*bounds[name]))
-        with cached(events.join(batch.select(*ORDER), ORDER, "left_semi")) as earlier:
-            yield earlier
+        nearby = within_bounds(self._events.read(before=batch_id), arrived, ORDER)
+        with cached(nearby.join(arrived.select(*ORDER), ORDER, "left_semi")) as earlier:
+            yield arrived, earlier
 
 
 class OrderTracker(_OrderReplay):
@@ -63,8 +62,8 @@ class OrderTracker(_OrderReplay):
         self.status = self.keyed_table("status", _STATUSES, ORDER, compact_every=1024)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._recorded(batch, batch_id) as earlier:
-            events = batch if earlier is None else batch.unionByName(earlier)
+        with self._recorded(batch, batch_id) as (arrived, earlier):
+            events = arrived if earlier is None else arrived.unionByName(earlier)
             self.status.upsert(last_steps(order_steps(events, self._price_precision)), batch_id)
 
 
@@ -78,22 +77,24 @@ class DepthTracker(_OrderReplay):
 
     def warm_up(self, orders: DataFrame, trades: DataFrame) -> Self:
         """Build the books from stored ticks without publishing changes. Doing it again changes nothing."""
-        done = self._events.batches()
-        if done and done[0] != _WARM_UP:
+        if self._events.recent.has_batch(0) and self._events.is_first(0):
             raise RuntimeError("warm up before the stream first starts")
-        self.process(order_events(orders, trades), _WARM_UP)
+        self.process(order_events(orders, trades), WARM_UP)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._recorded(batch, batch_id) as earlier:
-            levels = net_changes(self._deltas(batch, earlier)).join(self.depth.read(before=batch_id), LEVEL, "left")
+        with self._recorded(batch, batch_id) as (arrived, earlier):
+            standing = self.depth.read(before=batch_id)
+            if earlier is not None:
+                standing = within_bounds(standing, arrived, ["trade_date"])
+            levels = net_changes(self._deltas(arrived, earlier)).join(standing, LEVEL, "left")
             levels = levels.select(
                 *LEVEL,
                 (F.coalesce("aggregate_qty", F.lit(0)) + F.col("qty_change")).alias("aggregate_qty"),
                 (F.coalesce("order_count", F.lit(0)) + F.col("count_change")).alias("order_count"),
             )
             self.depth.upsert(levels, batch_id, removed=F.col("order_count") == 0)
-        if batch_id != _WARM_UP:
+        if batch_id != WARM_UP:
             self.changes.append_batch(self.depth.changed_by(batch_id), batch_id)
 
     @staticmethod

@@ -15,10 +15,12 @@ from feedmill.operators import sequences
 from feedmill.operators.ticks import CHANNEL, CHANNEL_DAY, LINE, TICK, merge_feeds, with_daily_index
 from feedmill.plans.storage import cached
 from feedmill.sinks.partitioned import Transform
-from feedmill.streaming.job import Horizon, StreamJob, first_deliveries
+from feedmill.streaming.numbered import NumberedStreamJob
+from feedmill.streaming.tables import within_bounds
 
-_MERGED_TICK = [*TICK, "msg_type"]
-_ROUTED_TICK = ["data_type", "market", "channel", "trade_date", "seq"]
+_MERGED_LINE = [*LINE, "msg_type"]
+_ROUTED_LINE = ["data_type", "market", "channel", "trade_date"]
+_ROUTED_TICK = [*_ROUTED_LINE, "seq"]
 
 
 @dataclass(frozen=True)
@@ -31,27 +33,21 @@ class Subscription:
     transform: Transform | None = None
 
 
-class FeedRouter(StreamJob):
+class FeedRouter(NumberedStreamJob):
     """Decode the subscribed ticks of ``feeds``, streams by data type, into one of ``tables`` per type and market."""
 
-    def __init__(
-        self,
-        feeds: Mapping[str, DataFrame],
-        folder: str,
-        subscriptions: Sequence[Subscription],
-        horizon: Horizon | None = None,
-    ):
+    def __init__(self, feeds: Mapping[str, DataFrame], folder: str, subscriptions: Sequence[Subscription]):
         self._routes = {(wanted.data_type, wanted.market): wanted for wanted in subscriptions}
         if not subscriptions or len(self._routes) < len(subscriptions):
             raise ValueError("subscribe to at least one data type and market, and to each only once")
         subscribed = reduce(DataFrame.unionByName, [self._select(feeds, wanted) for wanted in subscriptions])
-        super().__init__(first_deliveries(subscribed, _ROUTED_TICK, horizon), folder)
+        super().__init__(subscribed, folder, _ROUTED_LINE)
         self.tables = {
             route: self.batch_table("_".join(route), self._decode(self.empty_batch(), route).schema)
             for route in self._routes
         }
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
         for route, table in self.tables.items():
             table.append_batch(self._decode(batch, route), batch_id)
 
@@ -81,18 +77,21 @@ class FeedRouter(StreamJob):
         return wanted.transform(ticks) if wanted.transform else ticks
 
 
-class FeedMerger(StreamJob):
+class FeedMerger(NumberedStreamJob):
     """Write orders and trades to ``ticks``, partitioned by channel with each file in sequence."""
 
+    rereads_fresh = False
+
     def __init__(self, orders: DataFrame, trades: DataFrame, folder: str):
-        super().__init__(first_deliveries(merge_feeds(orders, trades), _MERGED_TICK), folder)
-        self.ticks = self.batch_table("ticks", self.stream.schema, CHANNEL, ["trade_date", "seq", "msg_type"])
+        super().__init__(merge_feeds(orders, trades), folder, _MERGED_LINE)
+        in_sequence = ["trade_date", "seq", "msg_type"]
+        self.ticks = self.batch_table("ticks", self.stream.schema, partition_by=CHANNEL, sort_by=in_sequence)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
         self.ticks.append_batch(batch, batch_id)
 
 
-class SequenceGuard(StreamJob):
+class SequenceGuard(NumberedStreamJob):
     """Append a tick to ``released`` once all lower numbers of its line have arrived, and keep each line's ``status``.
 
     Ticks beyond a gap are parked in a table, written once. What is handed from batch to batch is only
@@ -101,15 +100,15 @@ class SequenceGuard(StreamJob):
 
     def __init__(self, orders: DataFrame, trades: DataFrame, folder: str):
         ticks = merge_feeds(orders, trades).where(F.col("seq") >= 1)
-        super().__init__(first_deliveries(ticks, _MERGED_TICK), folder)
+        super().__init__(ticks, folder, _MERGED_LINE)
         line = "market_code int, channel bigint, trade_date int"
         counts = "released_through bigint, highest_seq bigint, held_count bigint, missing_count bigint"
         self.status = self.keyed_table("status", f"{line}, {counts}, blocked boolean", LINE)
-        self.released = self.batch_table("released", ticks.schema, sort_by=_MERGED_TICK)
-        self._parked = self.batch_table("parked", ticks.schema, ["trade_date"])
+        self.released = self.batch_table("released", ticks.schema, sort_by=[*TICK, "msg_type"])
+        self._parked = self.daily_history("parked", ticks.schema)
         self._beyond = self.batch_table("numbers_beyond", f"{line}, word bigint, mask bigint")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.status.read(before=batch_id).select(
             *LINE, F.col("released_through").alias("settled"), F.col("blocked").alias("was_blocked")
         )
@@ -118,7 +117,7 @@ class SequenceGuard(StreamJob):
     def _advance(self, batch: DataFrame, batch_id: int, earlier: DataFrame) -> DataFrame:
         """Update the status of the lines that are active or blocked, and return how far each now reaches."""
         arrived = sequences.presence(batch, LINE, "seq")
-        merged = sequences.merge_presence(arrived, self._beyond.read_previous(batch_id), LINE)
+        merged = sequences.merge_presence(arrived, self._beyond.read_batch(batch_id - 1), LINE)
         with cached(merged.join(earlier, LINE, "left").fillna({"settled": 0})) as words:
             self.status.upsert(sequences.continuity(words, LINE), batch_id)
             reached = self.status.changed_by(batch_id).select(*LINE, "released_through", "blocked")
@@ -132,27 +131,27 @@ class SequenceGuard(StreamJob):
         released = arrived.where(seq <= reach).select(*batch.columns)
         reopened = reached.join(earlier, LINE).where(F.col("was_blocked") & (reach > settled))
         if not reopened.isEmpty():
-            parked = self._parked.read_batches(self._parked.batches(before=batch_id)).join(reopened, LINE)
+            parked = within_bounds(self._parked.read(before=batch_id), reopened, ["trade_date"]).join(reopened, LINE)
             released = released.unionByName(parked.where((seq > settled) & (seq <= reach)).select(*batch.columns))
         self.released.append_batch(released, batch_id)
         self._parked.append_batch(arrived.where(seq > reach).select(*batch.columns), batch_id)
 
 
-class DailyIndexer(StreamJob):
+class DailyIndexer(NumberedStreamJob):
     """Append ticks to ``numbered`` with their position in their channel's day, counted from ``start``.
 
     The stream must arrive in order of receipt. A batch is numbered in parallel and shifted by one
     counter per channel and day, so an index that was written is never changed or reused.
     """
 
-    def __init__(self, ticks: DataFrame, folder: str, start: str, horizon: Horizon | None = None):
-        super().__init__(first_deliveries(ticks, TICK, horizon), folder)
+    def __init__(self, ticks: DataFrame, folder: str, start: str):
+        super().__init__(ticks, folder, LINE)
         self._start = start
         self.numbered = self.batch_table("numbered", ticks.withColumn("daily_index", F.lit(0).cast("bigint")).schema)
         counter = "market_code int, channel bigint, arrival_day date, counted bigint"
         self._counters = self.keyed_table("counters", counter, CHANNEL_DAY)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
         counters, so_far = self._counters.read(before=batch_id), F.coalesce("counted", F.lit(0))
         numbered = with_daily_index(batch, self._start).join(counters, CHANNEL_DAY, "left")
         index = (F.col("daily_index") + so_far).alias("daily_index")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Self
 
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 from feedmill.functions.temporal import to_micros
 from feedmill.plans.storage import cached
 from feedmill.session import session_settings
-from feedmill.streaming.tables import BatchTable, KeyedTable, no_rows
+from feedmill.streaming.tables import BatchTable, HistoryTable, KeyedTable, no_rows
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,6 +53,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Whether :meth:`process` passes over its batch more than once, so that the batch is worth caching.
+    rereads_batch = True
+
     def __init__(self, stream: DataFrame, folder: str):
         self.spark = stream.sparkSession
         self.stream = stream
@@ -59,7 +63,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write what follows from one micro-batch, which is cached meanwhile."""
+        """Write what follows from one micro-batch."""
 
     def start(self, name: str | None = None, throttle: str | None = None) -> StreamingQuery:
         """Run a batch every ``throttle``, such as ``"5 seconds"``; without it, work off the backlog and stop."""
@@ -88,14 +92,17 @@ class StreamJob(ABC):
                 time.sleep(retry_seconds)
         return self
 
-    def batch_table(
-        self, name: str, schema: StructType | str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-    ) -> BatchTable:
+    def batch_table(self, name: str, schema: StructType | str, **layout: Sequence[str] | bool) -> BatchTable:
         """Create one of the job's tables, or check the schema of the one that is there."""
-        table = BatchTable(self.spark, f"{self.folder}/{name}", partition_by, sort_by)
+        table = BatchTable(self.spark, f"{self.folder}/{name}", **layout)
         table.declare(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         return table
 
+    def daily_history(self, name: str, schema: StructType, sort_by: Sequence[str] = ()) -> HistoryTable:
+        """A table of the job's own past, in a folder per trading day."""
+        layout = {"partition_by": ["trade_date"], "sort_by": sort_by, "arrives_grouped": True}
+        return HistoryTable(self.batch_table(name, schema, **layout))
+
     def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str], **options: int) -> KeyedTable:
         table = KeyedTable(self.spark, f"{self.folder}/{name}", keys, **options)
         table.declare(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
@@ -106,13 +113,9 @@ class StreamJob(ABC):
         return no_rows(self.spark, self.stream.schema)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The output of a sorted aggregate names a sort order that the cache cannot resolve; fresh names drop it.
-        with cached(batch.toDF(*[f"_{name}" for name in batch.columns])) as kept:
-            batch = kept.toDF(*batch.columns)
-            # Stateful operators commit only once all their output is read, even if no table needs it again.
-            batch.write.format("noop").mode("append").save()
-            # Spark turns adaptive execution off for stateful streams, but what follows are ordinary batch plans.
-            with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        # Spark turns adaptive execution off for stateful streams, but what follows are ordinary batch plans.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with cached(batch) if self.rereads_batch else nullcontext():
                 self.process(batch, batch_id)
 
 

@@ -59,6 +59,8 @@ class MessageIngest(StreamJob):
 class DeadLetters(StreamJob):
     """Keep the messages that their topic's decoder refuses in ``letters``, whole and with the reason."""
 
+    rereads_batch = False
+
     def __init__(self, log: DataFrame, folder: str, decoders: Mapping[str, Decoder], horizon: Horizon | None = None):
         # Checking first means that only failures take up state.
         failed = with_reason(log, decoders).where(F.col("reason").isNotNull())
@@ -73,6 +75,7 @@ class SubscriptionStats(StreamJob):
     """Keep a ``status`` row per topic, which can be read at any time: counts, times and the last error."""
 
     output_mode = "update"
+    rereads_batch = False
 
     def __init__(self, log: DataFrame, folder: str, decoders: Mapping[str, Decoder]):
         outcomes = first_deliveries(with_reason(log, decoders).select(*MESSAGE, "sent_at", "reason"), MESSAGE)
@@ -116,10 +119,10 @@ class ConsumerGroup:
         starts = starts.withColumn("committed_offset", F.coalesce("next_offset", "committed_offset"))
         self.delivered.append_batch(offsets.read_assigned(messages, starts), run)
         self._commit(run)
-        return self.delivered.read_batches([run])
+        return self.delivered.read_batch(run)
 
     def _commit(self, run: int) -> None:
-        self.commits.upsert(self._next_offsets(self.delivered.read_batches([run])), run)
+        self.commits.upsert(self._next_offsets(self.delivered.read_batch(run)), run)
 
     @staticmethod
     def _next_offsets(delivered: DataFrame) -> DataFrame:

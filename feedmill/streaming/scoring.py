@@ -18,6 +18,8 @@ class Model(Protocol):
 class ModelScorer(StreamJob):
     """Append each row's ``keep`` columns and the model's outputs to ``predictions``."""
 
+    rereads_batch = False
+
     def __init__(self, rows: DataFrame, folder: str, model: Model, keep: Sequence[str]):
         scored = model.predict(rows)
         super().__init__(scored.select(*keep, *[name for name in scored.columns if name not in rows.columns]), folder)

@@ -29,7 +29,7 @@ class SocketRecords(StreamJob):
         self._carried = self.batch_table("carried", self.stream.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        chunks = batch.unionByName(self._carried.read_previous(batch_id))
+        chunks = batch.unionByName(self._carried.read_batch(batch_id - 1))
         with cached(socket_frames.place_lines(chunks)) as placed, cached(socket_frames.frame_lines(placed)) as lines:
             waiting = placed.where(F.col("frame").isNull()).select(*_CARRIED)
             self.records.append_batch(socket_frames.finished_records(lines), batch_id)

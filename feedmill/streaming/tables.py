@@ -3,12 +3,15 @@
 After a failure Spark runs the last micro-batch again under the same id. Each batch therefore owns a
 folder, which appears by one rename once it is complete and is never written twice. A job that keeps
 state in such tables reads them as they were *before* its batch, so a second run sees what the first saw.
+Ids are consecutive, so a batch works out which few folders it needs and never lists them all.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,9 @@ from feedmill.plans.skew import latest
 from feedmill.plans.storage import SharedPath
 from feedmill.sinks.partitioned import Table
 
+# The id under which stored rows enter a job ahead of its first micro-batch.
+WARM_UP = -1
+
 _BATCH = "batch_id"
 _REMOVED = "is_removed"
 
@@ -26,33 +32,73 @@ _REMOVED = "is_removed"
 class BatchTable(Table):
     """An append-only table with a ``batch_id=N`` folder per micro-batch."""
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def batches(self) -> list[int]:
         names = SharedPath(self.spark, self.path).children()
-        found = [int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}=")]
-        return sorted(batch for batch in found if before is None or batch < before)
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}="))
+
+    def has_batch(self, batch_id: int) -> bool:
+        return SharedPath(self.spark, self._folder(batch_id)).exists()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless an earlier run of that batch already has."""
         self.declare(rows.schema)
-        target = SharedPath(self.spark, f"{self.path}/{_BATCH}={batch_id}")
-        if not target.exists():
-            draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-            self.write_files(rows, draft)
-            SharedPath(self.spark, draft).publish_as(target)
-
-    def read_batches(self, batches: Sequence[int], with_id: bool = False) -> DataFrame:
-        """The rows of some batches; only their folders are listed."""
+        if self.has_batch(batch_id):
+            # Stateful operators commit only once all their output is read, even if no table needs it again.
+            rows.write.format("noop").mode("append").save()
+            return
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        self.write_files(rows, draft)
+        SharedPath(self.spark, draft).publish_as(SharedPath(self.spark, self._folder(batch_id)))
+
+    def read_batches(self, batches: Iterable[int], with_id: bool = False) -> DataFrame:
+        """The rows of those of the batches that exist; only their folders are listed."""
         schema = self.schema().add(_BATCH, LongType())
-        if batches:
-            folders = [f"{self.path}/{_BATCH}={batch}" for batch in batches]
+        if folders := [self._folder(batch) for batch in batches if self.has_batch(batch)]:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         else:
             rows = no_rows(self.spark, schema)
         return rows.select(*map(column, schema.names if with_id else schema.names[:-1]))
 
-    def read_previous(self, batch_id: int) -> DataFrame:
-        """What the batch before this one wrote, for state that each batch hands on whole."""
-        return self.read_batches(self.batches(batch_id)[-1:])
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self.read_batches([batch_id])
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/{_BATCH}={batch_id}"
+
+
+class HistoryTable:
+    """An append-only table that every batch looks back on.
+
+    Each ``fan_in`` batches are also saved as one, each ``fan_in`` of those again, and so on. Looking
+    back therefore opens a few dozen folders, however long the job has run.
+    """
+
+    def __init__(self, recent: BatchTable, fan_in: int = 32):
+        self.recent, self._fan_in = recent, fan_in
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.recent.append_batch(rows, batch_id)
+        level, count = 0, batch_id + 1
+        while count > 0 and count % self._fan_in == 0:
+            finished = self._level(level).read_batches(range(count - self._fan_in, count))
+            level, count = level + 1, count // self._fan_in
+            self._level(level).append_batch(finished, count - 1)
+
+    def is_first(self, batch_id: int) -> bool:
+        return not self.recent.has_batch(batch_id - 1)
+
+    def read(self, before: int) -> DataFrame:
+        """The rows of all batches before the given one."""
+        parts = [self.recent.read_batches(range(WARM_UP, min(before, 0)))]
+        level, count = 0, before
+        while count > 0:
+            parts.append(self._level(level).read_batches(range(count - count % self._fan_in, count)))
+            level, count = level + 1, count // self._fan_in
+        return reduce(DataFrame.unionByName, parts)
+
+    def _level(self, level: int) -> BatchTable:
+        merged = replace(self.recent, path=f"{self.recent.path}_merged_{level}", arrives_grouped=False)
+        return merged if level else self.recent
 
 
 class KeyedTable:
@@ -74,28 +120,36 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, removed: Column | None = None) -> None:
         """Insert or replace rows, one per key, and delete the keys of those for which ``removed`` holds."""
         self._changes.append_batch(rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed), batch_id)
-        if len(self._parts(batch_id + 1)[1]) >= self._compact_every:
+        if batch_id != WARM_UP and (batch_id + 1) % self._compact_every == 0:
             self._snapshots.append_batch(self.read(batch_id + 1).withColumn(_REMOVED, F.lit(False)), batch_id)
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote, removed ones included."""
-        return self._changes.read_batches([batch_id]).drop(_REMOVED)
+        return self._changes.read_batch(batch_id).drop(_REMOVED)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
-        snapshot, changes = self._parts(before)
+        if before is None:
+            before = max(self._changes.batches(), default=WARM_UP) + 1
+        due = range(self._compact_every - 1, before, self._compact_every)
+        snapshot = next(filter(self._snapshots.has_batch, reversed(due)), None)
+        changes = list(filter(self._changes.has_batch, range(WARM_UP if snapshot is None else snapshot + 1, before)))
         versions = self._changes.read_batches(changes, with_id=True)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read_batches(snapshot, with_id=True))
-        if len(snapshot) + len(changes) > 1:
+        if snapshot is not None:
+            versions = versions.unionByName(self._snapshots.read_batches([snapshot], with_id=True))
+        if len(changes) + (snapshot is not None) > 1:
             versions = latest(versions, self.keys, [_BATCH])
         return versions.where(~F.col(_REMOVED)).drop(_REMOVED, _BATCH)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self._changes.batches(before) if not snapshot or batch > snapshot[0]]
-
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it vanish."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def within_bounds(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The history within the batch's range of each column, by a filter that skips folders and row groups."""
+    bounds = batch.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns]).first()
+    for name in columns:
+        history = history.where(F.col(name).between(*bounds[name]))
+    return history

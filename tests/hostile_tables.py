@@ -18,9 +18,11 @@ NUMBERS = ["7", "-0", "007", "1.5", "-2e3", "1E+2", "1.", ".5", "+1", " 1", "1\n
 NUMBERS += ["2147483648", "9223372036854775807", "9223372036854775808", "TRUE", "fAlse", "0", "yes"]
 STAMPS = ["2024.03.10T02:30:00.001", "0001.01.01T00:00:00.000", "0000.01.01T00:00:00.000", "2023.02.29T00:00:00.000"]
 STAMPS += ["2024.03.04T24:00:00.000", "2024.03.04T10:00:60.000", "2024.03.04 10:00:00.000", "2024.03.04T10:00:00.5", ""]
-TEXTS = ["", " padded ", 'say "hi", \\ twice""', "two\nlines\r\nand\rmore", "\x01\t\x7f", "岚🔧é" * 4, "a+b*~%7E", "\\N", '""']
+TEXTS = ["", " padded ", 'say "hi", \\ twice""', "two\nlines\r\nand\rmore", "\x01\t\x7f", "岚🔧é" * 4]
+TEXTS += ["a+b*~%7E", "\\N", '""']
 JSON_VALUES = [1, -5, 2**31, 2**63, 1.0, 2.5, 1e30, "3", "NaN", "text", True, None, [], [1], {}, {"id": 4}]
-BROKEN_JSON = ["", " ", "{", '{"a":1} x', '{"a":1}{"a":2}', "1,2", '{"a":1}]', "[{}, 3]", "[null]", "[[]]", "null", '"{}"']
+BROKEN_JSON = ["", " ", "{", '{"a":1} x', '{"a":1}{"a":2}', "1,2", '{"a":1}]']
+BROKEN_JSON += ["[{}, 3]", "[null]", "[[]]", "null", '"{}"']
 
 
 def write_tables(folder: Path, like: str, seed: int = 7) -> str:
@@ -43,7 +45,8 @@ def write_tables(folder: Path, like: str, seed: int = 7) -> str:
     }
     for name, rows in tables.items():
         schema = pq.read_schema(f"{like}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     for name, columns in _sparse_models(draw).items():
         schema = pq.read_schema(f"{like}/{name}.parquet")
         pq.write_table(pa.table(columns, pa.schema(map(schema.field, columns))), folder / f"{name}.parquet")
@@ -59,7 +62,8 @@ def ticks(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
         for seq in [-1, 0, *range(1, 200), 2**62]:
             if draw.random() < (0.04 if line[0] != 2 else 0) or (line[0] == 9 and 60 < seq < 140):
                 continue
-            time = draw.choice([93_000_000 + seq // 3 % 900] * 12 + [96_100_000, 93_060_000, 240_000_000, -5, 23_000_000])
+            odd_times = [96_100_000, 93_060_000, 240_000_000, -5, 23_000_000]
+            time = draw.choice([93_000_000 + seq // 3 % 900] * 12 + odd_times)
             tick = (*line, seq, draw.choice(SYMBOLS), time, _time(draw))
             price = draw.choice([0, -1, *range(1000, 1030)])
             kind = draw.random()
@@ -70,7 +74,8 @@ def ticks(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
                 orders.append((*tick, order_id(), op, bits, *terms, *extras))
             if kind > 0.65:
                 sides = _or_null(draw, order_id()), _or_null(draw, order_id())
-                trades.append((*tick, *sides, price, draw.choice([-1, 0, 1, 5, 15]), draw.choice([66, 83, 49, 50, 78, None])))
+                quantity, flag = draw.choice([-1, 0, 1, 5, 15]), draw.choice([66, 83, 49, 50, 78, None])
+                trades.append((*tick, *sides, price, quantity, flag))
     return _repeated(draw, orders), _repeated(draw, trades)
 
 
@@ -92,16 +97,20 @@ def messages(draw: random.Random) -> list[tuple]:
 
     makers = {
         "plant/a/csv": lambda: ";".join(sensor_line() for _ in range(draw.randrange(4))),
-        "plant//json": lambda: json.dumps(draw.choice([sensor(), [sensor(), sensor()], []]), indent=draw.choice([None, 1])),
+        "plant//json": lambda: json.dumps(
+            draw.choice([sensor(), [sensor(), sensor()], []]), indent=draw.choice([None, 1])
+        ),
         "market/bond/depth": lambda: json.dumps(depth()),
     }
-    others = ["plant", "plant/", "plant/a/csv\n", "plant/a/b/csv", "Plant/a/csv", "//log", "plant/velmor/", "market/status"]
+    others = ["plant", "plant/", "plant/a/csv\n", "plant/a/b/csv", "Plant/a/csv"]
+    others += ["//log", "plant/velmor/", "market/status"]
     rows = []
     for topic in [*makers, *others]:
         for offset in draw.sample(range(-3, 200), 150 if topic in makers else 3):
             payload = makers[topic]() if topic in makers and draw.random() < 0.8 else draw.choice(BROKEN_JSON)
             key = draw.choice(["dev-1", "dev-1 ", "DEV-1", "dev-2", "", None])
-            rows.append((topic, offset % 2, offset, key, _time(draw), _or_null(draw, payload), draw.choice([None, b""])))
+            content = (_time(draw), _or_null(draw, payload), draw.choice([None, b""]))
+            rows.append((topic, offset % 2, offset, key, *content))
     return _repeated(draw, rows)
 
 
@@ -145,7 +154,8 @@ def samples(draw: random.Random) -> list[tuple]:
                 time += timedelta(milliseconds=10)
             time += timedelta(microseconds=draw.choice([-5000, 1, 10_000, 10**9]))
     overlaps = [(sid, time, amplitude - 1) for sid, time, amplitude in draw.sample(rows, 30)]
-    return _repeated(draw, rows + overlaps + [("N.A..HHZ", None, 1), ("N.A..HHZ", TIMES[1], None), ("dead", None, None)])
+    nulls = [("N.A..HHZ", None, 1), ("N.A..HHZ", TIMES[1], None), ("dead", None, None)]
+    return _repeated(draw, rows + overlaps + nulls)
 
 
 def _quotes(draw: random.Random) -> list[tuple]:
@@ -172,7 +182,10 @@ def _factors(draw: random.Random) -> list[tuple]:
     def number() -> float | None:
         return draw.choice([draw.random(), draw.random(), 0.5, None, math.nan, -math.inf])
 
-    rows = [(n, draw.choice(SYMBOLS), TIMES[0], *[number() for _ in range(8)], n % 3 or None, 0, number()) for n in range(80)]
+    rows = [
+        (n, draw.choice(SYMBOLS), TIMES[0], *[number() for _ in range(8)], n % 3 or None, 0, number())
+        for n in range(80)
+    ]
     return rows + [(n, "constant", TIMES[0], *[1.0] * 8, None, None, 0.1) for n in range(80, 83)]
 
 
@@ -190,7 +203,8 @@ def _cells(draw: random.Random) -> list[tuple]:
     times += ["235959999", "23:59:59.000000001", "20240310023000", "2024.03.10 02:30:00", "99991231235959999999999"]
     times += ["20240310023000001", "20240310T023000", "0001.01.01T00:00:00.000000001", "2024.0229"]
     texts = {"cf:guid": [guid] * 5 + [guid.upper(), guid + "\n", guid[1:], guid.replace("f", "1")], "cf:name": TEXTS}
-    texts |= dict.fromkeys(["cf:active", "cf:slots", "cf:weight"], NUMBERS) | dict.fromkeys(["cf:since", "cf:seen"], times)
+    texts |= dict.fromkeys(["cf:active", "cf:slots", "cf:weight"], NUMBERS)
+    texts |= dict.fromkeys(["cf:since", "cf:seen"], times)
     kinds = ["date", "month", "time", "minute", "second", "datetime", "timestamp", "nanotime", "nanotimestamp", "other"]
     assets = [
         (f"dev-{row}", "assets", name, written, _or_null(draw, draw.choice(values)))
@@ -198,14 +212,17 @@ def _cells(draw: random.Random) -> list[tuple]:
         for name, values in (texts | {"meta:é x": TEXTS}).items()
         for written in draw.sample(TIMES, draw.randrange(3))
     ]
-    return assets + [(f"dev-{n}", "timings", f"t:{kind}", TIMES[0], text) for n, text in enumerate(times) for kind in kinds]
+    return assets + [
+        (f"dev-{n}", "timings", f"t:{kind}", TIMES[0], text) for n, text in enumerate(times) for kind in kinds
+    ]
 
 
 def _objects(draw: random.Random) -> list[tuple]:
     def document() -> str:
         spares = [_mangled(draw, {"sku": draw.choice("ab"), "units": 2}) for _ in range(draw.randrange(4))]
         fields = {"_id": "é", "site": "s", "status": draw.choice(["done", "done", "open", "Done"]), "cost": 1.5}
-        return json.dumps(_mangled(draw, fields | {"opened": draw.choice(STAMPS), "device": {"id": 3}, "spares": spares}))
+        fields |= {"opened": draw.choice(STAMPS), "device": {"id": 3}, "spares": spares}
+        return json.dumps(_mangled(draw, fields))
 
     lines = [document() for _ in range(60)] + BROKEN_JSON
     keys = ["docs/repairs/a.jsonl", "docs/repairs/sub/岚", "docs/repairs2/a", "docs/loose", "Z", "é", "🔧", "￮"]
@@ -221,7 +238,11 @@ def _sparse_models(draw: random.Random) -> dict[str, dict[str, list]]:
         return draw.choices([None, 0, 0, 0, *range(12)], k=count)
 
     return {
-        "orders": {"o_orderkey": range(40), "o_orderstatus": draw.choices(["F", "O", "f", None], k=40), "o_totalprice": numbers(40)},
+        "orders": {
+            "o_orderkey": range(40),
+            "o_orderstatus": draw.choices(["F", "O", "f", None], k=40),
+            "o_totalprice": numbers(40),
+        },
         "part": {"p_partkey": range(10), "p_retailprice": numbers(10), "p_size": references(10)},
         "supplier": {"s_suppkey": range(10), "s_acctbal": numbers(10)},
         "lineitem": {

@@ -77,4 +77,5 @@ def objects_of(spark: SparkSession, contents: dict[str, bytes | None]) -> DataFr
 
 
 def stored_objects(data_dir: str, suffix: str = "") -> list[tuple[str, bytes | None]]:
-    return tuples(run_sql(f"SELECT object_key, content FROM bucket_objects WHERE ends_with(object_key, '{suffix}')", data_dir))
+    sql = f"SELECT object_key, content FROM bucket_objects WHERE ends_with(object_key, '{suffix}')"
+    return tuples(run_sql(sql, data_dir))

@@ -148,7 +148,8 @@ def test_protobuf_job_equals_decoding_one_by_one(spark, data_dir):
     from google.protobuf.message import DecodeError
 
     parse, expected = message_class(descriptor_set(payloads.TICK_DESCRIPTORS), "Tick").FromString, []
-    sql = "SELECT DISTINCT msg_partition, msg_offset, payload_bin FROM broker_messages WHERE topic = 'market/tick/proto'"
+    sql = """SELECT DISTINCT msg_partition, msg_offset, payload_bin
+             FROM broker_messages WHERE topic = 'market/tick/proto'"""
     for *position, payload in tuples(run_sql(sql + " AND payload_bin IS NOT NULL", data_dir)):
         try:
             tick = parse(payload)

@@ -25,7 +25,8 @@ def database(spark):
 
 def test_a_query_loads_through_a_transform_and_is_checked_against_its_target(spark, database, tmp_path):
     rows = [(n, "a " if n else None, Decimal("1.001"), datetime(2024, 3, 10, 2, 30, 0, 1)) for n in (0, 1, 50, None)]
-    database.append(spark.createDataFrame(rows, "n bigint, text string, price decimal(22,3), at timestamp_ntz"), "loaded")
+    schema = "n bigint, text string, price decimal(22,3), at timestamp_ntz"
+    database.append(spark.createDataFrame(rows, schema), "loaded")
     target = Table(spark, str(tmp_path), ["n"])
     database.load("SELECT * FROM loaded", target, batch_size=1, split_by="n", transform=lambda part: part.drop("text"))
     assert_same_rows(target.read(), [(n, price, at) for n, _, price, at in rows])
@@ -107,5 +108,6 @@ def test_arrow_payloads_lose_nothing(spark, hostile_dir):
 
 
 def test_kafka_records_take_the_layout_of_the_log(spark):
-    records = spark.sql("SELECT 't' topic, 1 partition, 5L offset, X'6B' key, X'FF' value, timestamp_seconds(60) timestamp")
+    record = "'t' topic, 1 partition, 5L offset, X'6B' key, X'FF' value, timestamp_seconds(60) timestamp"
+    records = spark.sql(f"SELECT {record}")
     assert tuples(from_kafka_records(records)) == [("t", 1, 5, "k", datetime(1970, 1, 1, 0, 1), None, b"\xff")]

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, run_sql, tuples
 
 
 def test_distinct_counts_are_close(spark, data_dir, hostile_dir):
-    exact = "SELECT market_code, trade_date, count(*), count(DISTINCT symbol), count(DISTINCT order_id) FROM tick_orders"
+    exact = """SELECT market_code, trade_date, count(*), count(DISTINCT symbol), count(DISTINCT order_id)
+               FROM tick_orders"""
     for folder in (data_dir, hostile_dir):
         expected = sorted(tuples(run_sql(f"{exact} GROUP BY ALL", folder)))
         for got, wanted in zip(sorted(tuples(feeds.feed_distinct_counts(spark, folder))), expected, strict=True):
@@ -27,7 +28,8 @@ def test_distinct_counts_are_close(spark, data_dir, hostile_dir):
 
 
 def test_distinct_counts_stay_close_for_millions(spark):
-    orders = spark.range(2_000_000).selectExpr("1 market_code", "1 trade_date", "id order_id", "string(id % 50000) symbol")
+    columns = ["1 market_code", "1 trade_date", "id order_id", "string(id % 50000) symbol"]
+    orders = spark.range(2_000_000).selectExpr(*columns)
     assert ticks.coverage(orders).first()[3:] == pytest.approx((50_000, 2_000_000), rel=0.05)
 
 
@@ -39,7 +41,8 @@ def test_activity_by_listed_code(spark, data_dir, hostile_dir):
             return None
 
     sql = """SELECT market, symbol, sym_id IS NOT NULL, kind, name_gbk, count(*), sum(quantity)::BIGINT
-             FROM (SELECT DISTINCT *, coalesce(['sh', 'sz'][market_code], market_code::VARCHAR) AS market FROM tick_trades)
+             FROM (SELECT DISTINCT *, coalesce(['sh', 'sz'][market_code], market_code::VARCHAR) AS market
+                   FROM tick_trades)
              LEFT JOIN securities USING (market, symbol) WHERE symbol IS NOT NULL GROUP BY ALL"""
     for folder in (data_dir, hostile_dir):
         expected = [(*row[:4], name(row[4]), *row[5:]) for row in tuples(run_sql(sql, folder))]
@@ -108,7 +111,14 @@ def test_functions_load_from_a_module_that_executors_do_not_have(spark, tmp_path
         "    peaks = numpy.maximum.accumulate(x).clip(state)\n    return peaks, peaks[-1]\n"
     )
     functions = [
-        {"name": "times", "attribute": "scaler.times", "kind": "scalar", "min_args": 1, "max_args": 2, "returns": "LONG"},
+        {
+            "name": "times",
+            "attribute": "scaler.times",
+            "kind": "scalar",
+            "min_args": 1,
+            "max_args": 2,
+            "returns": "LONG",
+        },
         {"name": "peak", "kind": "sequential", "min_args": 1, "max_args": 1, "returns": "LONG"},
     ]
     (tmp_path / "manifest.json").write_text(json.dumps({"module": "my_functions", "functions": functions}))

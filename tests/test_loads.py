@@ -12,13 +12,14 @@ import pytest
 from pyarrow import feather, orc
 from pyspark.sql import functions as F
 
+from feedmill.jobs.loads import row_group_ranges
 from feedmill.operators.batching import read_chunk, split_into_chunks
 from feedmill.sinks import files, partitioned
 from feedmill.sinks.datasets import Container
 from feedmill.sinks.partitioned import Table
 from feedmill.sources import columnar, containers, feed_schemas
 from feedmill.sources.tables import table_path
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, objects_of, tuples
 
 
 @pytest.fixture
@@ -41,7 +42,8 @@ def test_bulk_load_appends_and_keeps_each_file_sorted(spark, orders_path, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "options", [{"columns": ["nope"]}, {"overrides": {"symbol": "DATE"}}, {"overrides": {"nope": "INT"}}, {"sort_by": ["nope"]}]
+    "options",
+    [{"columns": ["nope"]}, {"overrides": {"symbol": "DATE"}}, {"overrides": {"nope": "INT"}}, {"sort_by": ["nope"]}],
 )
 def test_bulk_load_refuses_before_writing(spark, orders_path, tmp_path, options):
     with pytest.raises((TypeError, ValueError)):
@@ -89,7 +91,8 @@ def test_feather_types_load_without_loss(spark, tmp_path):
         "nested": (pa.array([[{"price": 1.5}]]), [{"price": 1.5}]),
     }
     feather.write_feather(pa.table({name: values for name, (values, _) in stored.items()}), tmp_path / "a.feather")
-    assert tuples(columnar.read_files(spark, str(tmp_path), "feather")) == [tuple(value for _, value in stored.values())]
+    loaded = columnar.read_files(spark, str(tmp_path), "feather")
+    assert tuples(loaded) == [tuple(value for _, value in stored.values())]
 
 
 def test_exports_use_the_codec_asked_for(spark, tmp_path):
@@ -107,7 +110,12 @@ def test_exports_use_the_codec_asked_for(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("save", "options"),
-    [(files.save_parquet, ["lz4"]), (files.save_feather, ["gzip"]), (files.save_feather, ["zstd", 99]), (files.save_orc, ["x"])],
+    [
+        (files.save_parquet, ["lz4"]),
+        (files.save_feather, ["gzip"]),
+        (files.save_feather, ["zstd", 99]),
+        (files.save_orc, ["x"]),
+    ],
 )
 def test_bad_compression_is_refused_before_writing(spark, tmp_path, save, options):
     with pytest.raises(ValueError, match="compression"):
@@ -154,8 +162,10 @@ def test_feed_schemas_by_version_and_flags(spark):
 
 
 def test_old_archives_gain_symbols_and_null_columns(spark):
-    old = spark.createDataFrame([(1, 2, 3, 4, code, 5, 6) for code in (42, 1234567, None)], feed_schemas.feed_schema("order", 1))
-    upgraded = feed_schemas.upgrade({1: old}, "order", received_time=True).select("symbol", "threshold_price", "received_at")
+    rows = [(1, 2, 3, 4, code, 5, 6) for code in (42, 1234567, None)]
+    old = spark.createDataFrame(rows, feed_schemas.feed_schema("order", 1))
+    upgraded = feed_schemas.upgrade({1: old}, "order", received_time=True)
+    upgraded = upgraded.select("symbol", "threshold_price", "received_at")
     assert tuples(upgraded) == [("000042", None, None), ("1234567", None, None), (None, None, None)]
     with pytest.raises(TypeError, match="symbol"):
         feed_schemas.upgrade({2: old}, "order")
@@ -170,8 +180,9 @@ def test_mat_files_load_by_row_range_with_missing_values(spark):
             "grid": np.array([[1, 2], [np.nan, 4], [5, np.inf]]),
         }
     )
-    objects = spark.createDataFrame([("a", whole), ("cut", whole[:-3]), ("text", b"no")], "object_key string, content binary")
-    loaded = containers.load_datasets(objects, {"small": "INT", "big": "DOUBLE", "flag": "BOOL", "grid": "DOUBLE[]"}, 1, 5)
+    objects = objects_of(spark, {"a": whole, "cut": whole[:-3], "text": b"no"})
+    schema = {"small": "INT", "big": "DOUBLE", "flag": "BOOL", "grid": "DOUBLE[]"}
+    loaded = containers.load_datasets(objects, schema, 1, 5)
     assert tuples(loaded.rows()) == [("a", 1, None, 2.0, False, [None, 4.0]), ("a", 2, 3, 2.0**63, True, [5.0, None])]
     assert tuples(loaded.failures().select("object_key")) == [("cut",), ("text",)]
     assert ("a", "grid", [3, 2], "DOUBLE") in tuples(containers.list_datasets(objects).rows())
@@ -183,7 +194,8 @@ def test_big_endian_mat_file_with_short_tags_and_narrow_storage(spark):
         body += struct.pack(">HH4sHH4s", len(name), 1, name, len(data), storage, data)
         return struct.pack(">II", 14, len(body)) + body
 
-    content = bytes(124) + b"\x01\x00MI" + matrix(6, (2, 1), b"x", 2, b"\x07\xff") + matrix(4, (2, 2), b"s", 16, b"acb ")
+    header = bytes(124) + b"\x01\x00MI"
+    content = header + matrix(6, (2, 1), b"x", 2, b"\x07\xff") + matrix(4, (2, 2), b"s", 16, b"acb ")
     objects = spark.createDataFrame([("a", content)], "object_key string, content binary")
     loaded = containers.load_datasets(objects, {"x": "DOUBLE", "s": "STRING"}).rows()
     assert tuples(loaded) == [("a", 0, 7.0, "ab"), ("a", 1, 255.0, "c")]
@@ -196,3 +208,17 @@ def test_hdf5_datasets_load_like_mat_arrays(spark, tmp_path):
     objects = spark.createDataFrame([("a", (tmp_path / "a.h5").read_bytes())], "object_key string, content binary")
     loaded = containers.load_datasets(objects, {"group/rows/n": "INT", "group/rows/x": "DOUBLE"}).rows()
     assert tuples(loaded) == [("a", 0, 1, 0.5), ("a", 1, 2, None)]
+
+
+def test_row_group_ranges_follow_the_stored_groups(spark, tmp_path):
+    folder, ids = tmp_path / "quote_snapshots.parquet", [7, -2, 2**63 - 1, 5, 6]
+    folder.mkdir()
+    pq.write_table(pa.table({"snap_id": ids}), folder / "with space.parquet", row_group_size=2)
+    pq.write_table(pa.table({"snap_id": pa.array([], pa.int64())}), folder / "empty.parquet")
+    groups = [(0, 0, 2, -2, 7), (1, 2, 2, 5, 2**63 - 1), (2, 4, 1, 6, 6)]
+    assert tuples(row_group_ranges(spark, str(tmp_path))) == [("with space.parquet", *group) for group in groups]
+
+
+def test_an_empty_export_is_still_readable(spark, tmp_path):
+    files.save_feather(spark.range(0), f"{tmp_path}/export")
+    assert columnar.read_files(spark, f"{tmp_path}/export", "feather").dtypes == [("id", "bigint")]

@@ -74,8 +74,10 @@ def test_dumped_trees_predict_on_their_own(spark, data_dir, factors):
         return leaf(tree, row, node.left_node if row[node.feature] <= node.threshold else node.right_node)
 
     later = factors[~factors.early]
-    predictions = [sum(leaf(tree, row) for tree in range(20)) for row in later[learning.FACTORS].fillna(0).to_dict("records")]
-    children = [(tree, child) for (tree, _), node in nodes.items() if node.feature for child in (node.left_node, node.right_node)]
+    rows = later[learning.FACTORS].fillna(0).to_dict("records")
+    predictions = [sum(leaf(tree, row) for tree in range(20)) for row in rows]
+    splits = [node for node in nodes.values() if node.feature]
+    children = [(node.tree_no, child) for node in splits for child in (node.left_node, node.right_node)]
     assert sorted(children + [(tree, 0) for tree in range(20)]) == sorted(nodes)
     assert r_squared(np.array(predictions), later.next_return) >= 0.55
 
@@ -139,7 +141,8 @@ def test_default_training_ends_within_its_gap_of_the_least_objective(spark, ring
         return weights @ weights / 2 + np.maximum(1 - labels * decisions, 0).sum()
 
     model = fit_svm(spark.createDataFrame(rings), ["a", "b"], "label", SvmParams(kernel="linear"))
-    assert objective(x @ model.coefficients[0] + model.biases[0]) <= 1.001 * objective(dual_decisions(x @ x.T, labels, 1.0))
+    least = objective(dual_decisions(x @ x.T, labels, 1.0))
+    assert objective(x @ model.coefficients[0] + model.biases[0]) <= 1.001 * least
 
 
 def test_nu_bounds_the_share_of_margin_errors(spark, rings):
@@ -161,7 +164,9 @@ def test_totals_are_added_in_a_tree(spark):
         assert matrices.total(lambda matrix: matrix.sum(axis=0)).tolist() == [499_500]
 
 
-@pytest.mark.parametrize("options", [{"nu": 0}, {"nu": 1.1}, {"c": -1}, {"kernel": "cubic"}, {"form": "svc"}, {"gamma": 0}])
+@pytest.mark.parametrize(
+    "options", [{"nu": 0}, {"nu": 1.1}, {"c": -1}, {"kernel": "cubic"}, {"form": "svc"}, {"gamma": 0}]
+)
 def test_bad_parameters_are_refused(options):
     with pytest.raises(ValueError, match=next(iter(options))):
         SvmParams(**options)

@@ -53,7 +53,10 @@ def bar_files(key, content):
         return 3, []
     try:
         packed = key.endswith(".gz")
-        found = unzipped(content) if key.endswith(".zip") else [("", gzip.decompress(content or b"?") if packed else content)]
+        if key.endswith(".zip"):
+            found = unzipped(content)
+        else:
+            found = [("", gzip.decompress(content or b"?") if packed else content)]
     except (zipfile.BadZipFile, EOFError, OSError):
         return 4, []
     try:
@@ -78,7 +81,8 @@ def bar(symbol, time, price, volume, bids):
 def test_text_load_and_its_report(spark, data_dir):
     loaded = {key: bar_files(key, content) for key, content in stored_objects(data_dir) if key.startswith("bars/")}
     report = [(key, code, code == 0, sum(map(len, files))) for key, (code, files) in loaded.items()]
-    assert_same_rows(buckets.object_load_report(spark, data_dir).withColumn("error_info", F.isnull("error_info")), report)
+    reported = buckets.object_load_report(spark, data_dir)
+    assert_same_rows(reported.withColumn("error_info", F.isnull("error_info")), report)
     rows = [
         (key, file_no, row_no, *bar(*line))
         for key, (_, files) in loaded.items()
@@ -112,7 +116,8 @@ def test_an_object_loads_wholly_or_not_at_all(spark, tmp_path, chunk_bytes):
         ("good.zip", 1, 2, 3, "\r"),
         ("twice.gz", 0, 0, 4, "c"),
     ]
-    assert_same_rows(report.read().drop("error_info"), list(zip(objects, [0, 0, 0, 2, 2, 4, 4, 5, 3], [3, 1] + [0] * 7)))
+    codes, row_counts = [0, 0, 0, 2, 2, 4, 4, 5, 3], [3, 1] + [0] * 7
+    assert_same_rows(report.read().drop("error_info"), list(zip(objects, codes, row_counts)))
 
 
 def test_too_many_rows_to_skip_are_refused():
@@ -149,7 +154,8 @@ def test_extraction_stays_inside_its_folder_and_loses_no_entry(spark, tmp_path):
 def test_feather_objects(spark, data_dir):
     expected = []
     for key, table in readable(data_dir, ".feather", lambda content: feather.read_table(pa.BufferReader(content))):
-        for number, (row, nanos) in enumerate(zip(table.drop("taken").to_pylist(), table["taken"].cast("int64").to_pylist())):
+        rows = zip(table.drop("taken").to_pylist(), table["taken"].cast("int64").to_pylist())
+        for number, (row, nanos) in enumerate(rows):
             row["u64"] = row.get("u64") if (row.get("u64") or 0) < 2**63 else None
             taken_at = None if nanos is None else datetime(1970, 1, 1) + timedelta(microseconds=nanos // 1000)
             expected.append((key, number, *map(row.get, list(buckets.PROBE_SCHEMA)[:-1]), nanos, taken_at))
@@ -184,7 +190,8 @@ def test_frames_get_the_index_that_pandas_restores(spark, data_dir):
 def test_a_frame_without_index_metadata_has_empty_index_arrays(spark):
     sink = pa.BufferOutputStream()
     pq.write_table(pa.table({"level": [1.5]}), sink)
-    frames = columnar_objects.load_frames(objects_of(spark, {"a.parquet": sink.getvalue().to_pybytes()}), {"units": "LONG"})
+    objects = objects_of(spark, {"a.parquet": sink.getvalue().to_pybytes()})
+    frames = columnar_objects.load_frames(objects, {"units": "LONG"})
     assert tuples(frames.rows()) == [("a.parquet", 0, [], [], None)]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from feedmill.plans import scans
-from feedmill.plans.blocks import numbered_blocks, sampled_blocks
+from feedmill.plans.blocks import BLOCK, NumberedBlocks, SampledBlocks
 from feedmill.plans.sequential import Sequential, apply_sequential
 from feedmill.plans.skew import HotKeys, first_distinct, lookup
 from feedmill.plans.storage import SharedPath, materialize, shared_root
@@ -29,12 +29,12 @@ def skewed(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("sampled", [True, False])
 def test_scan_equals_a_plain_window(skewed, tiny_blocks, keys, sampled):
-    block = sampled_blocks(skewed, [*keys, "n"]) if sampled else numbered_blocks(skewed, "n")
+    blocks = SampledBlocks(skewed, keys, ["n"]) if sampled else NumberedBlocks("n")
     scanned = scans.scan(
         skewed,
         keys,
         ["n"],
-        block,
+        blocks,
         total=scans.running_sum("x"),
         count=scans.running_count(),
         low=scans.running_min("x"),
@@ -50,8 +50,17 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_even_blocks(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 5000).cast("string"))
     rows = spark.range(90_000).select(key.alias("key"), F.xxhash64("id").alias("n"))
     with session_settings(spark, {BLOCK_ROWS: "1000"}):
-        sizes = [size for _, size in rows.groupBy(sampled_blocks(rows, ["key", "n"])).count().collect()]
-    assert max(sizes) < 3000
+        blocks = SampledBlocks(rows, ["key"], ["n"])
+    placed = blocks.assign(rows)
+    assert max(size for _, size in placed.groupBy(BLOCK).count().collect()) < 3000
+    spanning = placed.groupBy("key").agg(F.count_distinct(BLOCK).alias("blocks")).where("blocks > 1")
+    assert tuples(spanning.select("key")) == [("hot",)]
+    assert tuples(rows.where(blocks.is_split()).select("key").distinct()) == [("hot",)]
+
+
+def test_small_groups_are_left_whole(spark):
+    rows = spark.range(90_000).select((F.col("id") % 5000).alias("key"), "id")
+    assert not SampledBlocks(rows, ["key"], ["id"]).splits_groups
 
 
 @pytest.mark.parametrize("summarized", [True, False])

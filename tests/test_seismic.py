@@ -83,7 +83,10 @@ def test_band_power_of_the_archive(spark, data_dir, archive):
             band = np.digitize(rate * np.minimum(k, size - k) / size, [1, 5])
             days[sid, start.date()].append([size, *np.bincount(band, np.abs(np.fft.fft(values)[1:]) ** 2 / size, 3)])
     totals = {key: np.sum(records, axis=0).tolist() for key, records in days.items()}
-    expected = [(*key, len(days[key]), int(size), *[p / size for p in powers]) for key, (size, *powers) in totals.items()]
+    expected = [
+        (*key, len(days[key]), int(size), *[power / size for power in powers])
+        for key, (size, *powers) in totals.items()
+    ]
     assert_same_rows(seismic.seismic_archive_spectrum(spark, data_dir), expected)
 
 
@@ -98,8 +101,10 @@ def test_packed_runs_decode_to_their_samples(spark, data_dir):
 
 def test_written_files_load_back_and_the_rest_is_reported(spark, hostile_dir, tmp_path, tiny_blocks):
     report = Table(spark, f"{tmp_path}/report")
-    save_records(Waveforms(read_table(spark, hostile_dir, "wave_samples")), f"{tmp_path}/files", report, record_length=128)
-    loaded = timed_samples(decode_records(read_objects(spark, f"{tmp_path}/files")).rows()).select("sid", "ts", "amplitude")
+    waveforms = Waveforms(read_table(spark, hostile_dir, "wave_samples"))
+    save_records(waveforms, f"{tmp_path}/files", report, record_length=128)
+    records = decode_records(read_objects(spark, f"{tmp_path}/files")).rows()
+    loaded = timed_samples(records).select("sid", "ts", "amplitude")
     kept = f"SELECT sid, ts, x::DOUBLE AS amplitude FROM ({statement('shared/run_samples')}) WHERE sid <> 'odd'"
     assert_same_rows(loaded, run_sql(kept, hostile_dir))
     problems = report.read().select("sid", "problem").distinct()

@@ -71,7 +71,9 @@ def test_baseline_is_the_mean_of_each_full_stretch_of_64(spark, data_dir):
 
 def test_peaks_compete_across_block_edges_and_even_when_beaten(spark):
     edge = 1 << 26
-    scores = [(edge - 10, 8, 0.8), (edge, 5, 0.9), (edge + 10, 8, 0.95), (edge + 10, 5, 0.9500001), (edge + 21, 5, 0.6999996)]
+    scores = [(edge - 10, 8, 0.8), (edge, 5, 0.9), (edge + 10, 8, 0.95)]
+    scores += [(edge + 10, 5, 0.9500001), (edge + 21, 5, 0.6999996)]
     rows = spark.createDataFrame(scores, "micros bigint, template int, score double")
-    rows = rows.selectExpr("'s' station", "template", "score", "timestamp_ntz'1970' + interval '0.000001' second * micros ts")
+    time = "timestamp_ntz'1970' + interval '0.000001' second * micros ts"
+    rows = rows.selectExpr("'s' station", "template", "score", time)
     assert sorted(pick_peaks(rows, 0.7, 10).select("template", "score").collect()) == [(5, 0.7), (5, 0.95)]

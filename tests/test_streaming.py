@@ -20,7 +20,7 @@ from feedmill.streaming.job import Horizon, JobBoard
 from feedmill.streaming.messages import ConsumerGroup, DeadLetters, MessageIngest, SubscriptionStats
 from feedmill.streaming.scoring import ModelScorer
 from feedmill.streaming.sockets import SocketRecords
-from feedmill.streaming.tables import BatchTable, KeyedTable
+from feedmill.streaming.tables import WARM_UP, BatchTable, HistoryTable, KeyedTable
 from feedmill.streaming.tags import TagRouter, TagUpsert
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -96,7 +96,8 @@ def test_a_handler_sees_a_failed_batch_again_under_the_same_id(arrivals):
         if len(seen) == 2:
             raise OSError("the test drops the connection")
 
-    job = MessageIngest(arrivals.stream("broker_messages"), arrivals.folder, "plant/+/csv", CSV_DECODER, handler=handler)
+    log = arrivals.stream("broker_messages")
+    job = MessageIngest(log, arrivals.folder, "plant/+/csv", CSV_DECODER, handler=handler)
     arrivals.deliver(*range(PARTS))
     job.run(retries=1, retry_seconds=0)
     assert [batch_id for batch_id, _ in seen] == [0, 1, 1, 2] and seen[1] == seen[2]
@@ -137,7 +138,8 @@ def test_tag_routing(spark, hostile_dir, arrivals):
     readings = arrivals.stream("tag_readings")
     job = arrivals.run_with_a_crash(lambda: TagRouter(readings, arrivals.folder), writes_before_crash=2)
     assert_same_rows(job.accepted(), arrivals.expected("stream_tag_subscribe"))
-    assert job.accepted().count() + job.rejected.read().count() == read_table(spark, hostile_dir, "tag_readings").count()
+    arrived = read_table(spark, hostile_dir, "tag_readings").count()
+    assert job.accepted().count() + job.rejected.read().count() == arrived
 
 
 def test_tag_upsert(arrivals):
@@ -150,7 +152,10 @@ def test_tag_upsert(arrivals):
 
 def test_feed_routing(arrivals):
     feeds = dict(zip(("order", "trade"), arrivals.feeds()))
-    wanted = [Subscription("order", "sh", ["000001"]), Subscription("trade", "sz", transform=lambda ticks: ticks.drop("price"))]
+    wanted = [
+        Subscription("order", "sh", ["000001"]),
+        Subscription("trade", "sz", transform=lambda ticks: ticks.drop("price")),
+    ]
     job = arrivals.run_with_a_crash(lambda: FeedRouter(feeds, arrivals.folder, wanted))
     for (data_type, market), columns in zip(job.tables, ["*", "* EXCLUDE (price)"]):
         template = f"SELECT {columns} FROM ({{}}) WHERE data_type = '{data_type}' AND market = '{market}'"
@@ -167,11 +172,12 @@ def test_feed_merging(arrivals):
     assert_same_rows(job.ticks.read(), arrivals.expected("stream_order_trade_merge"))
     files = Path(job.ticks.path).glob("batch_id=*/market_code=*/channel=*/*.parquet")
     written = [pq.ParquetFile(file).read(["trade_date", "seq"]) for file in files]
-    assert written and all(rows == rows.sort_by([("trade_date", "ascending"), ("seq", "ascending")]) for rows in written)
+    in_sequence = [("trade_date", "ascending"), ("seq", "ascending")]
+    assert written and all(rows == rows.sort_by(in_sequence) for rows in written)
 
 
 def test_sequence_guard_releases_each_tick_once_and_none_early(arrivals):
-    job = arrivals.run_with_a_crash(lambda: SequenceGuard(*arrivals.feeds(), arrivals.folder), writes_before_crash=2)
+    job = arrivals.run_with_a_crash(lambda: SequenceGuard(*arrivals.feeds(), arrivals.folder), writes_before_crash=3)
     assert_same_rows(job.status.read(), arrivals.expected("stream_sequence_guard"))
     assert_same_rows(job.released.read(), arrivals.expected("sequence_prefix"))
     early = job.released.read_batches([0, 1]).groupBy("market_code", "channel", "trade_date")
@@ -180,7 +186,7 @@ def test_sequence_guard_releases_each_tick_once_and_none_early(arrivals):
 
 def test_daily_index(arrivals):
     trades = arrivals.stream("tick_trades", sort_by=["received_at", "trade_date", "seq"])
-    job = arrivals.run_with_a_crash(lambda: DailyIndexer(trades, arrivals.folder, SESSION_START), writes_before_crash=2)
+    job = arrivals.run_with_a_crash(lambda: DailyIndexer(trades, arrivals.folder, SESSION_START), writes_before_crash=3)
     expected = arrivals.expected("stream_daily_index")
     assert_same_rows(job.numbered.read().select(*expected.column_names), expected)
 
@@ -193,7 +199,9 @@ def test_order_status(arrivals):
 def test_book_depth_warms_up_silently(spark, hostile_dir, arrivals):
     stored = [read_table(spark, hostile_dir, name).where("seq % 4 = 0") for name in ("tick_orders", "tick_trades")]
     live = [feed.where("seq % 4 <> 0") for feed in arrivals.feeds()]
-    job = arrivals.run_with_a_crash(lambda: DepthTracker(*live, arrivals.folder).warm_up(*stored), writes_before_crash=2)
+    job = arrivals.run_with_a_crash(
+        lambda: DepthTracker(*live, arrivals.folder).warm_up(*stored), writes_before_crash=2
+    )
     assert job.depth.read(before=0).count() > 0 and job.changes.batches() == list(range(PARTS))
     assert job.changes.read().where("order_count = 0").count() > 0
     assert_same_rows(job.depth.read(), arrivals.expected("stream_book_depth"))
@@ -225,3 +233,12 @@ def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
         state = {key: n for key, n in (state | changes).items() if n}
         states.append(sorted(state.items()))
     assert [tuples(table.read(before=batch_id + 1)) for batch_id in range(5)] == states
+
+
+def test_a_history_is_read_whole_from_a_few_merged_folders(spark, tmp_path):
+    history, batch_ids = HistoryTable(BatchTable(spark, f"{tmp_path}/history"), fan_in=2), range(WARM_UP, 6)
+    for batch_id in [*batch_ids, 3]:
+        history.append_batch(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    for before in range(WARM_UP, 7):
+        assert sorted(tuples(history.read(before))) == [(batch_id,) for batch_id in batch_ids if batch_id < before]
+    assert len({Path(file).parent for file in history.read(before=6).inputFiles()}) == 3
