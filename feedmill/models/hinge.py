@@ -26,6 +26,9 @@ OBJECTIVE_GAP = 0.001
 _FRACTIONS = np.r_[0.5 ** np.arange(0, 4, 0.5), 0.25 ** np.arange(2, 10), 0.0]
 _NARROWING = 4
 
+# After a step is cut to less than this, the Hessian at its end says little, so a pass measures it afresh.
+_LEAST_TRUSTED_FRACTION = 0.05
+
 
 @dataclass(frozen=True)
 class HingeLoss:
@@ -129,6 +132,9 @@ class _Search:
         objectives = losses + points**2 @ self._penalty / 2 + points @ self._prices
         best = objectives.argmin()
         self._point, self._width = points[best], self._next_width
+        if _FRACTIONS[best] < _LEAST_TRUSTED_FRACTION:
+            self._step = np.zeros_like(self._point)
+            return rest
         gradient = self._expand.T @ gradients.reshape(count, size)[best] + self._penalty * self._point + self._prices
         measured = self._expand.T @ hessian.reshape(size, size) @ self._expand
         # The Hessian was measured at the end of the step, so a step cut short keeps part of the earlier one.
