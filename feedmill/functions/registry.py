@@ -97,13 +97,13 @@ class FunctionRegistry:
         output: str,
         keys: Sequence[str] = (),
         order: Sequence[str] = (),
-        sample: DataFrame | None = None,
+        distinct: bool = False,
     ) -> DataFrame:
-        """The rows with an ``output`` column computed along each group's ``order``."""
+        """The rows with an ``output`` column computed along each group's ``order``; ``distinct`` drops copies."""
         entry, function = self._resolve(name, "sequential", len(arguments))
         function = function if isinstance(function, Sequential) else Sequential(function)
         result = StructField(output, spark_type(entry.returns))
-        return apply_sequential(rows, keys, order, function, arguments, result, sample)
+        return apply_sequential(rows, keys, order, function, arguments, result, distinct)
 
     def register_for_sql(self, spark: SparkSession) -> None:
         """Make the scalar functions callable from Spark SQL."""

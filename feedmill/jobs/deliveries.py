@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.jobs import payloads
-from feedmill.operators.ticks import TICK, unit_price
+from feedmill.operators.ticks import unit_price
 from feedmill.operators.topics import topic_matches
 from feedmill.plans.parallelism import spread
 from feedmill.plans.storage import SharedPath, new_folder
@@ -22,14 +22,10 @@ TRADE_LINE = {"trade_date": "INT", "seq": "LONG", "symbol": "SYMBOL", "price": "
 
 def publish_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades published on a topic per channel as CSV, a hundred to a message."""
-
-    def addressed(trades: DataFrame) -> DataFrame:
-        topic = F.concat_ws("/", F.lit("trades"), "market_code", "channel")
-        return trades.withColumns({"topic": topic, "price": unit_price(F.col("price"))}).select("topic", *TRADE_LINE)
-
-    captured = read_table(spark, data_dir, "tick_trades").select(*TICK, "symbol", "price", "quantity")
+    topic, price = F.concat_ws("/", F.lit("trades"), "market_code", "channel"), unit_price(F.col("price"))
+    trades = read_table(spark, data_dir, "tick_trades").withColumns({"topic": topic, "price": price})
     publisher = CsvPublisher(TRADE_LINE, formats={"price": "0.000"}, batch_size=100)
-    messages = publisher.messages(addressed(captured.distinct()), ["trade_date", "seq"], sample=addressed(captured))
+    messages = publisher.messages(trades.select("topic", *TRADE_LINE), ["trade_date", "seq"], distinct=True)
     log = publish(messages, Table(spark, new_folder(spark, "trade-log"))).read()
     return log.select("topic", F.col("msg_offset").alias("batch_no"), "row_count", "payload")
 

@@ -30,7 +30,7 @@ def sequence_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order tick's position among its channel's arrivals of the day, as a live subscriber would count."""
     captured = read_table(spark, data_dir, "tick_orders").select(*ticks.TICK, "received_at")
-    return ticks.with_daily_index(captured.distinct(), SESSION_START, sample=captured).drop("arrival_day")
+    return ticks.with_daily_index(captured, SESSION_START).drop("arrival_day")
 
 
 def tick_latency(spark: SparkSession, data_dir: str) -> DataFrame:

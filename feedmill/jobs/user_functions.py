@@ -48,11 +48,11 @@ def user_sequential_average(spark: SparkSession, data_dir: str) -> DataFrame:
     captured = read_table(spark, data_dir, "tick_trades").where(F.col("symbol").isNotNull())
     averaged = FunctionRegistry(DESK_MANIFEST).sequential(
         "moving_average",
-        captured.select(*passed_through, "packed_time").distinct(),
+        captured.select(*passed_through, "packed_time"),
         "price",
         output="average_price",
         keys=["trade_date", "symbol"],
         order=FEED_ORDER,
-        sample=captured,
+        distinct=True,
     )
     return averaged.drop("packed_time")

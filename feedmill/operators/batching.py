@@ -76,11 +76,10 @@ def cut_batches(messages: DataFrame, size: int, timeout_ms: int, workers: int) -
         raise ValueError("batch size, timeout and number of workers must be positive")
     rule = _BatchRule(size, timeout_ms * 1000)
     function = Sequential(rule.run, _OpenBatch(-1, 0, 0), rule.summarize, rule.advance)
-    sent = messages.select(*MESSAGE, "sent_at")
     order = ["sent_at", "msg_offset"]
-    timed = sent.distinct().withColumn("micros", to_micros(F.col("sent_at")))
+    timed = messages.select(*MESSAGE, "sent_at").withColumn("micros", to_micros(F.col("sent_at")))
     batch_no = StructField("batch_no", LongType())
-    numbered = apply_sequential(timed, PARTITION, order, function, ["micros"], batch_no, sample=sent)
+    numbered = apply_sequential(timed, PARTITION, order, function, ["micros"], batch_no, distinct=True)
     batches = numbered.groupBy(*PARTITION, "batch_no").agg(
         F.min(F.struct(*order)).alias("first"),
         F.max(F.struct(*order)).alias("last"),

@@ -39,13 +39,11 @@ def best_quotes(steps: DataFrame) -> DataFrame:
 def _replay(deltas: DataFrame, depth: int) -> DataFrame:
     deltas = materialize(deltas, "level-deltas")
     blocks = SampledBlocks(deltas, BOOK, ["packed_time"])
+    # No cut can fall within one moment, such as an auction, so a crowded one is reduced to a delta per level.
+    changes = blocks.assign(net_changes(deltas, "packed_time") if blocks.has_crowded_place else deltas)
     if blocks.splits_groups:
-        # No cut can fall within one moment, so a busy book's deltas are first reduced to one per level and moment.
-        quiet, busy = deltas.where(~blocks.is_split()), deltas.where(blocks.is_split())
-        changes = blocks.assign(quiet.unionByName(net_changes(busy, "packed_time")))
-        changes = changes.unionByName(_inherited_levels(busy, blocks), allowMissingColumns=True)
-    else:
-        changes = blocks.assign(deltas)
+        inherited = _inherited_levels(deltas.where(blocks.is_split()), blocks)
+        changes = changes.unionByName(inherited, allowMissingColumns=True)
     schema = ", ".join([deltas.select(*_MOMENT).schema.toDDL(), *[f"{name} array<bigint>" for name in _ARRAYS]])
     return changes.groupBy(BLOCK).applyInArrow(lambda block: _replay_block(block, depth), schema)
 

@@ -76,15 +76,15 @@ def find_gaps(ticks: DataFrame) -> DataFrame:
     )
 
 
-def with_daily_index(ticks: DataFrame, start: str, sample: DataFrame | None = None) -> DataFrame:
-    """Number distinct ticks from 0 per channel and ``arrival_day``; those received before ``start`` get null.
+def with_daily_index(ticks: DataFrame, start: str, distinct: bool = True) -> DataFrame:
+    """Number ticks from 0 per channel and ``arrival_day``; those received before ``start`` get null.
 
-    ``sample`` is a cheaper DataFrame of the same ticks, repeats allowed, to size the blocks by.
+    Repeats are dropped, unless ``distinct`` is turned off for ticks that are known to have none.
     """
     counted = F.col("received_at") >= moment(start)
-    day = {"arrival_day": F.col("received_at").cast("date")}
-    blocks = SampledBlocks((ticks if sample is None else sample).withColumns(day), CHANNEL_DAY, ARRIVAL_ORDER)
-    numbered = scan(ticks.withColumns(day), CHANNEL_DAY, ARRIVAL_ORDER, blocks, daily_index=running_count(counted))
+    dated = ticks.withColumn("arrival_day", F.col("received_at").cast("date"))
+    blocks = SampledBlocks(dated, CHANNEL_DAY, ARRIVAL_ORDER)
+    numbered = scan(dated, CHANNEL_DAY, ARRIVAL_ORDER, blocks, distinct, daily_index=running_count(counted))
     return numbered.withColumn("daily_index", F.when(counted, F.col("daily_index") - 1))
 
 

@@ -26,12 +26,20 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Blocks(ABC):
     """A rule that gives each row a block number, which never decreases along the order of its group."""
 
+    # Whether any group may span several blocks.
     splits_groups = True
 
+    # Whether very many rows may share one place in a group's order, where no cut can separate them.
+    has_crowded_place = True
+
     @abstractmethod
     def assign(self, rows: DataFrame) -> DataFrame:
         """The rows with their number in the column ``BLOCK``."""
 
+    def is_split(self) -> Column:
+        """Whether the row's group may span several blocks."""
+        return F.lit(True)
+
 
 @dataclass(frozen=True)
 class NumberedBlocks(Blocks):
@@ -73,6 +81,7 @@ class SampledBlocks(Blocks):
         cuts = (row.at_row if row.group in self._split else row.at_group for row in sample[stride::stride])
         self._cuts = list(dict.fromkeys(cuts))
         self.splits_groups = bool(self._split)
+        self.has_crowded_place = any(size > stride for size in Counter(row.at_row for row in sample).values())
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """A binary search among the cut points, with a projection per step so that it stays in generated code."""
@@ -85,7 +94,6 @@ class SampledBlocks(Blocks):
         return rows.drop("_point")
 
     def is_split(self) -> Column:
-        """Whether the row's group may span several blocks."""
         return self._group().isin(sorted(self._split))
 
     def _group(self) -> Column:

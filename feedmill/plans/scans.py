@@ -18,6 +18,7 @@ from feedmill.plans.blocks import BLOCK, Blocks, SampledBlocks
 from feedmill.plans.skew import finest_first
 
 _IS_ROW = "_is_row"
+_IS_COPY = "_is_copy"
 
 
 @dataclass(frozen=True)
@@ -72,46 +73,54 @@ def previous(value: Column | str) -> Running:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: Blocks | None, /, **outputs: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    blocks: Blocks | None,
+    /,
+    distinct: bool = False,
+    **outputs: Running,
 ) -> DataFrame:
     """Add running values per group of ``keys``, in ascending ``order``.
 
-    ``order`` must be non-null and should be unique within a group. If ``blocks`` finds no group
-    large enough to split, this is a plain window; pass None only for groups that are known to be small.
+    ``order`` must be non-null and should be unique within a group. With ``distinct``, rows that are equal
+    in keys and order are copies and count once, which takes no shuffle of its own. If ``blocks`` finds no
+    group large enough to split, this is a plain window; pass None only for groups known to be small.
     """
+    if distinct and (blocks is None or blocks.has_crowded_place):
+        return scan(rows.distinct(), keys, order, blocks, **outputs)
     valued = rows.withColumns({name: running.value for name, running in outputs.items()})
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
 
     def accumulated(window: WindowSpec, end: int) -> dict[str, Column]:
         return {name: running.accumulate(F.col(name), window, end) for name, running in outputs.items()}
 
+    def scanned(part: DataFrame, window: WindowSpec) -> DataFrame:
+        if distinct:
+            part = part.withColumn(_IS_COPY, position.eqNullSafe(F.lag(position).over(window)) & F.col(_IS_ROW))
+            part = part.where(~F.col(_IS_COPY))
+        return part.withColumns(accumulated(window, Window.currentRow)).where(_IS_ROW).drop(BLOCK, _IS_ROW, _IS_COPY)
+
+    valued = valued.withColumn(_IS_ROW, F.lit(True))
     if blocks is None or not blocks.splits_groups:
-        within_group = Window.partitionBy(*finest_first(keys)).orderBy(*order)
-        return valued.withColumns(accumulated(within_group, Window.currentRow))
+        return scanned(valued, Window.partitionBy(*finest_first(keys)).orderBy(*order))
 
-    valued = blocks.assign(valued)
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+    placed = blocks.assign(valued)
+    shared = placed.where(blocks.is_split()).select(*keys, BLOCK, *order, *outputs)
     seeds = (
-        valued.groupBy(*keys, BLOCK)
+        (shared.distinct() if distinct else shared)
+        .groupBy(*keys, BLOCK)
         .agg(*[running.summarize(F.col(name), position).alias(name) for name, running in outputs.items()])
         .withColumns(accumulated(Window.partitionBy(*keys).orderBy(BLOCK), -1))
         .withColumn(_IS_ROW, F.lit(False))
     )
     within_block = Window.partitionBy(BLOCK, *keys).orderBy(_IS_ROW, *order)
-    return (
-        valued.withColumn(_IS_ROW, F.lit(True))
-        .unionByName(seeds, allowMissingColumns=True)
-        .withColumns(accumulated(within_block, Window.currentRow))
-        .where(_IS_ROW)
-        .drop(BLOCK, _IS_ROW)
-    )
+    return scanned(placed.unionByName(seeds, allowMissingColumns=True), within_block)
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, sample: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, distinct: bool = False
 ) -> DataFrame:
-    """Number the rows of each group from 0 without holes, as a 64-bit column.
-
-    ``sample`` is a cheaper DataFrame with the same keys and order to size the blocks by.
-    """
-    blocks = SampledBlocks(rows if sample is None else sample, keys, order)
-    return scan(rows, keys, order, blocks, **{name: running_count()}).withColumn(name, F.col(name) - 1)
+    """Number the rows of each group from 0 without holes, as a 64-bit column; ``distinct`` is as for :func:`scan`."""
+    counted = scan(rows, keys, order, SampledBlocks(rows, keys, order), distinct, **{name: running_count()})
+    return counted.withColumn(name, F.col(name) - 1)

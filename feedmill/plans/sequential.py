@@ -49,24 +49,26 @@ def apply_sequential(
     function: Sequential,
     arguments: Sequence[str],
     output: StructField,
-    sample: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``output``, computed from the ``arguments`` columns of each group in ``order``.
 
-    Other columns cross as Arrow data and come back bit for bit. ``sample`` is a cheaper DataFrame
-    with the same keys and order to draw cut points from. A function without summaries leaves no
+    Other columns cross as Arrow data and come back bit for bit. With ``distinct``, rows that are equal
+    in keys and order are copies and count once. A function without summaries leaves no
     choice but to stream each group through one task, a batch at a time.
     """
     if not order:
         raise ValueError("a sequential function needs an order")
     schema = StructType([*rows.schema, output])
-    call = _Call(function, list(keys), list(order), list(arguments), output.name, to_arrow_type(output.dataType))
+    result = pa.field(output.name, to_arrow_type(output.dataType))
+    call = _Call(function, list(keys), list(order), list(arguments), result, distinct)
     if function.summarize is None or function.advance is None:
+        rows = rows.distinct() if distinct else rows
         grouped = rows.repartition(*keys) if keys else rows.repartition(1)
         return grouped.sortWithinPartitions(*keys, *order).mapInArrow(call.stream, schema)
 
-    blocks = SampledBlocks(rows if sample is None else sample, keys, order)
-    placed = blocks.assign(rows)
+    blocks = SampledBlocks(rows, keys, order)
+    placed = blocks.assign(rows.distinct() if distinct and blocks.has_crowded_place else rows)
     if not blocks.splits_groups:
         return placed.groupBy(BLOCK).applyInArrow(lambda block: call.run_block(block), schema)
     carried = placed.select(*keys, BLOCK).schema.add(_LEADS_BLOCK, BooleanType()).add(_CARRIED, BinaryType())
@@ -84,8 +86,8 @@ class _Call:
     keys: list[str]
     order: list[str]
     arguments: list[str]
-    output: str
-    output_type: pa.DataType
+    output: pa.Field
+    distinct: bool
 
     def stream(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, state = None, None
@@ -97,11 +99,11 @@ class _Call:
 
     def run_block(self, block: pa.Table, seed: pa.Table | None = None) -> pa.Table:
         state = self.function.initial if seed is None else cloudpickle.loads(seed[_CARRIED][0].as_py())
-        return pa.table(self._run(sorted_batch(block.drop_columns(BLOCK), self.keys + self.order), state)[0])
+        return pa.table(self._run(self._in_order(block.drop_columns(BLOCK)), state)[0])
 
     def summarize_edges(self, block: pa.Table) -> pa.Table:
         """Summaries of the block's first and last group, the only ones that other blocks can share."""
-        batch = sorted_batch(block, self.keys + self.order)
+        batch = self._in_order(block)
         groups = list(self._groups(batch))
         edges = dict([groups[0], groups[-1]])
         summaries = [cloudpickle.dumps(self.function.summarize(*columns)) for columns in edges.values()]
@@ -118,12 +120,16 @@ class _Call:
             state = self.function.advance(state, cloudpickle.loads(summary))
         return summaries.drop_columns(_CARRIED).append_column(_CARRIED, [incoming]).filter(summaries[_LEADS_BLOCK])
 
+    def _in_order(self, block: pa.Table) -> pa.RecordBatch:
+        batch = sorted_batch(block, self.keys + self.order)
+        return batch.filter(group_starts(batch, self.keys + self.order)) if self.distinct else batch
+
     def _run(self, batch: pa.RecordBatch, state: Any) -> tuple[pa.RecordBatch, Any]:
         """Sorted rows with their output, given the state of the first group; and the state after the last."""
         outputs = []
         for start, columns in self._groups(batch):
             values, state = self.function.run(self.function.initial if start else state, *columns)
-            outputs.append(pa.array(values, self.output_type))
+            outputs.append(pa.array(values, self.output.type))
         return batch.append_column(self.output, pa.concat_arrays(outputs)), state
 
     def _groups(self, batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:

@@ -13,6 +13,12 @@ from feedmill.session import session_settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Rows that are read only a few times are not worth compressing, and their small partitions may be merged.
+_BRIEF_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 class SharedPath:
     """A path on a file system that the session is configured for: local, HDFS, S3 and so on."""
@@ -100,11 +106,8 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several writes. Lineage stays, so lost blocks are computed again.
-
-    The rows are read only a few times, so compressing them would cost more than it saves.
-    """
-    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    """Keep rows that feed several writes. Lineage stays, so lost blocks are computed again."""
+    with session_settings(rows.sparkSession, _BRIEF_CACHE):
         rows.persist()
         try:
             yield rows

@@ -41,13 +41,13 @@ class CsvPublisher:
         fields = [format_text(column(name), kind, self.formats.get(name)) for name, kind in self.schema.items()]
         return F.concat(F.array_join(F.array(*fields), self.delimiter, ""), F.lit(self.row_delimiter))
 
-    def messages(self, rows: DataFrame, order: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
+    def messages(self, rows: DataFrame, order: Sequence[str], distinct: bool = False) -> DataFrame:
         """Pack rows, which have a ``topic`` beside the schema's columns, in a unique order per topic.
 
-        ``sample`` is a cheaper DataFrame with the same topics and order to size the blocks by.
+        With ``distinct``, rows that are equal in topic and order are copies and are sent once.
         """
         require_schema(rows.drop("topic").schema, struct_type(self.schema), "the publisher")
-        numbered = number_rows(rows, ["topic"], order, "_row_no", sample)
+        numbered = number_rows(rows, ["topic"], order, "_row_no", distinct)
         lines = F.sort_array(F.collect_list(F.struct("_row_no", self.line().alias("line"))))["line"]
         return numbered.groupBy("topic", quotient(F.col("_row_no"), self.batch_size).alias("msg_offset")).agg(
             F.lit(None).cast("string").alias("msg_key"),

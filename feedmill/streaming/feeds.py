@@ -153,7 +153,7 @@ class DailyIndexer(NumberedStreamJob):
 
     def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
         counters, so_far = self._counters.read(before=batch_id), F.coalesce("counted", F.lit(0))
-        numbered = with_daily_index(batch, self._start).join(counters, CHANNEL_DAY, "left")
+        numbered = with_daily_index(batch, self._start, distinct=False).join(counters, CHANNEL_DAY, "left")
         index = (F.col("daily_index") + so_far).alias("daily_index")
         self.numbered.append_batch(numbered.select(*batch.columns, index), batch_id)
 

@@ -1,5 +1,6 @@
 """Blockwise scans, sequential functions, hot keys and shared storage."""
 
+import operator
 import random
 from types import SimpleNamespace
 
@@ -46,6 +47,18 @@ def test_scan_equals_a_plain_window(skewed, tiny_blocks, keys, sampled):
     assert_same_rows(scanned, skewed.select("*", *[f.over(Window.partitionBy(*keys).orderBy("n")) for f in plain]))
 
 
+@pytest.mark.parametrize("copies_of_one_row", [1, 300])
+def test_copies_count_once_however_many_there_are(spark, skewed, any_block_size, copies_of_one_row):
+    rows = skewed.collect()
+    repeated = spark.createDataFrame(rows + rows[::3] + rows[:1] * copies_of_one_row, skewed.schema)
+    assert copies_of_one_row == 1 or SampledBlocks(repeated, ["key"], ["n"]).has_crowded_place
+    expected = tuples(skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("n")) - 1))
+    assert_same_rows(scans.number_rows(repeated, ["key"], ["n"], "place", distinct=True), expected)
+    counter = Sequential(lambda seen, values: (seen + np.arange(len(values)), seen + len(values)), 0, len, operator.add)
+    place = StructField("place", LongType())
+    assert_same_rows(apply_sequential(repeated, ["key"], ["n"], counter, ["n"], place, distinct=True), expected)
+
+
 def test_a_key_with_a_third_of_the_rows_is_cut_into_even_blocks(spark):
     key = F.when(F.col("id") % 3 == 0, "hot").otherwise((F.col("id") % 5000).cast("string"))
     rows = spark.range(90_000).select(key.alias("key"), F.xxhash64("id").alias("n"))
