@@ -10,11 +10,6 @@ def complex_number(re: Column | float, im: Column | float = 0.0) -> Column:
     return F.struct(F.lit(re).cast("double").alias("re"), F.lit(im).cast("double").alias("im"))
 
 
-def unit(angle: Column) -> Column:
-    """The point of the unit circle at an angle in radians."""
-    return complex_number(F.cos(angle), F.sin(angle))
-
-
 def magnitude(z: Column) -> Column:
     return F.hypot(z["re"], z["im"])
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.missing import finite
 from feedmill.functions.temporal import from_nanos, microseconds, moment, packed_date, quotient
-from feedmill.functions.types import spark_type
+from feedmill.functions.types import column, let, spark_type
 
 INTEGER = r"-?[0-9]+"
 NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
@@ -72,28 +72,25 @@ def parse_text(text: Column, type_name: str, *, compact: bool = False, array_del
     if kind.startswith("DECIMAL"):
         return F.when(has_form(text, NUMBER), text.try_cast(data_type))
     if kind == "UUID":
-        return F.when(has_form(text, GUID), F.lower(text))
+        return F.when(has_form(text, GUID), F.translate(text, "ABCDEF", "abcdef"))
     return text.cast(data_type)
 
 
-def temporal_parts(text: Column, kind: str, compact: bool = True) -> Column:
-    """A temporal text as ``struct<day, nanos>``, or null. A part that the kind lacks is null.
+def with_temporal_parts(rows: DataFrame, text: Column, kind: Column) -> DataFrame:
+    """Parse delimited or compact text whose ``kind``, a name in ``TEMPORAL_FORMS``, differs from row to row.
 
-    Together the two parts keep nanoseconds for all of the years 1 to 9999, which no single 64-bit value can.
+    It adds ``parsed``, ``day_value`` and ``nanos_of_day``, the latter null where the kind lacks them. Together
+    they keep nanoseconds for all of the years 1 to 9999, which no single 64-bit value can.
     """
-    date_form, time_form = TEMPORAL_FORMS[kind]
-    date_width = len(date_form.replace(".", ""))
-    digits = F.translate(text, ".:T ", "")
-    valid = has_form(text, _temporal_pattern(kind, compact))
-    day, nanos = F.lit(None).cast("date"), F.lit(None).cast("bigint")
-    if date_form:
-        day = packed_date(F.rpad(digits.substr(1, date_width), 8, "01").try_cast("int"))
-        valid &= day.isNotNull()
-    if time_form:
-        clock = F.rpad(digits.substr(date_width + 1, 15), 15, "0").try_cast("bigint")
-        minutes = quotient(clock, 10**13) * 60 + quotient(clock, 10**11) % 100
-        nanos = minutes * (60 * 10**9) + clock % 10**11
-    return F.when(valid, F.struct(day.alias("day"), nanos.alias("nanos")))
+    by_kind = [F.when(kind == name, _full_digits(text, name, compact=True)) for name in TEMPORAL_FORMS]
+    digits, day = F.col("_digits"), F.col("day_value")
+
+    def if_kind_has(part: int, value: Column) -> Column:
+        return F.when(day.isNotNull() & kind.isin([name for name, form in TEMPORAL_FORMS.items() if form[part]]), value)
+
+    dated = rows.withColumn("_digits", F.coalesce(*by_kind)).withColumn("day_value", _day_of(digits))
+    parts = [if_kind_has(0, day).alias("day_value"), if_kind_has(1, _nanos_of(digits)).alias("nanos_of_day")]
+    return dated.select(*map(column, rows.columns), day.isNotNull().alias("parsed"), *parts)
 
 
 def format_text(value: Column, type_name: str, pattern: str | None = None, array_delimiter: str = "|") -> Column:
@@ -129,12 +126,31 @@ def _temporal_pattern(kind: str, compact: bool) -> str:
     return "[T ]".join(parts) + "|" + "".join(parts).replace("[.]", "").replace("[:]", "")
 
 
+def _full_digits(text: Column, kind: str, compact: bool) -> Column:
+    """Text of the kind's form as eight digits of a date and fifteen of a time; what it lacks is filled in."""
+    date_form, _ = TEMPORAL_FORMS[kind]
+    before, after = "" if date_form else "19700101", "01" if kind == "MONTH" else ""
+    digits = F.concat(F.lit(before), F.regexp_replace(text, "[.:T ]", ""), F.lit(after))
+    return F.when(has_form(text, _temporal_pattern(kind, compact)), F.rpad(digits, 23, "0"))
+
+
+def _day_of(digits: Column) -> Column:
+    return packed_date(digits.substr(1, 8).cast("int"))
+
+
+def _nanos_of(digits: Column) -> Column:
+    hours, minutes, nanos = (digits.substr(*span).cast("bigint") for span in [(9, 2), (11, 2), (13, 11)])
+    return (hours * 60 + minutes) * (60 * 10**9) + nanos
+
+
 def _parse_temporal(text: Column, kind: str, compact: bool) -> Column:
     if kind in ("DATETIME", "TIMESTAMP") and not compact:
         standard = F.concat(F.replace(text.substr(1, 10), F.lit("."), F.lit("-")), text.substr(11, 13))
         return F.when(has_form(text, _temporal_pattern(kind, compact)), standard.try_cast("timestamp_ntz"))
-    parts = temporal_parts(text, kind, compact)
-    day, nanos = parts["day"], parts["nanos"]
+    return let(_full_digits(text, kind, compact), lambda digits: _assembled(_day_of(digits), _nanos_of(digits), kind))
+
+
+def _assembled(day: Column, nanos: Column, kind: str) -> Column:
     if kind in ("DATE", "MONTH"):
         return day
     if kind == "NANOTIME":

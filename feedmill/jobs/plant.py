@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.text_forms import TEMPORAL_FORMS, temporal_parts
+from feedmill.functions.codes import translate
+from feedmill.functions.text_forms import TEMPORAL_FORMS, with_temporal_parts
 from feedmill.operators import tags
 from feedmill.plans.storage import new_folder
 from feedmill.sinks.partitioned import Table
@@ -66,18 +67,7 @@ def guid_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored date and time texts of nine kinds as a day and nanoseconds since midnight."""
-    parts = F.coalesce(
-        *[
-            F.when(F.col("col_name") == f"t:{kind.lower()}", temporal_parts(F.col("cell_text"), kind))
-            for kind in TEMPORAL_FORMS
-        ]
-    )
+    kind = translate(F.col("col_name"), {f"t:{name.lower()}": name for name in TEMPORAL_FORMS}, F.lit(""))
     timings = read_table(spark, data_dir, "store_cells").where(F.col("store_table") == "timings")
-    return timings.withColumn("parts", parts).select(
-        "row_key",
-        "col_name",
-        "written_at",
-        F.col("parts").isNotNull().alias("parsed"),
-        F.col("parts.day").alias("day_value"),
-        F.col("parts.nanos").alias("nanos_of_day"),
-    )
+    parsed = with_temporal_parts(timings.withColumn("kind", kind), F.col("cell_text"), F.col("kind"))
+    return parsed.select("row_key", "col_name", "written_at", "parsed", "day_value", "nanos_of_day")

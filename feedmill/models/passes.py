@@ -33,7 +33,7 @@ class RowMatrices:
         while partitions > _FAN_IN:
             partitions = -(-partitions // _FAN_IN)
             partial = partial.repartition(partitions).mapInArrow(lambda sums: _summed(_vectors(sums)), "values binary")
-        return sum(np.frombuffer(row.values) for row in partial.collect())
+        return sum(_vectors(partial.toArrow().to_batches()))
 
 
 @contextmanager

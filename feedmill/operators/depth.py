@@ -22,15 +22,16 @@ LEVEL = [*SIDE, "price"]
 DEFAULT_DEPTH = 10
 
 
-def level_deltas(steps: DataFrame) -> DataFrame:
-    """What each step adds to or takes from levels. Only a change of price touches two."""
+def level_deltas(steps: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """What each step adds to or takes from levels, times ``sign``. Only a change of price touches two."""
     price, price_before = F.col("price"), F.coalesce("price_before", "price")
     left, before = F.col("open_quantity"), F.coalesce("open_before", F.lit(0))
     moved = price != price_before
 
     def delta(at: Column, gained: Column, lost: Column) -> Column:
         orders = (gained > 0).cast("bigint") - (lost > 0).cast("bigint")
-        return F.struct(at.alias("price"), (gained - lost).alias("qty_change"), orders.alias("count_change"))
+        changes = (sign * (gained - lost)).alias("qty_change"), (sign * orders).alias("count_change")
+        return F.struct(at.alias("price"), *changes)
 
     deltas = F.array(
         delta(price, left, F.when(moved, 0).otherwise(before)),

@@ -55,21 +55,22 @@ def order_events(orders: DataFrame, trades: DataFrame) -> DataFrame:
     return instructions.unionByName(fills, allowMissingColumns=True)
 
 
-def order_steps(events: DataFrame, price_precision: int = PRICE_PRECISION) -> DataFrame:
+def order_steps(events: DataFrame, price_precision: int = PRICE_PRECISION, apart: Sequence[str] = ()) -> DataFrame:
     """The state of an order after each of its :func:`order_events` that had an effect.
 
     Besides the status columns, a step has ``event_no``, ``is_sell``, ``open_quantity`` (0 once ended),
     ``price_before``, ``open_before`` and ``placed``, the feed position of its latest add or modify.
     An id that holds very many rows, such as a placeholder, takes the same rules block by block.
+    Events that differ in the ``apart`` columns are replayed as separate histories.
     """
     if price_precision < 0:
         raise ValueError("the price precision must not be negative")
-    hot = HotKeys(events, ORDER)
+    hot, keys = HotKeys(events, ORDER), [*apart, *ORDER]
     ordinary, crowded = hot.split(events)
-    steps = _apply_rules(ordinary, None)
+    steps = _apply_rules(ordinary, keys, None)
     if hot:
         crowded = materialize(crowded.distinct(), "crowded-orders")
-        steps = steps.unionByName(_apply_rules(crowded, SampledBlocks(crowded, ORDER, _EVENT_ORDER)))
+        steps = steps.unionByName(_apply_rules(crowded, keys, SampledBlocks(crowded, keys, _EVENT_ORDER)))
     op = F.col("op")
     status = (
         F.when(op == ADD, "Accepted")
@@ -186,9 +187,9 @@ def _is_valid_add() -> Column:
     return (F.col("op") == ADD) & F.col("symbol").isNotNull() & _has_valid_terms()
 
 
-def _apply_rules(events: DataFrame, blocks: Blocks | None) -> DataFrame:
+def _apply_rules(events: DataFrame, keys: Sequence[str], blocks: Blocks | None) -> DataFrame:
     def running(rows: DataFrame, **outputs: Running) -> DataFrame:
-        scanned = scan(rows, ORDER, _EVENT_ORDER, blocks, **outputs)
+        scanned = scan(rows, keys, _EVENT_ORDER, blocks, **outputs)
         return scanned if blocks is None else materialize(scanned, "crowded-orders")
 
     op, price, quantity, filled = F.col("op"), F.col("price"), F.col("quantity"), F.col("filled_quantity")

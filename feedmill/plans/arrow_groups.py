@@ -36,3 +36,15 @@ def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
         codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
         starts[1:] |= codes[1:] != codes[:-1]
     return starts
+
+
+def as_lists(values: np.ndarray | pa.Array, firsts: np.ndarray) -> pa.Array:
+    """Values cut into lists that begin at the given places."""
+    return pa.ListArray.from_arrays(np.append(firsts, len(values)).astype(np.int32), values)
+
+
+def list_places(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of non-null lists, the number of its list and its place in it."""
+    sizes = lists.value_lengths().to_numpy()
+    owner = np.arange(len(lists)).repeat(sizes)
+    return owner, np.arange(len(owner)) - (sizes.cumsum() - sizes)[owner]

@@ -38,9 +38,9 @@ class HotKeys:
             .limit(MAX_HOT_KEYS)
             .select(*keys)
         )
-        found = largest.collect()
+        found = largest.toArrow()
         self.keys = list(keys)
-        self._table = spark.createDataFrame(found, largest.schema) if found else None
+        self._table = spark.createDataFrame(found, largest.schema) if found.num_rows else None
 
     def __bool__(self) -> bool:
         return self._table is not None

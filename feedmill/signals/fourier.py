@@ -1,118 +1,97 @@
 """Fourier, cosine and sine transforms of many series, without padding and at any length.
 
-A series that fits in a task is one NumPy call. A longer one takes the same transform as column
-expressions around :func:`~feedmill.signals.long_dft.long_dft`, which is planned only if there is one.
+A series that fits in a task is one NumPy call. A longer one is shared among tasks by
+:func:`~feedmill.signals.long_dft.long_dft`, which is planned only if there is such a series.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.complex_numbers import complex_number, magnitude, multiply, unit
+from feedmill.functions.complex_numbers import magnitude
 from feedmill.functions.temporal import quotient
+from feedmill.plans.blocks import block_bits
 from feedmill.plans.storage import materialize
 from feedmill.signals.long_dft import long_dft
-from feedmill.signals.series import Kernel, Series, map_arrays, task_bits
+from feedmill.signals.series import Series
 
 _COMPLEX = "re double, im double"
 
 
+def transform(series: Series, inverse: bool = False) -> Series:
+    """All bins of real or complex series. The inverse is scaled by 1 / length."""
+    short, long = series.split_by_length()
+    bins = short.mapped(lambda z: _parts(np.fft.ifft(z) if inverse else np.fft.fft(z)), _COMPLEX)
+    return bins.union(long_dft(long, inverse)) if long else bins
+
+
 def dft(points: DataFrame, keys: Sequence[str], inverse: bool = False) -> DataFrame:
-    """The transform of complex series given as the keys, ``length``, every ``position`` and its ``value``."""
-    points = materialize(points.select(*keys, "length", "position", "value"), "complex-points")
-    fits = F.col("length") <= 1 << task_bits(points)
-    values = F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("values")
-    arrays = points.where(fits).groupBy(*keys, "length").agg(values)
-    short = _per_value(arrays, keys, lambda z: _parts(np.fft.ifft(z) if inverse else np.fft.fft(z)), _COMPLEX)
-    result = short.select(*keys, "length", "position", F.struct("re", "im").alias("value"))
-    long = points.where(~fits)
-    return result if long.isEmpty() else result.unionByName(long_dft(long, keys, inverse))
+    """:func:`transform` for series given as the keys, ``length``, every ``position`` and its ``value``."""
+    return transform(Series.from_points(points, keys).materialized(), inverse).points()
 
 
 def spectrum(series: Series, rate_hz: float) -> DataFrame:
     """The unscaled bins ``k`` = 0..N/2 of real series, with frequency and magnitude; the rest mirror them."""
     short, long = series.split_by_length()
-    bins = _per_value(short, series.keys, lambda x: _parts(np.fft.rfft(x)), _COMPLEX)
+    bins = short.mapped(lambda x: _parts(np.fft.rfft(x)), _COMPLEX)
+    bins = bins.union(long_dft(long)) if long else bins
     k, length = F.col("position"), F.col("length")
-    if long:
-        half = long_dft(_as_complex(long.points()), series.keys).where(2 * k <= length)
-        bins = bins.unionByName(half.select(*series.keys, length, k, "value.*"))
-    frequency, size = (rate_hz * k / length).alias("frequency_hz"), magnitude(F.struct("re", "im")).alias("magnitude")
-    return bins.select(*series.keys, k.alias("k"), frequency, "re", "im", size)
+    frequency, size = (rate_hz * k / length).alias("frequency_hz"), magnitude(F.col("value")).alias("magnitude")
+    return bins.points().where(2 * k <= length).select(*series.keys, k.alias("k"), frequency, "value.*", size)
 
 
 def dct(series: Series) -> DataFrame:
-    """The orthonormal DCT-II, from one transform of the even values followed by the odd ones reversed (Makhoul)."""
+    """The orthonormal DCT-II: the real part of the twice oversampled spectrum, shifted by half a sample."""
+
+    def gain(k: np.ndarray, length: int) -> np.ndarray:
+        return np.exp(-0.5j * np.pi * k / length) * np.sqrt(np.minimum(k + 1, 2) / length)
 
     def kernel(x: np.ndarray) -> dict[str, np.ndarray]:
-        size = x.shape[1]
-        bins = np.fft.fft(np.hstack([x[:, ::2], x[:, 1::2][:, ::-1]]))
-        scale = np.sqrt(np.minimum(np.arange(size) + 1, 2) / size)
-        return {"coefficient": (bins * np.exp(-0.5j * np.pi * np.arange(size) / size)).real * scale}
+        length = x.shape[1]
+        return _parts(np.fft.rfft(x, 2 * length)[:, :length] * gain(np.arange(length), length))
 
     short, long = series.split_by_length()
-    result = _per_value(short, series.keys, kernel, "coefficient double")
-    n, length = F.col("position"), F.col("length")
-    if long:
-        folded = F.when(n % 2 == 0, quotient(n, 2)).otherwise(length - 1 - quotient(n, 2))
-        bins = long_dft(_as_complex(long.points()).withColumn("position", folded), series.keys)
-        rotated = multiply(F.col("value"), unit(-math.pi / 2 * n / length))["re"]
-        coefficient = rotated * F.sqrt(F.least(n + 1, F.lit(2)) / length)
-        result = result.unionByName(bins.withColumn("coefficient", coefficient).drop("value"))
-    return result.select(*series.keys, n.alias("k"), length.alias("sample_count"), "coefficient")
+    bins = short.mapped(kernel, _COMPLEX)
+    bins = bins.union(long_dft(long, oversampling=2, gain=gain)) if long else bins
+    points = bins.points().select(*series.keys, "position", "length", "value.re")
+    return points.toDF(*series.keys, "k", "sample_count", "coefficient")
 
 
 def dst(series: Series) -> DataFrame:
-    """The unnormalised DST-I, from the transform of each series' odd extension."""
+    """The unnormalised DST-I: from the imaginary part of the twice oversampled spectrum, after a leading zero."""
 
     def kernel(x: np.ndarray) -> dict[str, np.ndarray]:
-        shifted = np.pad(x, [(0, 0), (1, x.shape[1] + 1)])
-        return {"coefficient": -np.fft.rfft(shifted).imag[:, 1:-1]}
+        return _parts(np.fft.rfft(np.pad(x, [(0, 0), (1, x.shape[1] + 1)]))[:, :-1])
 
     short, long = series.split_by_length()
-    n, length, x = F.col("position"), F.col("length"), F.col("value").cast("double")
-    result = _per_value(short, series.keys, kernel, "coefficient double")
-    result = result.select(*series.keys, n.alias("k"), "coefficient")
-    if not long:
-        return result
-
-    def point(position: Column, value: Column | float) -> Column:
-        return F.struct(position.alias("position"), complex_number(value).alias("value"))
-
-    mirrored = [point(n + 1, x), point(2 * length + 1 - n, -x)]
-    extension = F.when(n == 0, F.array(*mirrored, point(n, 0.0), point(length + 1, 0.0))).otherwise(F.array(*mirrored))
-    extended = long.points().select(*series.keys, (2 * length + 2).alias("length"), F.inline(extension))
-    bins = long_dft(extended, series.keys).where((n > 0) & (2 * n < length))
-    return result.union(bins.select(*series.keys, n - 1, -F.col("value.im") / 2))
+    bins = short.mapped(kernel, _COMPLEX)
+    if long:
+        delayed = long.segments.withColumns({name: F.col(name) + 1 for name in ("length", "offset")})
+        bins = bins.union(long_dft(Series(delayed, series.keys), oversampling=2))
+    k = F.col("position") - 1
+    return bins.points().where(k >= 0).select(*series.keys, k.alias("k"), (-F.col("value.im")).alias("coefficient"))
 
 
 def apply_response(series: Series, rate_hz: float, response: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Each ``value`` and its ``filtered`` form: transformed, multiplied by ``response(hertz)`` and transformed back."""
 
-    def gains(k: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-        return np.asarray(response(rate_hz * np.where(2 * k <= size, k, k - size) / size), complex)
+    def gain(k: np.ndarray, length: int) -> np.ndarray:
+        return np.asarray(response(rate_hz * np.where(2 * k <= length, k, k - length) / length), complex)
 
     def kernel(x: np.ndarray) -> dict[str, np.ndarray]:
-        return {"value": x, "filtered": np.fft.ifft(np.fft.fft(x) * gains(np.arange(x.shape[1]), x.shape[1])).real}
-
-    @F.arrow_udf(_COMPLEX)
-    def gain(k: pa.Array, size: pa.Array) -> pa.Array:
-        return pa.record_batch(_parts(gains(k.to_numpy(), size.to_numpy()))).to_struct_array()
+        return {"value": x, "filtered": np.fft.ifft(np.fft.fft(x) * gain(np.arange(x.shape[1]), x.shape[1])).real}
 
+    place = [*series.keys, "length", "position"]
     short, long = series.split_by_length()
-    result = _per_value(short, series.keys, kernel, "value double, filtered double")
+    result = short.mapped(kernel, "value double, filtered double").points().select(*place, "value.*")
     if not long:
         return result
-    bins = long_dft(_as_complex(long.points()), series.keys).withColumn("gain", gain("position", "length"))
-    restored = long_dft(bins.withColumn("value", multiply(F.col("value"), F.col("gain"))), series.keys, inverse=True)
-    filtered = restored.select(*series.keys, "position", F.col("value.re").alias("filtered"))
-    return result.unionByName(long.points().hint("merge").join(filtered, [*series.keys, "position"]))
+    pairs = long.zipped(long_dft(long_dft(long, gain=gain), inverse=True)).points()
+    return result.union(pairs.select(*place, F.col("value.first").cast("double"), "value.second.re"))
 
 
 def fft2(series: Series, width: int, with_inverse: bool = False) -> DataFrame:
@@ -123,70 +102,68 @@ def fft2(series: Series, width: int, with_inverse: bool = False) -> DataFrame:
     if width < 1:
         raise ValueError("the width must be positive")
 
-    def folded(x: np.ndarray) -> np.ndarray:
-        return np.pad(x, [(0, 0), (0, -x.shape[1] % width)]).reshape(len(x), -1, width)
-
     def kernel(x: np.ndarray) -> dict[str, np.ndarray]:
-        cells = np.fft.fft2(folded(x))
+        cells = np.fft.fft2(_folded(x, width))
         restored = {"restored": np.fft.ifft2(cells).real.reshape(len(x), -1)} if with_inverse else {}
         return _parts(cells.reshape(len(x), -1)) | restored
 
-    keys = series.keys
+    keys, position = series.keys, F.col("position")
     short, long = series.split_by_length()
-    fields = _COMPLEX + (", restored double" if with_inverse else "")
-    result = _as_cells(_per_value(short, keys, kernel, fields), width)
+    points = short.mapped(kernel, _COMPLEX + (", restored double" if with_inverse else "")).points()
+    result = points.select(
+        *keys,
+        quotient(F.col("length") + width - 1, width).alias("height"),
+        quotient(position, width).alias("u"),
+        (position % width).cast("int").alias("v"),
+        "value.*",
+    )
     if not long:
         return result
-    slabs = long.aligned(width * max((1 << task_bits(short)) // width, 1))
-    by_row = _per_value(slabs, keys, lambda x: _parts(np.fft.fft(folded(x)).reshape(len(x), -1)), _COMPLEX)
-    cells = _from_columns(long_dft(_as_columns(_as_cells(by_row, width), keys), [*keys, "v"]), keys)
+    cells = _as_cells(long_dft(_columns_of_row_spectra(long, width)).points(), keys)
     if with_inverse:
         cells = materialize(cells, "spectrum")
         restored = ifft2(cells, keys).select(*keys, "u", "v", F.col("re").alias("restored"))
-        cells = cells.hint("merge").join(restored, [*keys, "u", "v"])
+        cells = cells.hint("merge").join(restored, ["u", "v", *keys])
     return result.unionByName(cells)
 
 
 def ifft2(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inverse of :func:`fft2`, in the same columns: along the columns, which may be long, then along the rows."""
-    by_column = _from_columns(dft(_as_columns(cells, keys), [*keys, "v"], inverse=True), keys)
-    values = F.sort_array(F.collect_list(F.struct("v", "re", "im")))
-    rows = by_column.groupBy(*keys, "height", "u").agg(values.alias("values"))
-    restored = map_arrays(F.col("values"), lambda z: _parts(np.fft.ifft(z)), _COMPLEX)
-    return rows.select(*keys, "height", "u", F.posexplode(restored).alias("v", "cell")).select(
-        *keys, "height", "u", "v", "cell.*"
-    )
+    place = [F.col("height").alias("length"), F.col("u").alias("position")]
+    columns = cells.select(*keys, "v", *place, F.struct("re", "im").alias("value"))
+    by_column = _as_cells(dft(columns, [*keys, "v"], inverse=True), keys)
+    row = ["u", *keys, "height"]
+    rows = by_column.groupBy(*row).agg(F.sort_array(F.collect_list(F.struct("v", "re", "im"))).alias("cells"))
+    restored = Series.from_arrays(rows, row, "cells").mapped(lambda z: _parts(np.fft.ifft(z)), _COMPLEX)
+    return restored.points().select(*keys, "height", "u", F.col("position").cast("int").alias("v"), "value.*")
 
 
 def _parts(z: np.ndarray) -> dict[str, np.ndarray]:
     return {"re": z.real, "im": z.imag}
 
 
-def _as_complex(points: DataFrame) -> DataFrame:
-    return points.withColumn("value", complex_number(F.col("value")))
-
-
-def _per_value(arrays: DataFrame, keys: Sequence[str], kernel: Kernel, fields: str) -> DataFrame:
-    offset = F.col("offset") if "offset" in arrays.columns else F.lit(0).cast("bigint")
-    outputs = F.posexplode(map_arrays(F.col("values"), kernel, fields)).alias("index", "output")
-    exploded = arrays.select(*keys, "length", offset.alias("offset"), outputs)
-    return exploded.select(*keys, "length", (F.col("offset") + F.col("index")).alias("position"), "output.*")
+def _folded(x: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(x, [(0, 0), (0, -x.shape[1] % width)]).reshape(len(x), -1, width)
 
 
-def _as_cells(points: DataFrame, width: int) -> DataFrame:
-    position = F.col("position")
-    place = {
-        "height": quotient(F.col("length") + width - 1, width),
-        "u": quotient(position, width),
-        "v": (position % width).cast("int"),
-    }
-    return points.withColumns(place).drop("length", "position")
+def _columns_of_row_spectra(series: Series, width: int) -> Series:
+    """Fold each series, transform its rows a slab at a time, and give a series for each column ``v``."""
 
+    def column_after_column(x: np.ndarray) -> dict[str, np.ndarray]:
+        return _parts(np.fft.fft(_folded(x, width)).transpose(0, 2, 1).reshape(len(x), -1))
 
-def _as_columns(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    place = [F.col("height").alias("length"), F.col("u").alias("position")]
-    return cells.select(*keys, "v", *place, F.struct("re", "im").alias("value"))
+    slab_rows = max((1 << block_bits(series.segments)) // width, 1)
+    slabs = series.aligned(slab_rows * width).mapped(column_after_column, _COMPLEX).segments
+    rows = quotient(F.size("values"), width).cast("int")
+    columns = slabs.withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(width - 1)))).withColumns(
+        {
+            "length": quotient(F.col("length") + width - 1, width),
+            "offset": quotient(F.col("offset"), width),
+            "values": F.slice("values", F.col("v") * rows + 1, rows),
+        }
+    )
+    return Series(columns, [*series.keys, "v"])
 
 
-def _from_columns(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _as_cells(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.select(*keys, F.col("length").alias("height"), F.col("position").alias("u"), "v", "value.*")

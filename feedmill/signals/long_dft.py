@@ -9,94 +9,105 @@ transposes as shuffles of tiles. It takes O(N log N) work, and no task holds mor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedmill.functions.complex_numbers import complex_number
 from feedmill.functions.temporal import quotient
-from feedmill.signals.series import task_bits
+from feedmill.plans.arrow_groups import as_lists, list_places
+from feedmill.signals.series import Series, as_numbers, task_bits
 
+# A complex factor for each bin, from the bins' numbers and the length of their series.
+Gain = Callable[[np.ndarray, int], np.ndarray]
 
-def long_dft(points: DataFrame, keys: Sequence[str], inverse: bool = False) -> DataFrame:
-    """Transform series given as the keys, ``length``, every ``position`` and its complex ``value``.
+_MATRIX = ["height", "width", "parts"]
 
-    The result has the same columns. The inverse is scaled by 1 / length.
+
+def long_dft(series: Series, inverse: bool = False, oversampling: int = 1, gain: Gain | None = None) -> Series:
+    """Transform real or complex series into complex ones of the same length. Missing positions count as zero.
+
+    With ``oversampling``, the bins are the first of a transform padded to that many times the length.
+    Each bin is multiplied by ``gain``, and the inverse is scaled by 1 / length.
     """
-    series = [*keys, "length", "height", "width", "parts"]
-    sign = 1 if inverse else -1
+    laid_out = Series(series.segments.withColumns(_matrix_columns(series)), [*series.keys, *_MATRIX])
+    strip_width = quotient(F.col("width"), F.col("parts"))
+    strips = laid_out.cut(strip_width).withColumn("part", quotient(F.col("offset") % F.col("width"), strip_width))
+
+    head = ["part", *laid_out.keys, "length"]
+    steps = _FourSteps(head[1:], inverse, oversampling, gain)
+    fields = strips.select(*head).schema.toDDL()
+    tiles = f"{fields}, source bigint, tile binary"
+    segments = f"{fields}, offset bigint, values array<struct<re: double, im: double>>"
+    bands = strips.groupBy(*head).applyInArrow(lambda strip: steps.transform_columns(strip), tiles)
+    convolved = bands.groupBy(*head).applyInArrow(lambda band: steps.convolve_rows(band), tiles)
+    bins = convolved.groupBy(*head).applyInArrow(lambda strip: steps.restore_columns(strip), segments)
+    return Series(bins.select(*series.keys, "length", "offset", "values"), series.keys)
+
+
+def _matrix_columns(series: Series) -> dict[str, Column]:
+    """The nearly square matrix that holds a series' convolution, and the number of tasks that share it."""
+    bits = F.length(F.bin(2 * F.col("length") - 1))
+    height_bits = quotient(bits, 2)
+    part_bits = F.least(F.greatest(bits - task_bits(series.segments), F.lit(0)), height_bits)
+    exponents = [height_bits, bits - height_bits, part_bits]
+    return {name: F.pow(F.lit(2), exponent).cast("bigint") for name, exponent in zip(_MATRIX, exponents)}
 
-    def emit(group: pa.Table, **columns) -> pa.Table:
-        count = len(next(iter(columns.values())))
-        return pa.table({**{name: pa.repeat(group[name][0], count) for name in series}, **columns})
 
-    def scatter(group: pa.Table, matrix: np.ndarray, axis: int) -> pa.Table:
-        layout = _Layout(group)
-        tiles = [tile.tobytes() for tile in np.split(matrix, layout.parts, axis)]
-        return emit(group, part=np.arange(layout.parts), source=np.full(layout.parts, layout.part), tile=tiles)
+@dataclass(frozen=True)
+class _FourSteps:
+    """What tasks do with one part of a matrix. ``shared`` names the columns that all rows of a series have alike."""
 
-    def gather(group: pa.Table, axis: int) -> np.ndarray:
-        layout = _Layout(group)
-        shape = (-1, layout.height // layout.parts, layout.width // layout.parts)
-        tiles = group.sort_by("source")["tile"].to_pylist()
-        return np.concatenate([np.frombuffer(tile, complex).reshape(shape) for tile in tiles], axis)
+    shared: list[str]
+    inverse: bool
+    oversampling: int
+    gain: Gain | None
 
-    def transform_columns(group: pa.Table) -> pa.Table:
-        layout = _Layout(group)
-        position, cells = group["position"].to_numpy(), layout.strip_positions()
+    def transform_columns(self, strip: pa.Table) -> pa.Table:
+        layout, slices = _Layout(strip), strip["values"].combine_chunks()
+        cells, (owner, place) = layout.strip_positions(), list_places(slices)
+        position = strip["offset"].to_numpy()[owner] + place
         signal = np.zeros(cells.shape, complex)
-        values = group["re"].to_numpy() + 1j * group["im"].to_numpy()
-        signal[position // layout.width, position % cells.shape[1]] = values * _chirp(position, layout.length, sign)
+        chirped = as_numbers(slices.flatten()) * self._chirp_at(position, layout)
+        signal[position // layout.width, position % cells.shape[1]] = chirped
         distance = np.minimum(cells, layout.height * layout.width - cells)
-        kernel = np.where(distance < layout.length, _chirp(distance, layout.length, -sign), 0)
+        kernel, reached = np.zeros(cells.shape, complex), distance < layout.length
+        kernel[reached] = self._chirp_at(distance[reached], layout).conj()
         twiddle = layout.twiddle(np.arange(layout.height), layout.share(layout.width))
-        return scatter(group, np.fft.fft([signal, kernel], axis=1) * twiddle, axis=1)
+        return self._scatter(strip, np.fft.fft([signal, kernel], axis=1) * twiddle)
 
-    def convolve_rows(group: pa.Table) -> pa.Table:
-        layout = _Layout(group)
-        signal, kernel = np.fft.fft(gather(group, axis=2))
+    def convolve_rows(self, band: pa.Table) -> pa.Table:
+        layout = _Layout(band)
+        signal, kernel = np.fft.fft(_gather(band, axis=2))
         twiddle = layout.twiddle(layout.share(layout.height), np.arange(layout.width))
-        return scatter(group, np.fft.ifft(signal * kernel) * twiddle.conj(), axis=1)
+        return self._scatter(band, np.fft.ifft(signal * kernel) * twiddle.conj())
 
-    def restore_columns(group: pa.Table) -> pa.Table:
-        layout = _Layout(group)
+    def restore_columns(self, strip: pa.Table) -> pa.Table:
+        layout = _Layout(strip)
         cells = layout.strip_positions()
         wanted = cells < layout.length
-        values = np.fft.ifft(gather(group, axis=1)[0], axis=0)[wanted] * _chirp(cells[wanted], layout.length, sign)
-        values /= layout.length if inverse else 1
-        return emit(group, position=cells[wanted], re=values.real, im=values.imag)
+        k = cells[wanted]
+        bins = np.fft.ifft(_gather(strip, axis=1)[0], axis=0)[wanted] * self._chirp_at(k, layout)
+        bins *= self.gain(k, layout.length) if self.gain else 1
+        bins /= layout.length if self.inverse else 1
+        firsts = np.arange(0, len(k), cells.shape[1])
+        values = as_lists(pa.record_batch({"re": bins.real, "im": bins.imag}).to_struct_array(), firsts)
+        return self._emit(strip, part=np.full(len(firsts), layout.part), offset=k[firsts], values=values)
+
+    def _chirp_at(self, position: np.ndarray, layout: _Layout) -> np.ndarray:
+        return _chirp(position, layout.length * self.oversampling, 1 if self.inverse else -1)
+
+    def _scatter(self, group: pa.Table, matrix: np.ndarray) -> pa.Table:
+        layout = _Layout(group)
+        tiles = [tile.tobytes() for tile in np.split(matrix, layout.parts, axis=1)]
+        return self._emit(group, part=np.arange(layout.parts), source=np.full(layout.parts, layout.part), tile=tiles)
 
-    def power_of_two(exponent):
-        return F.pow(F.lit(2), exponent).cast("bigint")
-
-    bits = F.length(F.bin(2 * F.col("length") - 1))
-    height_bits = quotient(bits, 2)
-    laid_out = points.select(
-        *keys,
-        "length",
-        power_of_two(height_bits).alias("height"),
-        power_of_two(bits - height_bits).alias("width"),
-        power_of_two(F.least(F.greatest(bits - task_bits(points), F.lit(0)), height_bits)).alias("parts"),
-        "position",
-        "value.re",
-        "value.im",
-    )
-    strip = quotient(F.col("position") % F.col("width"), quotient(F.col("width"), F.col("parts")))
-    head = laid_out.select(*series).schema.toDDL()
-    tiles = f"{head}, part bigint, source bigint, tile binary"
-    return (
-        laid_out.withColumn("part", strip)
-        .groupBy(*series, "part")
-        .applyInArrow(transform_columns, tiles)
-        .groupBy(*series, "part")
-        .applyInArrow(convolve_rows, tiles)
-        .groupBy(*series, "part")
-        .applyInArrow(restore_columns, f"{head}, position bigint, re double, im double")
-        .select(*keys, "length", "position", complex_number(F.col("re"), F.col("im")).alias("value"))
-    )
+    def _emit(self, group: pa.Table, part: np.ndarray, **columns: object) -> pa.Table:
+        shared = {name: pa.repeat(group[name][0], len(part)) for name in self.shared}
+        return pa.table({"part": part, **shared, **columns})
 
 
 class _Layout:
@@ -104,7 +115,7 @@ class _Layout:
 
     def __init__(self, group: pa.Table):
         self.length, self.height, self.width, self.parts, self.part = (
-            group[name][0].as_py() for name in ("length", "height", "width", "parts", "part")
+            group[name][0].as_py() for name in ("length", *_MATRIX, "part")
         )
 
     def share(self, extent: int) -> np.ndarray:
@@ -117,6 +128,13 @@ class _Layout:
         return np.exp(-2j * np.pi / (self.height * self.width) * np.outer(rows, columns))
 
 
+def _gather(group: pa.Table, axis: int) -> np.ndarray:
+    layout = _Layout(group)
+    shape = (-1, layout.height // layout.parts, layout.width // layout.parts)
+    tiles = group.sort_by("source")["tile"].to_pylist()
+    return np.concatenate([np.frombuffer(tile, complex).reshape(shape) for tile in tiles], axis)
+
+
 def _chirp(position: np.ndarray, length: int, sign: int) -> np.ndarray:
     """exp(sign * i * pi * position**2 / length), with the square reduced exactly even beyond 64 bits.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.temporal import to_micros
-from feedmill.plans.arrow_groups import group_starts, sorted_batch
+from feedmill.plans.arrow_groups import group_starts, list_places, sorted_batch
 from feedmill.signals.waveforms import Waveforms
 
 _CELLS_PER_PRODUCT = 1 << 18
@@ -42,8 +42,7 @@ def stack_correlations(
 
     def stack(group: pa.Table) -> pa.Table:
         pieces = sorted_batch(group, ["sid", "start"])
-        piece = pieces["values"].value_parent_indices().to_numpy()
-        place = np.arange(len(piece)) - pieces["values"].offsets.to_numpy()[piece]
+        piece, place = list_places(pieces["values"])
         times, weights = pieces["start"].to_numpy()[piece] + place * step, pieces["weight"].to_numpy()[piece]
         channel, values = group_starts(pieces, ["sid"]).cumsum()[piece], pieces["values"].flatten().to_numpy()
         runs = np.cumsum(np.r_[False, (np.diff(times) != step) | (np.diff(channel) != 0)])

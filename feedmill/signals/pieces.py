@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.temporal import to_micros
-from feedmill.plans.arrow_groups import bundled, group_starts
+from feedmill.plans.arrow_groups import as_lists, bundled, list_places
 
 _SENSOR_BLOCK = ["sid", "block"]
 _BUNDLE_BYTES = 8 << 20
@@ -55,7 +55,7 @@ def _packed(samples: pa.RecordBatch) -> pa.RecordBatch:
     distinct = np.flatnonzero(np.append(True, np.diff(sensor[order]) | np.diff(micros[order])))
     kept, greatest = order[distinct], np.maximum.reduceat(amplitude[order], distinct)
     firsts = np.flatnonzero(np.append(True, np.diff(sensor[kept]) | np.diff(block[kept])))
-    arrays = [_lists(values, firsts) for values in (micros[kept], greatest)]
+    arrays = [as_lists(values, firsts) for values in (micros[kept], greatest)]
     return pa.record_batch([*samples.select(_SENSOR_BLOCK).take(kept[firsts]).columns, *arrays], samples.schema.names)
 
 
@@ -73,23 +73,18 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _pieces(blocks: pa.RecordBatch, step: int) -> pa.RecordBatch:
-    owners = blocks.select(_SENSOR_BLOCK).take(np.arange(len(blocks)).repeat(blocks["micros"].value_lengths()))
-    micros, opens_block = blocks["micros"].flatten().to_numpy(), group_starts(owners, _SENSOR_BLOCK)
+    micros, (owner, place) = blocks["micros"].flatten().to_numpy(), list_places(blocks["micros"])
     gap = np.diff(micros, prepend=0)
-    firsts = np.flatnonzero(opens_block | (gap != step))
+    firsts = np.flatnonzero((place == 0) | (gap != step))
     sizes = np.diff(firsts, append=len(micros))
     return pa.record_batch(
         {
-            **{name: owners[name].take(firsts) for name in _SENSOR_BLOCK},
+            **{name: blocks[name].take(owner[firsts]) for name in _SENSOR_BLOCK},
             "start": micros[firsts],
             "end": micros[firsts + sizes - 1],
             "size": sizes,
-            "place_in_block": firsts - np.maximum.accumulate(firsts * opens_block[firsts]),
-            "gap": pa.array(gap[firsts], mask=opens_block[firsts]),
-            "values": _lists(blocks["amplitude"].flatten(), firsts),
+            "place_in_block": place[firsts],
+            "gap": pa.array(gap[firsts], mask=place[firsts] == 0),
+            "values": as_lists(blocks["amplitude"].flatten(), firsts),
         }
     )
-
-
-def _lists(values: np.ndarray | pa.Array, firsts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.append(firsts, len(values)).astype(np.int32), values)

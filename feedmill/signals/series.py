@@ -39,40 +39,62 @@ class Series:
         place = [F.size(values).cast("bigint").alias("length"), F.lit(0).cast("bigint").alias("offset")]
         return cls(rows.where(F.size(values) > 0).select(*keys, *place, F.col(values).alias("values")), keys)
 
+    @classmethod
+    def from_points(cls, points: DataFrame, keys: Sequence[str]) -> Series:
+        """The inverse of :meth:`points`."""
+        values = F.sort_array(F.collect_list(F.struct("position", "value")))["value"].alias("values")
+        blocks = points.groupBy(*keys, "length", F.shiftright("position", block_bits(points)).alias("block"))
+        return cls(blocks.agg(F.min("position").alias("offset"), values).drop("block"), keys)
+
     @classmethod
     def from_rows(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> Series:
         """Series of one value per row, in a unique order per non-null key."""
-        numbered = number_rows(rows, keys, order, "position")
-        pieces = numbered.groupBy(*keys, F.shiftright("position", block_bits(rows))).agg(
-            F.min("position").alias("offset"),
-            F.count("*").alias("size"),
-            F.sort_array(F.collect_list(F.struct("position", value)))[value].alias("values"),
-        )
-        pieces = materialize(pieces.select(*keys, "offset", "size", "values"), "segments")
-        lengths = pieces.groupBy(*keys).agg(F.sum("size").alias("length"))
-        return cls(pieces.join(lengths, list(keys)).drop("size"), keys)
-
-    def aligned(self, width: int) -> DataFrame:
-        """The segments cut and joined so that each starts at a multiple of ``width``. Only arrays are shuffled."""
-        offset, size = F.col("offset"), F.size("values")
-
-        def part(number: Column) -> Column:
-            start = F.greatest(number * width, offset)
-            values = F.slice("values", (start - offset + 1).cast("int"), ((number + 1) * width - start).cast("int"))
-            return F.struct((number * width).alias("offset"), start.alias("start"), values.alias("values"))
-
-        parts = F.transform(F.sequence(quotient(offset, width), quotient(offset + size - 1, width)), part)
-        joined = F.flatten(F.sort_array(F.collect_list(F.struct("start", "values")))["values"])
-        cut = self.segments.select(*self.keys, "length", F.inline(parts))
-        return cut.groupBy(*self.keys, "length", "offset").agg(joined.alias("values"))
+        lengths = materialize(rows.groupBy(*keys).agg(F.count("*").alias("length")), "lengths")
+        numbered = number_rows(rows, keys, order, "position").select(*keys, "position", F.col(value).alias("value"))
+        return cls.from_points(numbered.join(lengths, list(keys)), keys).materialized()
 
     def points(self) -> DataFrame:
         """One row per value: the keys, ``length``, ``position`` and ``value``."""
         values = self.segments.select(*self.keys, "length", "offset", F.posexplode("values").alias("index", "value"))
         return values.select(*self.keys, "length", (F.col("offset") + F.col("index")).alias("position"), "value")
 
-    def split_by_length(self) -> tuple[DataFrame, Series | None]:
-        """The series that fit in a task, each as one row, and the longer ones if there are any."""
+    def materialized(self) -> Series:
+        return Series(materialize(self.segments, "segments"), self.keys)
+
+    def union(self, other: Series) -> Series:
+        return Series(self.segments.unionByName(other.segments), self.keys)
+
+    def mapped(self, kernel: Kernel, fields: str) -> Series:
+        """Each segment's values replaced by what :func:`map_arrays` makes of them."""
+        return Series(self.segments.withColumn("values", map_arrays(F.col("values"), kernel, fields)), self.keys)
+
+    def zipped(self, other: Series) -> Series:
+        """The values of equally long series side by side, as ``first`` and ``second``."""
+        width = 1 << block_bits(self.segments)
+        first = self.aligned(width).segments.withColumnRenamed("values", "first")
+        second = other.aligned(width).segments.withColumnRenamed("values", "second")
+        # The planner takes arrays for small values, and might otherwise broadcast a side.
+        both = first.hint("merge").join(second, [*self.keys, "length", "offset"])
+        return Series(both.withColumn("values", F.arrays_zip("first", "second")).drop("first", "second"), self.keys)
+
+    def cut(self, width: Column | int) -> DataFrame:
+        """The segments cut at every multiple of ``width``."""
+        offset, number = F.col("offset"), F.col("_number")
+        numbers = F.sequence(quotient(offset, width), quotient(offset + F.size("values") - 1, width))
+        start = F.greatest(number * width, offset)
+        values = F.slice("values", (start - offset + 1).cast("int"), ((number + 1) * width - start).cast("int"))
+        parts = self.segments.withColumn("_number", F.explode(numbers))
+        return parts.select(*self.keys, "length", start.alias("offset"), values.alias("values"))
+
+    def aligned(self, width: int) -> Series:
+        """The same series in segments that start at the multiples of ``width``. Only arrays are shuffled."""
+        joined = F.flatten(F.sort_array(F.collect_list(F.struct("offset", "values")))["values"]).alias("values")
+        start = (quotient(F.col("offset"), width) * width).alias("start")
+        slabs = self.cut(width).groupBy(*self.keys, "length", start).agg(joined)
+        return Series(slabs.withColumnRenamed("start", "offset"), self.keys)
+
+    def split_by_length(self) -> tuple[Series, Series | None]:
+        """The series that fit in a task, each as one segment, and the longer ones if there are any."""
         limit = 1 << task_bits(self.segments)
         fits = F.col("length") <= limit
         short, long = Series(self.segments.where(fits), self.keys), Series(self.segments.where(~fits), self.keys)
@@ -90,7 +112,7 @@ def map_arrays(values: Column, kernel: Kernel, fields: str) -> Column:
 
     @F.arrow_udf(ArrayType(struct))
     def apply(arrays: pa.Array) -> pa.Array:
-        edges, numbers = arrays.offsets.to_numpy(), _numbers(arrays.values)
+        edges, numbers = arrays.offsets.to_numpy(), as_numbers(arrays.values)
         by_length = np.argsort(np.diff(edges), kind="stable")
         lengths, firsts = np.unique(np.diff(edges)[by_length], return_index=True)
         results = [pa.array([], pa.list_(pa.struct(arrow_fields)))]
@@ -105,10 +127,12 @@ def map_arrays(values: Column, kernel: Kernel, fields: str) -> Column:
             results.append(pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=arrow_fields)))
         return pa.concat_arrays(results).take(np.argsort(by_length))
 
-    return apply(values)
+    # Otherwise Spark would infer a filter from a later explode and push it down, which runs the kernel twice.
+    return apply.asNondeterministic()(values)
 
 
-def _numbers(elements: pa.Array) -> np.ndarray:
+def as_numbers(elements: pa.Array) -> np.ndarray:
+    """Real elements as doubles, and those of the form ``struct<re, im>`` as complex numbers."""
     if pa.types.is_struct(elements.type):
-        return _numbers(elements.field("re")) + 1j * _numbers(elements.field("im"))
+        return as_numbers(elements.field("re")) + 1j * as_numbers(elements.field("im"))
     return elements.to_numpy(zero_copy_only=False).astype(np.float64)

@@ -81,7 +81,9 @@ class Waveforms:
     def _linked_pieces(self) -> DataFrame:
         pieces = materialize(self.pieces(self.block_span_bits), "waveform-pieces")
         start, end = F.col("start"), F.col("end")
-        return pieces.join(self._link_blocks(pieces), ["sid", "block"]).withColumns(
+        # Left in the plan, the links could pass their partitioning by sensor on to all later work.
+        links = materialize(self._link_blocks(pieces), "waveform-links")
+        return pieces.join(links, ["sid", "block"]).withColumns(
             {
                 "run_start": F.coalesce(F.when(start == F.col("block_start"), F.col("earlier_start")), start),
                 "run_end": F.coalesce(F.when(end == F.col("block_end"), F.col("later_end")), end),

@@ -77,7 +77,7 @@ def denoise(series: Series, threshold: float) -> DataFrame:
     """Each ``value`` and its ``denoised`` form: one step, details shrunk by ``threshold``, and the step undone."""
     if threshold < 0:
         raise ValueError("the threshold must not be negative")
-    slabs = series.aligned(1 << block_bits(series.segments))
+    slabs = series.aligned(1 << block_bits(series.segments)).segments
     pairs = slabs.select("*", F.posexplode("values").alias("index", "value"))
     pairs = pairs.withColumn("position", F.col("offset") + F.col("index"))
     own = F.col("value").cast("double")
@@ -88,15 +88,15 @@ def denoise(series: Series, threshold: float) -> DataFrame:
 
 
 def _all_steps(series: Series) -> DataFrame:
-    def stepped(slabs: DataFrame, steps: int | None) -> DataFrame:
+    def stepped(slabs: Series, steps: int | None) -> DataFrame:
         coefficients = map_arrays(F.col("values"), partial(_haar_steps, steps=steps), _COEFFICIENT)
-        rows = slabs.select(*series.keys, "length", "offset", F.inline(coefficients))
+        rows = slabs.segments.select(*series.keys, "length", "offset", F.inline(coefficients))
         return rows.withColumn("k", F.col("k") + F.call_function("shiftright", "offset", "step_no")).drop("offset")
 
     short, long = series.split_by_length()
     if not long:
         return stepped(short, None)
-    bits = task_bits(short)
+    bits = task_bits(series.segments)
     fine = materialize(stepped(long.aligned(1 << bits), bits), "wavelet-bands")
     approximations = fine.where(~F.col("is_detail")).select(
         *series.keys,

@@ -42,7 +42,7 @@ def pack_records(waveforms: Waveforms, record_length: int = 512) -> DataFrame:
     runs = waveforms.runs()
     slabs = Series(runs.segments.where(_is_packable()), runs.keys).aligned(1 << block_bits(runs.segments))
     records = pack("sid", to_micros(waveforms.time_of(F.col("offset"))), "values")
-    return slabs.select(*runs.keys, "length", "offset", records.alias("records"))
+    return slabs.segments.select(*runs.keys, "length", "offset", records.alias("records"))
 
 
 def save_records(waveforms: Waveforms, folder: str, report: Table, record_length: int = 512) -> DataFrame:

@@ -102,6 +102,6 @@ class DepthTracker(_OrderReplay):
         """What the batch's orders put into the book now, less what they had put into it before."""
         if earlier is None:
             return level_deltas(order_steps(batch))
-        undone = {name: -F.col(name) for name in ("qty_change", "count_change")}
-        withdrawn = level_deltas(order_steps(earlier)).withColumns(undone)
-        return level_deltas(order_steps(batch.unionByName(earlier))).unionByName(withdrawn)
+        twice = earlier.withColumn("sign", F.explode(F.lit([1, -1])))
+        histories = batch.withColumn("sign", F.lit(1)).unionByName(twice)
+        return level_deltas(order_steps(histories, apart=["sign"]), F.col("sign"))

@@ -55,3 +55,8 @@ def test_jobs_shuffle_no_more_than_they_must(plan_of, job, shuffles):
 def test_filters_and_columns_reach_the_scan(plan_of, job, pushed_filter, unread_column):
     plan = plan_of(job)
     assert pushed_filter in plan and unread_column not in "".join(re.findall("ReadSchema: .*", plan))
+
+
+@pytest.mark.parametrize("job", ["fft_spectrum", "fft_band_filter", "wavelet_decompose", "seismic_archive_spectrum"])
+def test_a_kernel_runs_once(plan_of, job):
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of(job), re.MULTILINE)) == 1

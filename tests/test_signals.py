@@ -5,12 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.functions.complex_numbers import complex_number
+from feedmill.functions.temporal import from_micros
 from feedmill.jobs.seismic import wavelet_baseline
 from feedmill.jobs.sql import statement
+from feedmill.session import session_settings
 from feedmill.signals import fourier, wavelets
 from feedmill.signals.long_dft import _chirp
 from feedmill.signals.matched_filter import pick_peaks
 from feedmill.signals.series import Series
+from feedmill.signals.waveforms import Waveforms
 from tests.support import assert_same_rows, run_sql, tuples
 
 VALUES = {length: np.random.default_rng(length).normal(size=length) for length in (1, 2, 31, 32, 33, 97, 1100)}
@@ -77,3 +80,19 @@ def test_peaks_compete_across_block_edges_and_even_when_beaten(spark):
     time = "timestamp_ntz'1970' + interval '0.000001' second * micros ts"
     rows = rows.selectExpr("'s' station", "template", "score", time)
     assert sorted(pick_peaks(rows, 0.7, 10).select("template", "score").collect()) == [(5, 0.7), (5, 0.95)]
+
+
+def test_the_segments_of_one_long_run_are_shared_among_tasks(spark):
+    time = from_micros(F.col("id") * 10_000).alias("ts")
+    samples = spark.range(600_000).select(F.lit("N.HOT..HHZ").alias("sid"), time, F.lit(1).alias("amplitude"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        segments = Waveforms(samples).runs().segments.withColumn("task", F.spark_partition_id())
+        shares = tuples(segments.groupBy("length", "task").agg(F.sum(F.size("values"))).drop("task"))
+    assert sum(share for _, share in shares) == 600_000 and all(share <= length / 2 for length, share in shares)
+
+
+def test_a_block_is_merged_from_many_tasks_and_batches(spark):
+    time = from_micros(F.col("id") % 5 * 10_000).alias("ts")
+    samples = spark.range(0, 100, 1, 20).select(F.lit("N.A..HHZ").alias("sid"), time, F.col("id").alias("amplitude"))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert tuples(Waveforms(samples).runs().segments.select("values")) == [([95, 96, 97, 98, 99],)]
