@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.codes import ADD, CANCEL, CONDITION_BITS, MODIFY, has_condition
 from feedmill.functions.temporal import from_micros, packed_micros
 from feedmill.operators.ticks import FEED_ORDER, PRICE_PRECISION, TICK
-from feedmill.plans.blocks import Blocks, SampledBlocks
+from feedmill.plans.blocks import Blocks, SampledBlocks, WholeGroups
 from feedmill.plans.scans import Running, last_known, previous, running_count, running_sum, scan
 from feedmill.plans.skew import HotKeys, earliest, latest, lookup
 from feedmill.plans.storage import materialize
@@ -67,7 +67,7 @@ def order_steps(events: DataFrame, price_precision: int = PRICE_PRECISION, apart
         raise ValueError("the price precision must not be negative")
     hot, keys = HotKeys(events, ORDER), [*apart, *ORDER]
     ordinary, crowded = hot.split(events)
-    steps = _apply_rules(ordinary, keys, None)
+    steps = _apply_rules(ordinary, keys, WholeGroups())
     if hot:
         crowded = materialize(crowded.distinct(), "crowded-orders")
         steps = steps.unionByName(_apply_rules(crowded, keys, SampledBlocks(crowded, keys, _EVENT_ORDER)))
@@ -187,10 +187,10 @@ def _is_valid_add() -> Column:
     return (F.col("op") == ADD) & F.col("symbol").isNotNull() & _has_valid_terms()
 
 
-def _apply_rules(events: DataFrame, keys: Sequence[str], blocks: Blocks | None) -> DataFrame:
+def _apply_rules(events: DataFrame, keys: Sequence[str], blocks: Blocks) -> DataFrame:
     def running(rows: DataFrame, **outputs: Running) -> DataFrame:
         scanned = scan(rows, keys, _EVENT_ORDER, blocks, **outputs)
-        return scanned if blocks is None else materialize(scanned, "crowded-orders")
+        return materialize(scanned, "crowded-orders") if blocks.splits_groups else scanned
 
     op, price, quantity, filled = F.col("op"), F.col("price"), F.col("quantity"), F.col("filled_quantity")
     position = F.struct(*_EVENT_ORDER)

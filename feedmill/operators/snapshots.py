@@ -3,22 +3,28 @@
 Which levels are the best depends on the whole book, which no window can hold. So books are cut into
 blocks of time, Spark works out the levels that each block inherits, and all blocks replay at once.
 Within a block, each state of a level lasts for a span of moments, and a moment's snapshot is the best
-few of the spans that cover it. That takes a few array operations however many books the block holds.
+few of the spans that cover it. That takes a few array operations however many books a batch holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.operators.depth import BOOK, DEFAULT_DEPTH, LEVEL, check_depth, level_deltas, net_changes
 from feedmill.plans.arrow_groups import group_starts, sorted_batch
 from feedmill.plans.blocks import BLOCK, SampledBlocks
+from feedmill.plans.skew import finest_first
 from feedmill.plans.storage import materialize
 
 _MOMENT = [*BOOK, "packed_time"]
+_BOOK_BLOCK = [*finest_first(BOOK), BLOCK]
+_CHANGES = ["qty_change", "count_change"]
 _ARRAYS = ["bid_prices", "bid_qtys", "bid_counts", "ask_prices", "ask_qtys", "ask_counts"]
 _END_OF_DAY = 2**31 - 1
 
@@ -45,7 +51,8 @@ def _replay(deltas: DataFrame, depth: int) -> DataFrame:
         inherited = _inherited_levels(deltas.where(blocks.is_split()), blocks)
         changes = changes.unionByName(inherited, allowMissingColumns=True)
     schema = ", ".join([deltas.select(*_MOMENT).schema.toDDL(), *[f"{name} array<bigint>" for name in _ARRAYS]])
-    return changes.groupBy(BLOCK).applyInArrow(lambda block: _replay_block(block, depth), schema)
+    in_order = changes.repartition(*_BOOK_BLOCK).sortWithinPartitions(*_BOOK_BLOCK, "packed_time")
+    return in_order.mapInArrow(lambda batches: _replay_batches(batches, depth), schema)
 
 
 def _inherited_levels(deltas: DataFrame, blocks: SampledBlocks) -> DataFrame:
@@ -63,16 +70,40 @@ def _inherited_levels(deltas: DataFrame, blocks: SampledBlocks) -> DataFrame:
     return standing.withColumn(BLOCK, F.explode(F.sequence("since", "until"))).drop("since", "until")
 
 
-def _replay_block(block: pa.Table, depth: int) -> pa.Table:
-    """The snapshots of one block. Inherited levels form a moment without a time, which is never emitted."""
-    changes = sorted_batch(block, _MOMENT)
-    opens_book = group_starts(changes, BOOK)
+def _replay_batches(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Each batch's last moment may go on in the next, so it waits there with the levels that its book had before."""
+    waiting = []
+    for batch in filter(len, batches):
+        changes = pa.concat_batches([*waiting, batch])
+        last_book, last_moment = (
+            np.flatnonzero(group_starts(changes, keys))[-1] for keys in (_BOOK_BLOCK, [*_BOOK_BLOCK, "packed_time"])
+        )
+        if last_moment:
+            yield _snapshots(changes[:last_moment], depth)
+        waiting = [_settled(changes[last_book:], last_moment - last_book)]
+    yield from (_snapshots(changes, depth) for changes in filter(len, waiting))
+
+
+def _settled(book: pa.RecordBatch, replayed: int) -> pa.RecordBatch:
+    """A book's changes summed per level and time, after the first ``replayed`` of them have lost their time."""
+    times = pc.if_else(np.arange(book.num_rows) >= replayed, book["packed_time"], None)
+    table = pa.table(book.drop_columns("packed_time").append_column("packed_time", times))
+    groups = table.group_by([*LEVEL, BLOCK, "packed_time"], use_threads=False)
+    sums = groups.aggregate([(name, "sum") for name in _CHANGES])
+    sums = sums.rename_columns({f"{name}_sum": name for name in _CHANGES}).select(book.schema.names).cast(book.schema)
+    in_time = sorted_batch(sums, ["packed_time"])
+    return in_time.filter(pc.or_(*[pc.not_equal(in_time[name], 0) for name in _CHANGES]))
+
+
+def _snapshots(changes: pa.RecordBatch, depth: int) -> pa.RecordBatch:
+    """The snapshots of sorted changes. Inherited levels form a moment without a time, which is never emitted."""
+    opens_book = group_starts(changes, _BOOK_BLOCK)
     opens_moment = opens_book | group_starts(changes, ["packed_time"])
     moments, moment = changes.select(_MOMENT).filter(opens_moment), opens_moment.cumsum() - 1
     book_end = np.append(moment[opens_book], moments.num_rows)[opens_book.cumsum()]
 
     sells = changes["is_sell"].to_numpy(zero_copy_only=False)
-    values = np.stack([changes[name].to_numpy() for name in ("price", "qty_change", "count_change")])
+    values = np.stack([changes[name].to_numpy() for name in ("price", *_CHANGES)])
     values[0, ~sells] *= -1
     differs, fields = np.zeros(moments.num_rows, dtype=bool), []
     for side in (~sells, sells):
@@ -86,7 +117,7 @@ def _replay_block(block: pa.Table, depth: int) -> pa.Table:
 
     emitted = differs & moments["packed_time"].is_valid().to_numpy(zero_copy_only=False)
     arrays = [_without_padding(field[emitted]) for field in fields]
-    return pa.table([*moments.filter(emitted).columns, *arrays], names=[*_MOMENT, *_ARRAYS])
+    return pa.record_batch([*moments.filter(emitted).columns, *arrays], names=[*_MOMENT, *_ARRAYS])
 
 
 def _level_states(values: np.ndarray, moment: np.ndarray, book_end: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -1,4 +1,4 @@
-"""Helpers for tasks that take many groups in one Arrow table, which costs far less than a call per group."""
+"""Helpers for tasks that take many groups in one Arrow batch, which costs far less than a call per group."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+_BUNDLE_BYTES = 8 << 20
 _MOST_BATCHES = 4096
 
 
-def bundled(batches: Iterable[pa.RecordBatch], size_bytes: int) -> Iterator[pa.RecordBatch]:
+def bundled(batches: Iterable[pa.RecordBatch], size_bytes: int = _BUNDLE_BYTES) -> Iterator[pa.RecordBatch]:
     """Small batches joined into non-empty ones of about the given size."""
     waiting, size = [], 0
     for batch in filter(len, batches):
@@ -38,6 +39,16 @@ def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return starts
 
 
+def with_group_starts(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The non-empty batches of a sorted stream, each with its :func:`group_starts` within the whole stream."""
+    last_row = []
+    for batch in filter(len, batches):
+        yield batch, group_starts(pa.concat_batches([*last_row, batch]), keys)[len(last_row) :]
+        last_row = [batch[-1:]]
+
+
 def as_lists(values: np.ndarray | pa.Array, firsts: np.ndarray) -> pa.Array:
     """Values cut into lists that begin at the given places."""
     return pa.ListArray.from_arrays(np.append(firsts, len(values)).astype(np.int32), values)

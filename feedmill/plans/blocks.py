@@ -41,6 +41,15 @@ class Blocks(ABC):
         return F.lit(True)
 
 
+class WholeGroups(Blocks):
+    """One block per group, for groups that are known to be small or that cannot be split."""
+
+    splits_groups = False
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BLOCK, F.lit(0))
+
+
 @dataclass(frozen=True)
 class NumberedBlocks(Blocks):
     """Blocks of an integer column that is unique within its group. They take no pass over the data.
@@ -57,7 +66,7 @@ class NumberedBlocks(Blocks):
 
 
 class SampledBlocks(Blocks):
-    """Blocks of about equal size along any columns: a large group spans many, and small ones share one.
+    """Blocks of about equal size along any columns: a large group spans many, and a small one stays whole.
 
     The cut points come from a sample of about ``MAX_BLOCKS * SAMPLES_PER_BLOCK`` rows at most, which
     only affects balance. They enter the plan as constants. Unlike those of ``repartitionByRange``, they
@@ -79,7 +88,7 @@ class SampledBlocks(Blocks):
         sizes = Counter(row.group for row in sample)
         self._split = {group for group, size in sizes.items() if size > fair_share}
         cuts = (row.at_row if row.group in self._split else row.at_group for row in sample[stride::stride])
-        self._cuts = list(dict.fromkeys(cuts))
+        self._cuts = list(dict.fromkeys(cuts)) if self._split else []
         self.splits_groups = bool(self._split)
         self.has_crowded_place = any(size > stride for size in Counter(row.at_row for row in sample).values())
 

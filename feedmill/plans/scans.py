@@ -76,7 +76,7 @@ def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    blocks: Blocks | None,
+    blocks: Blocks,
     /,
     distinct: bool = False,
     **outputs: Running,
@@ -85,9 +85,9 @@ def scan(
 
     ``order`` must be non-null and should be unique within a group. With ``distinct``, rows that are equal
     in keys and order are copies and count once, which takes no shuffle of its own. If ``blocks`` finds no
-    group large enough to split, this is a plain window; pass None only for groups known to be small.
+    group large enough to split, this is a plain window.
     """
-    if distinct and (blocks is None or blocks.has_crowded_place):
+    if distinct and blocks.has_crowded_place:
         return scan(rows.distinct(), keys, order, blocks, **outputs)
     valued = rows.withColumns({name: running.value for name, running in outputs.items()})
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
@@ -102,7 +102,7 @@ def scan(
         return part.withColumns(accumulated(window, Window.currentRow)).where(_IS_ROW).drop(BLOCK, _IS_ROW, _IS_COPY)
 
     valued = valued.withColumn(_IS_ROW, F.lit(True))
-    if blocks is None or not blocks.splits_groups:
+    if not blocks.splits_groups:
         return scanned(valued, Window.partitionBy(*finest_first(keys)).orderBy(*order))
 
     placed = blocks.assign(valued)

@@ -17,14 +17,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import BinaryType, BooleanType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from feedmill.plans.arrow_groups import group_starts, sorted_batch
-from feedmill.plans.blocks import BLOCK, SampledBlocks
+from feedmill.plans.arrow_groups import bundled, with_group_starts
+from feedmill.plans.blocks import BLOCK, SampledBlocks, WholeGroups
+from feedmill.plans.skew import finest_first
 
-_LEADS_BLOCK = "_leads_block"
-_CARRIED = "_carried"
+# Null in ordinary rows. A row that has it comes first in its block and holds the state in which the block starts.
+_SEED = "_seed"
 
 
 @dataclass(frozen=True)
@@ -53,34 +55,37 @@ def apply_sequential(
 ) -> DataFrame:
     """Add ``output``, computed from the ``arguments`` columns of each group in ``order``.
 
-    Other columns cross as Arrow data and come back bit for bit. With ``distinct``, rows that are equal
-    in keys and order are copies and count once. A function without summaries leaves no
-    choice but to stream each group through one task, a batch at a time.
+    Other columns cross as Arrow data and come back bit for bit. With ``distinct``, rows that are equal in keys
+    and order are copies and count once. Tasks hold one batch of rows at a time. A function without
+    summaries leaves no choice but to stream each group through one task.
     """
     if not order:
         raise ValueError("a sequential function needs an order")
-    schema = StructType([*rows.schema, output])
+    blocks = SampledBlocks(rows, keys, order) if function.summarize and function.advance else WholeGroups()
     result = pa.field(output.name, to_arrow_type(output.dataType))
-    call = _Call(function, list(keys), list(order), list(arguments), result, distinct)
-    if function.summarize is None or function.advance is None:
-        rows = rows.distinct() if distinct else rows
-        grouped = rows.repartition(*keys) if keys else rows.repartition(1)
-        return grouped.sortWithinPartitions(*keys, *order).mapInArrow(call.stream, schema)
-
-    blocks = SampledBlocks(rows, keys, order)
+    call = _Call(function, finest_first(keys), list(order), list(arguments), result, distinct)
     placed = blocks.assign(rows.distinct() if distinct and blocks.has_crowded_place else rows)
-    if not blocks.splits_groups:
-        return placed.groupBy(BLOCK).applyInArrow(lambda block: call.run_block(block), schema)
-    carried = placed.select(*keys, BLOCK).schema.add(_LEADS_BLOCK, BooleanType()).add(_CARRIED, BinaryType())
-    summaries = placed.groupBy(BLOCK).applyInArrow(lambda block: call.summarize_edges(block), carried)
-    seeds = summaries.groupBy(*keys).applyInArrow(lambda group: call.chain(group), carried)
-    seeded = placed.groupBy(BLOCK).cogroup(seeds.groupBy(BLOCK))
-    return seeded.applyInArrow(lambda block, seed: call.run_block(block, seed), schema)
+    placed = placed.withColumn(_SEED, F.lit(None).cast("binary"))
+    if blocks.splits_groups:
+        placed = placed.unionByName(_seeds(placed.where(blocks.is_split()), call), allowMissingColumns=True)
+    return _in_order(placed, call).mapInArrow(call.run, StructType([*rows.schema, output]))
+
+
+def _in_order(placed: DataFrame, call: _Call) -> DataFrame:
+    return placed.repartition(*call.cell).sortWithinPartitions(*call.cell, F.isnull(_SEED), *call.order)
+
+
+def _seeds(shared: DataFrame, call: _Call) -> DataFrame:
+    needed = shared.select(*dict.fromkeys([*call.cell, _SEED, *call.order, *call.arguments]))
+    cell = shared.select(*call.cell).schema.toDDL()
+    summaries = _in_order(needed, call).mapInArrow(call.summarize, f"{cell}, piece_no bigint, summary binary")
+    by_group = summaries.repartition(F.struct(*call.keys)).sortWithinPartitions(*call.cell, "piece_no")
+    return by_group.mapInArrow(call.chain, f"{cell}, {_SEED} binary")
 
 
 @dataclass(frozen=True)
 class _Call:
-    """A sequential function bound to its columns. The methods run inside tasks."""
+    """A sequential function bound to its columns. The methods run inside tasks, on sorted batches."""
 
     function: Sequential
     keys: list[str]
@@ -89,50 +94,50 @@ class _Call:
     output: pa.Field
     distinct: bool
 
-    def stream(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, state = None, None
-        for batch in filter(len, batches):
-            goes_on = [batch[name][0] for name in self.keys] == last_key
-            result, state = self._run(batch, state if goes_on else self.function.initial)
-            last_key = [batch[name][-1] for name in self.keys]
-            yield result
-
-    def run_block(self, block: pa.Table, seed: pa.Table | None = None) -> pa.Table:
-        state = self.function.initial if seed is None else cloudpickle.loads(seed[_CARRIED][0].as_py())
-        return pa.table(self._run(self._in_order(block.drop_columns(BLOCK)), state)[0])
-
-    def summarize_edges(self, block: pa.Table) -> pa.Table:
-        """Summaries of the block's first and last group, the only ones that other blocks can share."""
-        batch = self._in_order(block)
-        groups = list(self._groups(batch))
-        edges = dict([groups[0], groups[-1]])
-        summaries = [cloudpickle.dumps(self.function.summarize(*columns)) for columns in edges.values()]
-        places = pa.table(batch.select([*self.keys, BLOCK]).take(list(edges)))
-        leads = [start == 0 for start in edges]
-        return places.append_column(_LEADS_BLOCK, [leads]).append_column(_CARRIED, [summaries])
-
-    def chain(self, summaries: pa.Table) -> pa.Table:
-        """The state in which one group enters each block that it leads."""
-        summaries = summaries.sort_by(BLOCK)
-        state, incoming = self.function.initial, []
-        for summary in summaries[_CARRIED].to_pylist():
-            incoming.append(cloudpickle.dumps(state))
-            state = self.function.advance(state, cloudpickle.loads(summary))
-        return summaries.drop_columns(_CARRIED).append_column(_CARRIED, [incoming]).filter(summaries[_LEADS_BLOCK])
-
-    def _in_order(self, block: pa.Table) -> pa.RecordBatch:
-        batch = sorted_batch(block, self.keys + self.order)
-        return batch.filter(group_starts(batch, self.keys + self.order)) if self.distinct else batch
-
-    def _run(self, batch: pa.RecordBatch, state: Any) -> tuple[pa.RecordBatch, Any]:
-        """Sorted rows with their output, given the state of the first group; and the state after the last."""
-        outputs = []
-        for start, columns in self._groups(batch):
-            values, state = self.function.run(self.function.initial if start else state, *columns)
-            outputs.append(pa.array(values, self.output.type))
-        return batch.append_column(self.output, pa.concat_arrays(outputs)), state
-
-    def _groups(self, batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
-        columns = [batch[name].to_numpy(zero_copy_only=False) for name in self.arguments]
-        for start, stop in pairwise([*np.flatnonzero(group_starts(batch, self.keys)).tolist(), batch.num_rows]):
-            yield start, [values[start:stop] for values in columns]
+    @property
+    def cell(self) -> list[str]:
+        """The columns that name one block of one group."""
+        return [*self.keys, BLOCK]
+
+    def summarize(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (batch, _, starts) in enumerate(self._pieces(bundled(batches))):
+            columns = self._inputs(batch)
+            spans = pairwise([*starts, batch.num_rows])
+            summaries = [self.function.summarize(*[values[start:stop] for values in columns]) for start, stop in spans]
+            cells = batch.select(self.cell).take(starts).append_column("piece_no", pa.repeat(number, len(starts)))
+            yield cells.append_column("summary", pa.array(map(cloudpickle.dumps, summaries)))
+
+    def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, opens_group in with_group_starts(batches, self.keys):
+            seeds = []
+            for is_new, block, summary in zip(opens_group, batch[BLOCK].to_pylist(), batch["summary"].to_pylist()):
+                if is_new:
+                    state, last_block = self.function.initial, None
+                seeds.append(None if block == last_block else cloudpickle.dumps(state))
+                state, last_block = self.function.advance(state, cloudpickle.loads(summary)), block
+            seeded = batch.select(self.cell).append_column(_SEED, pa.array(seeds, pa.binary()))
+            yield seeded.filter(seeded[_SEED].is_valid())
+
+    def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, opens_cell, starts in self._pieces(batches):
+            is_row = batch[_SEED].is_null().to_numpy(zero_copy_only=False)
+            rows, rows_before = batch.drop_columns([BLOCK, _SEED]).filter(is_row), np.append(0, is_row.cumsum())
+            columns, outputs = self._inputs(rows), [pa.array([], self.output.type)]
+            for start, (first, stop) in zip(starts, pairwise(rows_before[[*starts, -1]].tolist())):
+                if opens_cell[start]:
+                    state = self.function.initial if is_row[start] else cloudpickle.loads(batch[_SEED][start].as_py())
+                if first < stop:
+                    results, state = self.function.run(state, *[values[first:stop] for values in columns])
+                    outputs.append(pa.array(results, self.output.type))
+            yield rows.append_column(self.output, pa.concat_arrays(outputs))
+
+    def _pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[int]]]:
+        """Each batch, which of its rows open a cell, and where its stretches of one cell start."""
+        if self.distinct:
+            flagged = with_group_starts(batches, [*self.cell, _SEED, *self.order])
+            batches = (batch.filter(is_first) for batch, is_first in flagged)
+        for batch, opens_cell in with_group_starts(batches, self.cell):
+            yield batch, opens_cell, np.union1d(0, np.flatnonzero(opens_cell)).tolist()
+
+    def _inputs(self, rows: pa.RecordBatch) -> list[np.ndarray]:
+        return [rows[name].to_numpy(zero_copy_only=False) for name in self.arguments]

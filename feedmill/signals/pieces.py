@@ -18,7 +18,6 @@ from feedmill.functions.temporal import to_micros
 from feedmill.plans.arrow_groups import as_lists, bundled, list_places
 
 _SENSOR_BLOCK = ["sid", "block"]
-_BUNDLE_BYTES = 8 << 20
 
 
 def cut_into_pieces(samples: DataFrame, step: int, span_bits: int) -> DataFrame:
@@ -32,7 +31,7 @@ def cut_into_pieces(samples: DataFrame, step: int, span_bits: int) -> DataFrame:
     figures = ", ".join(f"{name} bigint" for name in ("start", "end", "size", "place_in_block", "gap"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_packed, bundled(batches, _BUNDLE_BYTES))
+        return map(_packed, bundled(batches))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pieces(blocks, step) for blocks in _whole_blocks(batches) if blocks.num_rows)

@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 
 from feedmill.operators.snapshots import depth_snapshots
+from feedmill.session import session_settings
 from tests.support import assert_same_rows
 
 STEPS = (
@@ -49,3 +50,9 @@ def replayed(steps, depth):
 def test_snapshots_equal_a_replay(spark, any_block_size, depth):
     steps = random_steps()
     assert_same_rows(depth_snapshots(spark.createDataFrame(steps, STEPS), depth), list(replayed(steps, depth)))
+
+
+def test_books_and_moments_may_span_arrow_batches(spark, any_block_size):
+    steps = random_steps()
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(depth_snapshots(spark.createDataFrame(steps, STEPS), 3), list(replayed(steps, 3)))
