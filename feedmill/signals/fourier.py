@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from feedmill.functions.complex_numbers import magnitude
 from feedmill.functions.temporal import quotient
 from feedmill.plans.blocks import block_bits
-from feedmill.plans.storage import materialize
 from feedmill.signals.long_dft import long_dft
-from feedmill.signals.series import Series
+from feedmill.signals.series import Series, joined_in_order_of
 
 _COMPLEX = "re double, im double"
 
@@ -119,23 +118,21 @@ def fft2(series: Series, width: int, with_inverse: bool = False) -> DataFrame:
     )
     if not long:
         return result
-    cells = _as_cells(long_dft(_columns_of_row_spectra(long, width)).points(), keys)
-    if with_inverse:
-        cells = materialize(cells, "spectrum")
-        restored = ifft2(cells, keys).select(*keys, "u", "v", F.col("re").alias("restored"))
-        cells = cells.hint("merge").join(restored, ["u", "v", *keys])
-    return result.unionByName(cells)
+    columns = long_dft(_columns_of_row_spectra(long, width))
+    if not with_inverse:
+        return result.unionByName(_as_cells(columns))
+    columns = columns.materialized()
+    cells = _as_cells(columns.zipped(_invert_rows(long_dft(columns, inverse=True), width)))
+    return result.union(cells.select(*keys, "height", "u", "v", "first.*", "second.re"))
 
 
 def ifft2(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inverse of :func:`fft2`, in the same columns: along the columns, which may be long, then along the rows."""
     place = [F.col("height").alias("length"), F.col("u").alias("position")]
-    columns = cells.select(*keys, "v", *place, F.struct("re", "im").alias("value"))
-    by_column = _as_cells(dft(columns, [*keys, "v"], inverse=True), keys)
-    row = ["u", *keys, "height"]
-    rows = by_column.groupBy(*row).agg(F.sort_array(F.collect_list(F.struct("v", "re", "im"))).alias("cells"))
-    restored = Series.from_arrays(rows, row, "cells").mapped(lambda z: _parts(np.fft.ifft(z)), _COMPLEX)
-    return restored.points().select(*keys, "height", "u", F.col("position").cast("int").alias("v"), "value.*")
+    points = cells.select(*keys, "v", *place, F.struct("re", "im").alias("value"))
+    columns = Series.from_points(points, [*keys, "v"]).materialized()
+    width = columns.segments.agg(F.max("v") + 1).first()[0] or 1
+    return _as_cells(_invert_rows(transform(columns, inverse=True), width))
 
 
 def _parts(z: np.ndarray) -> dict[str, np.ndarray]:
@@ -146,24 +143,39 @@ def _folded(x: np.ndarray, width: int) -> np.ndarray:
     return np.pad(x, [(0, 0), (0, -x.shape[1] % width)]).reshape(len(x), -1, width)
 
 
+def _slab_rows(series: Series, width: int) -> int:
+    return max((1 << block_bits(series.segments)) // width, 1)
+
+
 def _columns_of_row_spectra(series: Series, width: int) -> Series:
     """Fold each series, transform its rows a slab at a time, and give a series for each column ``v``."""
 
-    def column_after_column(x: np.ndarray) -> dict[str, np.ndarray]:
+    def kernel(x: np.ndarray) -> dict[str, np.ndarray]:
         return _parts(np.fft.fft(_folded(x, width)).transpose(0, 2, 1).reshape(len(x), -1))
 
-    slab_rows = max((1 << block_bits(series.segments)) // width, 1)
-    slabs = series.aligned(slab_rows * width).mapped(column_after_column, _COMPLEX).segments
+    slabs = series.aligned(_slab_rows(series, width) * width).mapped(kernel, _COMPLEX).segments
+    in_rows = {"length": quotient(F.col("length") + width - 1, width), "offset": quotient(F.col("offset"), width)}
+    return _split_columns(Series(slabs.withColumns(in_rows), series.keys), width)
+
+
+def _invert_rows(columns: Series, width: int) -> Series:
+    """The inverse transform across the columns ``v`` of each matrix, a slab of rows at a time."""
+
+    def kernel(z: np.ndarray) -> dict[str, np.ndarray]:
+        return _parts(np.fft.ifft(z.reshape(len(z), width, -1), axis=1).reshape(len(z), -1))
+
+    keys, parts = columns.keys[:-1], columns.aligned(_slab_rows(columns, width)).segments
+    slabs = parts.groupBy(*keys, "length", "offset").agg(joined_in_order_of("v").alias("values"))
+    return _split_columns(Series(slabs, keys).mapped(kernel, _COMPLEX), width)
+
+
+def _split_columns(slabs: Series, width: int) -> Series:
+    """Slabs whose values run column after column, as a series for each column ``v``."""
     rows = quotient(F.size("values"), width).cast("int")
-    columns = slabs.withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(width - 1)))).withColumns(
-        {
-            "length": quotient(F.col("length") + width - 1, width),
-            "offset": quotient(F.col("offset"), width),
-            "values": F.slice("values", F.col("v") * rows + 1, rows),
-        }
-    )
-    return Series(columns, [*series.keys, "v"])
+    columns = slabs.segments.withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
+    return Series(columns.withColumn("values", F.slice("values", F.col("v") * rows + 1, rows)), [*slabs.keys, "v"])
 
 
-def _as_cells(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return points.select(*keys, F.col("length").alias("height"), F.col("position").alias("u"), "v", "value.*")
+def _as_cells(columns: Series) -> DataFrame:
+    place = [F.col("length").alias("height"), F.col("position").alias("u"), "v"]
+    return columns.points().select(*columns.keys[:-1], *place, "value.*")

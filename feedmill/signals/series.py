@@ -88,9 +88,8 @@ class Series:
 
     def aligned(self, width: int) -> Series:
         """The same series in segments that start at the multiples of ``width``. Only arrays are shuffled."""
-        joined = F.flatten(F.sort_array(F.collect_list(F.struct("offset", "values")))["values"]).alias("values")
         start = (quotient(F.col("offset"), width) * width).alias("start")
-        slabs = self.cut(width).groupBy(*self.keys, "length", start).agg(joined)
+        slabs = self.cut(width).groupBy(*self.keys, "length", start).agg(joined_in_order_of("offset").alias("values"))
         return Series(slabs.withColumnRenamed("start", "offset"), self.keys)
 
     def split_by_length(self) -> tuple[Series, Series | None]:
@@ -101,6 +100,11 @@ class Series:
         return short.aligned(limit), None if long.segments.isEmpty() else long
 
 
+def joined_in_order_of(name: str) -> Column:
+    """An aggregate that joins the ``values`` of a bounded group of segments."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct(name, "values")))["values"])
+
+
 def map_arrays(values: Column, kernel: Kernel, fields: str) -> Column:
     """Run a NumPy kernel on an array column, giving an array of structs with the given fields.
 
