@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.temporal import from_nanos
 from feedmill.plans.storage import new_folder
+from feedmill.sinks.archives import folder_of, gzip_objects, zip_folders
 from feedmill.sinks.partitioned import Table
 from feedmill.sources import columnar_objects, documents, text_objects
-from feedmill.sources.archives import extract_archives
+from feedmill.sources.archives import extract_archives, gunzip_objects
 from feedmill.sources.objects import list_objects, with_suffix
 from feedmill.sources.tables import read_table
 
@@ -72,6 +73,20 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.save(Table(spark, f"{folder}/entries"), Table(spark, f"{folder}/unreadable")).read()
 
 
+def archive_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The many small objects of each folder packed into a few zip archives, and what unpacking those gives back."""
+    archives = Table(spark, new_folder(spark, "packed-folders")).append(zip_folders(_objects(spark, data_dir)))
+    entries = extract_archives(archives.read(), folder=None).rows()
+    return entries.select(folder_of(F.col("object_key")).alias("folder"), "entry_name", "size_bytes", "sha256")
+
+
+def object_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every object stored again as a gzip file, with the size and checksum that decompressing it gives back."""
+    packed = Table(spark, new_folder(spark, "packed-objects")).append(gzip_objects(_objects(spark, data_dir)))
+    size, etag = F.length("content").cast("bigint").alias("size_bytes"), F.md5("content").alias("etag")
+    return gunzip_objects(packed.read()).rows().select("object_key", size, etag)
+
+
 def feather_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All Feather files of probe results as one typed table that keeps their nanoseconds."""
 

@@ -1,7 +1,8 @@
-"""Zip archives held as objects: listing their files and unpacking them safely."""
+"""Zip archives and gzip files held as objects: listing their files and unpacking them safely."""
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import shutil
@@ -11,10 +12,11 @@ from itertools import accumulate
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmill.plans.storage import SharedPath
 from feedmill.sinks.task_files import atomic_file
-from feedmill.sources.objects import Decoded, Piece, decode_objects, parsing
+from feedmill.sources.objects import Decoded, Piece, UnreadableObject, decode_objects, parsing
 
 _UTF8_NAME_FLAG = 0x800
 _LONGEST_SEGMENT = 255
@@ -73,6 +75,20 @@ def extract_archives(
     return decode_objects(objects, decode, schema)
 
 
+def gunzip_objects(objects: DataFrame) -> Decoded:
+    """The ``content`` of each gzip object, under its key without the ``.gz``. Failures keep their whole key."""
+
+    def decode(_key: str, content: bytes) -> Iterator[Piece]:
+        if not content:
+            raise UnreadableObject("the packed object is empty")
+        with parsing():
+            yield {"content": gzip.decompress(content)}
+
+    key = F.col("object_key")
+    plain_key = F.when(F.col("error").isNull(), F.regexp_replace(key, r"\.gz\z", "")).otherwise(key)
+    return Decoded(decode_objects(objects, decode, "content binary").outcomes.withColumn("object_key", plain_key))
+
+
 def _entry_name(entry: zipfile.ZipInfo, encoding: str) -> str:
     if entry.flag_bits & _UTF8_NAME_FLAG:
         return entry.orig_filename

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedmill.operators.depth import LEVEL, level_deltas, net_changes
 from feedmill.operators.order_life import ORDER, last_steps, order_events, order_steps
 from feedmill.operators.ticks import PRICE_PRECISION
+from feedmill.plans.skew import HotKeys, lookup
 from feedmill.plans.storage import cached
 from feedmill.streaming.job import StreamJob
 from feedmill.streaming.tables import WARM_UP, within_bounds
@@ -48,7 +49,8 @@ class _OrderReplay(StreamJob):
             yield arrived, None
             return
         nearby = within_bounds(self._events.read(before=batch_id), arrived, ORDER)
-        with cached(nearby.join(arrived.select(*ORDER), ORDER, "left_semi")) as earlier:
+        touched = arrived.select(*ORDER).distinct().withColumn("is_touched", F.lit(True))
+        with cached(lookup(nearby, touched, HotKeys(nearby, ORDER)).where("is_touched").drop("is_touched")) as earlier:
             yield arrived, earlier
 
 
@@ -77,9 +79,10 @@ class DepthTracker(_OrderReplay):
 
     def warm_up(self, orders: DataFrame, trades: DataFrame) -> Self:
         """Build the books from stored ticks without publishing changes. Doing it again changes nothing."""
-        if self._events.recent.has_batch(0) and self._events.is_first(0):
-            raise RuntimeError("warm up before the stream first starts")
-        self.process(order_events(orders, trades), WARM_UP)
+        if not self.depth.has_batch(WARM_UP):
+            if self._events.recent.has_batch(0):
+                raise RuntimeError("warm up before the stream first starts")
+            self.process(order_events(orders, trades), WARM_UP)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

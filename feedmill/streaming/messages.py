@@ -110,8 +110,8 @@ class ConsumerGroup:
         """Deliver the pending messages and return them as read back."""
         self.commits.declare(self._next_offsets(messages).schema)
         runs = self.delivered.batches()
-        if runs:
-            # The last run may have been interrupted between delivering and committing.
+        if runs and not self.commits.has_batch(runs[-1]):
+            # The last run was interrupted between delivering and committing.
             self._commit(runs[-1])
         run = runs[-1] + 1 if runs else 0
         assigned = offsets.committed_positions(broker_commits.where(F.col("group_name") == self.group_name))

@@ -123,6 +123,9 @@ class KeyedTable:
         if batch_id != WARM_UP and (batch_id + 1) % self._compact_every == 0:
             self._snapshots.append_batch(self.read(batch_id + 1).withColumn(_REMOVED, F.lit(False)), batch_id)
 
+    def has_batch(self, batch_id: int) -> bool:
+        return self._changes.has_batch(batch_id)
+
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote, removed ones included."""
         return self._changes.read_batch(batch_id).drop(_REMOVED)

@@ -5,7 +5,6 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedmill.functions.registry import FunctionRegistry
 from feedmill.jobs import feeds

@@ -19,9 +19,10 @@ from pyarrow import feather
 from pyspark.sql import functions as F
 
 from feedmill.jobs import buckets
+from feedmill.sinks.archives import gzip_objects, zip_folders
 from feedmill.sinks.partitioned import Table
 from feedmill.sources import columnar_objects, documents, text_objects
-from feedmill.sources.archives import extract_archives
+from feedmill.sources.archives import extract_archives, gunzip_objects
 from feedmill.sources.objects import list_objects, read_objects
 from tests.support import assert_same_rows, objects_of, stored_objects, tuples
 
@@ -251,3 +252,24 @@ def test_a_folder_lists_like_a_bucket(spark, tmp_path):
     listing = list_objects(read_objects(spark, str(tmp_path)), prefix="a b/", offset=4, length=9)
     expected = [("a b/c/d", 1, b"45"), ("a b/岚 1%", 2, b"45")]
     assert tuples(listing.select("object_key", "list_index", "range_bytes")) == expected
+
+
+def test_a_large_folder_is_packed_into_several_archives(spark):
+    contents = {f"big/{number}": bytes([number]) * 744 for number in range(200)}
+    contents |= {"big/deeper/名 字": b"x", "top": b""}
+    archives = dict(tuples(zip_folders(objects_of(spark, contents | {"big/lost": None}), archive_bytes=50_000)))
+    assert set(archives) == {"part-0.zip", "big/deeper/part-0.zip", *[f"big/part-{part}.zip" for part in range(4)]}
+    opened = [zipfile.ZipFile(io.BytesIO(content)) for content in archives.values()]
+    assert max(len(archive.namelist()) for archive in opened) < 100
+    assert_same_rows([(name, each.read(name)) for each in opened for name in each.namelist()], list(contents.items()))
+
+
+def test_gzip_levels_and_damaged_files(spark):
+    plain = objects_of(spark, {"a": b"tick " * 999})
+    [(key, stored)], [(_, smallest)] = (tuples(gzip_objects(plain, level)) for level in (0, 9))
+    assert key == "a.gz" and len(smallest) < 100 < len(stored)
+    unpacked = gunzip_objects(objects_of(spark, {"a.gz": smallest, "cut.gz": smallest[:-2], "empty.gz": b""}))
+    assert_same_rows(unpacked.rows(), plain)
+    assert tuples(unpacked.failures().select("object_key")) == [("cut.gz",), ("empty.gz",)]
+    with pytest.raises(ValueError, match="level"):
+        gzip_objects(plain, 10)
