@@ -8,6 +8,7 @@ A manifest names a module and lists its functions::
 All kinds take NumPy arrays. A *scalar* function returns an array of the same length, an *aggregate*
 one value for a group, and a *sequential* one is a :class:`~feedmill.plans.sequential.Sequential` or
 just its ``run``. An entry may name the module's ``attribute`` where that differs from ``name``.
+NumPy has no null, so an integer column that holds one arrives as floats with NaN in its place.
 """
 
 from __future__ import annotations

@@ -41,7 +41,7 @@ def publish_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     by_topic = {"tags/json": encode("json", reading), "tags/plain": encode("plain", value)}
     messages = row_messages(read_table(spark, data_dir, "tag_readings"), "reading_id", "tag", by_topic)
-    log = publish(messages, Table(spark, new_folder(spark, "tag-log"))).read()
+    log = publish(messages, Table(spark, new_folder(spark, "tag-log")), keep_offsets=True).read()
     return log.select("topic", F.col("msg_offset").alias("reading_id"), "msg_key", "payload")
 
 

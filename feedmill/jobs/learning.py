@@ -13,11 +13,12 @@ from feedmill.models.boosting import BoostedTrees, BoostingParams, dump_trees
 from feedmill.models.features import Scaling
 from feedmill.models.kernels import KERNELS
 from feedmill.models.linear import LinearModel
-from feedmill.models.svm import SvmModel, SvmParams, fit_svm, fit_svms
+from feedmill.models.svm import SvmModel, SvmParams, compare_svms, fit_svm, fit_svms
 from feedmill.operators import book_signals
 from feedmill.operators.order_life import order_events, order_steps
 from feedmill.operators.snapshots import depth_snapshots
 from feedmill.plans.storage import materialize, new_folder
+from feedmill.sinks.partitioned import Table
 from feedmill.sources.tables import read_table, stream_table
 from feedmill.streaming.scoring import ModelScorer
 
@@ -66,16 +67,12 @@ def svm_kernel_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = [SvmParams(form, kernel) for form in ("c_svc", "nu_svc") for kernel in KERNELS]
     models = fit_svms(rows.where(F.col("role") == "train"), FACTORS, "rises", candidates)
 
-    by_role = rows.groupBy("role").agg(F.array(*[model.score(F.col("rises")) for model in models]))
-    accuracy = dict.fromkeys(["train", "validation", "test"], [None] * len(models)) | dict(by_role.collect())
-    best = max(range(len(models)), key=lambda index: accuracy["validation"][index] or 0.0)
-    models[best].save(spark, f"{new_folder(spark, 'best-svm')}/model.json")
-    ranking = [
-        (params.form, params.kernel, *[values[index] for values in accuracy.values()], index == best)
-        for index, params in enumerate(candidates)
-    ]
-    measures = ", ".join(f"{role}_accuracy double" for role in accuracy)
-    return spark.createDataFrame(ranking, f"form string, kernel string, {measures}, is_best boolean")
+    folder, roles = new_folder(spark, "svm-selection"), ["train", "validation", "test"]
+    ranking = Table(spark, f"{folder}/ranking").append(compare_svms(models, rows, "rises", "role", roles)).read()
+    best = ranking.orderBy(F.desc("validation"), "model_no").first().model_no
+    models[best].save(spark, f"{folder}/model.json")
+    accuracies = [F.col(role).alias(f"{role}_accuracy") for role in roles]
+    return ranking.select("form", "kernel", *accuracies, (F.col("model_no") == best).alias("is_best"))
 
 
 def boosted_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import islice
+from itertools import islice, starmap
 from operator import mul
 
 import numpy as np
@@ -174,6 +174,19 @@ def fit_svms(
     return models
 
 
+def compare_svms(models: Sequence[SvmModel], rows: DataFrame, label: str, by: str, parts: Sequence[str]) -> DataFrame:
+    """One row per model with its score on each of the ``parts`` that the column ``by`` names, from one pass."""
+
+    def scored(number: int, model: SvmModel) -> Column:
+        names = {"model_no": number, "form": model.params.form, "kernel": model.params.kernel}
+        fields = [F.lit(value).alias(name) for name, value in names.items()]
+        return F.struct(*fields, model.score(column(label)).alias("score"))
+
+    by_part = rows.groupBy(by).agg(F.array(*starmap(scored, enumerate(models))).alias("models"))
+    by_model = by_part.select(by, F.inline("models")).groupBy("model_no", "form", "kernel")
+    return by_model.pivot(by, list(parts)).agg(F.max("score"))
+
+
 def _basis(params: SvmParams, landmarks: np.ndarray) -> Basis:
     return Basis(params.kernel, params.gamma or 1 / landmarks.shape[1], params.coef0, params.degree, landmarks)
 

@@ -30,6 +30,12 @@ def sorted_batch(table: pa.Table, columns: Sequence[str]) -> pa.RecordBatch:
     return pa.concat_batches(table.to_batches()).sort_by(ascending, null_placement="at_start")
 
 
+def first_of_each_key(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    numbered = pa.table(batch.select(list(keys)).append_column("_row", np.arange(batch.num_rows)))
+    firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+    return batch.take(firsts.to_numpy())
+
+
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Whether each row is the first or differs from the one before it in some key; null equals null."""
     starts = np.arange(batch.num_rows) == 0

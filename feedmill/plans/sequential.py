@@ -100,6 +100,7 @@ class _Call:
         return [*self.keys, BLOCK]
 
     def summarize(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A summary of every stretch of a cell that lies in one batch."""
         for number, (batch, _, starts) in enumerate(self._pieces(bundled(batches))):
             columns = self._inputs(batch)
             spans = pairwise([*starts, batch.num_rows])
@@ -108,6 +109,8 @@ class _Call:
             yield cells.append_column("summary", pa.array(map(cloudpickle.dumps, summaries)))
 
     def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From each group's summaries in order, the state in which each of its blocks starts."""
+        state, last_block = None, None
         for batch, opens_group in with_group_starts(batches, self.keys):
             seeds = []
             for is_new, block, summary in zip(opens_group, batch[BLOCK].to_pylist(), batch["summary"].to_pylist()):
@@ -119,6 +122,8 @@ class _Call:
             yield seeded.filter(seeded[_SEED].is_valid())
 
     def run(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows with their output. A cell starts from its seed, or else from the initial state."""
+        state = None
         for batch, opens_cell, starts in self._pieces(batches):
             is_row = batch[_SEED].is_null().to_numpy(zero_copy_only=False)
             rows, rows_before = batch.drop_columns([BLOCK, _SEED]).filter(is_row), np.append(0, is_row.cumsum())

@@ -13,6 +13,7 @@ from feedmill.functions.temporal import from_micros, quotient
 from feedmill.functions.text_forms import format_text
 from feedmill.functions.types import column, require_schema, struct_type
 from feedmill.plans.scans import number_rows
+from feedmill.plans.storage import materialize
 from feedmill.sinks.partitioned import Table
 
 ENCODINGS = ("auto", "json", "plain")
@@ -74,8 +75,16 @@ def row_messages(rows: DataFrame, offset: str, key: str, payloads: Mapping[str,
     return encoded.unpivot(list(heads), list(map(column, payloads)), "topic", "payload")
 
 
-def publish(messages: DataFrame, log: Table) -> Table:
-    """Append messages to a log that subscribers can read, stamped with the time in UTC."""
+def publish(messages: DataFrame, log: Table, keep_offsets: bool = False) -> Table:
+    """Append messages to a log that subscribers can read, stamped with the time in UTC.
+
+    Offsets go on from each topic's last, since subscribers would drop a reused one as a redelivery.
+    ``keep_offsets`` is for messages whose offsets are ids that never recur.
+    """
+    if log.exists() and not keep_offsets:
+        ends = materialize(log.read().groupBy("topic").agg((F.max("msg_offset") + 1).alias("end")), "topic-ends")
+        offset = F.col("msg_offset") + F.coalesce("end", F.lit(0))
+        messages = messages.join(ends, "topic", "left").withColumn("msg_offset", offset)
     return log.append(
         messages.select(
             "topic",

@@ -75,11 +75,10 @@ def load_text_objects(
     """Append the rows of all sound objects to ``table``, and a line for every object to ``report``.
 
     ``keys`` narrows the load to a list or a one-column DataFrame of keys, such as those that failed before.
+    A key that the store lacks is reported as not downloaded.
     """
-    if isinstance(keys, DataFrame):
-        objects = objects.join(keys.toDF("object_key"), "object_key", "left_semi")
-    elif keys is not None:
-        objects = objects.where(F.col("object_key").isin(list(keys)))
+    if keys is not None:
+        objects = _requested(objects, keys)
     chunks = materialize(_checked_chunks(objects, text_format), "text-chunks")
     fields = _numbered_lines(chunks).withColumn("fields", split_at(F.col("line"), text_format.delimiter))
     typed = typed_fields(F.col("fields"), text_format.schema, text_format.array_delimiter)
@@ -88,6 +87,16 @@ def load_text_objects(
     return table
 
 
+def _requested(objects: DataFrame, keys: Sequence[str] | DataFrame) -> DataFrame:
+    if isinstance(keys, DataFrame):
+        keys = keys.toDF("object_key")
+        found = objects.join(keys, "object_key", "left_semi")
+    else:
+        found = objects.where(F.col("object_key").isin(list(keys)))
+        keys = objects.sparkSession.createDataFrame(zip(keys), "object_key string")
+    return found.unionByName(keys.subtract(objects.select("object_key")), allowMissingColumns=True)
+
+
 def _numbered_lines(chunks: DataFrame) -> DataFrame:
     """The lines of sound objects with their ``row_no``.
 

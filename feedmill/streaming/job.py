@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedmill.functions.temporal import to_micros
+from feedmill.plans.arrow_groups import first_of_each_key
 from feedmill.plans.storage import cached
 from feedmill.session import session_settings
 from feedmill.streaming.tables import BatchTable, HistoryTable, KeyedTable, no_rows
@@ -38,6 +39,8 @@ def first_deliveries(stream: DataFrame, keys: Sequence[str], horizon: Horizon |
     The state holds keys only, is spread by the whole key, and lives on disk in RocksDB. Without a
     horizon it is kept for good, which is what it takes to recognise a repeat however late it is.
     """
+    # Spark's operator has no map-side step, so a flood of one message would otherwise all reach one task.
+    stream = stream.mapInArrow(lambda batches: (first_of_each_key(batch, keys) for batch in batches), stream.schema)
     if horizon is None:
         return stream.dropDuplicates(list(keys))
     timed = stream.withColumn("_instant", F.timestamp_micros(to_micros(F.col(horizon.column))))

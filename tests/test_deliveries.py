@@ -10,7 +10,7 @@ from feedmill.operators.decoders import CsvDecoder
 from feedmill.sinks import key_value
 from feedmill.sinks.arrow_messages import from_arrow_payloads, to_arrow_payloads
 from feedmill.sinks.partitioned import Table
-from feedmill.sinks.publish import CsvPublisher, encode, publish
+from feedmill.sinks.publish import CsvPublisher, encode, publish, to_kafka_records
 from feedmill.sources.databases import Database
 from feedmill.sources.message_log import from_kafka_records, stream_log
 from feedmill.sources.tables import read_table
@@ -111,3 +111,16 @@ def test_kafka_records_take_the_layout_of_the_log(spark):
     record = "'t' topic, 1 partition, 5L offset, X'6B' key, X'FF' value, timestamp_seconds(60) timestamp"
     records = spark.sql(f"SELECT {record}")
     assert tuples(from_kafka_records(records)) == [("t", 1, 5, "k", datetime(1970, 1, 1, 0, 1), None, b"\xff")]
+
+
+def test_messages_take_the_layout_of_kafka_records(spark):
+    messages = spark.sql("SELECT 't' topic, 5L msg_offset, 'k' msg_key, 'v' payload")
+    assert to_kafka_records(messages).first().asDict() == {"topic": "t", "key": "k", "value": "v"}
+
+
+def test_a_second_publication_goes_on_from_each_topics_last_offset(spark, tmp_path):
+    log, publisher = Table(spark, str(tmp_path)), CsvPublisher({"n": "LONG"}, batch_size=2)
+    for rows in ([("a", 1), ("a", 2), ("a", 3)], [("a", 4), ("b", 5)]):
+        publish(publisher.messages(spark.createDataFrame(rows, "topic string, n bigint"), ["n"]), log)
+    published = tuples(log.read().select("topic", "msg_offset", "payload"))
+    assert published == [("a", 0, "1;2;"), ("a", 1, "3;"), ("a", 2, "4;"), ("b", 0, "5;")]

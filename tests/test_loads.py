@@ -18,6 +18,7 @@ from feedmill.sinks import files, partitioned
 from feedmill.sinks.datasets import Container
 from feedmill.sinks.partitioned import Table
 from feedmill.sources import columnar, containers, feed_schemas
+from feedmill.sources.cells import get_row
 from feedmill.sources.tables import table_path
 from tests.support import assert_same_rows, objects_of, tuples
 
@@ -222,3 +223,10 @@ def test_row_group_ranges_follow_the_stored_groups(spark, tmp_path):
 def test_an_empty_export_is_still_readable(spark, tmp_path):
     files.save_feather(spark.range(0), f"{tmp_path}/export")
     assert columnar.read_files(spark, f"{tmp_path}/export", "feather").dtypes == [("id", "bigint")]
+
+
+def test_one_row_of_a_cell_store_shows_its_latest_versions(spark):
+    versions = [("k", "t", "a", 1, "old"), ("k", "t", "a", 2, None), ("k", "t", "b.c", 1, "kept")]
+    others = [("k", "other", "a", 3, "x"), ("K", "t", "a", 3, "x")]
+    cells = spark.createDataFrame(versions + others, ["row_key", "store_table", "col_name", "written_at", "cell_text"])
+    assert tuples(get_row(cells, "t", "k", ["a", "b.c", "absent"])) == [("k", None, "kept", None)]

@@ -273,3 +273,13 @@ def test_gzip_levels_and_damaged_files(spark):
     assert tuples(unpacked.failures().select("object_key")) == [("cut.gz",), ("empty.gz",)]
     with pytest.raises(ValueError, match="level"):
         gzip_objects(plain, 10)
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_only_requested_keys_load_and_absent_ones_are_reported(spark, tmp_path, as_table):
+    table, report, keys = Table(spark, f"{tmp_path}/table"), Table(spark, f"{tmp_path}/report"), ["a", "gone", "gone"]
+    keys = spark.createDataFrame(zip(keys), "key string") if as_table else keys
+    objects = objects_of(spark, {"a": b"1\n", "b": b"2\n"})
+    text_objects.load_text_objects(objects, text_objects.TextFormat({"n": "INT"}), table, report, keys=keys)
+    assert tuples(table.read().select("object_key", "n")) == [("a", 1)]
+    assert tuples(report.read().drop("error_info")) == [("a", 0, 1), ("gone", 3, 0)]

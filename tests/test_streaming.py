@@ -13,6 +13,7 @@ from feedmill.jobs import payloads
 from feedmill.jobs.feeds import SESSION_START
 from feedmill.jobs.learning import DEPLOYED_MODEL
 from feedmill.jobs.sql import statement
+from feedmill.operators.decoders import CsvDecoder
 from feedmill.sources.tables import read_table, stream_files, table_path
 from feedmill.streaming.books import DepthTracker, OrderTracker
 from feedmill.streaming.feeds import DailyIndexer, FeedMerger, FeedRouter, SequenceGuard, Subscription
@@ -88,6 +89,16 @@ def test_ingest(arrivals):
     assert job.failed_count() == arrivals.expected("stream_dead_letters", "FROM ({}) WHERE topic LIKE '%csv'").num_rows
 
 
+def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path):
+    message = ["'t' topic", "0L msg_partition", "greatest(id, 49998) msg_offset", "timestamp_ntz'2024' sent_at"]
+    spark.range(0, 50_000, 1, 1).selectExpr(*message, "'7' payload").write.parquet(f"{tmp_path}/log")
+    job = MessageIngest(stream_files(spark, f"{tmp_path}/log"), f"{tmp_path}/job", "t", CsvDecoder({"n": "INT"}))
+    query = job.start()
+    query.awaitTermination()
+    assert job.rows.read().count() == 2
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_handler_sees_a_failed_batch_again_under_the_same_id(arrivals):
     seen = []
 
