@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 _TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -22,6 +23,12 @@ def task_size_for_all_cores(rows: DataFrame) -> dict[str, str]:
 
 
 def _bytes_per_core(rows: DataFrame) -> int:
-    """From the planner's estimate, which takes no pass over the data."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """From the planner's estimates, without a pass over the data. That of a join is far too high, so inputs cap it."""
+
+    def size_of(node: JavaObject) -> int:
+        return int(str(node.stats().sizeInBytes()))
+
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    estimate = min(size_of(plan), sum(size_of(inputs.apply(number)) for number in range(inputs.size())))
     return estimate // rows.sparkSession.sparkContext.defaultParallelism

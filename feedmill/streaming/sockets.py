@@ -22,14 +22,19 @@ class SocketRecords(StreamJob):
     and a busy link is split among tasks instead of being one entry of keyed state.
     """
 
+    # Spark's cache misses a stateful batch that one plan names twice, so the batch is stored and read back instead.
+    rereads_batch = False
+
     def __init__(self, chunks: DataFrame, folder: str, horizon: Horizon | None = None):
         distinct = first_deliveries(chunks, CHUNK, horizon)
         super().__init__(socket_frames.with_openings(distinct).select(*_CARRIED), folder)
         self.records = self.batch_table("records", _RECORDS)
+        self._arrived = self.batch_table("arrived", self.stream.schema)
         self._carried = self.batch_table("carried", self.stream.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        chunks = batch.unionByName(self._carried.read_batch(batch_id - 1))
+        self._arrived.append_batch(batch, batch_id)
+        chunks = self._arrived.read_batch(batch_id).unionByName(self._carried.read_batch(batch_id - 1))
         with cached(socket_frames.place_lines(chunks)) as placed, cached(socket_frames.frame_lines(placed)) as lines:
             waiting = placed.where(F.col("frame").isNull()).select(*_CARRIED)
             self.records.append_batch(socket_frames.finished_records(lines), batch_id)
