@@ -20,7 +20,10 @@ SAMPLES_PER_BLOCK = 16
 
 # Blocks reach tasks by their hash, which evens out only if there are several to a core.
 _BLOCKS_PER_CORE = 8
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+# Cut points enter the plan as JSON, whose usual formats would drop microseconds.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampNTZFormat": _TIME_FORMAT, "timestampFormat": f"{_TIME_FORMAT}XXX"}
 
 
 class Blocks(ABC):

@@ -13,9 +13,9 @@ from feedmill.session import build_session
 
 
 def start_session(shared_folder: Path) -> SparkSession:
-    """A local session in a zone with daylight saving, which no result may depend on."""
+    """A local session that retries a failed task, in a zone with daylight saving, which no result may depend on."""
     spark = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(shared_folder),
             "spark.driver.memory": "6g",
