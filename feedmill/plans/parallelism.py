@@ -9,10 +9,10 @@ _TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _SMALLEST_TASK_BYTES, _USUAL_TASK_BYTES = 2 << 20, 64 << 20
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, small_bytes_per_core: int = _USUAL_TASK_BYTES) -> DataFrame:
     """Deal out a small scan ahead of costly work, since all of its rows may lie in one row group."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _bytes_per_core(rows) < _USUAL_TASK_BYTES else rows
+    return rows.repartition(cores) if _bytes_per_core(rows) < small_bytes_per_core else rows
 
 
 def task_size_for_all_cores(rows: DataFrame) -> dict[str, str]:
