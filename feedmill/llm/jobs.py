@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from feedmill.llm.bpe import BytePairCodec, encode_texts
 from feedmill.llm.columns import ascii_lower, whole_text
 from feedmill.llm.exact_dedup import find_copies
+from feedmill.llm.jaccard_join import JaccardJoin
+from feedmill.llm.language_id import fit_tagger, identify_languages
+from feedmill.llm.language_model import fit_language_model, score_texts
 from feedmill.llm.packing import pack_documents
+from feedmill.llm.quality_classifier import fit_quality_model, score_quality
 from feedmill.llm.quality_rules import fit_references, judge_quality
 from feedmill.llm.sharding import HashTree, assign_shards
 from feedmill.llm.tokenizer import FileTokenizer
@@ -20,6 +24,7 @@ from feedmill.sources.tables import read_table
 
 SHARDS = 40
 RECORD_HEADER_BYTES = 16
+GOOD_SCORE = 0.7
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 0
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -75,6 +80,34 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(docs, ascii_lower, keep="largest", text_sha256=lambda content: F.sha2(content, 256))
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's log probability under word counts and under a trigram model, both learned from six sevenths."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(one_in=7)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scores = score_texts(docs, model)
+    return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are linked by sharing nine tenths of their three-word shingles."""
+    return JaccardJoin(read_documents(spark, data_dir), words=3, threshold=0.9).components()
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's main language and that language's share of its words, learned from three quarters."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(one_in=4)
+    return identify_languages(docs, fit_tagger(docs.where(~held_out))).select("doc_id", held_out, "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every text is to be labelled as good, learned from three quarters of the labels."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(one_in=4)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out, "score", predicted)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
     return pack_for_training(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
@@ -98,5 +131,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     )
 
 
+def _held_out(one_in: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(2).alias("held_out")
+
+
 def _vocabulary_path(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
