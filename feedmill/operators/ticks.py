@@ -18,7 +18,7 @@ from feedmill.functions.encodings import decode_charset
 from feedmill.functions.temporal import moment, packed_micros, packed_timestamp, to_micros
 from feedmill.operators.sequences import missing_stretches, own_bit, word_of
 from feedmill.plans.blocks import SampledBlocks
-from feedmill.plans.scans import running_count, scan
+from feedmill.plans.scans import count_distinct, running_count, scan
 from feedmill.plans.storage import materialize
 
 CHANNEL = ["market_code", "channel"]
@@ -83,8 +83,11 @@ def with_daily_index(ticks: DataFrame, start: str, distinct: bool = True) -> Dat
     """
     counted = F.col("received_at") >= moment(start)
     dated = ticks.withColumn("arrival_day", F.col("received_at").cast("date"))
-    blocks = SampledBlocks(dated, CHANNEL_DAY, ARRIVAL_ORDER)
-    numbered = scan(dated, CHANNEL_DAY, ARRIVAL_ORDER, blocks, distinct, daily_index=running_count(counted))
+    if distinct:
+        numbered = count_distinct(dated, CHANNEL_DAY, ARRIVAL_ORDER, ["trade_date", "seq"], "daily_index", counted)
+    else:
+        blocks = SampledBlocks(dated, CHANNEL_DAY, ARRIVAL_ORDER)
+        numbered = scan(dated, CHANNEL_DAY, ARRIVAL_ORDER, blocks, daily_index=running_count(counted))
     return numbered.withColumn("daily_index", F.when(counted, F.col("daily_index") - 1))
 
 

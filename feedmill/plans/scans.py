@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from feedmill.plans.blocks import BLOCK, Blocks, SampledBlocks
 from feedmill.plans.skew import finest_first
@@ -23,11 +24,15 @@ _IS_COPY = "_is_copy"
 
 @dataclass(frozen=True)
 class Running:
-    """A value per row, how a block of such values is summarised, and how they accumulate."""
+    """A value per row, how a block of such values is summarised, and how they accumulate.
+
+    ``ignores_copies`` says that a block's summary is the same however often its rows are repeated.
+    """
 
     value: Column
     summarize: Callable[[Column, Column], Column]
     accumulate: Callable[[Column, WindowSpec, int], Column]
+    ignores_copies: bool = False
 
 
 def _column(value: Column | str) -> Column:
@@ -50,12 +55,12 @@ def running_count(condition: Column | None = None) -> Running:
 
 def running_max(value: Column | str) -> Running:
     """The greatest value up to and including the row."""
-    return Running(_column(value), lambda values, _: F.max(values), _up_to(F.max))
+    return Running(_column(value), lambda values, _: F.max(values), _up_to(F.max), ignores_copies=True)
 
 
 def running_min(value: Column | str) -> Running:
     """The least value up to and including the row."""
-    return Running(_column(value), lambda values, _: F.min(values), _up_to(F.min))
+    return Running(_column(value), lambda values, _: F.min(values), _up_to(F.min), ignores_copies=True)
 
 
 def last_known(value: Column | str) -> Running:
@@ -64,6 +69,7 @@ def last_known(value: Column | str) -> Running:
         _column(value),
         lambda values, order: F.max_by(values, F.when(values.isNotNull(), order)),
         _up_to(lambda values: F.last(values, ignorenulls=True)),
+        ignores_copies=True,
     )
 
 
@@ -83,10 +89,50 @@ def scan(
 ) -> DataFrame:
     """Add running values per group of ``keys``, in ascending ``order``.
 
-    ``order`` must be non-null and should be unique within a group. With ``distinct``, rows that are equal
-    in keys and order are copies and count once, which takes no shuffle of its own. If ``blocks`` finds no
-    group large enough to split, this is a plain window.
+    ``order`` should be unique within a group, and non-null if it is one column. With ``distinct``, rows that
+    are equal in keys and order are copies and count once. That takes no shuffle of its own, except to sum up split
+    groups, which :func:`count_distinct` avoids. If ``blocks`` splits no group, this is a plain window.
+    """
+    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
+
+    def summarize(shared: DataFrame) -> DataFrame:
+        if distinct and not all(running.ignores_copies for running in outputs.values()):
+            shared = shared.select(*keys, BLOCK, *order, *outputs).distinct()
+        summaries = [running.summarize(F.col(name), position).alias(name) for name, running in outputs.items()]
+        return shared.groupBy(*keys, BLOCK).agg(*summaries)
+
+    return _scan(rows, keys, order, blocks, distinct, outputs, summarize)
+
+
+def count_distinct(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], identity: Sequence[str], name: str, counted: Column
+) -> DataFrame:
+    """The distinct rows with the running number of ``counted`` ones in each group, from one shuffle of the rows.
+
+    ``identity`` tells the rows of a group apart and ends in a dense integer, so that the distinct rows of a
+    block can be counted as bits of 64-bit words.
     """
+    *line, number = map(F.col, identity)
+    place = F.coalesce(number, F.lit(0)).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    def summarize(shared: DataFrame) -> DataFrame:
+        words = shared.groupBy(*keys, BLOCK, *line, F.shiftright(number, 6))
+        counts = words.agg(F.bit_count(F.bit_or(F.when(counted, bit))).alias(name))
+        return counts.groupBy(*keys, BLOCK).agg(F.sum(name).alias(name))
+
+    return _scan(rows, keys, order, SampledBlocks(rows, keys, order), True, {name: running_count(counted)}, summarize)
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    blocks: Blocks,
+    distinct: bool,
+    outputs: dict[str, Running],
+    summarize: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     if distinct and blocks.has_crowded_place:
         return scan(rows.distinct(), keys, order, blocks, **outputs)
     valued = rows.withColumns({name: running.value for name, running in outputs.items()})
@@ -106,11 +152,8 @@ def scan(
         return scanned(valued, Window.partitionBy(*finest_first(keys)).orderBy(*order))
 
     placed = blocks.assign(valued)
-    shared = placed.where(blocks.is_split()).select(*keys, BLOCK, *order, *outputs)
     seeds = (
-        (shared.distinct() if distinct else shared)
-        .groupBy(*keys, BLOCK)
-        .agg(*[running.summarize(F.col(name), position).alias(name) for name, running in outputs.items()])
+        summarize(placed.where(blocks.is_split()))
         .withColumns(accumulated(Window.partitionBy(*keys).orderBy(BLOCK), -1))
         .withColumn(_IS_ROW, F.lit(False))
     )
@@ -122,5 +165,8 @@ def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, distinct: bool = False
 ) -> DataFrame:
     """Number the rows of each group from 0 without holes, as a 64-bit column; ``distinct`` is as for :func:`scan`."""
-    counted = scan(rows, keys, order, SampledBlocks(rows, keys, order), distinct, **{name: running_count()})
+    if distinct and isinstance(rows.schema[order[-1]].dataType, IntegralType):
+        counted = count_distinct(rows, keys, order, order, name, F.lit(True))
+    else:
+        counted = scan(rows, keys, order, SampledBlocks(rows, keys, order), distinct, **{name: running_count()})
     return counted.withColumn(name, F.col(name) - 1)

@@ -60,3 +60,8 @@ def test_filters_and_columns_reach_the_scan(plan_of, job, pushed_filter, unread_
 @pytest.mark.parametrize("job", ["fft_spectrum", "fft_band_filter", "wavelet_decompose", "seismic_archive_spectrum"])
 def test_a_kernel_runs_once(plan_of, job):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", plan_of(job), re.MULTILINE)) == 1
+
+
+def test_split_groups_are_counted_by_bitmaps_and_not_by_a_second_shuffle_of_rows(plan_of, tiny_blocks):
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of("daily_index"), re.MULTILINE)
+    assert len(shuffled) > 1 and sum("received_at" in columns for columns in shuffled) == 1
