@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.codes import ADD, CANCEL, CONDITION_BITS, MODIFY, has_condition
 from feedmill.functions.temporal import from_micros, packed_micros
 from feedmill.operators.ticks import FEED_ORDER, PRICE_PRECISION, TICK
-from feedmill.plans.blocks import Blocks, SampledBlocks, WholeGroups
+from feedmill.plans.blocks import Blocks, SampledBlocks, WholeGroups, block_bits
 from feedmill.plans.scans import Running, last_known, previous, running_count, running_sum, scan
 from feedmill.plans.skew import HotKeys, earliest, latest, lookup
 from feedmill.plans.storage import materialize
@@ -100,13 +100,13 @@ def open_orders(steps: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def histories(steps: DataFrame) -> DataFrame:
-    """One row per order with its states and their times in order."""
-    grouped = steps.groupBy(*ORDER, "symbol").agg(
-        F.sort_array(F.collect_list(F.struct("event_no", "status", "packed_time"))).alias("steps"),
-        (F.min("open_quantity") > 0).alias("is_open"),
-    )
-    states, times = F.col("steps.status"), F.col("steps.packed_time")
-    return grouped.select(*ORDER, "symbol", states.alias("states"), times.alias("packed_times"), "is_open")
+    """One row per order with its states and their times in order. A long history is first joined block by block."""
+    in_order = F.sort_array(F.collect_list(F.struct("event_no", "status", "packed_time"))).alias("steps")
+    blocks = steps.groupBy(*ORDER, "symbol", F.shiftright("event_no", block_bits(steps)))
+    orders = blocks.agg(in_order, F.min("open_quantity").alias("least_open")).groupBy(*ORDER, "symbol")
+    joined = F.flatten(F.sort_array(F.collect_list("steps")))
+    is_open = (F.min("least_open") > 0).alias("is_open")
+    return orders.agg(joined["status"].alias("states"), joined["packed_time"].alias("packed_times"), is_open)
 
 
 def overdue_orders(steps: DataFrame, close: int) -> DataFrame:

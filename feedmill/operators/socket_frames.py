@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.encodings import split_bytes, utf8_text
-from feedmill.plans.blocks import NumberedBlocks
+from feedmill.plans.blocks import BLOCK, NumberedBlocks
 from feedmill.plans.scans import Running, last_known, running_count, running_sum, scan
 
 CHUNK = ["link_id", "chunk_no"]
@@ -20,19 +20,31 @@ _CHUNK_WEIGHT = 16
 
 
 def frames(chunks: DataFrame) -> DataFrame:
-    """One row per frame with all of its bytes. For connections too long for one value, use :func:`text_records`."""
-    placed = place_in_frames(with_openings(chunks).select(*CHUNK, "opens", "chunk", "received_at"))
-    return (
-        placed.where(F.col("frame").isNotNull())
-        .groupBy("link_id", F.col("frame.head_chunk_no").alias("head_chunk_no"))
-        .agg(
-            F.count("*").alias("chunk_count"),
-            F.sum(F.length("chunk")).alias("size_bytes"),
-            _joined("chunk").alias("frame_bytes"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
+    """One row per frame with all of its bytes. For connections too long for one value, use :func:`text_records`.
+
+    Chunks are joined block by block first, so one task sees only the few blocks of a long frame.
+    """
+
+    def joined(parts: DataFrame, *within: Column) -> DataFrame:
+        return parts.groupBy(*FRAME, *within).agg(
+            F.sum("chunk_count").alias("chunk_count"),
+            F.sum(F.length("frame_bytes")).alias("size_bytes"),
+            _joined("frame_bytes").alias("frame_bytes"),
+            F.min("first_received_at").alias("first_received_at"),
+            F.max("last_received_at").alias("last_received_at"),
+            F.min("chunk_no").alias("chunk_no"),
         )
+
+    placed = place_in_frames(with_openings(chunks).select(*CHUNK, "opens", "chunk", "received_at"))
+    parts = placed.where(F.col("frame").isNotNull()).select(
+        *CHUNK,
+        "frame.head_chunk_no",
+        F.lit(1).alias("chunk_count"),
+        F.col("chunk").alias("frame_bytes"),
+        *[F.col("received_at").alias(f"{end}_received_at") for end in ("first", "last")],
     )
+    blocks = NumberedBlocks("chunk_no", _CHUNK_WEIGHT).assign(parts)
+    return joined(joined(blocks, F.col(BLOCK))).drop("chunk_no")
 
 
 def text_records(chunks: DataFrame) -> DataFrame:
