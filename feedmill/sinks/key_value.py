@@ -28,7 +28,10 @@ DEFAULT_BATCH_SIZE = 10_000
 
 
 class KeyValueClient(Protocol):
-    """A task's connection to a store. It receives Arrow batches with the columns named below."""
+    """A task's connection to a store. It receives Arrow batches with the columns named below.
+
+    A ``version`` is a struct, and an entry replaces only one whose version is not greater, field by field.
+    """
 
     def set_values(self, batch: pa.RecordBatch) -> None:
         """``key``, ``value``, ``version``."""
@@ -49,13 +52,13 @@ Connect = Callable[[], KeyValueClient]
 def batch_set(
     rows: DataFrame, key: str, value: str, order: Sequence[str], connect: Connect, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> int:
-    """Set each key to its last non-null value in ``order``, whose first column is sent as the version.
+    """Set each key to its last non-null value in ``order``, all of whose columns are sent as the version.
 
     Like the other two deliveries, it returns the number of entries sent.
     """
     _require_text(rows, key, value)
     entries = rows.select(F.col(key).alias("key"), F.col(value).alias("value"), F.struct(*order).alias("order"))
-    return _deliver(_last_set(entries, ["key"], order[0]), connect, "set_values", batch_size)
+    return _deliver(_last_set(entries, ["key"]), connect, "set_values", batch_size)
 
 
 def batch_hash_set(
@@ -70,7 +73,7 @@ def batch_hash_set(
     _require_text(rows, key)
     keyed = rows.select(F.col(key).alias("key"), F.struct(*order).alias("order"), *fields)
     entries = keyed.unpivot(["key", "order"], list(fields), "field", "value")
-    return _deliver(_last_set(entries, ["key", "field"], order[0]), connect, "set_fields", batch_size)
+    return _deliver(_last_set(entries, ["key", "field"]), connect, "set_fields", batch_size)
 
 
 def batch_push(
@@ -97,7 +100,10 @@ def batch_push(
 
 @dataclass(frozen=True)
 class FileStore:
-    """A store kept as Parquet files in a shared folder, for staging a delivery or trying one out."""
+    """A store kept as Parquet files in a shared folder, for staging a delivery or trying one out.
+
+    Its readers show the first field of each version, which has the type ``version_type``.
+    """
 
     folder: str
 
@@ -120,8 +126,8 @@ class FileStore:
     def _newest(self, spark: SparkSession, kind: str, schema: str, keys: list[str], order: list[str]) -> DataFrame:
         if not SharedPath(spark, f"{self.folder}/{kind}").exists():
             return spark.createDataFrame([], schema)
-        writes = spark.read.schema(f"{schema}, written_ns bigint").parquet(f"{self.folder}/{kind}")
-        return latest(writes, keys, [*order, "written_ns"]).drop("written_ns")
+        newest = latest(spark.read.parquet(f"{self.folder}/{kind}"), keys, [*order, "written_ns"]).drop("written_ns")
+        return newest.withColumns({name: F.col(name)[newest.schema[name].dataType.names[0]] for name in order})
 
 
 class _FileClient:
@@ -161,9 +167,9 @@ def _require_text(rows: DataFrame, *names: str) -> None:
             raise TypeError(f"column {name} must be text, not {rows.schema[name].dataType.simpleString()}")
 
 
-def _last_set(entries: DataFrame, keys: list[str], version: str) -> DataFrame:
+def _last_set(entries: DataFrame, keys: list[str]) -> DataFrame:
     winners = latest(entries.dropna(subset=["key", "value"]), keys, ["order"])
-    return winners.select(*keys, "value", F.col("order")[version].alias("version"))
+    return winners.select(*keys, "value", F.col("order").alias("version"))
 
 
 def _deliver(entries: DataFrame, connect: Connect, operation: str, batch_size: int) -> int:

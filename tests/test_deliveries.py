@@ -73,6 +73,16 @@ def test_reruns_and_stale_deliveries_change_no_value(spark, tmp_path):
         key_value.batch_set(rows, "key", "at", ["at"], store.connect)
 
 
+def test_a_stale_delivery_with_an_equal_time_changes_no_value(spark, tmp_path):
+    store = key_value.FileStore(str(tmp_path))
+    rows = spark.sql("VALUES ('k', 'old', 5L, 1), ('k', 'new', 5L, 2) AS rows(key, value, time, place)")
+    for part in (rows, rows.where("place = 1")):
+        key_value.batch_set(part, "key", "value", ["time", "place"], store.connect)
+        key_value.batch_hash_set(part.withColumnRenamed("value", "f"), "key", ["f"], ["time", "place"], store.connect)
+    assert tuples(store.values(spark, "bigint")) == [("k", "new", 5)]
+    assert tuples(store.fields(spark, "string", "bigint")) == [("k", "f", "new", 5)]
+
+
 def test_lists_keep_their_order_across_batches_and_deliveries(spark, tmp_path, tiny_blocks):
     store = key_value.FileStore(str(tmp_path))
     rows = spark.range(60).select(F.lit("k").alias("tag"), F.col("id").cast("string").alias("text"), "id")
