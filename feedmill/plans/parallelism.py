@@ -12,7 +12,7 @@ _SMALLEST_TASK_BYTES, _USUAL_TASK_BYTES = 2 << 20, 64 << 20
 def spread(rows: DataFrame, small_bytes_per_core: int = _USUAL_TASK_BYTES) -> DataFrame:
     """Deal out a small scan ahead of costly work, since all of its rows may lie in one row group."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _bytes_per_core(rows) < small_bytes_per_core else rows
+    return rows if _bytes_per_core(rows) >= small_bytes_per_core or _is_dealt_out(rows) else rows.repartition(cores)
 
 
 def task_size_for_all_cores(rows: DataFrame) -> dict[str, str]:
@@ -22,6 +22,14 @@ def task_size_for_all_cores(rows: DataFrame) -> dict[str, str]:
     return {_TASK_SIZE: str(min(max(_bytes_per_core(rows), _SMALLEST_TASK_BYTES), _USUAL_TASK_BYTES))}
 
 
+def _is_dealt_out(rows: DataFrame) -> bool:
+    """Whether the rows were given a number of partitions by some key, and only mapped and filtered since."""
+    node = rows._jdf.queryExecution().analyzed()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    return node.nodeName() == "RepartitionByExpression" and node.optNumPartitions().isDefined()
+
+
 def _bytes_per_core(rows: DataFrame) -> int:
     """From the planner's estimates, without a pass over the data. That of a join is far too high, so inputs cap it."""
 

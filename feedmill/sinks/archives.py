@@ -10,14 +10,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.temporal import quotient
+from feedmill.plans.blocks import SampledBlocks
+from feedmill.plans.scans import running_count, running_sum, scan
 from feedmill.plans.storage import materialize
 from feedmill.sources.objects import Piece, decode_objects
 
 DEFAULT_LEVEL = 6
 DEFAULT_ARCHIVE_BYTES = 64 << 20
 
-# About what an entry's headers take, so that an archive of empty objects is bounded too.
+# The most that an entry's headers take beside its name, and the share by which deflating can enlarge content.
 _ENTRY_BYTES = 256
+_GROWTH = 1 / 1000
 
 
 def gzip_objects(objects: DataFrame, level: int = DEFAULT_LEVEL) -> DataFrame:
@@ -36,8 +40,9 @@ def zip_folders(
 ) -> DataFrame:
     """The objects of each folder as archives named ``<folder>part-N.zip``, whose entries bear the whole keys.
 
-    A folder gets as many archives as it takes to put about ``archive_bytes`` in each, and its objects are
-    dealt among them by hash. The content is therefore shuffled once, and a large folder is packed by many tasks.
+    No archive exceeds ``archive_bytes``, unless it is one named ``large-N.zip`` with a single object. Objects are
+    placed by a running sum of their sizes in key order. The content is then shuffled to its archives, so a large
+    folder is packed by many tasks.
     """
     _check_level(level)
     if archive_bytes < 1:
@@ -50,14 +55,24 @@ def zip_folders(
                 archive.writestr(zipfile.ZipInfo(key.as_py()), content.as_py(), zipfile.ZIP_DEFLATED, level)
         return pa.table({"object_key": members["archive"][:1], "content": [buffer.getvalue()]})
 
-    files = objects.where(F.col("content").isNotNull()).withColumn("folder", folder_of(F.col("object_key")))
-    total_bytes = F.sum(F.length("content").cast("bigint") + _ENTRY_BYTES)
-    folders = materialize(files.groupBy("folder").agg(F.ceil(total_bytes / archive_bytes).alias("parts")), "folders")
-    archive = F.format_string("%spart-%d.zip", "folder", F.pmod(F.xxhash64("object_key"), "parts")).alias("archive")
-    members = files.join(folders, "folder").select(archive, "object_key", "content")
+    files = objects.where(F.col("content").isNotNull()).select("object_key", "content")
+    members = files.join(materialize(_archive_names(files, archive_bytes), "archive-names"), "object_key")
     return members.groupBy("archive").applyInArrow(pack, "object_key string, content binary")
 
 
+def _archive_names(files: DataFrame, archive_bytes: int) -> DataFrame:
+    """An object of up to a quarter of the limit joins those that start within the same three quarters of it."""
+    key, size, quarter = F.col("object_key"), F.col("size"), archive_bytes // 4
+    stored = F.ceil(F.length("content") * (1 + _GROWTH)) + 2 * F.octet_length(key) + _ENTRY_BYTES
+    sizes = materialize(files.select(key, folder_of(key).alias("folder"), stored.alias("size")), "object-sizes")
+    is_large, group = size > quarter, (["folder"], ["object_key"])
+    totals = {"large": running_count(is_large), "end": running_sum(F.when(~is_large, size))}
+    part = F.format_string("part-%d.zip", quotient(F.col("end") - size, archive_bytes - quarter))
+    name = F.when(is_large, F.format_string("large-%d.zip", F.col("large") - 1)).otherwise(part)
+    placed = scan(sizes, *group, SampledBlocks(sizes, *group), **totals)
+    return placed.select(key, F.concat("folder", name).alias("archive"))
+
+
 def folder_of(object_key: Column) -> Column:
     """A key up to and including its last slash; empty if it has none."""
     return F.regexp_extract(object_key, r"(?s)\A.*/", 0)

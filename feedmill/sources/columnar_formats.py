@@ -41,7 +41,7 @@ class ColumnarFile(ABC):
 
 class ParquetFile(ColumnarFile):
     def __init__(self, source: pa.NativeFile):
-        self._file = pq.ParquetFile(source)
+        self._file = pq.ParquetFile(source, page_checksum_verification=True)
         self.schema, self.piece_count = self._file.schema_arrow, self._file.num_row_groups
 
     def read(self, piece: int, columns: Sequence[str]) -> pa.Table:

@@ -34,7 +34,7 @@ def load_objects(objects: DataFrame, schema: Schema, columns: Sequence[str] | No
             table = _read_whole(_open(key, content), wanted)
         yield {"row_no": np.arange(table.num_rows), **dict(zip(wanted.names, table.columns))}
 
-    return decode_objects(objects, decode, StructType([*StructType.fromDDL("row_no bigint"), *fields]))
+    return decode_objects(objects, decode, StructType([*StructType.fromDDL("row_no bigint"), *fields]), isolated=True)
 
 
 def load_frames(objects: DataFrame, schema: Schema) -> Decoded:
@@ -47,15 +47,15 @@ def load_frames(objects: DataFrame, schema: Schema) -> Decoded:
             file = _open(key, content)
             table = _read_whole(file, wanted)
             levels = [_index_level(file, entry, table.num_rows) for entry in _index_entries(file)]
-        yield {
-            "row_no": np.arange(table.num_rows),
-            "index_names": _row_lists([pa.repeat(name, table.num_rows) for name, _ in levels], table.num_rows),
-            "index_values": _row_lists([values for _, values in levels], table.num_rows),
-            **dict(zip(wanted.names, table.columns)),
-        }
+            yield {
+                "row_no": np.arange(table.num_rows),
+                "index_names": _row_lists([pa.repeat(name, table.num_rows) for name, _ in levels], table.num_rows),
+                "index_values": _row_lists([values for _, values in levels], table.num_rows),
+                **dict(zip(wanted.names, table.columns)),
+            }
 
     index = StructType.fromDDL("row_no bigint, index_names array<string>, index_values array<string>")
-    return decode_objects(objects, decode, StructType([*index, *fields]))
+    return decode_objects(objects, decode, StructType([*index, *fields]), isolated=True)
 
 
 def schema_catalog(objects: DataFrame) -> Decoded:
@@ -64,17 +64,16 @@ def schema_catalog(objects: DataFrame) -> Decoded:
     def decode(key: str, content: bytes) -> Iterator[Piece]:
         with parsing():
             file = _open(key, content)
-            row_count = sum(map(file.piece_rows, range(file.piece_count)))
-        yield {
-            "column_no": list(range(len(file.schema))),
-            "column_name": file.schema.names,
-            "type_name": [arrow_type_name(stored) for stored in file.schema.types],
-            "row_count": row_count,
-            "column_count": len(file.schema),
-        }
+            yield {
+                "column_no": list(range(len(file.schema))),
+                "column_name": file.schema.names,
+                "type_name": [arrow_type_name(stored) for stored in file.schema.types],
+                "row_count": np.int64(sum(map(file.piece_rows, range(file.piece_count)))),
+                "column_count": len(file.schema),
+            }
 
     schema = "column_no int, column_name string, type_name string, row_count bigint, column_count int"
-    return decode_objects(objects, decode, schema)
+    return decode_objects(objects, decode, schema, isolated=True)
 
 
 def map_reduce_pieces(
@@ -110,7 +109,7 @@ def map_reduce_pieces(
     schema = StructType([*place, *struct_type(outputs)])
     per_file = Window.partitionBy("object_key")
     reduced = {f"file_{name}": reduce(F.col(name)).over(per_file) for name, reduce in reduce_file.items()}
-    return decode_objects(objects, decode, schema).rows().withColumns(reduced)
+    return decode_objects(objects, decode, schema, isolated=True).rows().withColumns(reduced)
 
 
 def _open(key: str, content: bytes) -> ColumnarFile:
@@ -132,6 +131,8 @@ def _index_level(file: ColumnarFile, entry: str | dict, row_count: int) -> tuple
         name, values = entry.get("name"), pa.array(entry.get("start", 0) + entry.get("step", 1) * np.arange(row_count))
     else:
         name, values = entry, _read_whole(file, pa.schema({entry: pa.string()}))[entry].combine_chunks()
+    if len(values) != row_count:
+        raise ValueError(f"the index has {len(values)} rows and the frame {row_count}")
     is_unnamed = name is None or _UNNAMED_INDEX.fullmatch(str(name))
     return "index" if is_unnamed else str(name), values.cast(pa.string())
 

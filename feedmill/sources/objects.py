@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import lzma
-import struct
-import zipfile
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -18,12 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from feedmill.functions.temporal import from_micros
+from feedmill.functions.temporal import from_nanos
 from feedmill.plans.arrow_groups import bundled
+from feedmill.plans.isolation import ChildProcess, Crash
 from feedmill.plans.parallelism import spread
 from feedmill.plans.scans import number_rows
 from feedmill.plans.storage import SharedPath, cached
 from feedmill.sinks.partitioned import Table, Transform
+from feedmill.sources.listing import file_content, list_files
 
 # Some rows of an object: equally long arrays, or single values that all the rows share.
 Piece = Mapping[str, Any]
@@ -32,19 +30,7 @@ NO_CONTENT = "the object has no content"
 
 _BATCH_ROWS = 1 << 15
 _BATCH_BYTES = 16 << 20
-_DAMAGE = (
-    EOFError,
-    OSError,
-    RuntimeError,
-    ValueError,
-    lzma.LZMAError,
-    pa.ArrowIndexError,
-    pa.ArrowKeyError,
-    pa.ArrowTypeError,
-    struct.error,
-    zipfile.BadZipFile,
-    zlib.error,
-)
+_TASK_BYTES, _OPEN_COST_BYTES = 128 << 20, 64 << 10
 
 
 class UnreadableObject(Exception):
@@ -53,10 +39,12 @@ class UnreadableObject(Exception):
 
 @contextmanager
 def parsing() -> Iterator[None]:
-    """Treat the errors that damaged bytes cause as :class:`UnreadableObject`. Keep real I/O outside of it."""
+    """Treat every error as :class:`UnreadableObject`, as damaged bytes can cause any. Keep real I/O outside of it."""
     try:
         yield
-    except _DAMAGE as error:
+    except UnreadableObject:
+        raise
+    except Exception as error:
         raise UnreadableObject(f"{type(error).__name__}: {error}") from error
 
 
@@ -81,14 +69,13 @@ class Decoded:
 
 
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty files below a bucket or folder. Content is fetched only by queries that use it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    prefix = SharedPath(spark, root).qualified().rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
-        from_micros(F.unix_micros("modificationTime")).alias("modified_at"),
-        "content",
-    )
+    """Every file below a bucket or folder. Content is fetched only by queries that use it, after their filters."""
+    root = SharedPath(spark, root).qualified().rstrip("/") + "/"
+    files, key = list_files(spark, root), F.col("object_key")
+    cost = files.agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    dealt = files.repartition(max(spark.sparkContext.defaultParallelism, cost // _TASK_BYTES), key)
+    modified_at = from_nanos(F.col("modified_ns"))
+    return dealt.select(key, modified_at.alias("modified_at"), file_content(root, key).alias("content"))
 
 
 def with_suffix(objects: DataFrame, *suffixes: str) -> DataFrame:
@@ -114,11 +101,15 @@ def list_objects(objects: DataFrame, prefix: str = "", offset: int = 0, length:
 
 
 def decode_objects(
-    objects: DataFrame, decode: Callable[[str, bytes], Iterable[Piece]], schema: StructType | str
+    objects: DataFrame,
+    decode: Callable[[str, bytes], Iterable[Piece]],
+    schema: StructType | str,
+    isolated: bool = False,
 ) -> Decoded:
     """Run ``decode(key, content)`` on every object, where the objects are, and stream its pieces out.
 
-    Pieces given before an :class:`UnreadableObject` count. A column that a piece lacks is null.
+    Pieces given before an :class:`UnreadableObject` count. A column that a piece lacks is null. A decoder in
+    native code should run ``isolated``, in a child process of the task, where a crash fails only its object.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     outcome = StructType([*StructType.fromDDL("object_key string, error string"), *fields.toNullable()])
@@ -131,12 +122,21 @@ def decode_objects(
             for piece in decode(key, content):
                 yield from _as_table({"object_key": key, **piece}, arrow_schema).to_batches(_BATCH_ROWS)
         except UnreadableObject as error:
-            yield from _as_table({"object_key": key, "error": str(error)}, arrow_schema).to_batches()
+            yield from failure(key, str(error))
+
+    def failure(key: str, error: str) -> list[pa.RecordBatch]:
+        return _as_table({"object_key": key, "error": error}, arrow_schema).to_batches()
+
+    def all_outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(ChildProcess(lambda *one_object: list(outcomes_of(*one_object)))) as in_child:
+            for key, content in (pair for batch in batches for pair in zip(*batch.columns)):
+                try:
+                    yield from (in_child if isolated else outcomes_of)(key.as_py(), content.as_py())
+                except Crash as crash:
+                    yield from failure(key.as_py(), f"the decoder crashed: {crash}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (pair for batch in batches for pair in zip(*batch.columns))
-        parts = (part for key, content in pairs for part in outcomes_of(key.as_py(), content.as_py()))
-        return bundled(parts, _BATCH_BYTES)
+        return bundled(all_outcomes(batches), _BATCH_BYTES)
 
     return Decoded(spread(objects.select("object_key", "content")).mapInArrow(run, outcome))
 

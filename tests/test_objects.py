@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import re
 import warnings
 import zipfile
@@ -254,14 +255,24 @@ def test_a_folder_lists_like_a_bucket(spark, tmp_path):
     assert tuples(listing.select("object_key", "list_index", "range_bytes")) == expected
 
 
-def test_a_large_folder_is_packed_into_several_archives(spark):
-    contents = {f"big/{number}": bytes([number]) * 744 for number in range(200)}
-    contents |= {"big/deeper/名 字": b"x", "top": b""}
+def test_empty_and_hidden_files_are_objects_too(spark, tmp_path):
+    contents = {"a.csv": b"1", "empty.gz": b"", "_x.csv": b"2", ".y.csv": b"3", "_hidden/z": b"4", "vanishes": b"5"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    objects = read_objects(spark, str(tmp_path)).drop("modified_at")
+    (tmp_path / "vanishes").unlink()
+    assert dict(tuples(objects)) == contents | {"vanishes": None}
+
+
+def test_a_large_folder_is_packed_into_archives_of_bounded_size(spark):
+    draw = random.Random(1)
+    contents = {f"big/{number}": draw.randbytes(draw.choice([0, 700, 12_000, 30_000])) for number in range(100)}
+    contents |= {"big/deeper/名 字": b"x", "top": b"", "huge": draw.randbytes(90_000)}
     archives = dict(tuples(zip_folders(objects_of(spark, contents | {"big/lost": None}), archive_bytes=50_000)))
-    assert set(archives) == {"part-0.zip", "big/deeper/part-0.zip", *[f"big/part-{part}.zip" for part in range(4)]}
-    opened = [zipfile.ZipFile(io.BytesIO(content)) for content in archives.values()]
-    assert max(len(archive.namelist()) for archive in opened) < 100
-    assert_same_rows([(name, each.read(name)) for each in opened for name in each.namelist()], list(contents.items()))
+    assert {"part-0.zip", "big/deeper/part-0.zip", "big/part-3.zip"} < set(archives)
+    assert [key for key, content in archives.items() if len(content) > 50_000] == ["large-0.zip"]
+    assert_same_rows([entry for content in archives.values() for entry in unzipped(content)], list(contents.items()))
 
 
 def test_gzip_levels_and_damaged_files(spark):
