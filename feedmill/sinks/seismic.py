@@ -64,7 +64,7 @@ def records_by_run(packed: DataFrame, waveforms: Waveforms) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def decoded_totals(slabs: pa.Array) -> pa.Array:
-        samples = (np.concatenate(list(map(read_samples, read_records(slab)))) for slab in slabs.to_pylist())
+        samples = (np.concatenate(list(read_samples(list(read_records(slab))))) for slab in slabs.to_pylist())
         return pa.array([[len(values), int(values.sum())] for values in samples], pa.list_(pa.int64()))
 
     totals = F.col("totals")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +29,31 @@ def decode_records(objects: DataFrame, with_samples: bool = True) -> Decoded:
     """One row per record, with its ``samples`` if asked. An object's first bad record ends it and is reported."""
     columns = _HEADER | ({"samples": "array<double>"} if with_samples else {})
 
-    def piece(rows: list[tuple]) -> Piece:
-        return {name: [row[index] for row in rows] for index, name in enumerate(columns)}
-
     def decode(_key: str, content: bytes) -> Iterator[Piece]:
-        rows = []
-        try:
-            for number, record in enumerate(read_records(content)):
-                rows.append((number, *record[:-1], read_samples(record) if with_samples else None))
-                if len(rows) == _RECORDS_PER_PIECE:
-                    yield piece(rows)
-                    rows = []
-        except UnreadableObject:
-            yield piece(rows)
-            raise
-        yield piece(rows)
+        numbers = count()
+        for records in _in_lists(read_records(content)):
+            for samples in _in_lists(read_samples(records) if with_samples else [None] * len(records)):
+                rows = [(next(numbers), *record[:-1], values) for record, values in zip(records, samples)]
+                yield dict(zip(columns, map(list, zip(*rows))))
 
     return decode_objects(objects, decode, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
 
+def _in_lists(items: Iterable) -> Iterator[list]:
+    """Items a piece's worth at a time. Those before an unreadable one are still given."""
+    taken = []
+    try:
+        for item in items:
+            taken.append(item)
+            if len(taken) == _RECORDS_PER_PIECE:
+                yield taken
+                taken = []
+    except UnreadableObject:
+        yield from filter(None, [taken])
+        raise
+    yield from filter(None, [taken])
+
+
 def sample_time(sample_no: Column) -> Column:
     """The time of a sample of a record, to the nearest microsecond."""
     elapsed = F.floor(F.try_divide(sample_no * 1e6, F.col("sample_rate")) + 0.5)

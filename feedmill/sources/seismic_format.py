@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -19,6 +19,10 @@ _PLAIN_TYPES = {1: ">i2", INT32: ">i4", FLOAT32: ">f4", FLOAT64: ">f8"}
 _FIXED_HEADER = ">6sc1x5s2s3s2sHHBBB1xHHhhB2xBiHH"
 _BLOCKETTES_START, _DATA_START = 48, 64
 _CORRECTION_APPLIED = 2
+
+# At a lower rate, the times of a record's samples could overflow a timestamp.
+_LEAST_RATE = 1e-8
+
 _EPOCH = datetime.datetime(1970, 1, 1)
 
 # A Steim-2 word holds 1 to 7 differences. By that number: bits of each, the frame's code, the word's own code.
@@ -52,19 +56,23 @@ def read_records(content: bytes) -> Iterator[Record]:
         offset += record.record_length
 
 
-def read_samples(record: Record) -> np.ndarray:
-    try:
-        if record.sample_count == 0:
-            return np.zeros(0)
-        if record.sample_rate <= 0:
-            raise ValueError("it has no sample rate")
-        if record.encoding == STEIM2:
-            return _unpack_steim(record.data, record.sample_count).astype(np.float64)
-        if record.encoding not in _PLAIN_TYPES:
-            raise ValueError(f"encoding {record.encoding} is not supported")
-        return np.frombuffer(record.data, _PLAIN_TYPES[record.encoding], record.sample_count).astype(np.float64)
-    except ValueError as error:
-        raise UnreadableObject(f"the record at byte {record.byte_offset} cannot be decoded: {error}") from error
+def read_samples(records: Sequence[Record]) -> Iterator[np.ndarray]:
+    """The samples of each record, up to the first that cannot be decoded. Compressed ones are unpacked together."""
+    unpacked = _unpack_steim([record for record in records if record.encoding == STEIM2 and record.sample_count])
+    for record in records:
+        try:
+            if record.sample_count == 0:
+                yield np.zeros(0)
+            elif record.sample_rate == 0:
+                raise ValueError("it has no sample rate")
+            elif record.encoding == STEIM2:
+                yield next(unpacked)
+            elif record.encoding in _PLAIN_TYPES:
+                yield np.frombuffer(record.data, _PLAIN_TYPES[record.encoding], record.sample_count).astype(np.float64)
+            else:
+                raise ValueError(f"encoding {record.encoding} is not supported")
+        except ValueError as error:
+            raise UnreadableObject(f"the record at byte {record.byte_offset} cannot be decoded: {error}") from error
 
 
 def write_records(sid: str, start_micros: int, step_micros: int, samples: np.ndarray, record_length: int) -> bytes:
@@ -111,6 +119,8 @@ def _read_record(content: bytes, offset: int) -> Record:
         elif kind == 100:
             (rate,) = struct.unpack_from(">f", content, offset + blockette + 4)
         previous, blockette = blockette, following
+    if rate and not _LEAST_RATE <= rate < np.inf:
+        raise ValueError("the sample rate is impossible")
     if length not in RECORD_LENGTHS:
         raise ValueError("the record has no usable blockette 1000")
     if offset + length > len(content):
@@ -138,18 +148,25 @@ def _field_shifts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bits, (np.repeat(counts.cumsum(), counts) - 1 - np.arange(len(bits))) * bits
 
 
-def _unpack_steim(data: bytes, count: int) -> np.ndarray:
-    frames = np.frombuffer(data, ">u4", len(data) // 64 * 16).astype(np.int64).reshape(-1, 16)
-    counts = _STEIM_COUNTS[frames[:, :1] >> _CODE_SHIFTS & 3, frames >> 30].ravel()
-    bits, shifts = _field_shifts(counts)
-    differences = (np.repeat(frames.ravel(), counts) << 64 - bits - shifts >> 64 - bits)[:count]
-    if len(differences) < count:
-        raise ValueError("it holds fewer samples than its header says")
-    differences[0], last = frames[0, 1:3].astype(np.int32)
-    samples = differences.cumsum().astype(np.int32)
-    if samples[-1] != last:
-        raise ValueError("its last sample fails the integrity check")
-    return samples
+def _unpack_steim(records: Sequence[Record]) -> Iterator[np.ndarray]:
+    """The frames of all records are unpacked as one matrix, and their differences summed in one go."""
+    data = [record.data[: len(record.data) // 64 * 64] for record in records]
+    frames = np.frombuffer(b"".join(data), ">u4").astype(np.int64).reshape(-1, 16)
+    counts = _STEIM_COUNTS[frames[:, :1] >> _CODE_SHIFTS & 3, frames >> 30]
+    bits, shifts = _field_shifts(counts.ravel())
+    sums = (np.repeat(frames.ravel(), counts.ravel()) << 64 - bits - shifts >> 64 - bits).cumsum()
+    edges = np.append(0, counts.sum(axis=1).cumsum()).tolist()
+    ends, frame = frames[:, 1:3].astype(np.int32).tolist(), 0
+    for record, size in zip(records, map(len, data)):
+        start, stop = edges[frame], edges[frame] + record.sample_count
+        if stop > edges[frame + size // 64]:
+            raise ValueError("it holds fewer samples than its header says")
+        first, last = ends[frame]
+        samples = (sums[start:stop] + (first - sums[start])).astype(np.int32)
+        if samples[-1] != last:
+            raise ValueError("its last sample fails the integrity check")
+        yield samples.astype(np.float64)
+        frame += size // 64
 
 
 def _pack_steim(samples: np.ndarray, differences: np.ndarray, room: int) -> Iterator[tuple[int, int, bytes]]:

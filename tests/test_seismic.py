@@ -118,7 +118,7 @@ def test_integers_of_any_spread_survive_packing(bits):
     assert [sample[-1] for sample in plain_samples(content)] == values.tolist()
     records = list(seismic_format.read_records(content))
     assert {record.encoding for record in records} == {3 if bits == 31 else 11} and records[0].start_micros == -1
-    assert np.concatenate(list(map(seismic_format.read_samples, records))).tolist() == values.tolist()
+    assert np.concatenate(list(seismic_format.read_samples(records))).tolist() == values.tolist()
 
 
 def test_reading_stops_at_the_first_bad_record(spark):
