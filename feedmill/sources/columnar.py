@@ -1,23 +1,34 @@
-"""Parquet, ORC and Feather files on a file system: whole, or by ranges of rows and pieces."""
+"""Parquet, ORC and Feather files on a file system: whole, or by ranges of rows and pieces.
+
+Files with different columns load as the union of those; a column of different types is refused.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, StructField, StructType
 
-from feedmill.functions.types import Schema, loaded_type, schema_table, select_typed
+from feedmill.functions.temporal import microseconds
+from feedmill.functions.types import Schema, column, loaded_type, select_typed, struct_type, type_name
 from feedmill.sinks.partitioned import Table, Transform
 from feedmill.sinks.task_files import open_file
 from feedmill.sources.columnar_formats import checked_slice, format_named
 
 PLACE = ["file_path", "piece_no", "row_no"]
+MAX_SCHEMAS = 1000
 
+_PLACE_TYPES = "file_path string, piece_no int, row_no bigint"
 _PIECES = "file_path string, piece_no int, first_row bigint, skip bigint, take bigint"
+_NANOSECOND_NAMES = {"timestamp[ns": "NANOTIMESTAMP", "time64[ns": "NANOTIME"}
+_MICROS_PER_TICK = {pa.time32("ms"): 1000, pa.time64("us"): 1}
 
 
 def read_files(
@@ -28,15 +39,18 @@ def read_files(
     overrides: Schema = (),
 ) -> DataFrame:
     """A file or folder with a column subset and type overrides, both checked before anything is read."""
-    format_named(file_format)
-    if file_format == "feather":
-        return select_typed(read_pieces(spark, path, file_format, columns).drop(*PLACE), columns, overrides)
-    return select_typed(spark.read.format(file_format).load(path), columns, overrides)
+    return select_typed(_read_all(spark, path, file_format, columns)[0], columns, overrides)
 
 
 def extract_schema(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The names and types that files load with, to be edited and passed back as overrides."""
-    return schema_table(spark, read_files(spark, path, file_format).schema)
+    rows, stored = _read_all(spark, path, file_format)
+
+    def name_of(field: StructField) -> str:
+        known = (name for start, name in _NANOSECOND_NAMES.items() if str(stored.get(field.name)).startswith(start))
+        return next(known, type_name(field.dataType))
+
+    return spark.createDataFrame([(field.name, name_of(field)) for field in rows.schema], "name string, type string")
 
 
 def bulk_load(
@@ -72,40 +86,129 @@ def read_pieces(
     Tasks first list the pieces in range. Those are then dealt out, so one very large file is read by
     many tasks, and pieces outside the range are not read at all.
     """
-    open_as = format_named(file_format)
     pieces, rows = checked_slice(first_piece, piece_count), checked_slice(start_row, row_count)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
-    example = files.first()
-    if example is None:
-        raise FileNotFoundError(f"there are no files at {path}")
-    with open_file(example.path) as source:
-        stored = {field.name: field.type for field in open_as(source).schema}
-    if unknown := [name for name in columns or () if name not in stored]:
-        raise ValueError(f"unknown columns {unknown}; the source has {list(stored)}")
-    schema = StructType([StructField(name, loaded_type(stored[name])) for name in columns or stored])
-    wanted = to_arrow_schema(schema)
-    listing = to_arrow_schema(StructType.fromDDL(_PIECES))
-
-    def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            with open_file(uri) as source:
-                file = open_as(source)
-                edges = np.cumsum([0, *map(file.piece_rows, range(file.piece_count))]).tolist()
-            chosen, found = range(edges[-1])[rows], []
-            for piece in range(file.piece_count)[pieces]:
-                low, high = max(edges[piece], chosen.start), min(edges[piece + 1], chosen.stop)
-                if low < high:
-                    found.append(dict(zip(listing.names, (uri, piece, low, low - edges[piece], high - low))))
-            yield pa.RecordBatch.from_pylist(found, listing)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for uri, piece, first_row, skip, take in zip(*batch.to_pydict().values()):
-                with open_file(uri) as source:
-                    table = open_as(source).read_as(piece, wanted).slice(skip, take)
-                place = [pa.repeat(uri, take), np.full(take, piece, np.int32), np.arange(first_row, first_row + take)]
-                yield from pa.table([*place, *table.columns], [*PLACE, *wanted.names]).to_batches(1 << 16)
+    return _Files(spark, path, file_format).rows(columns, pieces, rows)
+
 
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions())
-    placed = StructType([*StructType.fromDDL("file_path string, piece_no int, row_no bigint"), *schema])
-    return files.mapInArrow(list_pieces, _PIECES).repartition(tasks).mapInArrow(read, placed)
+def summarize_pieces(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    columns: Sequence[str],
+    summarize: Callable[[pa.Table], Mapping[str, Any]],
+    outputs: Schema,
+) -> DataFrame:
+    """One row per piece that has rows: the ``PLACE`` of its first, and what ``summarize`` makes of it in the task."""
+    fields = struct_type(outputs)
+    schema = to_arrow_schema(fields)
+    files = _Files(spark, path, file_format)
+    return files.map_pieces(columns, lambda piece: pa.Table.from_pylist([summarize(piece)], schema), fields)
+
+
+def _read_all(
+    spark: SparkSession, path: str, file_format: str, columns: Sequence[str] | None = None
+) -> tuple[DataFrame, dict[str, pa.DataType]]:
+    """The rows, and the stored types if Spark cannot tell them itself."""
+    format_named(file_format)
+    if file_format == "orc" or (file_format == "parquet" and not _has_fine_times(spark, path)):
+        return spark.read.format(file_format).option("mergeSchema", True).load(path), {}
+    files = _Files(spark, path, file_format)
+    if file_format == "feather":
+        return files.rows(columns, slice(None), slice(None)).drop(*PLACE), files.stored
+    # Spark infers no type for nanoseconds and times of day, but its own reader takes them as the integers they are.
+    rows = spark.read.schema(StructType([StructField(*pair) for pair in _scanned_types(files.stored)])).parquet(path)
+    clocks = {name: _MICROS_PER_TICK[stored] for name, stored in files.stored.items() if stored in _MICROS_PER_TICK}
+    since_midnight = {name: microseconds(column(name).cast("bigint") * micros) for name, micros in clocks.items()}
+    return rows.withColumns(since_midnight), files.stored
+
+
+def _has_fine_times(spark: SparkSession, path: str) -> bool:
+    """Whether the first Parquet file has nanoseconds or times of day. If only others do, Spark refuses them."""
+    files, apache = spark.read.schema("_unused int").parquet(path)._jdf.inputFiles(), spark._jvm.org.apache
+    if not len(files):
+        return False
+    first = apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    footer = apache.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), first)
+    return bool(re.search(r"\((TIME\(|TIMESTAMP\(NANOS)", footer.getFileMetaData().getSchema().toString()))
+
+
+def _scanned_types(stored_types: Mapping[str, pa.DataType]) -> Iterator[tuple[str, DataType]]:
+    for name, stored in stored_types.items():
+        if pa.types.is_time(stored):
+            yield name, IntegerType() if pa.types.is_time32(stored) else LongType()
+        elif pa.types.is_timestamp(stored) and stored.unit != "ns":
+            yield name, from_arrow_type(stored, prefer_timestamp_ntz=True)
+        else:
+            yield name, DecimalType(20, 0) if stored == pa.uint64() else loaded_type(stored)
+
+
+class _Files:
+    """The files below a path, with the ``stored`` type of every column that any of them has."""
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str):
+        self._open_as = open_as = format_named(file_format)
+        self._paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path")
+
+        def schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+                with open_file(uri) as source:
+                    schema = open_as(source).schema.remove_metadata()
+                yield pa.record_batch({"path": [uri], "schema": [schema.serialize().to_pybytes()]})
+
+        distinct = self._paths.mapInArrow(schemas, "path string, schema binary").groupBy("schema").agg(F.min("path"))
+        found = distinct.limit(MAX_SCHEMAS + 1).collect()
+        if not found:
+            raise FileNotFoundError(f"there are no files at {path}")
+        if len(found) > MAX_SCHEMAS:
+            raise ValueError(f"the files at {path} have more than {MAX_SCHEMAS} different schemas")
+        self.stored: dict[str, pa.DataType] = {}
+        for schema, uri in sorted(found, key=lambda row: row[1]):
+            for field in pa.ipc.read_schema(pa.py_buffer(schema)):
+                known = self.stored.setdefault(field.name, field.type)
+                is_alike = loaded_type(known) == loaded_type(field.type)
+                if known != field.type and (not is_alike or any(map(pa.types.is_temporal, (known, field.type)))):
+                    raise TypeError(f"column {field.name} is {field.type} in {uri} but {known} in other files")
+
+    def rows(self, columns: Sequence[str] | None, pieces: slice, rows: slice) -> DataFrame:
+        return self.map_pieces(columns, lambda piece: piece, self._schema(columns), pieces, rows)
+
+    def map_pieces(
+        self,
+        columns: Sequence[str] | None,
+        function: Callable[[pa.Table], pa.Table],
+        result: StructType,
+        pieces: slice = slice(None),
+        rows: slice = slice(None),
+    ) -> DataFrame:
+        open_as, wanted = self._open_as, to_arrow_schema(self._schema(columns))
+        listing = to_arrow_schema(StructType.fromDDL(_PIECES))
+
+        def list_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+                with open_file(uri) as source:
+                    file = open_as(source)
+                    edges = np.cumsum([0, *map(file.piece_rows, range(file.piece_count))]).tolist()
+                chosen, found = range(edges[-1])[rows], []
+                for piece in range(file.piece_count)[pieces]:
+                    low, high = max(edges[piece], chosen.start), min(edges[piece + 1], chosen.stop)
+                    if low < high:
+                        found.append(dict(zip(listing.names, (uri, piece, low, low - edges[piece], high - low))))
+                yield pa.RecordBatch.from_pylist(found, listing)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for uri, piece, first_row, skip, take in zip(*batch.to_pydict().values()):
+                    with open_file(uri) as source:
+                        table = function(open_as(source).read_as(piece, wanted).slice(skip, take))
+                    count = table.num_rows
+                    place = [pa.repeat(uri, count), np.full(count, piece, np.int32), first_row + np.arange(count)]
+                    yield from pa.table([*place, *table.columns], [*PLACE, *table.column_names]).to_batches(1 << 16)
+
+        tasks = max(self._paths.sparkSession.sparkContext.defaultParallelism, self._paths.rdd.getNumPartitions())
+        placed = StructType([*StructType.fromDDL(_PLACE_TYPES), *result])
+        return self._paths.mapInArrow(list_pieces, _PIECES).repartition(tasks).mapInArrow(read, placed)
+
+    def _schema(self, columns: Sequence[str] | None) -> StructType:
+        if unknown := [name for name in columns or () if name not in self.stored]:
+            raise ValueError(f"unknown columns {unknown}; the source has {list(self.stored)}")
+        return StructType([StructField(name, loaded_type(self.stored[name])) for name in columns or self.stored])

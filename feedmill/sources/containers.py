@@ -10,6 +10,7 @@ import io
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +32,22 @@ _MAT_CHAR_CLASS, _MAT_MATRIX, _MAT_COMPRESSED = 4, 14, 15
 _MAT_LOGICAL, _MAT_COMPLEX = 0x200, 0x800
 
 
+class _Unsupported(NamedTuple):
+    """An array of a kind that does not load."""
+
+    shape: tuple[int, ...]
+
+
 def list_datasets(objects: DataFrame) -> Decoded:
-    """The arrays of each container, with their dimensions and the type that they load as."""
+    """The arrays of each container, with their dimensions and the type that they load as, VOID if none."""
 
     def decode(_key: str, content: bytes) -> Iterator[Piece]:
         with parsing():
             arrays = _arrays(content)
-            types = [arrow_type_name(pa.array(np.ravel(array[:0])).type) for array in arrays.values()]
+            types = list(map(_type_name, arrays.values()))
         yield {"dataset": list(arrays), "dims": [list(array.shape) for array in arrays.values()], "type_name": types}
 
-    return decode_objects(objects, decode, "dataset string, dims array<bigint>, type_name string")
+    return decode_objects(objects, decode, "dataset string, dims array<bigint>, type_name string", isolated=True)
 
 
 def load_datasets(objects: DataFrame, schema: Schema, start_row: int = 0, row_count: int | None = None) -> Decoded:
@@ -57,13 +64,15 @@ def load_datasets(objects: DataFrame, schema: Schema, start_row: int = 0, row_co
             arrays = _arrays(content)
             if missing := [name for name in wanted.names if name not in arrays]:
                 raise UnreadableObject(f"the container has no arrays {missing}")
+            if refused := [name for name in wanted.names if isinstance(arrays[name], _Unsupported)]:
+                raise UnreadableObject(f"the arrays {refused} are complex, sparse, cells or structs")
             lengths = {len(arrays[name]) for name in wanted.names}
             if len(lengths) > 1:
                 raise UnreadableObject(f"the arrays differ in length: {sorted(lengths)}")
             columns = {field.name: convert_arrow(_column(arrays[field.name][rows]), field.type) for field in wanted}
         yield {"row_no": np.arange(lengths.pop())[rows], **columns}
 
-    return decode_objects(objects, decode, StructType([*StructType.fromDDL("row_no bigint"), *fields]))
+    return decode_objects(objects, decode, StructType([*StructType.fromDDL("row_no bigint"), *fields]), isolated=True)
 
 
 def mat_bytes(arrays: Mapping[str, np.ndarray]) -> bytes:
@@ -89,7 +98,11 @@ def mat_bytes(arrays: Mapping[str, np.ndarray]) -> bytes:
     return b"".join(parts)
 
 
-def _arrays(content: bytes) -> dict[str, np.ndarray]:
+def _type_name(array: np.ndarray | _Unsupported) -> str:
+    return "VOID" if isinstance(array, _Unsupported) else arrow_type_name(pa.array(np.ravel(array[:0])).type)
+
+
+def _arrays(content: bytes) -> dict[str, np.ndarray | _Unsupported]:
     is_hdf5 = _HDF5_SIGNATURE in (content[:8], content[512:520])
     return dict(_hdf5_arrays(content) if is_hdf5 else _mat_arrays(content))
 
@@ -108,8 +121,8 @@ def _hdf5_arrays(content: bytes) -> Iterator[tuple[str, np.ndarray]]:
             yield from [(f"{name}/{field}", node[field]) for field in fields] if fields else [(name, node)]
 
 
-def _mat_arrays(content: bytes) -> Iterator[tuple[str, np.ndarray]]:
-    """The real numeric, logical and character arrays; cells, structs and sparse arrays are passed over."""
+def _mat_arrays(content: bytes) -> Iterator[tuple[str, np.ndarray | _Unsupported]]:
+    """All arrays by name; only the real numeric, logical and character ones come with their values."""
     order = {b"IM": "<", b"MI": ">"}.get(content[126:128])
     if order is None:
         raise UnreadableObject("the object is neither a MAT nor an HDF5 file")
@@ -118,12 +131,15 @@ def _mat_arrays(content: bytes) -> Iterator[tuple[str, np.ndarray]]:
             [(kind, data)] = _mat_elements(memoryview(zlib.decompress(data)), order)
         if kind != _MAT_MATRIX or not data:
             continue
-        (_, flags), *parts = _mat_elements(data, order)
-        (flags,) = struct.unpack_from(f"{order}I", flags)
+        (_, flags), (dims_kind, dims), (_, name), *parts = _mat_elements(data, order)
+        if _MAT_STORAGE.get(dims_kind) != "i4":
+            # An opaque object has no dimensions, and its name comes in their place.
+            dims, name = b"", dims
+        (flags,), shape = struct.unpack_from(f"{order}I", flags), np.frombuffer(dims, f"{order}i4")
         if flags & _MAT_COMPLEX or flags & 0xFF not in (*_MAT_CLASSES, _MAT_CHAR_CLASS):
+            yield str(name, "utf-8"), _Unsupported(tuple(shape.tolist()))
             continue
-        (_, dims), (_, name), (storage, stored) = parts
-        shape = np.frombuffer(dims, f"{order}i4")
+        [(storage, stored)] = parts
         if flags & 0xFF == _MAT_CHAR_CLASS and storage in _MAT_TEXT_STORAGE:
             encoding = _MAT_TEXT_STORAGE[storage]
             text = str(stored, encoding + {"<": "-le", ">": "-be"}[order] * (encoding in ("utf-16", "utf-32")))
@@ -132,6 +148,8 @@ def _mat_arrays(content: bytes) -> Iterator[tuple[str, np.ndarray]]:
             values = np.frombuffer(stored, order + _MAT_STORAGE[storage]).reshape(shape, order="F")
             values = values.astype(bool if flags & _MAT_LOGICAL else _MAT_CLASSES[flags & 0xFF])
             yield str(name, "utf-8"), values[:, 0] if values.shape[1:] == (1,) else values
+        else:
+            raise UnreadableObject(f"an array has the unknown storage type {storage}")
 
 
 def _mat_elements(data: memoryview, order: str) -> Iterator[tuple[int, memoryview]]:

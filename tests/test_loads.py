@@ -96,6 +96,38 @@ def test_feather_types_load_without_loss(spark, tmp_path):
     assert tuples(loaded) == [tuple(value for _, value in stored.values())]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "feather"])
+def test_files_with_other_columns_are_united_and_other_types_refused(spark, tmp_path, file_format):
+    write = {"parquet": pq.write_table, "orc": orc.write_table, "feather": feather.write_feather}[file_format]
+    write(pa.table({"a": [1]}), tmp_path / "1")
+    write(pa.table({"a": [2], "b": ["x"]}), tmp_path / "2")
+    for read in (columnar.read_files, columnar.read_pieces):
+        assert tuples(read(spark, str(tmp_path), file_format).select("a", "b")) == [(1, None), (2, "x")]
+    write(pa.table({"b": [0.5]}), tmp_path / "3")
+    with pytest.raises(TypeError, match="column b"):
+        columnar.read_pieces(spark, str(tmp_path), file_format)
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "feather"])
+def test_nanoseconds_and_times_of_day_keep_every_digit(spark, tmp_path, capsys, file_format):
+    stored = {
+        "nanos": (pa.array([-123_456_789], pa.timestamp("ns")), "NANOTIMESTAMP", -123_456_789),
+        "micros": (pa.array([1], pa.timestamp("us")), "TIMESTAMP", datetime(1970, 1, 1, microsecond=1)),
+        "ms": (pa.array([86_399_999], pa.time32("ms")), "TIME", timedelta(milliseconds=86_399_999)),
+        "us": (pa.array([7], pa.time64("us")), "TIME", timedelta(microseconds=7)),
+        "ns": (pa.array([86_399_999_999_999], pa.time64("ns")), "NANOTIME", 86_399_999_999_999),
+        "unsigned": (pa.array([2**32 - 1], pa.uint32()), "LONG", 2**32 - 1),
+    }
+    write = {"parquet": pq.write_table, "feather": feather.write_feather}[file_format]
+    write(pa.table({name: values for name, (values, _, _) in stored.items()}), tmp_path / "a file")
+    loaded = columnar.read_files(spark, str(tmp_path), file_format)
+    assert tuples(loaded) == [tuple(value for _, _, value in stored.values())]
+    described = columnar.extract_schema(spark, str(tmp_path), file_format).collect()
+    assert described == [(name, kind) for name, (_, kind, _) in stored.items()]
+    loaded.explain()
+    assert ("FileScan parquet" in capsys.readouterr().out) == (file_format == "parquet")
+
+
 def test_exports_use_the_codec_asked_for(spark, tmp_path):
     rows = spark.createDataFrame([("a",), (None,)], "symbol string").coalesce(1)
     for codec in files.PARQUET_COMPRESSIONS:
@@ -197,9 +229,13 @@ def test_big_endian_mat_file_with_short_tags_and_narrow_storage(spark):
 
     header = bytes(124) + b"\x01\x00MI"
     content = header + matrix(6, (2, 1), b"x", 2, b"\x07\xff") + matrix(4, (2, 2), b"s", 16, b"acb ")
+    content += matrix(6 | 0x800, (1, 1), b"z", 2, b"\x01") + matrix(1, (3, 1), b"cell", 2, b"\x01")
     objects = spark.createDataFrame([("a", content)], "object_key string, content binary")
     loaded = containers.load_datasets(objects, {"x": "DOUBLE", "s": "STRING"}).rows()
     assert tuples(loaded) == [("a", 0, 7.0, "ab"), ("a", 1, 255.0, "c")]
+    unloadable = containers.list_datasets(objects).rows().where("type_name = 'VOID'")
+    assert tuples(unloadable) == [("a", "cell", [3, 1], "VOID"), ("a", "z", [1, 1], "VOID")]
+    assert "complex" in containers.load_datasets(objects, {"z": "DOUBLE"}).failures().first().error
 
 
 def test_hdf5_datasets_load_like_mat_arrays(spark, tmp_path):
@@ -213,11 +249,13 @@ def test_hdf5_datasets_load_like_mat_arrays(spark, tmp_path):
 
 def test_row_group_ranges_follow_the_stored_groups(spark, tmp_path):
     folder, ids = tmp_path / "quote_snapshots.parquet", [7, -2, 2**63 - 1, 5, 6]
-    folder.mkdir()
-    pq.write_table(pa.table({"snap_id": ids}), folder / "with space.parquet", row_group_size=2)
+    names = ["day=1/with space.parquet", "day=2/with space.parquet"]
+    for name in names:
+        (folder / name).parent.mkdir(parents=True)
+        pq.write_table(pa.table({"snap_id": ids}), folder / name, row_group_size=2)
     pq.write_table(pa.table({"snap_id": pa.array([], pa.int64())}), folder / "empty.parquet")
     groups = [(0, 0, 2, -2, 7), (1, 2, 2, 5, 2**63 - 1), (2, 4, 1, 6, 6)]
-    assert tuples(row_group_ranges(spark, str(tmp_path))) == [("with space.parquet", *group) for group in groups]
+    assert tuples(row_group_ranges(spark, str(tmp_path))) == [(name, *group) for name in names for group in groups]
 
 
 def test_an_empty_export_is_still_readable(spark, tmp_path):
