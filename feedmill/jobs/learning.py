@@ -10,6 +10,7 @@ from feedmill.functions.temporal import moment
 from feedmill.jobs.feeds import read_feeds
 from feedmill.models import scores
 from feedmill.models.boosting import BoostedTrees, BoostingParams, dump_trees
+from feedmill.models.calibration import CalibratedSvm
 from feedmill.models.features import Scaling
 from feedmill.models.kernels import KERNELS
 from feedmill.models.linear import LinearModel
@@ -23,6 +24,7 @@ from feedmill.sources.tables import read_table, stream_table
 from feedmill.streaming.scoring import ModelScorer
 
 FACTORS = [f"f{number}" for number in range(1, 9)]
+REGIMES = [0, 1, 2]
 VALIDATION_START = "2024-03-05 13:00:00"
 FIRST_TEST_DAY = "2024-03-06"
 
@@ -45,6 +47,18 @@ def svm_rbf_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("sample_id", "is_train", "prediction", "test_accuracy")
 
 
+def svm_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probabilities of each row's regime from a calibrated radial classifier, with their held-out log loss."""
+    rows, folder = _factor_rows(spark, data_dir), new_folder(spark, "calibrated-svm")
+    label = F.when(F.col("regime").isin(REGIMES), F.col("regime"))
+    is_train = (_is_early() & label.isNotNull()).alias("is_train")
+    training = rows.where(is_train)
+    CalibratedSvm.fit(fit_svm(training, FACTORS, "regime", SvmParams()), training, "regime").save(spark, folder)
+    predicted = CalibratedSvm.load(spark, folder).predict(rows, REGIMES)
+    scored = scores.with_scores(predicted, ~_is_early(), test_log_loss=scores.log_loss(F.col("probabilities")[label]))
+    return scored.select("sample_id", is_train, "probabilities", "prediction", "test_log_loss")
+
+
 def svm_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's next return by support vector regression with the radial kernel, with its held-out R-squared."""
     return _with_r_squared(_svm_predictions(spark, data_dir, "next_return", SvmParams(form="epsilon_svr")))
@@ -77,11 +91,10 @@ def svm_kernel_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probabilities of each row's regime by boosted trees, with their held-out accuracy."""
-    regimes = [0, 1, 2]
     rows = _factor_rows(spark, data_dir)
-    label = F.when(F.col("regime").isin(regimes), F.col("regime"))
+    label = F.when(F.col("regime").isin(REGIMES), F.col("regime"))
     training = rows.where(_is_early() & label.isNotNull())
-    model = BoostedTrees.fit(training, Scaling.fit(training, FACTORS), "regime", BoostingParams(), regimes)
+    model = BoostedTrees.fit(training, Scaling.fit(training, FACTORS), "regime", BoostingParams(), REGIMES)
     predicted = _with_accuracy(_saved_and_reloaded(spark, model).predict(rows), label)
     return predicted.select("sample_id", "is_train", "probabilities", "prediction", "test_accuracy")
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from feedmill.functions.missing import finite
 from feedmill.functions.types import column
 from feedmill.models.features import Scaling, require_features
-from feedmill.plans.parallelism import spread
 from feedmill.plans.storage import SharedPath, cached, shared_root
 
 _PARALLEL_CLASSES = 8
+_LEAST_PARTITIONS, _ROWS_PER_PARTITION = 8, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,12 @@ class BoostedTrees:
             "maxBins": params.bins,
             "seed": 1,
         }
-        with cached(spread(vectors)) as training:
-            if not training.count():
-                raise ValueError("there are no training rows")
+        if not (count := vectors.count()):
+            raise ValueError("there are no training rows")
+        # MLlib samples its split candidates per partition, so the partitions and their order follow from the rows alone.
+        place = F.xxhash64("_features", "label")
+        dealt = vectors.repartition(max(count // _ROWS_PER_PARTITION, _LEAST_PARTITIONS), place)
+        with cached(dealt.sortWithinPartitions(place)) as training:
             if not classes:
                 # MLlib's gradient of the squared error is twice the residual.
                 return cls(scaling, [], [GBTRegressor(stepSize=params.learning_rate / 2, **options).fit(training)])

@@ -8,7 +8,6 @@ longer matters. Several problems share each pass.
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,8 +16,6 @@ import numpy as np
 from feedmill.models.kernels import Basis
 from feedmill.models.passes import RowMatrices
 
-MAX_PASSES = 200
-
 # Training goes on at least until less than this share of the objective is left to gain.
 OBJECTIVE_GAP = 0.001
 
@@ -30,6 +27,10 @@ _NARROWING = 4
 _LEAST_TRUSTED_FRACTION = 0.05
 
 
+class NotConverged(RuntimeError):
+    """Training used up its passes before it reached its tolerance."""
+
+
 @dataclass(frozen=True)
 class HingeLoss:
     """``cost * sum(max(0, u)) + bias_price * b + margin_price * m`` for a decision function f with bias b.
@@ -82,16 +83,14 @@ class _Trial:
     next_width: float
 
 
-def minimize(rows: RowMatrices, losses: Sequence[HingeLoss], width: float) -> list[np.ndarray]:
+def minimize(rows: RowMatrices, losses: Sequence[HingeLoss], width: float, max_passes: int) -> list[np.ndarray]:
     """For each loss, the landmark coefficients followed by the bias and the margin.
 
     Rows hold the features and then the label. ``width`` is the first smoothing, about the size of the labels.
     """
     searches = [_Search(loss, width) for loss in losses]
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         active = [search for search in searches if not search.done]
-        if not active:
-            break
         work = [(search.loss, search.trial()) for search in active]
 
         def measure(matrix: np.ndarray, work: list[tuple[HingeLoss, _Trial]] = work) -> np.ndarray:
@@ -101,9 +100,9 @@ def minimize(rows: RowMatrices, losses: Sequence[HingeLoss], width: float) -> li
         totals = rows.total(measure)
         for search in active:
             totals = search.advance(totals)
-    else:
-        warnings.warn(f"training stopped after {MAX_PASSES} passes without reaching its tolerance", stacklevel=2)
-    return [search.trial().start for search in searches]
+        if all(search.done for search in active):
+            return [search.trial().start for search in searches]
+    raise NotConverged(f"training did not reach its tolerance in {max_passes} passes")
 
 
 class _Search:

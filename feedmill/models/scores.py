@@ -13,6 +13,11 @@ def accuracy(prediction: Column, label: Column) -> Column:
     return F.avg((prediction == label).cast("double"))
 
 
+def log_loss(probability_of_label: Column, floor: float = 1e-15) -> Column:
+    """The mean of minus the natural logarithm, over the rows that have a probability."""
+    return F.avg(-F.log(F.when(probability_of_label < floor, floor).otherwise(probability_of_label)))
+
+
 def mean_squared_error(prediction: Column, label: Column) -> Column:
     """Over the rows with a finite label."""
     error = prediction - finite(label)

@@ -45,6 +45,7 @@ class SvmParams:
     ``landmarks`` is the width of the kernel's approximation. With as many as there are rows it is exact.
     Training stops within 0.1% of the least objective. With a ``tolerance`` it goes on, as exact solvers do,
     until no row breaks its optimality condition by more than that, which takes a few times as many passes.
+    If ``max_passes`` over the rows do not get there, training fails and gives no model.
     """
 
     form: str = "c_svc"
@@ -57,6 +58,7 @@ class SvmParams:
     degree: int = 3
     tolerance: float | None = None
     landmarks: int = 256
+    max_passes: int = 200
 
     def __post_init__(self) -> None:
         rules = {
@@ -68,6 +70,7 @@ class SvmParams:
             "gamma must be positive": self.gamma is None or self.gamma > 0,
             "degree must be at least 1": self.degree >= 1,
             "tolerance must be positive": self.tolerance is None or self.tolerance > 0,
+            "max_passes must be at least 1": self.max_passes >= 1,
             f"landmarks must lie between 1 and {MAX_LANDMARKS}": 1 <= self.landmarks <= MAX_LANDMARKS,
         }
         if broken := [rule for rule, holds in rules.items() if not holds]:
@@ -98,14 +101,15 @@ class SvmModel:
         require_features(rows, self.scaling.features)
         values = F.col("_decisions")
         outputs = {"decision": F.array_max(values), "prediction": self._prediction(values)}
-        return rows.withColumn("_decisions", self._decisions()).withColumns(outputs).drop("_decisions")
+        return rows.withColumn("_decisions", self.decisions()).withColumns(outputs).drop("_decisions")
 
     def score(self, label: Column) -> Column:
         """An aggregate: R-squared for a regression and otherwise accuracy."""
         measure = scores.r_squared if FORMS[self.params.form] == "regression" else scores.accuracy
-        return measure(self._prediction(self._decisions()), label)
+        return measure(self._prediction(self.decisions()), label)
 
-    def _decisions(self) -> Column:
+    def decisions(self) -> Column:
+        """The array of a row's decision values."""
         features = self.scaling.columns()
         if self.params.kernel == "linear":
             functions = zip(self.coefficients, self.biases)
@@ -162,7 +166,8 @@ def fit_svms(
     width = (spread_of_target or 1.0) if "regression" in tasks else 2.0
     columns = [value.alias(f"x{index}") for index, value in enumerate([*scaling.columns(), target])]
     with row_matrices(spread(rows.select(*columns))) as matrices:
-        solutions = iter(minimize(matrices, [loss for group in losses for loss in group], width))
+        max_passes = max(params.max_passes for params in candidates)
+        solutions = iter(minimize(matrices, [loss for group in losses for loss in group], width, max_passes))
 
     models = []
     for params, group in zip(candidates, losses):

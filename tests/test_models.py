@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from feedmill.jobs import learning
 from feedmill.jobs.sql import statement
+from feedmill.models.boosting import BoostedTrees, BoostingParams
+from feedmill.models.calibration import CalibratedSvm
+from feedmill.models.features import Scaling
+from feedmill.models.hinge import NotConverged
 from feedmill.models.passes import row_matrices
 from feedmill.models.svm import SvmModel, SvmParams, fit_svm
-from feedmill.sources.tables import table_path
+from feedmill.sources.tables import read_table, table_path
 from tests.support import assert_same_rows, run_sql
 
 
@@ -170,3 +174,32 @@ def test_totals_are_added_in_a_tree(spark):
 def test_bad_parameters_are_refused(options):
     with pytest.raises(ValueError, match=next(iter(options))):
         SvmParams(**options)
+
+
+def test_class_probabilities_are_calibrated_on_held_out_days(spark, data_dir, factors):
+    result = result_of(learning.svm_class_probabilities, spark, data_dir)
+    probabilities, tested = np.stack(result.probabilities), (~factors.early & factors.regime.notna()).to_numpy()
+    assert np.allclose(probabilities.sum(axis=1), 1) and (probabilities.argmax(axis=1) == result.prediction).all()
+    log_loss = -np.log(probabilities[tested, factors.regime[tested].astype(int)]).mean()
+    assert np.allclose(result.test_log_loss, log_loss) and log_loss <= 0.7
+
+
+def test_a_class_that_training_lacked_has_no_probability(spark):
+    rows = spark.range(40, numPartitions=1).select(F.col("id").alias("x"), ((F.col("id") >= 20).cast("int") * 2).alias("y"))
+    model = CalibratedSvm.fit(fit_svm(rows, ["x"], "y", SvmParams(kernel="linear")), rows, "y")
+    predicted = model.predict(rows, [0, 1, 2]).collect()
+    assert all(row.prediction == row.y and row.probabilities[1] == 0 for row in predicted)
+
+
+def test_a_fit_that_does_not_converge_gives_no_model(spark, small_data_dir):
+    with pytest.raises(NotConverged, match="2 passes"):
+        fit_svm(read_table(spark, small_data_dir, "factor_rows"), ["f1"], "rises", SvmParams(kernel="linear", max_passes=2))
+
+
+def test_boosted_trees_do_not_depend_on_the_partitions_of_their_input(spark):
+    def trees(partitions):
+        rows = spark.range(0, 30_000, 1, partitions).select(F.sin("id").alias("x"), F.exp(F.sin("id")).alias("y"))
+        (ensemble,) = BoostedTrees.fit(rows, Scaling.none(["x"]), "y", BoostingParams(trees=1, max_depth=2)).ensembles
+        return ensemble.toDebugString.splitlines()[1:]
+
+    assert trees(2) == trees(5)
