@@ -14,6 +14,9 @@ from feedmill.functions.missing import finite
 
 FEASIBILITY_TOLERANCE = 1e-6
 
+# The letters of the variable types. Semi-continuous and semi-integer variables may be zero outside their bounds.
+CONTINUOUS, BINARY, INTEGER, SEMI_CONTINUOUS, SEMI_INTEGER = VARIABLE_TYPES = "CBISN"
+
 
 def linear_values(terms: DataFrame, solution: DataFrame, key: str) -> DataFrame:
     """Per ``key``, the sum of ``coefficient`` times ``variable`` as ``lhs``, and the number of usable terms.
@@ -51,6 +54,31 @@ def check_constraints(
     )
 
 
+def check_variables(variables: DataFrame, solution: DataFrame, tolerance: float = FEASIBILITY_TOLERANCE) -> DataFrame:
+    """How far the solution breaks the bounds and the integrality of each variable.
+
+    A variable has a ``variable_id``, a ``var_type`` and a ``lower_bound`` and ``upper_bound``, which are 0 and 1 for a
+    binary one and do not limit where they are null. Without a finite value it has null violations and is not satisfied.
+    """
+    kind, value, zero = F.col("var_type"), F.col("variable_id_value"), F.lit(0.0)
+    known = F.when(kind.isin(*VARIABLE_TYPES), kind).otherwise(F.raise_error("a variable's type is unknown"))
+    lower = F.when(kind == BINARY, 0.0).otherwise(F.col("lower_bound"))
+    upper = F.when(kind == BINARY, 1.0).otherwise(F.col("upper_bound"))
+    outside = F.greatest(lower - value, value - upper, zero)
+    beyond = F.when(known.isin(SEMI_CONTINUOUS, SEMI_INTEGER), F.least(outside, F.abs(value))).otherwise(outside)
+    fraction = F.when(kind.isin(BINARY, INTEGER, SEMI_INTEGER), F.abs(value - F.rint(value))).otherwise(zero)
+    return _with_value(variables, solution, "variable_id").select(
+        "variable_id",
+        known.alias("var_type"),
+        value.alias("candidate"),
+        lower.alias("lower_bound"),
+        upper.alias("upper_bound"),
+        F.when(value.isNotNull(), beyond).alias("bound_violation"),
+        F.when(value.isNotNull(), fraction).alias("integer_violation"),
+        (value.isNotNull() & (beyond <= tolerance) & (fraction <= tolerance)).alias("satisfied"),
+    )
+
+
 def objective_values(terms: DataFrame, solution: DataFrame, partner_solution: DataFrame | None = None) -> DataFrame:
     """The value of each ``model_id``'s objective.
 
