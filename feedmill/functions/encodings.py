@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import codecs
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,14 +27,18 @@ def decode_charset(data: Column, charset: str) -> Column:
     """Bytes in a character set that Spark lacks, such as GBK, as text; null unless they are wholly valid."""
     codecs.lookup(charset)
 
-    @F.udf("string", useArrow=True)
-    def decode(value):
+    def decode(value: bytes) -> str | None:
         try:
-            return None if value is None else value.decode(charset)
+            return value.decode(charset)
         except UnicodeDecodeError:
             return None
 
-    return decode(data)
+    @F.arrow_udf("string")
+    def decode_distinct(values: pa.Array) -> pa.Array:
+        coded = values.dictionary_encode()
+        return pa.array(map(decode, coded.dictionary.to_pylist()), pa.string()).take(coded.indices)
+
+    return decode_distinct(data)
 
 
 def percent_encode(text: Column) -> Column:

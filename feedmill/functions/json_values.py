@@ -7,6 +7,7 @@ if it is of the right JSON kind; otherwise it is null and its neighbours stay in
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
@@ -17,6 +18,7 @@ from feedmill.functions.codes import translate
 from feedmill.functions.missing import finite
 from feedmill.functions.text_forms import TEMPORAL_FORMS, format_text, parse_text
 from feedmill.functions.types import let, spark_type
+from feedmill.session import REPEATED_JSON_KEYS
 
 # A type name, a dict of shapes for an object, or a one-element list of a shape for an array.
 Shape = str | Mapping[str, "Shape"] | list["Shape"]
@@ -33,9 +35,10 @@ _KINDS = {
 }
 
 
-def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of two equal keys win, as JSON parsers do. Spark only offers this per session."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def check_key_rule(spark: SparkSession) -> None:
+    """Warn if the session has no rule for repeated keys, which Spark offers only per session."""
+    if spark.conf.get(REPEATED_JSON_KEYS, None) is None:
+        warnings.warn(f"JSON with a repeated key counts as malformed unless {REPEATED_JSON_KEYS} is true", stacklevel=3)
 
 
 def parse_document(text: Column) -> Column:

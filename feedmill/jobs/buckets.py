@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.temporal import from_nanos
 from feedmill.plans.storage import new_folder
+from feedmill.session import accept_repeated_json_keys
 from feedmill.sinks.archives import folder_of, gzip_objects, zip_folders
 from feedmill.sinks.partitioned import Table
 from feedmill.sources import columnar_objects, documents, text_objects
@@ -127,11 +128,13 @@ def rowgroup_map_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collections and the fields of their documents, as a start for writing a schema."""
+    accept_repeated_json_keys(spark)
     return documents.field_catalog(_objects(spark, data_dir))
 
 
 def document_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and finished repairs as a flat typed table."""
+    accept_repeated_json_keys(spark)
 
     def flat(repairs: DataFrame) -> DataFrame:
         return repairs.withColumnRenamed("_id", "doc_id").select(
@@ -156,6 +159,7 @@ def document_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spare parts that finished work used, per collection, site and article."""
+    accept_repeated_json_keys(spark)
     lines = documents.document_lines(_objects(spark, data_dir)).select("collection", "line").distinct()
     shape = {field: REPAIR_SHAPE[field] for field in ("site", "status", "cost", "spares")}
     done = documents.fields_of(documents.parse_lines(lines, shape)).where(F.col("status") == "done")

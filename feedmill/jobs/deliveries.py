@@ -11,6 +11,7 @@ from feedmill.operators.topics import topic_matches
 from feedmill.plans.parallelism import spread
 from feedmill.plans.storage import SharedPath, new_folder
 from feedmill.sinks import key_value
+from feedmill.session import accept_repeated_json_keys
 from feedmill.sinks.arrow_messages import from_arrow_payloads, to_arrow_payloads
 from feedmill.sinks.partitioned import Table
 from feedmill.sinks.publish import CsvPublisher, encode, publish, row_messages
@@ -70,6 +71,7 @@ def kv_list_push(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_latest_to_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A key-value store holding a hash of each device's latest measurements, from both sensor feeds."""
+    accept_repeated_json_keys(spark)
     log = read_table(spark, data_dir, "broker_messages").select(*MESSAGE, "payload")
     # A redelivery sets the same values again, so the log need not be made distinct first.
     from_csv, from_json = (

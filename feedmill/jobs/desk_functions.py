@@ -43,3 +43,17 @@ def _advance_average(average: float | None, summary: tuple[float, float, float])
 
 
 moving_average = Sequential(_run_average, summarize=_summarize_average, advance=_advance_average)
+
+
+def _run_numbered(state: tuple[int, float | None], prices: np.ndarray) -> tuple[list[tuple[int, float]], tuple]:
+    numbered = list(enumerate(_run_average(state[1], prices)[0], start=state[0] + 1))
+    return numbered, numbered[-1]
+
+
+# Each trade's number in its series, with the moving average.
+numbered_average = Sequential(
+    _run_numbered,
+    initial=(0, None),
+    summarize=lambda prices: (len(prices), _summarize_average(prices)),
+    advance=lambda state, summary: (state[0] + summary[0], _advance_average(state[1], summary[1])),
+)

@@ -6,18 +6,28 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from feedmill.functions.codes import enum_name
 from feedmill.functions.temporal import moment
-from feedmill.jobs import payloads
+from feedmill.jobs import desk_functions, payloads
 from feedmill.jobs.feeds import SESSION_START, read_feeds
-from feedmill.operators.ticks import TICK
+from feedmill.operators.parsers import FunctionDecoder
+from feedmill.operators.ticks import ARRIVAL_ORDER, FEED_ORDER, LINE, TICK, code_list
 from feedmill.plans.storage import new_folder
+from feedmill.session import accept_repeated_json_keys
 from feedmill.sinks.partitioned import Transform
-from feedmill.sources.tables import read_table, stream_files, stream_table, table_path
+from feedmill.sinks.publish import encode
+from feedmill.sources.feed_schemas import CURRENT_VERSION, FEED_SCHEMAS
+from feedmill.sources.message_log import MESSAGE
+from feedmill.sources.tables import read_table, stream_table
 from feedmill.streaming.books import DepthTracker, OrderTracker
 from feedmill.streaming.feeds import DailyIndexer, FeedMerger, FeedRouter, SequenceGuard, Subscription
 from feedmill.streaming.messages import DeadLetters, MessageIngest, SubscriptionStats
+from feedmill.streaming.publishing import StreamPublisher
+from feedmill.streaming.replay import replay_in_order
+from feedmill.streaming.sequential import SequentialRunner
+from feedmill.streaming.snapshots import SnapshotRouter
 from feedmill.streaming.sockets import SocketRecords
 from feedmill.streaming.tags import TagRouter, TagUpsert
 
@@ -41,14 +51,23 @@ def stream_nested_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, payloads.BOND_DEPTH_TOPIC, name_directions)
 
 
+def stream_keyed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An index of the devices' log messages by word, from a parser that sees each payload with its key and topic."""
+    log = stream_table(spark, data_dir, "broker_messages")
+    decoder = FunctionDecoder(payloads.index_log_words, payloads.LOG_WORDS)
+    return MessageIngest(log, new_folder(spark, "log-words"), payloads.DEVICE_LOG_TOPICS, decoder).run().rows.read()
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text messages that no subscription could parse, with the reason."""
+    accept_repeated_json_keys(spark)
     log = stream_table(spark, data_dir, "broker_messages").drop("payload_bin")
     return DeadLetters(log, new_folder(spark, "dead-letters"), payloads.TEXT_DECODERS).run().letters.read()
 
 
 def stream_subscription_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages processed and failed per topic, with their times and the last error."""
+    accept_repeated_json_keys(spark)
     log = stream_table(spark, data_dir, "broker_messages")
     return SubscriptionStats(log, new_folder(spark, "topic-status"), payloads.TEXT_DECODERS).run().status.read()
 
@@ -80,6 +99,51 @@ def stream_feed_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [table.read() for table in router.tables.values()])
 
 
+def stream_snapshot_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote snapshots of all stocks, all bonds and the listed ETFs, in a table per data type and market."""
+    securities = read_table(spark, data_dir, "securities")
+    etfs = code_list(securities, ["etf"]).select("symbol")
+    lists = {"snapshot": None, "bond_snapshot": None, "fund_snapshot": etfs}
+    wanted = [Subscription(data_type, market, lists[data_type]) for data_type in lists for market in ("sh", "sz")]
+    snapshots = stream_table(spark, data_dir, "quote_snapshots")
+    router = SnapshotRouter(snapshots, securities, new_folder(spark, "subscribed-snapshots"), wanted).run()
+    return reduce(DataFrame.unionByName, [table.read() for table in router.tables.values()])
+
+
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live trades published once each as JSON, on a topic per market, in a partition per channel, keyed by symbol."""
+    schema = FEED_SCHEMAS["trade"][CURRENT_VERSION]
+    members = ["trade_date", "seq", "price", "quantity", "buy_order_id", "sell_order_id"]
+    publisher = StreamPublisher(
+        stream_table(spark, data_dir, "tick_trades").select(*schema),
+        new_folder(spark, "published-trades"),
+        schema,
+        LINE,
+        topic=F.concat_ws("/", F.lit("trades"), "market_code"),
+        partition=F.col("channel"),
+        key=F.col("symbol"),
+        formatter=lambda values: encode("json", {name: values[name] for name in members}),
+    )
+    log = publisher.run().log.read().withColumn("trade", F.from_json("payload", "trade_date int, seq bigint"))
+    return log.select(*MESSAGE, "msg_key", "payload", "trade.*")
+
+
+def stream_sequential_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live trades with their number and the desk's moving average in their symbol's day, corrected for late trades."""
+    passed_through = [*TICK, "symbol", "price", "buy_order_id", "received_at"]
+    trades = stream_table(spark, data_dir, "tick_trades").where(F.col("symbol").isNotNull())
+    runner = SequentialRunner(
+        trades.select(*passed_through, "packed_time"),
+        new_folder(spark, "averaged-trades"),
+        desk_functions.numbered_average,
+        ["price"],
+        StructField("running", StructType.fromDDL("trade_no bigint, average_price double")),
+        keys=["trade_date", "symbol"],
+        order=FEED_ORDER,
+    )
+    return runner.run().results.read().select(*passed_through, "running.*")
+
+
 def stream_order_trade_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and trades in one schema, stored together by channel."""
     return FeedMerger(*_stream_feeds(spark, data_dir), new_folder(spark, "merged-ticks")).run().ticks.read()
@@ -92,9 +156,9 @@ def stream_sequence_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades numbered per channel and day as they arrive."""
-    # The files of a stored table are in no order, so they are taken as one batch, which the job sorts.
-    trades = stream_files(spark, table_path(data_dir, "tick_trades")).select(*TICK, "received_at")
-    return DailyIndexer(trades, new_folder(spark, "numbered-trades"), SESSION_START).run().numbered.read()
+    trades = read_table(spark, data_dir, "tick_trades").select(*TICK, "received_at")
+    folder = new_folder(spark, "numbered-trades")
+    return replay_in_order(trades, ARRIVAL_ORDER, lambda live: DailyIndexer(live, folder, SESSION_START)).numbered.read()
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +175,7 @@ def stream_book_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, topics: str, transform: Transform | None = None) -> DataFrame:
+    accept_repeated_json_keys(spark)
     log = stream_table(spark, data_dir, "broker_messages")
     job = MessageIngest(log, new_folder(spark, "ingest"), topics, payloads.TEXT_DECODERS[topics], transform=transform)
     return job.run().rows.read()

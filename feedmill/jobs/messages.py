@@ -10,6 +10,7 @@ from feedmill.operators import batching, offsets, socket_frames, topics
 from feedmill.operators.decoders import NestedJsonDecoder
 from feedmill.operators.protobuf import ProtobufDecoder, descriptor_set
 from feedmill.plans.storage import cached, new_folder
+from feedmill.session import accept_repeated_json_keys
 from feedmill.sinks.partitioned import Table
 from feedmill.sources.message_log import MESSAGE
 from feedmill.sources.tables import read_table
@@ -50,6 +51,7 @@ def batch_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_flatten_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per bond depth message, with its levels and its yields side by side as arrays."""
+    accept_repeated_json_keys(spark)
     decoder = NestedJsonDecoder(payloads.BOND_DEPTH, ignored=["sender", "depth", "quotes"], as_arrays=True)
     flat = decoder.decode(_distinct_payloads(spark, data_dir, payloads.BOND_DEPTH_TOPIC, "payload"), _POSITION)
     return flat.withColumnsRenamed({name: f"{name}s" for name in ("direction", "rank", "price", "term", "rate")})

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from feedmill.operators.decoders import CsvDecoder, JsonDecoder, NestedJsonDecoder
 
 SENSOR_CSV_TOPICS = "plant/+/csv"
 SENSOR_JSON_TOPICS = "plant/+/json"
+DEVICE_LOG_TOPICS = "plant/+/log"
 BOND_DEPTH_TOPIC = "market/bond/depth"
 TICK_PROTO_TOPIC = "market/tick/proto"
 
 SENSOR_MEASURES = {"temperature": "DOUBLE", "humidity": "DOUBLE", "voltage": "DOUBLE"}
 
+LOG_WORDS = {"word": "STRING", "word_count": "LONG", "site": "STRING", "device_id": "LONG"}
+
 DIRECTIONS = {0: "BID", 1: "ASK"}
 
 BOND_DEPTH = {
@@ -66,3 +72,12 @@ file {
   }
 }
 """
+
+
+def index_log_words(payload: str | None, key: str | None, topic: str) -> list[tuple]:
+    """Rows of ``LOG_WORDS`` for a device's log message, with the site from its topic and the device from its key."""
+    if payload is None:
+        raise ValueError("the message has no text")
+    device = re.fullmatch("dev-([0-9]{1,18})", key or "")
+    origin = topic.split("/")[1], int(device[1]) if device else None
+    return [(word, count, *origin) for word, count in Counter(filter(None, payload.split(" "))).items()]

@@ -26,6 +26,7 @@ class Decoder(ABC):
     """How one payload format is parsed, when that fails, and which rows it gives."""
 
     payload_column = "payload"
+    reads_json = False
 
     @abstractmethod
     def parse(self, payload: Column) -> Column:
@@ -39,11 +40,16 @@ class Decoder(ABC):
     def unfold(self, messages: DataFrame, parsed: Column, keep: Sequence[str]) -> DataFrame:
         """The rows of usable messages."""
 
+    def input_columns(self) -> list[str]:
+        """The columns of a message that the decoder reads."""
+        return [self.payload_column]
+
     def check(self, messages: DataFrame) -> DataFrame:
         """The messages, parsed once, with the ``reason`` for which each fails or null."""
         if self.payload_column not in messages.columns:
             raise ValueError(f"messages need a column {self.payload_column}")
-        json_values.accept_repeated_keys(messages.sparkSession)
+        if self.reads_json:
+            json_values.check_key_rule(messages.sparkSession)
         parsed = messages.withColumn(_PARSED, self.parse(F.col(self.payload_column)))
         return parsed.withColumn("reason", self._reason(F.col(_PARSED)))
 
@@ -91,6 +97,8 @@ class CsvDecoder(Decoder):
 class JsonDecoder(Decoder):
     """One JSON object, or an array of them, read by a flat schema of keys and types."""
 
+    reads_json = True
+
     def __init__(self, schema: Schema, column_names: Mapping[str, str] | None = None):
         self.schema, self.column_names = dict(schema), dict(column_names or {})
         struct_type(self.schema)
@@ -118,6 +126,8 @@ class JsonDecoder(Decoder):
 class NestedJsonDecoder(Decoder):
     """One JSON object of a nested shape, made flat by the rules of :class:`Flattening`."""
 
+    reads_json = True
+
     def __init__(
         self,
         shape: Mapping[str, Shape],
@@ -149,7 +159,8 @@ def typed_fields(fields: Column, schema: Schema, array_delimiter: str = "|") ->
 
 def with_reason(messages: DataFrame, decoders: Mapping[str, Decoder]) -> DataFrame:
     """Add the ``reason`` for which each message fails under the first topic filter that it matches."""
-    json_values.accept_repeated_keys(messages.sparkSession)
+    if any(decoder.reads_json for decoder in decoders.values()):
+        json_values.check_key_rule(messages.sparkSession)
     reason = F.lit(None).cast("string")
     for topic_filter, decoder in reversed(decoders.items()):
         reason = F.when(topic_matches(F.col("topic"), topic_filter), decoder.reason()).otherwise(reason)

@@ -48,10 +48,6 @@ def highest_number() -> Column:
     return F.col("word") * 64 + _highest_bit(F.col("mask"))
 
 
-def merge_presence(first: DataFrame, second: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return first.unionByName(second).groupBy(*keys, "word").agg(F.bit_or("mask").alias("mask"))
-
-
 def absent_from(rows: DataFrame, words: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """The rows whose number has no bit in a table of :func:`presence`."""
     located = rows.withColumn("word", word_of(F.col(number))).join(words, [*keys, "word"], "left")

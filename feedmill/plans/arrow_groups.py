@@ -30,12 +30,6 @@ def sorted_batch(table: pa.Table, columns: Sequence[str]) -> pa.RecordBatch:
     return pa.concat_batches(table.to_batches()).sort_by(ascending, null_placement="at_start")
 
 
-def first_of_each_key(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
-    numbered = pa.table(batch.select(list(keys)).append_column("_row", np.arange(batch.num_rows)))
-    firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
-    return batch.take(firsts.to_numpy())
-
-
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Whether each row is the first or differs from the one before it in some key; null equals null."""
     starts = np.arange(batch.num_rows) == 0
@@ -62,6 +56,10 @@ def as_lists(values: np.ndarray | pa.Array, firsts: np.ndarray) -> pa.Array:
 
 def list_places(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each element of non-null lists, the number of its list and its place in it."""
-    sizes = lists.value_lengths().to_numpy()
-    owner = np.arange(len(lists)).repeat(sizes)
+    return run_places(lists.value_lengths().to_numpy())
+
+
+def run_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of consecutive runs of these sizes, the number of its run and its place in it."""
+    owner = np.arange(len(sizes)).repeat(sizes)
     return owner, np.arange(len(owner)) - (sizes.cumsum() - sizes)[owner]

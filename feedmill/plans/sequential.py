@@ -19,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from feedmill.plans.arrow_groups import bundled, with_group_starts
 from feedmill.plans.blocks import BLOCK, SampledBlocks, WholeGroups
@@ -28,6 +28,9 @@ from feedmill.plans.skew import finest_first
 # Null in ordinary rows. A row that has it comes first in its block and holds the state in which the block starts.
 _SEED = "_seed"
 
+# A pickled state, as one call hands it on to the next.
+STATE = "_state"
+
 
 @dataclass(frozen=True)
 class Sequential:
@@ -52,33 +55,47 @@ def apply_sequential(
     arguments: Sequence[str],
     output: StructField,
     distinct: bool = False,
+    states: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``output``, computed from the ``arguments`` columns of each group in ``order``.
 
     Other columns cross as Arrow data and come back bit for bit. With ``distinct``, rows that are equal in keys
     and order are copies and count once. Tasks hold one batch of rows at a time. A function without
     summaries leaves no choice but to stream each group through one task.
+
+    With ``states``, a table of keys and ``STATE``, groups go on from there. The result then has that column too: the
+    state after the row, in the last row of each group and in a few others, and null in the rest.
     """
     if not order:
         raise ValueError("a sequential function needs an order")
     blocks = SampledBlocks(rows, keys, order) if function.summarize and function.advance else WholeGroups()
     result = pa.field(output.name, to_arrow_type(output.dataType))
-    call = _Call(function, finest_first(keys), list(order), list(arguments), result, distinct)
+    call = _Call(function, finest_first(keys), list(order), list(arguments), result, distinct, states is not None)
     placed = blocks.assign(rows.distinct() if distinct and blocks.has_crowded_place else rows)
     placed = placed.withColumn(_SEED, F.lit(None).cast("binary"))
+    seeds, fields = [], [*rows.schema, output]
+    if states is not None:
+        # Without a place in the order, a state falls into the first block of its group.
+        states = blocks.assign(rows.limit(0).unionByName(states.withColumnRenamed(STATE, _SEED), True))
+        seeds.append(states.where(~blocks.is_split()) if blocks.splits_groups else states)
+        fields.append(StructField(STATE, BinaryType()))
     if blocks.splits_groups:
-        placed = placed.unionByName(_seeds(placed.where(blocks.is_split()), call), allowMissingColumns=True)
-    return _in_order(placed, call).mapInArrow(call.run, StructType([*rows.schema, output]))
+        openings = placed.limit(0) if states is None else states.where(blocks.is_split())
+        seeds.append(_seeds(placed.where(blocks.is_split()), openings, call))
+    for seeded in seeds:
+        placed = placed.unionByName(seeded, allowMissingColumns=True)
+    return _in_order(placed, call).mapInArrow(call.run, StructType(fields))
 
 
 def _in_order(placed: DataFrame, call: _Call) -> DataFrame:
     return placed.repartition(*call.cell).sortWithinPartitions(*call.cell, F.isnull(_SEED), *call.order)
 
 
-def _seeds(shared: DataFrame, call: _Call) -> DataFrame:
+def _seeds(shared: DataFrame, openings: DataFrame, call: _Call) -> DataFrame:
     needed = shared.select(*dict.fromkeys([*call.cell, _SEED, *call.order, *call.arguments]))
     cell = shared.select(*call.cell).schema.toDDL()
     summaries = _in_order(needed, call).mapInArrow(call.summarize, f"{cell}, piece_no bigint, summary binary")
+    summaries = summaries.unionByName(openings.select(*call.cell, _SEED), allowMissingColumns=True)
     by_group = summaries.repartition(F.struct(*call.keys)).sortWithinPartitions(*call.cell, "piece_no")
     return by_group.mapInArrow(call.chain, f"{cell}, {_SEED} binary")
 
@@ -93,6 +110,7 @@ class _Call:
     arguments: list[str]
     output: pa.Field
     distinct: bool
+    gives_states: bool
 
     @property
     def cell(self) -> list[str]:
@@ -109,13 +127,17 @@ class _Call:
             yield cells.append_column("summary", pa.array(map(cloudpickle.dumps, summaries)))
 
     def chain(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From each group's summaries in order, the state in which each of its blocks starts."""
+        """From each group's opening state, if any, and its summaries in order, the state in which each block starts."""
         state, last_block = None, None
         for batch, opens_group in with_group_starts(batches, self.keys):
             seeds = []
-            for is_new, block, summary in zip(opens_group, batch[BLOCK].to_pylist(), batch["summary"].to_pylist()):
+            steps = batch.select([BLOCK, _SEED, "summary"]).to_pydict().values()
+            for is_new, block, opening, summary in zip(opens_group, *steps):
                 if is_new:
-                    state, last_block = self.function.initial, None
+                    state, last_block = cloudpickle.loads(opening) if opening else self.function.initial, None
+                if opening:
+                    seeds.append(None)
+                    continue
                 seeds.append(None if block == last_block else cloudpickle.dumps(state))
                 state, last_block = self.function.advance(state, cloudpickle.loads(summary)), block
             seeded = batch.select(self.cell).append_column(_SEED, pa.array(seeds, pa.binary()))
@@ -128,13 +150,16 @@ class _Call:
             is_row = batch[_SEED].is_null().to_numpy(zero_copy_only=False)
             rows, rows_before = batch.drop_columns([BLOCK, _SEED]).filter(is_row), np.append(0, is_row.cumsum())
             columns, outputs = self._inputs(rows), [pa.array([], self.output.type)]
+            states = [None] * rows.num_rows
             for start, (first, stop) in zip(starts, pairwise(rows_before[[*starts, -1]].tolist())):
                 if opens_cell[start]:
                     state = self.function.initial if is_row[start] else cloudpickle.loads(batch[_SEED][start].as_py())
                 if first < stop:
                     results, state = self.function.run(state, *[values[first:stop] for values in columns])
                     outputs.append(pa.array(results, self.output.type))
-            yield rows.append_column(self.output, pa.concat_arrays(outputs))
+                    states[stop - 1] = cloudpickle.dumps(state) if self.gives_states else None
+            rows = rows.append_column(self.output, pa.concat_arrays(outputs))
+            yield rows.append_column(STATE, pa.array(states, pa.binary())) if self.gives_states else rows
 
     def _pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[int]]]:
         """Each batch, which of its rows open a cell, and where its stretches of one cell start."""

@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,10 @@ _BRIEF_CACHE = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# What this process has created, and nothing else, may be removed.
+_claimed: set[str] = set()
+_scoped_scratch: ContextVar[list[SharedPath] | None] = ContextVar("scoped_scratch", default=None)
+
 
 class SharedPath:
     """A path on a file system that the session is configured for: local, HDFS, S3 and so on."""
@@ -67,6 +73,33 @@ class SharedPath:
             raise FileExistsError(target.qualified())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.qualified()} to {target.qualified()}")
+        if self.qualified() in _claimed:
+            _claimed.remove(self.qualified())
+            _claimed.add(target.qualified())
+
+    def move_to(self, target: SharedPath) -> None:
+        """Rename a folder, or finish a renaming of it that was interrupted."""
+        if not target.exists():
+            self.publish_as(target)
+        elif not self.is_file():
+            for name in self.children():
+                self._child(name).move_to(target._child(name))
+
+    def claim(self) -> Self:
+        """Note that this process is about to create the path, which must still be free."""
+        if self.exists():
+            raise FileExistsError(self.qualified())
+        _claimed.add(self.qualified())
+        return self
+
+    def discard(self) -> None:
+        """Remove the path if this process has claimed it, and otherwise leave it."""
+        if self.qualified() in _claimed:
+            _claimed.remove(self.qualified())
+            self._fs.delete(self._path, True)
+
+    def _child(self, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self.qualified()}/{name}")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -95,15 +128,32 @@ def materialize(rows: DataFrame, label: str = "stage") -> DataFrame:
     """Cut lineage by writing the rows to the shared folder, so that they outlive any executor.
 
     Later passes read only the columns they need, and the planner sees the true size of the data
-    when it decides whether a join side is small enough to broadcast. The files go when the application ends.
+    when it decides whether a join side is small enough to broadcast. The files go when the enclosing
+    :func:`scratch_scope` ends, or else the application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, f"scratch/{label}")
+    if (scope := _scoped_scratch.get()) is None:
+        _remove_at_exit(SharedPath(spark, path))
+    else:
+        scope.append(SharedPath(spark, path).claim())
     rows.write.parquet(path)
-    _remove_at_exit(SharedPath(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes inside a block as soon as the block ends."""
+    tables = []
+    outer = _scoped_scratch.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        for table in tables:
+            table.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several writes. Lineage stays, so lost blocks are computed again."""

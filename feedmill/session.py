@@ -10,12 +10,15 @@ from pyspark.sql import SparkSession
 BLOCK_ROWS = "spark.feedmill.blockRows"
 DEFAULT_BLOCK_ROWS = 1 << 18
 
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    REPEATED_JSON_KEYS: "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -30,6 +33,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of two equal JSON keys win, unless the session has its own rule. Jobs call this, operators never."""
+    if spark.conf.get(REPEATED_JSON_KEYS, None) is None:
+        spark.conf.set(REPEATED_JSON_KEYS, "true")
+
+
 def block_rows(spark: SparkSession) -> int:
     """About how many rows of one key a task takes on. Larger groups are split among tasks."""
     rows = int(spark.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))

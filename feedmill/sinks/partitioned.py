@@ -28,6 +28,7 @@ class Table:
     The note lets an append be refused before it writes, keeps the types and order of partition
     columns, and makes an empty table readable. ``arrives_grouped`` says that an append spans only a few
     partitions, as a live feed does of days, so that its rows need no shuffle to give large files.
+    ``page_rows`` limits the rows of a Parquet page, the least that a filter on the sort order has to read.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class Table:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     arrives_grouped: bool = False
+    page_rows: int | None = None
 
     def exists(self) -> bool:
         return self._description().exists()
@@ -70,8 +72,9 @@ class Table:
             rows, settings = rows.hint("rebalance", *self.partition_by), task_size_for_all_cores(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        options = {"parquet.page.row.count.limit": self.page_rows} if self.page_rows else {}
         with session_settings(rows.sparkSession, settings):
-            rows.write.mode("append").partitionBy(*self.partition_by).parquet(folder)
+            rows.write.mode("append").options(**options).partitionBy(*self.partition_by).parquet(folder)
 
     def schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._description().read_text())["schema"])
@@ -94,7 +97,7 @@ def range_partition(value: Column, boundaries: Sequence) -> Column:
     return start
 
 
-def list_partition(value: Column, lists: Mapping[str, Sequence]) -> Column:
+def list_partition(value: Column, lists: Mapping[str | int, Sequence]) -> Column:
     """The name of the list that holds the value; null if none does."""
     return F.coalesce(*[F.when(value.isin(*members), name) for name, members in lists.items()])
 

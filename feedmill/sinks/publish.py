@@ -85,17 +85,20 @@ def publish(messages: DataFrame, log: Table, keep_offsets: bool = False) -> Tabl
         ends = materialize(log.read().groupBy("topic").agg((F.max("msg_offset") + 1).alias("end")), "topic-ends")
         offset = F.col("msg_offset") + F.coalesce("end", F.lit(0))
         messages = messages.join(ends, "topic", "left").withColumn("msg_offset", offset)
-    return log.append(
-        messages.select(
-            "topic",
-            F.lit(0).cast("bigint").alias("msg_partition"),
-            F.col("msg_offset").cast("bigint"),
-            "msg_key",
-            from_micros(F.unix_micros(F.current_timestamp())).alias("sent_at"),
-            "payload",
-            F.lit(None).cast("binary").alias("payload_bin"),
-            "row_count",
-        )
+    return log.append(log_entries(messages.withColumn("msg_partition", F.lit(0)), "row_count"))
+
+
+def log_entries(messages: DataFrame, *more: str) -> DataFrame:
+    """Text messages in the layout of the message log, sent now, followed by ``more`` of their columns."""
+    return messages.select(
+        "topic",
+        F.col("msg_partition").cast("bigint"),
+        F.col("msg_offset").cast("bigint"),
+        "msg_key",
+        from_micros(F.unix_micros(F.current_timestamp())).alias("sent_at"),
+        "payload",
+        F.lit(None).cast("binary").alias("payload_bin"),
+        *more,
     )
 
 

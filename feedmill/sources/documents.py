@@ -34,7 +34,7 @@ def document_lines(objects: DataFrame, collection: str | None = None, root: str
 
 def parse_lines(lines: DataFrame, shape: Mapping[str, Shape]) -> DataFrame:
     """Add the typed ``document`` of each line, which is null unless the line is a JSON object."""
-    json_values.accept_repeated_keys(lines.sparkSession)
+    json_values.check_key_rule(lines.sparkSession)
     parsed = json_values.parse_document(utf8_text(F.col("line")))
     document = let(parsed, lambda value: F.when(json_values.is_object(value), json_values.typed(value, shape)))
     return lines.withColumn("document", document)
@@ -49,7 +49,7 @@ def fields_of(parsed: DataFrame) -> DataFrame:
 
 def field_catalog(objects: DataFrame, root: str = "docs") -> DataFrame:
     """Per collection, top-level field and kind of JSON value, the number of documents that hold it."""
-    json_values.accept_repeated_keys(objects.sparkSession)
+    json_values.check_key_rule(objects.sparkSession)
     members = json_values.members(json_values.parse_document(utf8_text(F.col("line"))))
     fields = document_lines(objects, root=root).select("collection", F.explode(members).alias("field", "value"))
     kinds = fields.groupBy("collection", "field", json_values.kind_of(F.col("value")).alias("json_kind"))

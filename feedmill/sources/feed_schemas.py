@@ -21,6 +21,11 @@ _ACTION = {"packed_time": "INT", "op": "INT", "side": "INT"}
 _PARTIES = {"buy_order_id": "LONG", "sell_order_id": "LONG"}
 _LEVELS = {name: "LONG[]" for name in ("bid_prices", "bid_qtys", "ask_prices", "ask_qtys")}
 
+# The data type of the snapshots of each kind of security, and the figures that a snapshot holds.
+SNAPSHOT_TYPES = {"stock": "snapshot", "bond": "bond_snapshot", "fund": "fund_snapshot", "etf": "fund_snapshot"}
+SNAPSHOT_FIGURES = {"last_price": "DOUBLE", "turnover": "FLOAT", "volume": "LONG", "num_trades": "INT"} | _LEVELS
+_QUOTE = {"snap_id": "LONG", **dict.fromkeys(["data_type", "market", "symbol", "phase"], "SYMBOL")}
+
 # Version 1 stores a security as an integer code, version 2 as its symbol.
 _CODE, _SYMBOL = {"security_code": "INT"}, {"symbol": "SYMBOL"}
 
@@ -28,7 +33,7 @@ FEED_SCHEMAS = {
     "order": {1: _TICK | _CODE | _TERMS, 2: _TICK | _SYMBOL | _TERMS | {"threshold_price": "LONG"}},
     "trade": {1: _TICK | _CODE | _TERMS, 2: _TICK | _SYMBOL | _TERMS | _PARTIES},
     "order_trade": {2: _TICK | {"msg_type": "SYMBOL"} | _SYMBOL | _ACTION | _PARTIES | _TERMS},
-    "snapshot": {2: {"trade_date": "INT"} | _SYMBOL | {"packed_time": "INT"} | _LEVELS},
+    **dict.fromkeys(SNAPSHOT_TYPES.values(), {2: _QUOTE | {"quoted_at": "TIMESTAMP"} | SNAPSHOT_FIGURES}),
 }
 
 # Columns that a subscriber may ask for at the end of any schema.

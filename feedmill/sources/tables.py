@@ -9,6 +9,9 @@ from feedmill.plans.storage import SharedPath
 
 BATCH_BYTES_PER_CORE = 256 << 20
 
+# By default Spark passes over files that are a week older than the newest, such as those of a backlog moved in later.
+_NO_AGE_LIMIT = "1000000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lives: a Parquet file or a folder of them."""
@@ -30,7 +33,7 @@ def stream_files(
     """Parquet files as a stream. Without a batch size, each batch takes all files that are waiting."""
     if files_per_batch is not None and bytes_per_batch is not None:
         raise ValueError("give the batch size in files or in bytes, not both")
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema).option("maxFileAge", _NO_AGE_LIMIT)
     for option, size in (("maxFilesPerTrigger", files_per_batch), ("maxBytesPerTrigger", bytes_per_batch)):
         if size is not None:
             if size < 1:

@@ -8,8 +8,6 @@ store, repeats need no state of their own, and the result cannot depend on the o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -18,10 +16,10 @@ from pyspark.sql import functions as F
 from feedmill.operators.depth import LEVEL, level_deltas, net_changes
 from feedmill.operators.order_life import ORDER, last_steps, order_events, order_steps
 from feedmill.operators.ticks import PRICE_PRECISION
-from feedmill.plans.skew import HotKeys, lookup
-from feedmill.plans.storage import cached
+from feedmill.plans.pruning import within_bounds, within_ranges
+from feedmill.plans.storage import materialize
 from feedmill.streaming.job import StreamJob
-from feedmill.streaming.tables import WARM_UP, within_bounds
+from feedmill.streaming.tables import WARM_UP
 
 _LEVELS = "trade_date int, symbol string, is_sell boolean, price bigint, aggregate_qty bigint, order_count bigint"
 _STATUSES = (
@@ -35,23 +33,20 @@ class _OrderReplay(StreamJob):
 
     def __init__(self, orders: DataFrame, trades: DataFrame, folder: str):
         super().__init__(order_events(orders, trades), folder)
-        self._events = self.daily_history("events", self.stream.schema, sort_by=["order_id"])
+        self._events = self.history("events", self.stream.schema, sort_by=["order_id"], partition_by=["trade_date"])
 
-    @contextmanager
-    def _recorded(self, batch: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, DataFrame | None]]:
+    def _record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
         """Store a batch, and give it as stored with the earlier events of its orders, None for the first batch.
 
-        The batch's range of days prunes folders, and its range of ids prunes row groups of the sorted files.
+        The batch's days prune folders, and its ids prune the sorted files down to the pages that hold them.
         """
         self._events.append_batch(batch, batch_id)
         arrived = self._events.recent.read_batch(batch_id)
         if self._events.is_first(batch_id):
-            yield arrived, None
-            return
-        nearby = within_bounds(self._events.read(before=batch_id), arrived, ORDER)
-        touched = arrived.select(*ORDER).distinct().withColumn("is_touched", F.lit(True))
-        with cached(lookup(nearby, touched, HotKeys(nearby, ORDER)).where("is_touched").drop("is_touched")) as earlier:
-            yield arrived, earlier
+            return arrived, None
+        same_days = within_bounds(self._events.read(before=batch_id), arrived, ["trade_date"])
+        earlier = within_ranges(same_days, arrived, "order_id").join(arrived, ORDER, "left_semi")
+        return arrived, materialize(earlier, "earlier-events")
 
 
 class OrderTracker(_OrderReplay):
@@ -60,13 +55,12 @@ class OrderTracker(_OrderReplay):
     def __init__(self, orders: DataFrame, trades: DataFrame, folder: str, price_precision: int = PRICE_PRECISION):
         super().__init__(orders, trades, folder)
         self._price_precision = price_precision
-        # An order changes only a few times, so its versions hardly outnumber the rows of a snapshot.
-        self.status = self.keyed_table("status", _STATUSES, ORDER, compact_every=1024)
+        self.status = self.keyed_table("status", _STATUSES, ORDER, indexed=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._recorded(batch, batch_id) as (arrived, earlier):
-            events = arrived if earlier is None else arrived.unionByName(earlier)
-            self.status.upsert(last_steps(order_steps(events, self._price_precision)), batch_id)
+        arrived, earlier = self._record(batch, batch_id)
+        events = arrived if earlier is None else arrived.unionByName(earlier)
+        self.status.upsert(last_steps(order_steps(events, self._price_precision)), batch_id)
 
 
 class DepthTracker(_OrderReplay):
@@ -80,23 +74,19 @@ class DepthTracker(_OrderReplay):
     def warm_up(self, orders: DataFrame, trades: DataFrame) -> Self:
         """Build the books from stored ticks without publishing changes. Doing it again changes nothing."""
         if not self.depth.has_batch(WARM_UP):
-            if self._events.recent.has_batch(0):
+            if any(batch_id != WARM_UP for batch_id in self._events.recent.batches()):
                 raise RuntimeError("warm up before the stream first starts")
             self.process(order_events(orders, trades), WARM_UP)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self._recorded(batch, batch_id) as (arrived, earlier):
-            standing = self.depth.read(before=batch_id)
-            if earlier is not None:
-                standing = within_bounds(standing, arrived, ["trade_date"])
-            levels = net_changes(self._deltas(arrived, earlier)).join(standing, LEVEL, "left")
-            levels = levels.select(
-                *LEVEL,
-                (F.coalesce("aggregate_qty", F.lit(0)) + F.col("qty_change")).alias("aggregate_qty"),
-                (F.coalesce("order_count", F.lit(0)) + F.col("count_change")).alias("order_count"),
-            )
-            self.depth.upsert(levels, batch_id, removed=F.col("order_count") == 0)
+        changed = materialize(net_changes(self._deltas(*self._record(batch, batch_id))), "level-changes")
+        levels = changed.join(self.depth.lookup(changed, before=batch_id), LEVEL, "left").select(
+            *LEVEL,
+            (F.coalesce("aggregate_qty", F.lit(0)) + F.col("qty_change")).alias("aggregate_qty"),
+            (F.coalesce("order_count", F.lit(0)) + F.col("count_change")).alias("order_count"),
+        )
+        self.depth.upsert(levels, batch_id, removed=F.col("order_count") == 0)
         if batch_id != WARM_UP:
             self.changes.append_batch(self.depth.changed_by(batch_id), batch_id)
 

@@ -13,10 +13,10 @@ from feedmill.functions import codes
 from feedmill.functions.temporal import moment, packed_timestamp
 from feedmill.operators import sequences
 from feedmill.operators.ticks import CHANNEL, CHANNEL_DAY, LINE, TICK, merge_feeds, with_daily_index
-from feedmill.plans.storage import cached
+from feedmill.plans.pruning import within_bounds
+from feedmill.plans.storage import materialize
 from feedmill.sinks.partitioned import Transform
-from feedmill.streaming.numbered import NumberedStreamJob
-from feedmill.streaming.tables import within_bounds
+from feedmill.streaming.numbered import NumberedStreamJob, SeenNumbers
 
 _MERGED_LINE = [*LINE, "msg_type"]
 _ROUTED_LINE = ["data_type", "market", "channel", "trade_date"]
@@ -32,14 +32,32 @@ class Subscription:
     symbols: Sequence[str] | DataFrame | None = None
     transform: Transform | None = None
 
+    def of_symbols(self, rows: DataFrame) -> DataFrame:
+        if isinstance(self.symbols, DataFrame):
+            return rows.join(self.symbols.toDF("symbol"), "symbol", "left_semi")
+        return rows if self.symbols is None else rows.where(F.col("symbol").isin(list(self.symbols)))
+
+    def transformed(self, rows: DataFrame) -> DataFrame:
+        return self.transform(rows) if self.transform else rows
+
+
+def by_route(subscriptions: Sequence[Subscription], data_types: Sequence[str]) -> dict[tuple[str, str], Subscription]:
+    """Subscriptions by data type and market, both of which must be known."""
+    for wanted in subscriptions:
+        codes.market_code(wanted.market)
+        if wanted.data_type not in data_types:
+            raise ValueError(f"unknown data type {wanted.data_type!r}; use one of {', '.join(data_types)}")
+    routes = {(wanted.data_type, wanted.market): wanted for wanted in subscriptions}
+    if not subscriptions or len(routes) < len(subscriptions):
+        raise ValueError("subscribe to at least one data type and market, and to each only once")
+    return routes
+
 
 class FeedRouter(NumberedStreamJob):
     """Decode the subscribed ticks of ``feeds``, streams by data type, into one of ``tables`` per type and market."""
 
     def __init__(self, feeds: Mapping[str, DataFrame], folder: str, subscriptions: Sequence[Subscription]):
-        self._routes = {(wanted.data_type, wanted.market): wanted for wanted in subscriptions}
-        if not subscriptions or len(self._routes) < len(subscriptions):
-            raise ValueError("subscribe to at least one data type and market, and to each only once")
+        self._routes = by_route(subscriptions, list(feeds))
         subscribed = reduce(DataFrame.unionByName, [self._select(feeds, wanted) for wanted in subscriptions])
         super().__init__(subscribed, folder, _ROUTED_LINE)
         self.tables = {
@@ -53,13 +71,7 @@ class FeedRouter(NumberedStreamJob):
 
     @staticmethod
     def _select(feeds: Mapping[str, DataFrame], wanted: Subscription) -> DataFrame:
-        if wanted.data_type not in feeds:
-            raise ValueError(f"unknown data type {wanted.data_type!r}; use one of {', '.join(feeds)}")
-        ticks = feeds[wanted.data_type].where(F.col("market_code") == codes.market_code(wanted.market))
-        if isinstance(wanted.symbols, DataFrame):
-            ticks = ticks.join(wanted.symbols.toDF("symbol"), "symbol", "left_semi")
-        elif wanted.symbols is not None:
-            ticks = ticks.where(F.col("symbol").isin(list(wanted.symbols)))
+        ticks = wanted.of_symbols(feeds[wanted.data_type].where(F.col("market_code") == codes.market_code(wanted.market)))
         routed = ticks.withColumns({"data_type": F.lit(wanted.data_type), "market": F.lit(wanted.market)})
         return routed.select(*_ROUTED_TICK, "symbol", "packed_time", "price", "quantity", "received_at")
 
@@ -74,7 +86,7 @@ class FeedRouter(NumberedStreamJob):
             "quantity",
             "received_at",
         )
-        return wanted.transform(ticks) if wanted.transform else ticks
+        return wanted.transformed(ticks)
 
 
 class FeedMerger(NumberedStreamJob):
@@ -94,8 +106,8 @@ class FeedMerger(NumberedStreamJob):
 class SequenceGuard(NumberedStreamJob):
     """Append a tick to ``released`` once all lower numbers of its line have arrived, and keep each line's ``status``.
 
-    Ticks beyond a gap are parked in a table, written once. What is handed from batch to batch is only
-    a bitmap of the numbers beyond each line's gap, and the parked ticks are read only when a gap closes.
+    Ticks beyond a gap are parked in a table, written once. A batch updates only its own lines, by the numbers that it
+    adds to them, and reads what lies beyond a gap only when it brings the first number that was missing.
     """
 
     def __init__(self, orders: DataFrame, trades: DataFrame, folder: str):
@@ -105,37 +117,53 @@ class SequenceGuard(NumberedStreamJob):
         counts = "released_through bigint, highest_seq bigint, held_count bigint, missing_count bigint"
         self.status = self.keyed_table("status", f"{line}, {counts}, blocked boolean", LINE)
         self.released = self.batch_table("released", ticks.schema, sort_by=[*TICK, "msg_type"])
-        self._parked = self.daily_history("parked", ticks.schema)
-        self._beyond = self.batch_table("numbers_beyond", f"{line}, word bigint, mask bigint")
+        self._parked = self.history("parked", ticks.schema, sort_by=["seq"], partition_by=["trade_date"])
+        self._numbers = SeenNumbers(self, "numbers", LINE, "seq")
 
     def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self.status.read(before=batch_id).select(
-            *LINE, F.col("released_through").alias("settled"), F.col("blocked").alias("was_blocked")
-        )
-        self._release(batch, batch_id, earlier, self._advance(batch, batch_id, earlier))
-
-    def _advance(self, batch: DataFrame, batch_id: int, earlier: DataFrame) -> DataFrame:
-        """Update the status of the lines that are active or blocked, and return how far each now reaches."""
-        arrived = sequences.presence(batch, LINE, "seq")
-        merged = sequences.merge_presence(arrived, self._beyond.read_batch(batch_id - 1), LINE)
-        with cached(merged.join(earlier, LINE, "left").fillna({"settled": 0})) as words:
-            self.status.upsert(sequences.continuity(words, LINE), batch_id)
-            reached = self.status.changed_by(batch_id).select(*LINE, "released_through", "blocked")
-            is_beyond = F.col("blocked") & (F.col("word") >= sequences.word_of(F.col("released_through")))
-            self._beyond.append_batch(words.join(reached, LINE).where(is_beyond).select(*arrived.columns), batch_id)
-        return reached
-
-    def _release(self, batch: DataFrame, batch_id: int, earlier: DataFrame, reached: DataFrame) -> None:
         seq, reach, settled = F.col("seq"), F.col("released_through"), F.col("settled")
+        words = sequences.presence(self._numbers.admit(batch.select(*TICK), batch_id), LINE, "seq")
+        earlier = self.status.lookup(batch, before=batch_id).select(
+            *LINE,
+            reach.alias("settled"),
+            (reach + F.col("held_count")).alias("present"),
+            F.col("highest_seq").alias("highest"),
+        )
+        lines = batch.select(*LINE).distinct().join(earlier, LINE, "left").fillna(0, ["settled", "present", "highest"])
+        # A line whose ticks bring no new number gets an empty word.
+        words = materialize(lines.join(words, LINE, "left").fillna(0, ["word", "mask"]), "new-numbers")
+        fills_gap = (F.col("highest") > F.col("present")) & (F.col("mask") != 0)
+        reopened = words.where(fills_gap & (sequences.lowest_number() == settled + 1)).select(*LINE, "settled")
+        lowest = reopened.agg(F.min("settled")).first()[0]
+        self._advance(words, reopened, lowest, batch_id)
+
+        reached = self.status.changed_by(batch_id).select(*LINE, reach)
         arrived = batch.join(reached, LINE)
         released = arrived.where(seq <= reach).select(*batch.columns)
-        reopened = reached.join(earlier, LINE).where(F.col("was_blocked") & (reach > settled))
-        if not reopened.isEmpty():
-            parked = within_bounds(self._parked.read(before=batch_id), reopened, ["trade_date"]).join(reopened, LINE)
+        if lowest is not None:
+            reopened = reopened.join(reached, LINE)
+            ends = reopened.select("trade_date", F.explode(F.array(settled + 1, reach)).alias("seq"))
+            parked = within_bounds(self._parked.read(before=batch_id), ends, ends.columns).join(reopened, LINE)
             released = released.unionByName(parked.where((seq > settled) & (seq <= reach)).select(*batch.columns))
         self.released.append_batch(released, batch_id)
         self._parked.append_batch(arrived.where(seq > reach).select(*batch.columns), batch_id)
 
+    def _advance(self, words: DataFrame, reopened: DataFrame, lowest: int | None, batch_id: int) -> None:
+        """Update the status from the words of new numbers. Only reopened lines can reach into earlier words."""
+        reachable = words.select(*LINE, "settled", "word", "mask")
+        if lowest is not None:
+            beyond = within_bounds(self._numbers.words.read(before=batch_id), reopened, ["trade_date"])
+            beyond = beyond.where(F.col("word") >= sequences.word_of(F.lit(lowest)))
+            reachable = reachable.unionByName(beyond.join(reopened, LINE))
+        totals = words.groupBy(*LINE).agg(
+            (F.max("present") + F.sum(F.bit_count("mask"))).alias("present"),
+            F.max(F.greatest("highest", sequences.highest_number())).alias("highest_seq"),
+        )
+        lines = sequences.continuity(reachable, LINE).select(*LINE, "released_through").join(totals, LINE)
+        held, missing = F.col("present") - F.col("released_through"), F.col("highest_seq") - F.col("present")
+        counts = {"held_count": held, "missing_count": missing, "blocked": missing > 0}
+        self.status.upsert(lines.withColumns(counts).drop("present"), batch_id)
+
 
 class DailyIndexer(NumberedStreamJob):
     """Append ticks to ``numbered`` with their position in their channel's day, counted from ``start``.
@@ -152,12 +180,12 @@ class DailyIndexer(NumberedStreamJob):
         self._counters = self.keyed_table("counters", counter, CHANNEL_DAY)
 
     def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
-        counters, so_far = self._counters.read(before=batch_id), F.coalesce("counted", F.lit(0))
+        day, so_far = F.col("received_at").cast("date").alias("arrival_day"), F.coalesce("counted", F.lit(0))
+        counters = self._counters.lookup(batch.select(*CHANNEL, day), before=batch_id)
         numbered = with_daily_index(batch, self._start, distinct=False).join(counters, CHANNEL_DAY, "left")
         index = (F.col("daily_index") + so_far).alias("daily_index")
         self.numbered.append_batch(numbered.select(*batch.columns, index), batch_id)
 
         counted = batch.where(F.col("received_at") >= moment(self._start))
-        per_day = counted.groupBy(*CHANNEL, F.col("received_at").cast("date").alias("arrival_day")).count()
-        totals = per_day.join(counters, CHANNEL_DAY, "left")
+        totals = counted.groupBy(*CHANNEL, day).count().join(counters, CHANNEL_DAY, "left")
         self._counters.upsert(totals.select(*CHANNEL_DAY, (F.col("count") + so_far).alias("counted")), batch_id)

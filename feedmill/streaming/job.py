@@ -6,45 +6,19 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedmill.functions.temporal import to_micros
-from feedmill.plans.arrow_groups import first_of_each_key
-from feedmill.plans.storage import cached
+from feedmill.plans.pruning import LOOKUP_PAGE_ROWS
+from feedmill.plans.storage import cached, scratch_scope
 from feedmill.session import session_settings
 from feedmill.streaming.tables import BatchTable, HistoryTable, KeyedTable, no_rows
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@dataclass(frozen=True)
-class Horizon:
-    """How late a row may be: a time column and a delay such as ``"3 days"``. Later rows are dropped."""
-
-    column: str
-    delay: str
-
-
-def first_deliveries(stream: DataFrame, keys: Sequence[str], horizon: Horizon | None = None) -> DataFrame:
-    """Pass each key once.
-
-    The state holds keys only, is spread by the whole key, and lives on disk in RocksDB. Without a
-    horizon it is kept for good, which is what it takes to recognise a repeat however late it is.
-    """
-    # Spark's operator has no map-side step, so a flood of one message would otherwise all reach one task.
-    stream = stream.mapInArrow(lambda batches: (first_of_each_key(batch, keys) for batch in batches), stream.schema)
-    if horizon is None:
-        return stream.dropDuplicates(list(keys))
-    timed = stream.withColumn("_instant", F.timestamp_micros(to_micros(F.col(horizon.column))))
-    return timed.withWatermark("_instant", horizon.delay).dropDuplicatesWithinWatermark(list(keys)).drop("_instant")
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -54,8 +28,6 @@ class StreamJob(ABC):
     once. So a job made anew on the same folder goes on exactly where the last one stopped.
     """
 
-    output_mode = "append"
-
     # Whether :meth:`process` passes over its batch more than once, so that the batch is worth caching.
     rereads_batch = True
 
@@ -70,18 +42,10 @@ class StreamJob(ABC):
 
     def start(self, name: str | None = None, throttle: str | None = None) -> StreamingQuery:
         """Run a batch every ``throttle``, such as ``"5 seconds"``; without it, work off the backlog and stop."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+        writer = self.stream.writeStream.foreachBatch(self._run_batch)
         writer = writer.trigger(processingTime=throttle) if throttle else writer.trigger(availableNow=True)
         writer = writer.queryName(name) if name else writer
-        defaults = {
-            f"{_STATE_STORE}.providerClass": _ROCKSDB,
-            f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-            f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-        }
-        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, unset):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def run(self, throttle: str | None = None, retries: int = 0, retry_seconds: float = 5.0) -> Self:
         """:meth:`start` and wait for the end, resuming from the checkpoint after up to ``retries`` failures."""
@@ -95,19 +59,21 @@ class StreamJob(ABC):
                 time.sleep(retry_seconds)
         return self
 
-    def batch_table(self, name: str, schema: StructType | str, **layout: Sequence[str] | bool) -> BatchTable:
+    def batch_table(self, name: str, schema: StructType | str, **layout: Sequence[str] | int) -> BatchTable:
         """Create one of the job's tables, or check the schema of the one that is there."""
         table = BatchTable(self.spark, f"{self.folder}/{name}", **layout)
         table.declare(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         return table
 
-    def daily_history(self, name: str, schema: StructType, sort_by: Sequence[str] = ()) -> HistoryTable:
-        """A table of the job's own past, in a folder per trading day."""
-        layout = {"partition_by": ["trade_date"], "sort_by": sort_by, "arrives_grouped": True}
-        return HistoryTable(self.batch_table(name, schema, **layout))
+    def history(
+        self, name: str, schema: StructType, sort_by: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> HistoryTable:
+        """A table of the job's own past, laid out for filters on its partitions and its sort order."""
+        layout = {"partition_by": partition_by, "sort_by": sort_by, "page_rows": LOOKUP_PAGE_ROWS}
+        return HistoryTable(self.batch_table(name, schema, arrives_grouped=True, **layout), tidy=True)
 
-    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str], **options: int) -> KeyedTable:
-        table = KeyedTable(self.spark, f"{self.folder}/{name}", keys, **options)
+    def keyed_table(self, name: str, schema: StructType | str, keys: Sequence[str], indexed: bool = True) -> KeyedTable:
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", keys, indexed=indexed, tidy=True)
         table.declare(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
         return table
 
@@ -116,8 +82,10 @@ class StreamJob(ABC):
         return no_rows(self.spark, self.stream.schema)
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for stateful streams, but what follows are ordinary batch plans.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        # These are ordinary batch plans, so they follow the cluster as it is now and not the checkpoint's settings.
+        partitions = self.spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
+        settings = {"spark.sql.adaptive.enabled": "true", _SHUFFLE_PARTITIONS: partitions}
+        with session_settings(batch.sparkSession, settings), scratch_scope():
             with cached(batch) if self.rereads_batch else nullcontext():
                 self.process(batch, batch_id)
 

@@ -10,89 +10,96 @@ from pyspark.sql import functions as F
 from feedmill.operators import offsets
 from feedmill.operators.decoders import Decoder, with_reason
 from feedmill.operators.topics import topic_matches
+from feedmill.plans.storage import cached, materialize
 from feedmill.sinks.partitioned import Transform
 from feedmill.sources.message_log import MESSAGE, PARTITION
-from feedmill.streaming.job import Horizon, StreamJob, first_deliveries
+from feedmill.streaming.numbered import NumberedStreamJob
 from feedmill.streaming.tables import BatchTable, KeyedTable
 
 Handler = Callable[[DataFrame, int], None]
 
+_OUTCOME = [*MESSAGE, "sent_at", "reason"]
 
-class MessageIngest(StreamJob):
+
+class MessageIngest(NumberedStreamJob):
     """Decode the messages of some topics into ``rows``; those that fail are noted in ``failures``.
 
-    A ``handler`` receives each batch of rows and its id in place of the table. After a failure it may
-    see the same id again, with the same rows.
+    Without a decoder, the rows are the raw messages. A ``handler`` receives each batch of rows and its id in place
+    of the table. After a failure it may see the same id again, with the same rows.
     """
 
+    rereads_fresh = False
+
     def __init__(
         self,
         log: DataFrame,
         folder: str,
         topic_filter: str,
-        decoder: Decoder,
+        decoder: Decoder | None = None,
         *,
         transform: Transform | None = None,
         handler: Handler | None = None,
-        horizon: Horizon | None = None,
     ):
         subscribed = log.where(topic_matches(F.col("topic"), topic_filter))
-        messages = first_deliveries(subscribed.select(*MESSAGE, "sent_at", decoder.payload_column), MESSAGE, horizon)
-        super().__init__(decoder.check(messages).drop(decoder.payload_column), folder)
+        needed = dict.fromkeys([*MESSAGE, "sent_at", *(decoder.input_columns() if decoder else log.columns)])
+        super().__init__(subscribed.select(*needed), folder, PARTITION, "msg_offset")
         self._decoder, self._transform = decoder, transform
-        self.rows = self.batch_table("rows", self._decoded(self.empty_batch()).schema)
-        self.failures = self.batch_table("failures", decoder.failures(self.stream).schema)
+        checked = self._checked(self.empty_batch())
+        self.rows = self.batch_table("rows", self._rows(checked).schema)
+        self.failures = self.batch_table("failures", checked.select(*_OUTCOME).schema)
         self._handler = handler or self.rows.append_batch
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._handler(self._decoded(batch), batch_id)
-        self.failures.append_batch(self._decoder.failures(batch).hint("rebalance"), batch_id)
+    def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self._checked(batch)) as checked:
+            self._handler(self._rows(checked), batch_id)
+            failed = checked.where(F.col("reason").isNotNull()).select(*_OUTCOME)
+            self.failures.append_batch(failed.hint("rebalance"), batch_id)
 
     def failed_count(self) -> int:
         return self.failures.read().count()
 
-    def _decoded(self, batch: DataFrame) -> DataFrame:
-        rows = self._decoder.rows(batch, MESSAGE)
+    def last_error(self) -> str | None:
+        """Why the message that was sent last among the failed ones did fail."""
+        return self.failures.read().agg(F.max_by("reason", F.struct("sent_at", *MESSAGE))).first()[0]
+
+    def _checked(self, messages: DataFrame) -> DataFrame:
+        if self._decoder is None:
+            return messages.withColumn("reason", F.lit(None).cast("string"))
+        return self._decoder.check(messages).drop(self._decoder.payload_column)
+
+    def _rows(self, checked: DataFrame) -> DataFrame:
+        rows = self._decoder.rows(checked, MESSAGE) if self._decoder else checked.drop("reason")
         return self._transform(rows) if self._transform else rows
 
 
-class DeadLetters(StreamJob):
+class DeadLetters(NumberedStreamJob):
     """Keep the messages that their topic's decoder refuses in ``letters``, whole and with the reason."""
 
-    rereads_batch = False
+    rereads_batch = True
+    rereads_fresh = False
 
-    def __init__(self, log: DataFrame, folder: str, decoders: Mapping[str, Decoder], horizon: Horizon | None = None):
-        # Checking first means that only failures take up state.
-        failed = with_reason(log, decoders).where(F.col("reason").isNotNull())
-        super().__init__(first_deliveries(failed, MESSAGE, horizon), folder)
+    def __init__(self, log: DataFrame, folder: str, decoders: Mapping[str, Decoder]):
+        # Checking first means that only failures are shuffled and remembered.
+        super().__init__(with_reason(log, decoders).where(F.col("reason").isNotNull()), folder, PARTITION, "msg_offset")
         self.letters = self.batch_table("letters", self.stream.schema)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
         self.letters.append_batch(batch, batch_id)
 
 
-class SubscriptionStats(StreamJob):
+class SubscriptionStats(NumberedStreamJob):
     """Keep a ``status`` row per topic, which can be read at any time: counts, times and the last error."""
 
-    output_mode = "update"
-    rereads_batch = False
+    rereads_batch = True
+    rereads_fresh = False
 
     def __init__(self, log: DataFrame, folder: str, decoders: Mapping[str, Decoder]):
-        outcomes = first_deliveries(with_reason(log, decoders).select(*MESSAGE, "sent_at", "reason"), MESSAGE)
-        failure = F.when(F.col("reason").isNotNull(), F.struct("sent_at", "reason"))
-        statistics = outcomes.groupBy("topic").agg(
-            F.count("*").alias("processed_count"),
-            F.count("reason").alias("failed_count"),
-            F.min("sent_at").alias("first_msg_time"),
-            F.max("sent_at").alias("last_msg_time"),
-            F.max(failure)["sent_at"].alias("last_failed_time"),
-            F.max(failure)["reason"].alias("last_error"),
-        )
-        super().__init__(statistics, folder)
-        self.status = self.keyed_table("status", self.stream.schema, ["topic"])
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.status.upsert(batch, batch_id)
+        super().__init__(with_reason(log, decoders).select(*_OUTCOME), folder, PARTITION, "msg_offset")
+        self.status = self.keyed_table("status", _totals(_as_totals(self.empty_batch())).schema, ["topic"])
+
+    def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_totals(_as_totals(batch)), "topic-totals")
+        self.status.upsert(_totals(arrived.unionByName(self.status.lookup(arrived, before=batch_id))), batch_id)
 
 
 class ConsumerGroup:
@@ -127,3 +134,29 @@ class ConsumerGroup:
     @staticmethod
     def _next_offsets(delivered: DataFrame) -> DataFrame:
         return delivered.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("next_offset"))
+
+
+def _as_totals(outcomes: DataFrame) -> DataFrame:
+    """Each message as the statistics of a topic that had no other."""
+    failed = F.col("reason").isNotNull()
+    return outcomes.select(
+        "topic",
+        F.lit(1).alias("processed_count"),
+        failed.cast("int").alias("failed_count"),
+        F.col("sent_at").alias("first_msg_time"),
+        F.col("sent_at").alias("last_msg_time"),
+        F.when(failed, F.col("sent_at")).alias("last_failed_time"),
+        F.col("reason").alias("last_error"),
+    )
+
+
+def _totals(parts: DataFrame) -> DataFrame:
+    failure = F.max(F.struct("last_failed_time", "last_error"))
+    return parts.groupBy("topic").agg(
+        F.sum("processed_count").alias("processed_count"),
+        F.sum("failed_count").alias("failed_count"),
+        F.min("first_msg_time").alias("first_msg_time"),
+        F.max("last_msg_time").alias("last_msg_time"),
+        failure["last_failed_time"].alias("last_failed_time"),
+        failure["last_error"].alias("last_error"),
+    )

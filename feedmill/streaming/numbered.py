@@ -1,7 +1,7 @@
-"""Streams of numbered ticks, in which a repeat must be recognised however late it comes.
+"""Streams of numbered rows, such as ticks, messages and socket reads, whose repeats may come however late.
 
-``dropDuplicates`` would keep an entry of state for every tick ever seen. Sequence numbers are dense,
-so these jobs keep one bit per tick instead, in a table of 64-bit words that is pruned by trading day.
+``dropDuplicates`` would keep an entry of state for every row ever seen, in a number of partitions fixed at the first
+start. Sequence numbers and offsets are dense, so these jobs keep one bit per row instead, in a table of 64-bit words.
 """
 
 from __future__ import annotations
@@ -14,40 +14,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators import sequences
+from feedmill.plans.pruning import within_bounds, within_ranges
 from feedmill.plans.storage import cached
 from feedmill.streaming.job import StreamJob
-from feedmill.streaming.tables import within_bounds
+
+
+class SeenNumbers:
+    """Which values of ``number`` each ``line`` has had. Lines that include ``trade_date`` are stored by that day."""
+
+    def __init__(self, job: StreamJob, name: str, line: Sequence[str], number: str):
+        self._line, self._number = list(line), number
+        self._day = [name for name in line if name == "trade_date"]
+        schema = sequences.presence(job.empty_batch(), line, number).schema
+        self.words = job.history(name, schema, sort_by=["word"], partition_by=self._day)
+
+    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Note a batch's numbers, and return its distinct rows whose number no earlier batch held."""
+        self.words.append_batch(sequences.presence(rows, self._line, self._number), batch_id)
+        if self.words.is_first(batch_id):
+            return rows.distinct()
+        arrived, word = self.words.recent.read_batch(batch_id), [*self._line, "word"]
+        nearby = within_ranges(within_bounds(self.words.read(before=batch_id), arrived, self._day), arrived, "word")
+        earlier = nearby.join(arrived, word, "left_semi").groupBy(*word).agg(F.bit_or("mask").alias("mask"))
+        return sequences.absent_from(rows.distinct(), earlier, self._line, self._number)
 
 
 class NumberedStreamJob(StreamJob):
-    """A job that is given each tick once. ``seq`` numbers the ticks of a ``line``, which includes ``trade_date``."""
+    """A job that is given each row once. Rows that are equal in ``line`` and ``number`` are whole copies."""
 
     # The raw batch is a plain scan, which is cheaper to repeat than to cache.
     rereads_batch = False
 
-    # Whether :meth:`process_fresh` passes over its ticks more than once.
+    # Whether :meth:`process_fresh` passes over its rows more than once.
     rereads_fresh = True
 
-    def __init__(self, ticks: DataFrame, folder: str, line: Sequence[str]):
-        super().__init__(ticks, folder)
-        self._line = list(line)
-        words = sequences.presence(self.empty_batch(), line, "seq").schema
-        self._seen = self.daily_history("seen", words, sort_by=["word"])
+    def __init__(self, rows: DataFrame, folder: str, line: Sequence[str], number: str = "seq"):
+        super().__init__(rows, folder)
+        self._seen = SeenNumbers(self, "seen", line, number)
 
     @abstractmethod
     def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
-        """Write what follows from the distinct ticks that no earlier batch held."""
+        """Write what follows from the distinct rows that no earlier batch held."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._seen.append_batch(sequences.presence(batch, self._line, "seq"), batch_id)
-        fresh = self._without_earlier(batch.distinct(), batch_id)
+        fresh = self._seen.admit(batch, batch_id)
         with cached(fresh) if self.rereads_fresh else nullcontext():
             self.process_fresh(fresh, batch_id)
-
-    def _without_earlier(self, ticks: DataFrame, batch_id: int) -> DataFrame:
-        if self._seen.is_first(batch_id):
-            return ticks
-        arrived, word = self._seen.recent.read_batch(batch_id), [*self._line, "word"]
-        nearby = within_bounds(self._seen.read(before=batch_id), arrived, ["trade_date", "word"])
-        earlier = nearby.join(arrived, word, "left_semi").groupBy(*word).agg(F.bit_or("mask").alias("mask"))
-        return sequences.absent_from(ticks, earlier, self._line, "seq")

@@ -7,35 +7,50 @@ from pyspark.sql import functions as F
 
 from feedmill.operators import socket_frames
 from feedmill.operators.socket_frames import CHUNK
-from feedmill.plans.storage import cached
-from feedmill.streaming.job import Horizon, StreamJob, first_deliveries
+from feedmill.plans.pruning import within_ranges
+from feedmill.plans.storage import cached, materialize
+from feedmill.streaming.numbered import NumberedStreamJob
 
-_CARRIED = [*CHUNK, "opens", "chunk"]
+_PARKED = [*CHUNK, "opens", "chunk"]
 _RECORDS = "link_id bigint, head_chunk_no bigint, record_no bigint, record_text string, end_chunk_no bigint"
 
 
-class SocketRecords(StreamJob):
+class SocketRecords(NumberedStreamJob):
     """Append each line to ``records`` as soon as its frame is unbroken up to its end.
 
-    A batch hands two things on to the next: chunks that no head reaches yet, and each open frame's
-    unfinished line. Both are ordinary chunks, so a batch runs the same plan as a whole capture does,
-    and a busy link is split among tasks instead of being one entry of keyed state.
+    A batch parks two things, each once: chunks that no head reaches yet, and the unfinished line of each frame that it
+    extended. They are read again only when a chunk arrives right next to them. Both are ordinary chunks, so a batch
+    runs the same plan as a whole capture does, and a busy link is split among tasks.
     """
 
-    # Spark's cache misses a stateful batch that one plan names twice, so the batch is stored and read back instead.
-    rereads_batch = False
+    # The fresh chunks are stored, which keeps the plans that name them several times short.
+    rereads_fresh = False
 
-    def __init__(self, chunks: DataFrame, folder: str, horizon: Horizon | None = None):
-        distinct = first_deliveries(chunks, CHUNK, horizon)
-        super().__init__(socket_frames.with_openings(distinct).select(*_CARRIED), folder)
+    def __init__(self, chunks: DataFrame, folder: str):
+        super().__init__(socket_frames.with_openings(chunks).select(*_PARKED), folder, ["link_id"], "chunk_no")
         self.records = self.batch_table("records", _RECORDS)
-        self._arrived = self.batch_table("arrived", self.stream.schema)
-        self._carried = self.batch_table("carried", self.stream.schema)
+        self.parked = self.history("parked", self.stream.schema, sort_by=["chunk_no"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrived.append_batch(batch, batch_id)
-        chunks = self._arrived.read_batch(batch_id).unionByName(self._carried.read_batch(batch_id - 1))
+    def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
+        chunks = arrived = materialize(batch, "socket-chunks")
+        if not self.parked.is_first(batch_id):
+            chunks = arrived.unionByName(_recall(self.parked.read(before=batch_id), arrived))
         with cached(socket_frames.place_lines(chunks)) as placed, cached(socket_frames.frame_lines(placed)) as lines:
-            waiting = placed.where(F.col("frame").isNull()).select(*_CARRIED)
+            waiting = placed.where(F.col("frame").isNull()).join(arrived, CHUNK, "left_semi").select(*_PARKED)
             self.records.append_batch(socket_frames.finished_records(lines), batch_id)
-            self._carried.append_batch(waiting.unionByName(socket_frames.unfinished_lines(lines)), batch_id)
+            self.parked.append_batch(waiting.unionByName(socket_frames.unfinished_lines(lines)), batch_id)
+
+
+def _recall(parked: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The unfinished lines that new chunks continue, and the chunks that wait behind a gap which they close."""
+    number, is_line = F.col("chunk_no"), F.col("opens").isNotNull()
+    sides = F.stack(F.lit(2), number - 1, F.lit(True), number + 1, F.lit(False)).alias("chunk_no", "is_line")
+    beside = arrived.select("link_id", sides)
+    nearby = within_ranges(parked, beside, "chunk_no").withColumn("is_line", is_line)
+    touched = materialize(nearby.join(beside, beside.columns, "left_semi").select(*_PARKED), "touched-chunks")
+    lines, closed = touched.where(is_line), touched.where(~is_line).groupBy("link_id").agg(F.min(number).alias("first"))
+    lowest = closed.agg(F.min("first")).first()[0]
+    if lowest is None:
+        return lines
+    behind = parked.where(~is_line & (number >= lowest)).join(closed, "link_id").where(number >= F.col("first"))
+    return materialize(lines.unionByName(behind.drop("first").join(lines, CHUNK, "left_anti")), "recalled-chunks")

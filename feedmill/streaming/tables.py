@@ -1,7 +1,7 @@
 """Tables that micro-batches write to.
 
 After a failure Spark runs the last micro-batch again under the same id. Each batch therefore owns a
-folder, which appears by one rename once it is complete and is never written twice. A job that keeps
+folder, which counts once a marker says that it is complete, and is never written twice. A job that keeps
 state in such tables reads them as they were *before* its batch, so a second run sees what the first saw.
 Ids are consecutive, so a batch works out which few folders it needs and never lists them all.
 """
@@ -9,24 +9,26 @@ Ids are consecutive, so a batch works out which few folders it needs and never l
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from feedmill.functions.types import column
+from feedmill.plans.pruning import LOOKUP_PAGE_ROWS, within_ranges
 from feedmill.plans.skew import latest
 from feedmill.plans.storage import SharedPath
-from feedmill.sinks.partitioned import Table
+from feedmill.sinks.partitioned import Table, Transform
 
 # The id under which stored rows enter a job ahead of its first micro-batch.
 WARM_UP = -1
 
 _BATCH = "batch_id"
-_REMOVED = "is_removed"
+_MARKER = "_COMMITTED"
+_KEY_HASH, _VERSION, _REMOVED = "key_hash", "written_by", "is_removed"
 
 
 class BatchTable(Table):
@@ -34,55 +36,88 @@ class BatchTable(Table):
 
     def batches(self) -> list[int]:
         names = SharedPath(self.spark, self.path).children()
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}="))
+        begun = sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_BATCH}="))
+        return begun[:-1] + list(filter(self.has_batch, begun[-1:]))
 
     def has_batch(self, batch_id: int) -> bool:
-        return SharedPath(self.spark, self._folder(batch_id)).exists()
+        return self._marker(batch_id).exists()
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, unless an earlier run of that batch already has."""
+        """Add a batch's rows, unless an earlier run of that batch already has.
+
+        An object store renames a folder file by file. A note therefore names the finished draft first, so that a later
+        run can complete the move, and that note becomes the marker last.
+        """
         self.declare(rows.schema)
         if self.has_batch(batch_id):
-            # Stateful operators commit only once all their output is read, even if no table needs it again.
-            rows.write.format("noop").mode("append").save()
             return
-        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
-        self.write_files(rows, draft)
-        SharedPath(self.spark, draft).publish_as(SharedPath(self.spark, self._folder(batch_id)))
-
-    def read_batches(self, batches: Iterable[int], with_id: bool = False) -> DataFrame:
+        note = SharedPath(self.spark, f"{self.path}/_ready-{batch_id}")
+        if not note.exists():
+            note.write_text(self._write_draft(rows))
+        draft = SharedPath(self.spark, f"{self.path}/{note.read_text()}")
+        draft.move_to(SharedPath(self.spark, self._folder(batch_id)))
+        note.publish_as(self._marker(batch_id))
+
+    def read(self) -> DataFrame:
+        schema = self.schema()
+        rows = self.spark.read.schema(StructType([*schema]).add(_BATCH, LongType())).parquet(self.path)
+        return rows.where(F.col(_BATCH) <= max(self.batches(), default=None)).select(*map(column, schema.names))
+
+    def read_batches(self, batches: Iterable[int]) -> DataFrame:
         """The rows of those of the batches that exist; only their folders are listed."""
-        schema = self.schema().add(_BATCH, LongType())
-        if folders := [self._folder(batch) for batch in batches if self.has_batch(batch)]:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        else:
-            rows = no_rows(self.spark, schema)
-        return rows.select(*map(column, schema.names if with_id else schema.names[:-1]))
+        schema = self.schema()
+        folders = [self._folder(batch) for batch in batches if self.has_batch(batch)]
+        if not folders:
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.select(*map(column, schema.names))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.read_batches([batch_id])
 
+    def discard_batches(self, batches: Iterable[int]) -> None:
+        """Remove those of the batches that this application wrote."""
+        for batch in batches:
+            SharedPath(self.spark, self._folder(batch)).discard()
+
+    def _write_draft(self, rows: DataFrame) -> str:
+        name = f"_draft-{uuid.uuid4().hex}"
+        draft = SharedPath(self.spark, f"{self.path}/{name}").claim()
+        try:
+            self.write_files(rows, draft.qualified())
+        except Exception:
+            draft.discard()
+            raise
+        return name
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/{_BATCH}={batch_id}"
 
+    def _marker(self, batch_id: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self._folder(batch_id)}/{_MARKER}")
+
 
 class HistoryTable:
-    """An append-only table that every batch looks back on.
+    """An append-only table that every batch writes to and looks back on.
 
-    Each ``fan_in`` batches are also saved as one, each ``fan_in`` of those again, and so on. Looking
-    back therefore opens a few dozen folders, however long the job has run.
+    Each ``fan_in`` batches are also saved as one, through ``condense``, each ``fan_in`` of those again, and so on.
+    Looking back therefore opens a few dozen folders, however long the job has run. With ``tidy``, merged folders are
+    discarded one merge later, which leaves retries and running readers their input.
     """
 
-    def __init__(self, recent: BatchTable, fan_in: int = 32):
-        self.recent, self._fan_in = recent, fan_in
+    def __init__(self, recent: BatchTable, fan_in: int = 8, tidy: bool = False, condense: Transform | None = None):
+        self.recent, self._fan_in, self._tidy, self._condense = recent, fan_in, tidy, condense
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.recent.append_batch(rows, batch_id)
         level, count = 0, batch_id + 1
         while count > 0 and count % self._fan_in == 0:
-            finished = self._level(level).read_batches(range(count - self._fan_in, count))
+            first = count - self._fan_in
+            merged = self._merged(self._level(level).read_batches(range(first, count)))
+            self._level(level + 1).append_batch(merged, first // self._fan_in)
+            if self._tidy and first:
+                self._level(level).discard_batches(range(first - self._fan_in, first))
             level, count = level + 1, count // self._fan_in
-            self._level(level).append_batch(finished, count - 1)
 
     def is_first(self, batch_id: int) -> bool:
         return not self.recent.has_batch(batch_id - 1)
@@ -92,67 +127,95 @@ class HistoryTable:
         parts = [self.recent.read_batches(range(WARM_UP, min(before, 0)))]
         level, count = 0, before
         while count > 0:
-            parts.append(self._level(level).read_batches(range(count - count % self._fan_in, count)))
+            parts += self._parts(level, range(count - count % self._fan_in, count))
             level, count = level + 1, count // self._fan_in
         return reduce(DataFrame.unionByName, parts)
 
+    def _parts(self, level: int, numbers: range) -> Iterator[DataFrame]:
+        """Some folders of a level; the level below stands in for one whose merge is not finished."""
+        saved = list(filter(self._level(level).has_batch, numbers))
+        if saved:
+            yield self._level(level).read_batches(saved)
+        for number in sorted(set(numbers) - set(saved)):
+            if level == 0:
+                raise LookupError(f"table {self.recent.path} does not hold batch {number} by itself")
+            yield from self._parts(level - 1, range(number * self._fan_in, (number + 1) * self._fan_in))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        rows = self._condense(rows) if self._condense else rows
+        layout = [*self.recent.partition_by, *self.recent.sort_by]
+        return rows.repartitionByRange(*dict.fromkeys([*layout, *rows.columns])) if layout else rows.hint("rebalance")
+
     def _level(self, level: int) -> BatchTable:
-        merged = replace(self.recent, path=f"{self.recent.path}_merged_{level}", arrives_grouped=False)
-        return merged if level else self.recent
+        return replace(self.recent, path=f"{self.recent.path}_merged_{level}") if level else self.recent
 
 
 class KeyedTable:
     """A table with one current row per key.
 
-    A batch writes only the keys that it changed, and readers take each key's latest version. Every
-    ``compact_every`` batches the current rows are saved whole, so that a read stays short.
+    A batch writes only the keys that it changed, readers take each key's latest version, and versions are merged
+    ``compact_every`` at a time as in a :class:`HistoryTable`. No batch rewrites the table. If it is ``indexed``, its
+    files are sorted by the hash of the key, so that :meth:`lookup` reads only the pages that may hold the keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_every: int = 8,
+        *,
+        indexed: bool = True,
+        tidy: bool = False,
+    ):
         self.keys = list(keys)
-        self._changes = BatchTable(spark, f"{path}/changes")
-        self._snapshots = BatchTable(spark, f"{path}/snapshots")
-        self._compact_every = compact_every
+        layout = {"sort_by": [_KEY_HASH], "page_rows": LOOKUP_PAGE_ROWS} if indexed else {}
+        self._changes = BatchTable(spark, f"{path}/changes", **layout)
+        self._versions = HistoryTable(self._changes, compact_every, tidy, condense=self._newest)
+        self._key_hash = F.xxhash64(*keys) if indexed else F.lit(0).cast("bigint")
 
     def declare(self, schema: StructType) -> None:
-        self._changes.declare(StructType([*schema]).add(_REMOVED, BooleanType()))
+        bookkeeping = StructType.fromDDL(f"{_KEY_HASH} bigint, {_VERSION} bigint, {_REMOVED} boolean")
+        self._changes.declare(StructType([*schema, *bookkeeping]))
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: Column | None = None) -> None:
         """Insert or replace rows, one per key, and delete the keys of those for which ``removed`` holds."""
-        self._changes.append_batch(rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed), batch_id)
-        if batch_id != WARM_UP and (batch_id + 1) % self._compact_every == 0:
-            self._snapshots.append_batch(self.read(batch_id + 1).withColumn(_REMOVED, F.lit(False)), batch_id)
+        removed = F.lit(False) if removed is None else removed
+        bookkeeping = {_KEY_HASH: self._key_hash, _VERSION: F.lit(batch_id).cast("bigint"), _REMOVED: removed}
+        self._versions.append_batch(rows.withColumns(bookkeeping), batch_id)
 
     def has_batch(self, batch_id: int) -> bool:
         return self._changes.has_batch(batch_id)
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote, removed ones included."""
-        return self._changes.read_batch(batch_id).drop(_REMOVED)
+        return self._changes.read_batch(batch_id).drop(_KEY_HASH, _VERSION, _REMOVED)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a batch."""
         if before is None:
             before = max(self._changes.batches(), default=WARM_UP) + 1
-        due = range(self._compact_every - 1, before, self._compact_every)
-        snapshot = next(filter(self._snapshots.has_batch, reversed(due)), None)
-        changes = list(filter(self._changes.has_batch, range(WARM_UP if snapshot is None else snapshot + 1, before)))
-        versions = self._changes.read_batches(changes, with_id=True)
-        if snapshot is not None:
-            versions = versions.unionByName(self._snapshots.read_batches([snapshot], with_id=True))
-        if len(changes) + (snapshot is not None) > 1:
-            versions = latest(versions, self.keys, [_BATCH])
-        return versions.where(~F.col(_REMOVED)).drop(_REMOVED, _BATCH)
+        return self._current(self._versions.read(before), before)
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows, as they were before a batch, of the keys in ``wanted``, which is read twice."""
+        versions = self._versions.read(before)
+        if self._versions.is_first(before):
+            return self._current(versions, before)
+        keys = wanted.select(self._key_hash.alias(_KEY_HASH), F.struct(*self.keys).alias("_key"))
+        nearby = within_ranges(versions, keys, _KEY_HASH)
+        found = nearby.join(keys.select("_key").distinct(), F.struct(*self.keys) == F.col("_key"), "left_semi")
+        return self._current(found, before)
+
+    def _current(self, versions: DataFrame, before: int) -> DataFrame:
+        if before + self.has_batch(WARM_UP) > 1:
+            versions = self._newest(versions)
+        return versions.where(~F.col(_REMOVED)).drop(_KEY_HASH, _VERSION, _REMOVED)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, self.keys, [_VERSION])
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it vanish."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def within_bounds(history: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The history within the batch's range of each column, by a filter that skips folders and row groups."""
-    bounds = batch.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in columns]).first()
-    for name in columns:
-        history = history.where(F.col(name).between(*bounds[name]))
-    return history

@@ -43,9 +43,8 @@ class TagUpsert(StreamJob):
         self.refused = self.batch_table("refused", checked.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        newest = current_values(batch.where(F.col("problem").isNull()).drop("problem"))
-        stored = self.current.read(before=batch_id).join(newest, "tag", "left_semi")
-        self.current.upsert(current_values(newest.unionByName(stored)), batch_id)
+        valid = batch.where(F.col("problem").isNull()).drop("problem")
+        self.current.upsert(current_values(valid.unionByName(self.current.lookup(valid, before=batch_id))), batch_id)
         self.refused.append_batch(_with_problem(batch), batch_id)
 
 

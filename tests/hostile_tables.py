@@ -6,6 +6,7 @@ import json
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,6 +24,8 @@ TEXTS += ["a+b*~%7E", "\\N", '""']
 JSON_VALUES = [1, -5, 2**31, 2**63, 1.0, 2.5, 1e30, "3", "NaN", "text", True, None, [], [1], {}, {"id": 4}]
 BROKEN_JSON = ["", " ", "{", '{"a":1} x', '{"a":1}{"a":2}', "1,2", '{"a":1}]']
 BROKEN_JSON += ["[{}, 3]", "[null]", "[[]]", "null", '"{}"']
+SECURITIES = [(1, "000001", "sh", "stock", b"\xc6\xbd \0"), (2, "600000", "sz", None, b"\xc6")]
+SECURITIES += [(4, "159000", "sz", "etf", None), (5, "159001", "sz", "fund", b""), (6, "110000", "sh", "bond", b"")]
 
 
 def write_tables(folder: Path, like: str, seed: int = 7) -> str:
@@ -32,15 +35,15 @@ def write_tables(folder: Path, like: str, seed: int = 7) -> str:
     tables = {
         "tick_orders": orders,
         "tick_trades": trades,
-        "securities": [(1, "000001", "sh", "stock", b"\xc6\xbd \0"), (2, "600000", "sz", None, b"\xc6")],
-        "quote_snapshots": _quotes(draw),
+        "securities": SECURITIES,
+        "quote_snapshots": _quotes(draw) + _two_sided_quotes(),
         "factor_rows": _factors(draw),
-        "broker_messages": messages(draw),
+        "broker_messages": messages(draw) + _device_messages(),
         "consumer_commits": _commits(draw),
         "socket_chunks": chunks(draw),
         "tag_readings": readings(draw),
         "store_cells": _cells(draw),
-        "bucket_objects": _objects(draw),
+        "bucket_objects": _objects(draw) + _repairs(),
         "wave_samples": samples(draw),
     }
     for name, rows in tables.items():
@@ -178,6 +181,33 @@ def _quotes(draw: random.Random) -> list[tuple]:
     ]
 
 
+def _two_sided_quotes() -> list[tuple]:
+    """Quotes of the day before, just before, at and just after the first ticks, several to a time."""
+    opening = 739315 + 9.5 / 24
+    ladders = [([9, 8], [11]), ([12], [10]), ([0], [5]), ([7], [])]
+    cases = product([1, 2, 4, 5, 6], [-86_400, -1, 0, 1], ladders)
+    return [
+        (5000 + number, sym_id, opening + seconds / 86_400, "T", 1.0, 1.0, 1, 1, 0, 0, bids, [1], asks, [1])
+        for number, (sym_id, seconds, (bids, asks)) in enumerate(cases)
+        if sym_id != 2 or seconds != 0
+    ]
+
+
+def _device_messages() -> list[tuple]:
+    keys = ["dev-007", "dev-1\n", "dev-" + "1" * 19, "dev-٣", None]
+    texts = [None, "", "  a b  a\ta A", "é\u00a0é é"]
+    logs = [("plant//log", 0, n, key, TIMES[0], text, None) for n, (key, text) in enumerate(product(keys, texts))]
+    days = ";".join(f"3,2024.03.{day}T10:00:00.000,{day},,1" for day in ("09", "10", "10", "12"))
+    return [*logs, ("plant/b/csv", 0, 1, None, TIMES[0], days, None)] * 2
+
+
+def _repairs() -> list[tuple]:
+    common = {"status": "open", "device": {"id": 3}}
+    repairs = [("r1", "01", 1), ("r2", "01", 2), ("r2", "11", 4), ("r3", "12", None), ("r4", "13", 8)]
+    lines = [{"_id": name, "opened": f"2024.03.{day}T23:00:00.000", "cost": cost} for name, day, cost in repairs]
+    return [("docs/repairs/b.jsonl", TIMES[0], "\n".join(json.dumps(common | line) for line in lines).encode())]
+
+
 def _factors(draw: random.Random) -> list[tuple]:
     def number() -> float | None:
         return draw.choice([draw.random(), draw.random(), 0.5, None, math.nan, -math.inf])

@@ -11,6 +11,7 @@ from feedmill.jobs import payloads
 from feedmill.jobs.messages import protobuf_decode
 from feedmill.operators.decoders import CsvDecoder, JsonDecoder, NestedJsonDecoder
 from feedmill.operators.flatten import Flattening
+from feedmill.operators.parsers import FunctionDecoder
 from feedmill.operators.protobuf import ProtobufDecoder, descriptor_set, message_class
 from feedmill.operators.topics import topic_matches
 from feedmill.sinks.publish import CsvPublisher, encode
@@ -169,3 +170,14 @@ def test_protobuf_job_equals_decoding_one_by_one(spark, data_dir):
 def test_misplaced_wildcards_are_refused(spark, topic_filter):
     with pytest.raises(ValueError, match="wildcard"):
         topic_matches(F.col("topic"), topic_filter)
+
+
+@pytest.mark.parametrize(
+    ("parser", "expected"),
+    [(lambda payload: [{"n": int(payload)}], [(7,)]), (lambda payload, key: [(int(payload),), (len(key),)], [(3,), (7,)])],
+)
+def test_a_parser_gets_the_arguments_that_it_takes_and_fails_single_messages(spark, parser, expected):
+    messages = spark.sql("VALUES ('7', 'key'), ('x', 'key'), ('9999999999', 'key') AS messages(payload, msg_key)")
+    decoder = FunctionDecoder(parser, {"n": "INT"})
+    assert tuples(decoder.decode(messages)) == expected
+    assert decoder.failures(decoder.check(messages)).count() == 2

@@ -2,26 +2,36 @@
 
 import os
 import time
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from feedmill.jobs import payloads
+from feedmill.jobs import desk_functions, payloads
 from feedmill.jobs.feeds import SESSION_START
 from feedmill.jobs.learning import DEPLOYED_MODEL
 from feedmill.jobs.sql import statement
 from feedmill.operators.decoders import CsvDecoder
+from feedmill.operators.parsers import FunctionDecoder
+from feedmill.operators.ticks import ARRIVAL_ORDER, FEED_ORDER, LINE, TICK
+from feedmill.sinks.publish import encode
+from feedmill.sources.feed_schemas import CURRENT_VERSION, FEED_SCHEMAS
 from feedmill.sources.tables import read_table, stream_files, table_path
 from feedmill.streaming.books import DepthTracker, OrderTracker
 from feedmill.streaming.feeds import DailyIndexer, FeedMerger, FeedRouter, SequenceGuard, Subscription
-from feedmill.streaming.job import Horizon, JobBoard
+from feedmill.streaming.job import JobBoard
 from feedmill.streaming.messages import ConsumerGroup, DeadLetters, MessageIngest, SubscriptionStats
+from feedmill.streaming.publishing import StreamPublisher
+from feedmill.streaming.replay import replay_in_order
 from feedmill.streaming.scoring import ModelScorer
+from feedmill.streaming.sequential import SequentialRunner
+from feedmill.streaming.snapshots import SnapshotRouter
 from feedmill.streaming.sockets import SocketRecords
-from feedmill.streaming.tables import WARM_UP, BatchTable, HistoryTable, KeyedTable
+from feedmill.streaming.tables import BatchTable, KeyedTable
 from feedmill.streaming.tags import TagRouter, TagUpsert
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -84,19 +94,54 @@ def arrivals(spark, hostile_dir, tmp_path, monkeypatch):
 
 def test_ingest(arrivals):
     log = arrivals.stream("broker_messages")
-    job = arrivals.run_with_a_crash(lambda: MessageIngest(log, arrivals.folder, "plant/+/csv", CSV_DECODER))
+    job = arrivals.run_with_a_crash(lambda: MessageIngest(log, arrivals.folder, "plant/+/csv", CSV_DECODER), 2)
     assert_same_rows(job.rows.read(), arrivals.expected("stream_sensor_csv_ingest"))
     assert job.failed_count() == arrivals.expected("stream_dead_letters", "FROM ({}) WHERE topic LIKE '%csv'").num_rows
 
 
-def test_a_flood_of_one_message_is_thinned_before_the_shuffle(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("topics", "name"),
+    [(payloads.SENSOR_JSON_TOPICS, "stream_sensor_json_ingest"), (payloads.BOND_DEPTH_TOPIC, "stream_nested_decode")],
+)
+def test_json_ingest(arrivals, topics, name):
+    log, decoder = arrivals.stream("broker_messages"), payloads.TEXT_DECODERS[topics]
+    job = arrivals.run_with_a_crash(lambda: MessageIngest(log, arrivals.folder, topics, decoder), writes_before_crash=2)
+    expected = arrivals.expected(name, "SELECT COLUMNS(lambda name: name <> 'direction') FROM ({})")
+    assert_same_rows(job.rows.read().select(*expected.column_names), expected)
+
+
+def test_a_parser_that_sees_key_and_topic(arrivals):
+    log, decoder = arrivals.stream("broker_messages"), FunctionDecoder(payloads.index_log_words, payloads.LOG_WORDS)
+    job = arrivals.run_with_a_crash(lambda: MessageIngest(log, arrivals.folder, "plant/+/log", decoder), 2)
+    assert_same_rows(job.rows.read(), arrivals.expected("stream_keyed_parse"))
+    assert job.failed_count() > 0 and "has no text" in job.last_error()
+
+
+def test_raw_messages_reach_a_handler_however_old_their_file_is(arrivals, hostile_dir, tmp_path):
+    seen, log = [], arrivals.stream("broker_messages")
+    job = MessageIngest(log, arrivals.folder, "#", handler=lambda rows, _: seen.extend(tuples(rows.select(log.columns))))
+    arrivals.deliver(0)
+    job.run()
+    arrivals.deliver(1, 2)
+    os.utime(tmp_path / "broker_messages" / "1.parquet", (time.time() - 30 * 86_400,) * 2)
+    job.run()
+    assert_same_rows(seen, run_sql("SELECT DISTINCT * FROM broker_messages", hostile_dir))
+
+
+def test_a_flood_of_one_message_is_thinned_before_the_shuffle_and_without_python(spark, tmp_path, capsys):
     message = ["'t' topic", "0L msg_partition", "greatest(id, 49998) msg_offset", "timestamp_ntz'2024' sent_at"]
     spark.range(0, 50_000, 1, 1).selectExpr(*message, "'7' payload").write.parquet(f"{tmp_path}/log")
-    job = MessageIngest(stream_files(spark, f"{tmp_path}/log"), f"{tmp_path}/job", "t", CsvDecoder({"n": "INT"}))
-    query = job.start()
-    query.awaitTermination()
-    assert job.rows.read().count() == 2
-    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    counts = []
+
+    def handler(rows, _):
+        rows.explain()
+        counts.append(rows.count())
+
+    log = stream_files(spark, f"{tmp_path}/log")
+    MessageIngest(log, f"{tmp_path}/job", "t", CsvDecoder({"n": "INT"}), handler=handler).run()
+    plan = capsys.readouterr().out
+    assert counts == [2] and "HashAggregate" in plan.rpartition("Exchange")[2]
+    assert "Arrow" not in plan and "Python" not in plan
 
 
 def test_a_handler_sees_a_failed_batch_again_under_the_same_id(arrivals):
@@ -115,13 +160,18 @@ def test_a_handler_sees_a_failed_batch_again_under_the_same_id(arrivals):
     assert_same_rows(sum(dict(seen).values(), []), arrivals.expected("stream_sensor_csv_ingest"))
 
 
-@pytest.mark.parametrize("horizon", [None, Horizon("sent_at", "30 days")])
-def test_dead_letters(arrivals, horizon):
+def test_dead_letters(arrivals):
     log = arrivals.stream("broker_messages").drop("payload_bin")
-    job = arrivals.run_with_a_crash(lambda: DeadLetters(log, arrivals.folder, payloads.TEXT_DECODERS, horizon))
+    job = arrivals.run_with_a_crash(lambda: DeadLetters(log, arrivals.folder, payloads.TEXT_DECODERS))
     assert_same_rows(job.letters.read(), arrivals.expected("stream_dead_letters"))
 
 
+def test_statistics_count_a_repeated_batch_once(arrivals):
+    log = arrivals.stream("broker_messages")
+    job = arrivals.run_with_a_crash(lambda: SubscriptionStats(log, arrivals.folder, payloads.TEXT_DECODERS), 2)
+    assert_same_rows(job.status.read(), arrivals.expected("stream_subscription_stats"))
+
+
 def test_statistics_can_be_read_while_the_job_is_listed_stopped_and_resumed(spark, arrivals):
     job = SubscriptionStats(arrivals.stream("broker_messages"), arrivals.folder, payloads.TEXT_DECODERS)
     board = JobBoard(spark)
@@ -141,8 +191,10 @@ def test_statistics_can_be_read_while_the_job_is_listed_stopped_and_resumed(spar
 
 def test_socket_records(arrivals):
     chunks = arrivals.stream("socket_chunks")
-    job = arrivals.run_with_a_crash(lambda: SocketRecords(chunks, arrivals.folder))
+    job = arrivals.run_with_a_crash(lambda: SocketRecords(chunks, arrivals.folder), writes_before_crash=2)
     assert_same_rows(job.records.read(), arrivals.expected("stream_socket_records"))
+    waiting = tuples(job.parked.read(before=PARTS).where("opens is null").select("link_id", "chunk_no"))
+    assert 0 < len(waiting) == len(set(waiting))
 
 
 def test_tag_routing(spark, hostile_dir, arrivals):
@@ -202,6 +254,65 @@ def test_daily_index(arrivals):
     assert_same_rows(job.numbered.read().select(*expected.column_names), expected)
 
 
+def test_a_stored_table_is_replayed_in_order_and_in_bounded_batches(spark, hostile_dir, arrivals):
+    trades = read_table(spark, hostile_dir, "tick_trades").select(*TICK, "received_at")
+    rows_per_file = trades.count() // (2 * spark.sparkContext.defaultParallelism) + 1
+    make_job = partial(DailyIndexer, folder=arrivals.folder, start=SESSION_START)
+    job = replay_in_order(trades, ARRIVAL_ORDER, make_job, rows_per_file)
+    assert job.numbered.batches() == [0, 1]
+    assert_same_rows(job.numbered.read(), arrivals.expected("stream_daily_index"))
+
+
+def test_snapshot_routing(spark, hostile_dir, arrivals):
+    route = partial(SnapshotRouter, arrivals.stream("quote_snapshots"), read_table(spark, hostile_dir, "securities"))
+    wanted = [Subscription("snapshot", "sh"), Subscription("fund_snapshot", "sz", ["159000"])]
+    job = arrivals.run_with_a_crash(lambda: route(arrivals.folder, wanted))
+    for (data_type, _), table in job.tables.items():
+        expected = arrivals.expected("stream_snapshot_subscribe", f"FROM ({{}}) WHERE data_type = '{data_type}'")
+        assert_same_rows(table.read(), expected)
+        assert expected.num_rows > 0
+    with pytest.raises(TypeError, match="expects"):
+        route(arrivals.folder, [Subscription("snapshot", "sh", transform=lambda rows: rows.drop("phase"))])
+    for unknown in (Subscription("order", "sh"), Subscription("snapshot", "hk")):
+        with pytest.raises(ValueError, match="unknown"):
+            route(arrivals.folder, [unknown])
+
+
+def test_publishing_gives_each_trade_one_offset_without_holes(arrivals):
+    schema = FEED_SCHEMAS["trade"][CURRENT_VERSION]
+    members = ["trade_date", "seq", "price", "quantity", "buy_order_id", "sell_order_id"]
+    publisher = partial(
+        StreamPublisher,
+        folder=arrivals.folder,
+        schema=schema,
+        line=LINE,
+        topic=F.concat(F.lit("trades/"), "market_code"),
+        partition=F.col("channel"),
+        key=F.col("symbol"),
+        formatter=lambda values: encode("json", {name: values[name] for name in members}),
+    )
+    trades = arrivals.stream("tick_trades")
+    log = arrivals.run_with_a_crash(lambda: publisher(trades.select(*schema)), writes_before_crash=2).log.read()
+    expected = arrivals.expected("shared/trade_messages")
+    assert_same_rows(log.select(*expected.column_names), expected)
+    in_sent_order = F.sort_array(F.collect_list(F.struct("sent_at", "msg_offset")))["msg_offset"]
+    for *_, offsets in log.groupBy("topic", "msg_partition").agg(in_sent_order).collect():
+        assert offsets == list(range(len(offsets)))
+    with pytest.raises(TypeError, match="publisher"):
+        publisher(trades)
+
+
+def test_a_sequential_function_corrects_the_rows_after_late_trades(arrivals):
+    trades = arrivals.stream("tick_trades", sort_by=["seq"]).where("symbol is not null")
+    output = StructField("running", StructType.fromDDL("trade_no bigint, average_price double"))
+    call = desk_functions.numbered_average, ["price"], output
+    runner = partial(SequentialRunner, trades, arrivals.folder, *call, keys=["trade_date", "symbol"], order=FEED_ORDER)
+    job = arrivals.run_with_a_crash(runner, writes_before_crash=3)
+    expected = arrivals.expected("stream_sequential_function")
+    assert_same_rows(job.results.read().select("*", "running.*").select(*expected.column_names), expected)
+    assert sum(job.results.changed_by(batch_id).count() for batch_id in range(PARTS)) > expected.num_rows
+
+
 def test_order_status(arrivals):
     job = arrivals.run_with_a_crash(lambda: OrderTracker(*arrivals.feeds(), arrivals.folder))
     assert_same_rows(job.status.read(), arrivals.expected("stream_order_status"))
@@ -235,21 +346,3 @@ def test_a_consumer_delivers_nothing_twice_even_if_its_commit_is_lost(spark, hos
     assert group.resume(log, commits).count() > 0
     assert group.resume(log, commits).isEmpty()
     assert_same_rows(group.delivered.read(), run_sql(statement("consumer_resume"), hostile_dir))
-
-
-def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
-    table, state, states = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2), {}, []
-    for batch_id, changes in enumerate([{1: 1, 2: 2}, {1: 0}, {3: 3}, {1: 4, 2: 0}, {3: 5}]):
-        table.upsert(spark.createDataFrame(changes.items(), "key int, n int"), batch_id, removed=F.col("n") == 0)
-        state = {key: n for key, n in (state | changes).items() if n}
-        states.append(sorted(state.items()))
-    assert [tuples(table.read(before=batch_id + 1)) for batch_id in range(5)] == states
-
-
-def test_a_history_is_read_whole_from_a_few_merged_folders(spark, tmp_path):
-    history, batch_ids = HistoryTable(BatchTable(spark, f"{tmp_path}/history"), fan_in=2), range(WARM_UP, 6)
-    for batch_id in [*batch_ids, 3]:
-        history.append_batch(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-    for before in range(WARM_UP, 7):
-        assert sorted(tuples(history.read(before))) == [(batch_id,) for batch_id in batch_ids if batch_id < before]
-    assert len({Path(file).parent for file in history.read(before=6).inputFiles()}) == 3
