@@ -12,6 +12,7 @@ from feedmill.functions.temporal import from_micros
 from feedmill.plans.storage import new_folder
 from feedmill.signals import fourier, matched_filter, wavelets
 from feedmill.signals.band_power import mean_band_power
+from feedmill.signals.moveout import stack_network
 from feedmill.signals.waveforms import Waveforms
 from feedmill.sinks.partitioned import Table
 from feedmill.sinks.seismic import records_by_run, save_records
@@ -115,6 +116,12 @@ def matched_filter_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return _template_scores(spark, data_dir).withColumnRenamed("template", "period")
 
 
+def matched_filter_moveout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each stored event matches its whole network at every origin time, given each channel's delay."""
+    waveforms = Waveforms(read_table(spark, data_dir, "network_samples"), SAMPLE_RATE_HZ)
+    return stack_network(waveforms, read_table(spark, data_dir, "template_traces"))
+
+
 def seismic_event_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue of events: template matches of at least 0.7 that are the best within 310 ms."""
     events = matched_filter.pick_peaks(_template_scores(spark, data_dir), threshold=0.7, separation_us=310_000)

@@ -37,19 +37,16 @@ def stack_correlations(
     shapes -= shapes.mean(axis=1, keepdims=True)
     shapes /= np.linalg.norm(shapes, axis=1, keepdims=True)
     labels, step = np.array(list(templates), dtype=np.int32), waveforms.step
-    reach = (shapes.shape[1] - 1) * step
-    bits = max(waveforms.block_span_bits, reach.bit_length())
+    margined, bits = pieces_with_margin(waveforms, shapes.shape[1])
 
     def stack(group: pa.Table) -> pa.Table:
         pieces = sorted_batch(group, ["sid", "start"])
         piece, place = list_places(pieces["values"])
         times, weights = pieces["start"].to_numpy()[piece] + place * step, pieces["weight"].to_numpy()[piece]
         channel, values = group_starts(pieces, ["sid"]).cumsum()[piece], pieces["values"].flatten().to_numpy()
-        runs = np.cumsum(np.r_[False, (np.diff(times) != step) | (np.diff(channel) != 0)])
-        run_at_end = runs[shapes.shape[1] - 1 :]
-        starts = np.flatnonzero(run_at_end == runs[: len(run_at_end)])
+        starts = window_starts((np.diff(times) != step) | (np.diff(channel) != 0), shapes.shape[1])
         starts = starts[times[starts] >> bits == group["block"][0].as_py()]
-        scores = _correlations(values.astype(np.float64), starts, shapes)
+        scores = correlations(values.astype(np.float64), starts, shapes)
         moments, moment_of = np.unique(times[starts], return_inverse=True)
         total_weight = np.bincount(moment_of, weights[starts])
         return pa.table(
@@ -62,20 +59,26 @@ def stack_correlations(
             }
         )
 
-    # A piece that starts within reach of the block before also sends that block its first samples.
-    own, values = F.col("block"), F.col("values")
-    target = F.explode(F.sequence(F.shiftright(F.col("start") - reach, bits), own))
-    sent = F.when(F.col("target") == own, values).otherwise(F.slice(values, 1, shapes.shape[1]))
     return (
-        waveforms.pieces(bits)
-        .withColumn("target", target)
-        .withColumns({"station": station, "weight": weight.cast("double"), "block": F.col("target"), "values": sent})
+        margined.withColumns({"station": station, "weight": weight.cast("double")})
         .select("block", "station", "sid", "weight", "start", "values")
         .groupBy("block", "station")
         .applyInArrow(stack, "station string, template int, ts timestamp_ntz, channel_count int, score double")
     )
 
 
+def pieces_with_margin(waveforms: Waveforms, length: int) -> tuple[DataFrame, int]:
+    """Pieces by ``block`` that hold every window of ``length`` samples which starts there, and the blocks' bits."""
+    reach = (length - 1) * waveforms.step
+    bits = max(waveforms.block_span_bits, reach.bit_length())
+    # A piece that starts within reach of the block before also sends that block its first samples.
+    own, values = F.col("block"), F.col("values")
+    target = F.explode(F.sequence(F.shiftright(F.col("start") - reach, bits), own))
+    sent = F.when(F.col("target") == own, values).otherwise(F.slice(values, 1, length))
+    pieces = waveforms.pieces(bits).withColumn("target", target)
+    return pieces.select("sid", F.col("target").alias("block"), "start", sent.alias("values")), bits
+
+
 def pick_peaks(scores: DataFrame, threshold: float, separation_us: int, decimals: int = 6) -> DataFrame:
     """The scores of at least ``threshold`` that no score of their station beats within ``separation_us``.
 
@@ -98,8 +101,18 @@ def pick_peaks(scores: DataFrame, threshold: float, separation_us: int, decimals
     )
 
 
-def _correlations(values: np.ndarray, starts: np.ndarray, shapes: np.ndarray) -> np.ndarray:
-    """Centring each window, rather than using running sums, keeps a weak signal exact on a large offset."""
+def window_starts(breaks: np.ndarray, length: int) -> np.ndarray:
+    """Where so many samples in a row begin, given whether a run breaks between each sample and the next."""
+    runs = np.cumsum(np.r_[False, breaks])
+    run_at_end = runs[length - 1 :]
+    return np.flatnonzero(run_at_end == runs[: len(run_at_end)])
+
+
+def correlations(values: np.ndarray, starts: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    """Each of the centred unit ``shapes`` against the windows at ``starts``.
+
+    Centring each window, rather than using running sums, keeps a weak signal exact on a large offset.
+    """
     scores = np.zeros((len(shapes), len(starts)))
     stride = max(_CELLS_PER_PRODUCT // shapes.shape[1], 1)
     for first in range(0, len(starts), stride):

@@ -8,8 +8,9 @@ so aligned slabs of a long series take their first steps alone, and only their a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.temporal import quotient
+from feedmill.plans.arrow_groups import list_places, run_places
 from feedmill.plans.blocks import block_bits
 from feedmill.plans.storage import materialize
 from feedmill.signals.series import Series, map_arrays, task_bits
@@ -55,22 +57,32 @@ def reconstruct(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
         (F.col("band") == "detail").alias("flips"),
     )
 
-    def add_up(group: pa.Table) -> pa.Table:
-        start = group["slab"][0].as_py() * width
-        position = np.arange(start, min(start + width, group["length"][0].as_py()))
-        firsts, spans, early, flips = (group[name].to_numpy() for name in ("first", "span", "early", "flips"))
-        value = np.zeros(len(position))
+    def add_up(slabs: pa.RecordBatch) -> pa.RecordBatch:
+        starts = slabs["slab"].to_numpy() * width
+        sizes = np.minimum(slabs["length"].to_numpy() - starts, width)
+        owner, _ = list_places(slabs["terms"])
+        firsts, spans, early, flips = (field.to_numpy(False) for field in slabs["terms"].flatten().flatten())
+        lows = np.maximum(firsts, starts[owner])
+        counts = np.minimum(firsts + spans, (starts + sizes)[owner]) - lows
+        shifts, value = sizes.cumsum() - sizes - starts, np.zeros(sizes.sum())
         for span_length in np.unique(spans):
-            here = spans == span_length
-            halves = np.zeros((len(position) // span_length + 1, 2))
-            late = np.where(flips[here], -early[here], early[here])
-            np.add.at(halves, firsts[here] // span_length - start // span_length, np.column_stack([early[here], late]))
-            value += halves.ravel()[position // (span_length // 2) - start // span_length * 2]
-        series = {name: pa.repeat(group[name][0], len(position)) for name in keys}
-        return pa.table({**series, "position": position, "value": value})
-
+            term, place = run_places(counts * (spans == span_length))
+            position = lows[term] + place
+            is_late = flips[term] & (position - firsts[term] >= span_length // 2)
+            value += np.bincount(position + shifts[owner[term]], np.where(is_late, -1, 1) * early[term], len(value))
+        slab, place = run_places(sizes)
+        points = slabs.select(list(keys)).take(slab).append_column("position", starts[slab] + place)
+        return points.append_column("value", value)
+
+    def add_up_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Short series go through NumPy together, about a slab's worth of values at a time."""
+        for batch in filter(len, batches):
+            _, cuts = np.unique(np.minimum(batch["length"].to_numpy(), width).cumsum() // width, return_index=True)
+            yield from (add_up(batch[start:stop]) for start, stop in pairwise([*cuts, len(batch)]))
+
+    terms = F.collect_list(F.struct("first", "span", "early", "flips")).alias("terms")
     schema = f"{bands.select(*keys).schema.toDDL()}, position bigint, value double"
-    return spread.groupBy(*keys, "slab").applyInArrow(add_up, schema)
+    return spread.groupBy(*keys, "length", "slab").agg(terms).mapInArrow(add_up_all, schema)
 
 
 def denoise(series: Series, threshold: float) -> DataFrame:

@@ -62,14 +62,16 @@ def test_chirp_phase_stays_exact_for_a_trillion_samples():
     assert np.allclose(_chirp(np.array(positions), length, -1), exact, rtol=0, atol=1e-12)
 
 
-def test_baseline_is_the_mean_of_each_full_stretch_of_64(spark, data_dir):
-    means = run_sql(
-        f"""SELECT sid, ts, avg(x) OVER w FROM ({statement("shared/run_samples")})
-            WINDOW w AS (PARTITION BY sid, run_start, n // 64) QUALIFY count(*) OVER w = 64""",
-        data_dir,
-    )
-    baseline = {(sid, ts): value for sid, ts, value in tuples(wavelet_baseline(spark, data_dir))}
-    assert_same_rows([(sid, ts, baseline[sid, ts]) for sid, ts, _ in tuples(means)], means)
+def test_baseline_is_the_mean_of_each_stretch_of_64(spark, data_dir):
+    """A run's last stretch may be shorter, and each step then repeats the last value to make a pair."""
+    samples = statement("shared/run_samples")
+    stretches = f"SELECT sid, list(ts ORDER BY n), list(x ORDER BY n) FROM ({samples}) GROUP BY sid, run_start, n // 64"
+    expected = []
+    for sid, times, values in tuples(run_sql(stretches, data_dir)):
+        while len(values) > 1:
+            values = np.pad(values, (0, len(values) % 2), "edge").reshape(-1, 2).mean(axis=1)
+        expected += [(sid, ts, float(values[0])) for ts in times]
+    assert_same_rows(wavelet_baseline(spark, data_dir), expected)
 
 
 def test_peaks_compete_across_block_edges_and_even_when_beaten(spark):
