@@ -6,7 +6,8 @@ from itertools import pairwise
 
 import numpy as np
 
-from feedmill.llm.texts import offsets_of, places_in_runs
+from feedmill.llm.texts import offsets_of
+from feedmill.plans.arrow_groups import run_places
 
 
 class Lattice:
@@ -18,7 +19,7 @@ class Lattice:
     """
 
     def __init__(self, potentials: np.ndarray, lengths: np.ndarray, transitions: np.ndarray):
-        sequence, position = places_in_runs(lengths)
+        sequence, position = run_places(lengths)
         starts = offsets_of(np.bincount(position))
         self._slots = starts[position] + np.argsort(np.argsort(-lengths))[sequence]
         self._follows = position > 0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -33,11 +32,6 @@ def content_hash(content: Column) -> Column:
     return F.coalesce(F.unhex(F.md5(content)), F.lit(b""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if the body uses it inside a loop over an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def constant(value: list | dict, data_type: str) -> Column:
     """Nested lists and dicts as one literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -11,7 +11,8 @@ from collections.abc import Mapping
 
 import numpy as np
 
-from feedmill.llm.texts import mix, offsets_of, places_in_runs
+from feedmill.llm.texts import mix, offsets_of
+from feedmill.plans.arrow_groups import run_places
 
 _ENTRIES_PER_WORD = 4
 _BITS_PER_ENTRY = 5
@@ -26,7 +27,7 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def build_shard(names: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits of one shard, from distinct 32-bit names with positive counts."""
-    entry, level = places_in_runs(np.frexp(counts)[1])
+    entry, level = run_places(np.frexp(counts)[1])
     words = np.zeros(len(entry) // _ENTRIES_PER_WORD + 1, "<u8")
     np.bitwise_or.at(words, *_locate(names[entry].astype(np.uint64), level.astype(np.uint64), len(words)))
     return words.tobytes()

@@ -49,7 +49,8 @@ class JaccardJoin:
         texts = materialize(texts, "texts")
         per_id = texts.groupBy("first_id").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
         is_ambiguous = F.col("first_id").isNotNull() & (F.col("texts") > 1)
-        n_texts, text_bytes, self._ambiguous_ids = per_id.agg(F.sum("texts"), F.sum("bytes"), F.max(is_ambiguous)).first()
+        totals = per_id.agg(F.sum("texts"), F.sum("bytes"), F.max(is_ambiguous))
+        n_texts, text_bytes, self._ambiguous_ids = totals.first()
         self._texts = texts.withColumn("node", self._node("first_id"))
         corpus = CorpusSize(n_texts or 0, text_bytes or 0)
         self._sets = materialize(ordered_sets(self._distinct_texts(), corpus, words, self._threshold), "shingle-sets")
@@ -63,6 +64,15 @@ class JaccardJoin:
         postings = self._postings().withColumn("component", F.col("node"))
         return self._similar(self._across_components(postings, _cells(postings)))
 
+    def link_counts(self) -> DataFrame:
+        """Report ``doc_id`` and ``n_links``, the number of other rows that a row links with, its copies included."""
+        texts = self._texts.join(self._sets, "node", "left_semi").select("digest", "node", "rows")
+        ends = self.pairs().select(F.stack(F.lit(2), "left", "right", "right", "left").alias("other", "node"))
+        partners = ends.join(texts, "node").groupBy(F.col("other").alias("node")).agg(F.sum("rows").alias("partners"))
+        counted = materialize(texts.join(partners, "node", "left"), "link-counts")
+        n_links = F.coalesce(F.col("rows") - 1, F.lit(0)) + F.coalesce("partners", F.lit(0))
+        return join_groups(self._rows, counted, "digest", "rows").select("doc_id", n_links.alias("n_links"))
+
     def components(self) -> DataFrame:
         """Report ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to, if there is any.
 
@@ -150,8 +160,9 @@ class JaccardJoin:
         keys, sizes = ["rank", "left_component", "right_component"], ("left_members", "right_members")
         meetings = tiled_join(*sides, shared[:1], shared[1:], differ & self._may_link()).select(*keys, *sizes)
         meetings = materialize(meetings, "cell-pairs")
-        sides = [meetings.join(_side(postings, side, "rank"), ["rank", f"{side}_component"]) for side in ("left", "right")]
-        return tiled_join(*sides, keys, sizes, self._may_link())
+        left = meetings.join(_side(postings, "left", "rank"), ["rank", "left_component"])
+        right = meetings.join(_side(postings, "right", "rank"), ["rank", "right_component"])
+        return tiled_join(left, right, keys, sizes, self._may_link())
 
     def _similar(self, meetings: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it, and keep the pairs that reach the threshold."""

@@ -26,12 +26,12 @@ from feedmill.llm.texts import (
     hash_strings,
     mix,
     offsets_of,
-    places_in_runs,
     run_starts,
     split_words,
     text_function,
 )
 from feedmill.llm.training import Weights, minimize, sample_per_label
+from feedmill.plans.arrow_groups import run_places
 
 UNDETERMINED = "und"
 
@@ -67,7 +67,7 @@ class LanguageTagger:
     def segment(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of its runs of words whose likeliest language is the same."""
         words = _spell(texts)
-        text, place = places_in_runs(words.lengths)
+        text, place = run_places(words.lengths)
         labels = np.column_stack([np.zeros(len(text)), self._marginals(words)]).round(9).argmax(axis=1)
         starts = run_starts(text, labels)
         languages = pa.array([UNDETERMINED, *self.languages]).take(labels[starts])
@@ -163,7 +163,7 @@ def _features(spellings: pa.Array, lexicon: pd.Series) -> Iterator[tuple[np.ndar
     marked = "".join(f"<{spelling}>" for spelling in spellings.to_numpy(zero_copy_only=False))
     grams = characters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
     lengths = pc.utf8_length(spellings).to_numpy() + 2
-    word, place = places_in_runs(lengths)
+    word, place = run_places(lengths)
     room = np.where(lengths > 2, lengths, 0)[word] - place
     letters = np.flatnonzero((place > 0) & (room > 1))
     yield word[letters], numbered(characters[letters])
@@ -205,7 +205,7 @@ def _splice(words: Words, labels: np.ndarray) -> tuple[Words, np.ndarray]:
 def _train(weights: Weights, features: Features, words: Words, labels: np.ndarray) -> None:
     """Maximise the likelihood of the labels. Its gradient is the expected counts less the observed ones."""
     observed = np.eye(len(weights["transitions"]))[labels]
-    later = np.flatnonzero(places_in_runs(words.lengths)[1])
+    later = np.flatnonzero(run_places(words.lengths)[1])
     observed_transitions = observed[later - 1].T.dot(observed[later])
 
     def gradient(weights: Weights) -> Weights:

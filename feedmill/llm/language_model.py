@@ -31,10 +31,10 @@ from feedmill.llm.texts import (
     map_texts,
     mix,
     offsets_of,
-    places_in_runs,
     run_starts,
     split_words,
 )
+from feedmill.plans.arrow_groups import run_places
 from feedmill.plans.storage import materialize
 from feedmill.session import block_rows
 
@@ -166,7 +166,7 @@ def _count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _ngrams(tokens: Words, word_keys: np.ndarray, smoothing: Smoothing) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """From order 2 on: the key of the n-gram that ends at each token, and whether it fits into that token's text."""
     keys = token_keys = word_keys[tokens.codes]
-    _, place = places_in_runs(tokens.lengths)
+    _, place = run_places(tokens.lengths)
     for order in range(2, smoothing.order + 1):
         # Every text ends in the end token, so rolling puts one before every text.
         keys = mix(extend(np.roll(keys, 1), token_keys))
@@ -225,7 +225,7 @@ def _score_at_shards(
     smoothing, n_shards = model.smoothing, model.n_shards
 
     def as_one_row(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"docs": cut_lists(batch.to_struct_array(), np.array([0, len(batch)]))})
+        return pa.record_batch({"docs": _one_list(batch.to_struct_array())})
 
     def ask(row: pa.StructScalar) -> pa.RecordBatch:
         tokens = _tokenize(row["docs"].values.field("text"))
@@ -267,5 +267,8 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         keys = row["keys"].values
         levels = held.get(row["shard"], empty).levels(keys.to_numpy().view(np.uint64)).view(np.int8)
-        ends = np.array([0, len(keys)])
-        yield pa.record_batch({"batch": [row["batch"]], "keys": cut_lists(keys, ends), "levels": cut_lists(levels, ends)})
+        yield pa.record_batch({"batch": [row["batch"]], "keys": _one_list(keys), "levels": _one_list(levels)})
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return cut_lists(values, np.array([0, len(values)]))

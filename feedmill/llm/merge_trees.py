@@ -14,7 +14,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from feedmill.llm.texts import bytes_of, cut_lists, offsets_of, places_in_runs
+from feedmill.llm.texts import bytes_of, cut_lists, offsets_of
+from feedmill.plans.arrow_groups import run_places
 
 # Stands for a missing token, and for the rank of a pair that does not merge.
 NONE = (1 << 30) - 1
@@ -66,7 +67,7 @@ def merge_pieces(pieces: pa.Array, pairs: PairRanks) -> pa.Array:
     for width in np.unique(widths).tolist():
         alike, at_once = np.flatnonzero(widths == width), max(_LEAVES_AT_ONCE // width, 1)
         for chosen in np.split(alike, range(at_once, len(alike), at_once)):
-            piece, place = places_in_runs(lengths[chosen])
+            piece, place = run_places(lengths[chosen])
             source, leaf = offsets[chosen][piece] + place, piece * width + place + 1
             tokens = np.full(len(chosen) * width, NONE)
             tokens[leaf] = ids[source]

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from feedmill.llm.columns import whole_text
 from feedmill.llm.sharing import share
 from feedmill.llm.spans import SPAN_BATCH_BYTES
-from feedmill.llm.texts import cut_bytes, map_texts, offsets_of, places_in_runs
+from feedmill.llm.texts import cut_bytes, map_texts, offsets_of
 from feedmill.llm.tokenizer import FileTokenizer
-from feedmill.plans.arrow_groups import bundled
+from feedmill.plans.arrow_groups import bundled, run_places
 
 POOL_BYTES = 16 << 20
 
@@ -126,7 +126,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
 def _cut_pieces(doc_ids: pa.Array, encoded: pa.Array, capacity: int, end_id: int) -> pa.RecordBatch:
     text_tokens = encoded.value_lengths().to_numpy().astype(np.int64)
     ids = np.insert(encoded.flatten().to_numpy().astype(_ID), text_tokens.cumsum(), end_id)
-    doc, number = places_in_runs(text_tokens // capacity + 1)
+    doc, number = run_places(text_tokens // capacity + 1)
     start, doc_tokens = number * capacity, text_tokens[doc] + 1
     length = np.minimum(doc_tokens - start, capacity)
     piece_ids = cut_bytes(ids.view(np.uint8), offsets_of(length) * _ID.itemsize)

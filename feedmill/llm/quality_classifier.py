@@ -23,23 +23,24 @@ from feedmill.llm.texts import (
     hash_strings,
     map_texts,
     offsets_of,
-    places_in_runs,
     run_starts,
     split_words,
     text_function,
 )
 from feedmill.llm.training import Weights, minimize, sample_per_label
+from feedmill.plans.arrow_groups import run_places
 
 PASSAGE_WORDS = 64
 
-# Bytes of letters other than A to Z, of capitals, digits and sentence punctuation. All other bytes are symbols.
+# The kinds of bytes: lower-case and non-ASCII letters, capitals, digits, sentence punctuation, and all other symbols.
 _BYTE_KINDS = [
     string.ascii_lowercase.encode() + bytes(range(128, 256)),
     string.ascii_uppercase.encode(),
     string.digits.encode(),
     b".,;:?'\"()-",
+    bytes(range(256)),
 ]
-_KIND_OF_BYTE = np.select([np.isin(np.arange(256), list(kind)) for kind in _BYTE_KINDS], range(len(_BYTE_KINDS)), len(_BYTE_KINDS))
+_KIND_OF_BYTE = np.argmax([[byte in kind for kind in _BYTE_KINDS] for byte in range(256)], axis=1)
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 20
 _WORD_BINS = 128
 _LEAST_SPREAD = 0.1
@@ -56,7 +57,7 @@ class Passages(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The network and the standardisation of its inputs. Without a network, every text with a word gets ``constant``."""
+    """The network and the standardisation of its inputs. Without one, every text with a word gets ``constant``."""
 
     weights: Weights | None = None
     center: np.ndarray | None = None
@@ -71,7 +72,7 @@ class QualityModel:
 
     def attend(self, texts: pa.Array) -> pa.Array:
         passages = encode_passages(texts)
-        text, _ = places_in_runs(passages.per_text)
+        text, _ = run_places(passages.per_text)
         attention = self._run(passages).attention if self.weights else 1 / passages.per_text[text]
         words_before, offsets = offsets_of(passages.n_words), offsets_of(passages.per_text)
         first_word = words_before[:-1] - words_before[offsets[text]]
@@ -101,7 +102,7 @@ def fit_quality_model(
     def bags_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         features, _, per_text = encode_passages(batch["text"])
         sizes = np.minimum(per_text, passages_per_doc)
-        text, place = places_in_runs(sizes)
+        text, place = run_places(sizes)
         chosen = features[offsets_of(per_text)[text] + place * per_text[text] // sizes[text]]
         flat = cut_lists(chosen.ravel(), offsets_of(sizes) * features.shape[1])
         return batch.drop_columns("text").append_column("size", sizes).append_column("features", flat).filter(sizes > 0)
@@ -129,7 +130,8 @@ def keep_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -
 
 def passage_attention(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Why a text got its score: a row per passage with ``first_word``, ``n_words`` and its share of ``attention``."""
-    shared, passages = share(docs.sparkSession, model), "array<struct<first_word: long, n_words: long, attention: double>>"
+    shared = share(docs.sparkSession, model)
+    passages = "array<struct<first_word: long, n_words: long, attention: double>>"
     attend = text_function(lambda texts: shared.value.attend(texts), passages)
     return docs.select("doc_id", F.inline(attend(F.col("text"))))
 
@@ -138,7 +140,7 @@ def encode_passages(texts: pa.Array) -> Passages:
     """Cut each text into the fewest passages of at most ``PASSAGE_WORDS`` words, all about equally long."""
     words = split_words(texts)
     per_text = -(-words.lengths // PASSAGE_WORDS)
-    text, number = places_in_runs(per_text)
+    text, number = run_places(per_text)
     starts = words.offsets[text] + number * words.lengths[text] // per_text[text]
     n_words = np.diff(starts, append=len(words.codes))
     passage, codes = np.arange(len(starts)).repeat(n_words), words.codes.astype(np.int64)
@@ -151,7 +153,7 @@ def encode_passages(texts: pa.Array) -> Passages:
         return n_words - np.bincount(passage[run_starts(ordered)])
 
     data, offsets = bytes_of(words.vocabulary)
-    sizes, n_distinct, n_kinds = np.diff(offsets), len(words.vocabulary), len(_BYTE_KINDS) + 1
+    sizes, n_distinct, n_kinds = np.diff(offsets), len(words.vocabulary), len(_BYTE_KINDS)
     cells = _KIND_OF_BYTE[data] * n_distinct + np.arange(n_distinct).repeat(sizes)
     kinds = np.bincount(cells, minlength=n_kinds * n_distinct).reshape(n_kinds, n_distinct)
     n_bytes, previous = total(sizes), np.roll(codes, 1)
@@ -184,7 +186,7 @@ def _train(bags: pa.Table, totals: dict[int, int]) -> QualityModel:
 
     def gradient(weights: Weights) -> Weights:
         drawn = random.choice(len(labels), _BAGS_PER_STEP, p=chances / chances.sum())
-        bag, place = places_in_runs(sizes[drawn])
+        bag, place = run_places(sizes[drawn])
         instances = (features[starts[drawn][bag] + place] - center) / spread
         return BagPass(weights, instances, sizes[drawn]).gradient(labels[drawn])
 

@@ -15,7 +15,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmill.llm.columns import WHITE_SPACE, WORD, constant, let, whole_text, words_of
+from feedmill.functions.types import let
+from feedmill.llm.columns import WHITE_SPACE, WORD, constant, whole_text, words_of
 
 MAX_LANGUAGES = 512
 

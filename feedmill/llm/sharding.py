@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.columns import constant, let
+from feedmill.functions.types import let
+from feedmill.llm.columns import constant
 from feedmill.plans.scans import number_rows
 
 _SHARDS = "array<struct<name: int, weight: double>>"

@@ -80,12 +80,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return offsets
 
 
-def places_in_runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each element of consecutive runs, the number of its run and its place in it."""
-    run = np.arange(len(lengths)).repeat(lengths)
-    return run, np.arange(len(run)) - offsets_of(lengths)[:-1].repeat(lengths)
-
-
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The places at which sorted columns take a new value, from 0."""
     is_new = np.ones(len(columns[0]), bool)

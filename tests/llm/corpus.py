@@ -56,7 +56,7 @@ def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
     records = [dict(zip(("doc_id", "text", "lang"), row)) for row in rows]
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string())])
     table = spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(partitions)
-    extras = [F.lit(name if number % 2 else None).cast("string").alias(name) for number, name in enumerate(CLASHING_NAMES)]
+    extras = [F.lit(name if len(name) % 2 else None).cast("string").alias(name) for name in CLASHING_NAMES]
     return table.select("*", *extras)
 
 

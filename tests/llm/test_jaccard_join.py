@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -61,7 +62,7 @@ def groups_of(nodes, edges):
 def brute_force(rows, size, threshold):
     """The report, and the least id of each component."""
     groups = groups_of(range(len(rows)), similarities(rows, size, threshold))
-    least = {group: min((rows[n][0] for n in group if rows[n][0] is not None), default=None) for group in groups.values()}
+    least = {group: min({rows[n][0] for n in group} - {None}, default=None) for group in groups.values()}
     report = [(doc_id, len(shingles(text, size)), least[groups[n]]) for n, (doc_id, text) in enumerate(rows)]
     return report, [(doc_id,) for doc_id in least.values()]
 
@@ -93,6 +94,11 @@ def test_pairs_and_members_give_every_link(join):
     assert len(pairs) == len(expected) + 1
 
 
+def test_links_are_counted_per_row(join):
+    links = Counter(end for pair in similarities(ROWS, 3, 0.8) for end in pair)
+    assert_same_rows(join.link_counts(), [(doc_id, links[number]) for number, (doc_id, _) in enumerate(ROWS)])
+
+
 def test_hot_shingles_crowded_ranks_and_ambiguous_ids_change_nothing(spark, monkeypatch):
     rows = [row for row in ROWS if len(row[1] or "") < 1000] + [(0, "an id with another text")]
     rows += [(500 + number, f"{numbered(800, 830)} x{number} y{number % 5}") for number in range(70)]

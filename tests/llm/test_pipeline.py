@@ -45,7 +45,8 @@ def test_an_empty_corpus_passes_every_stage(spark, labelled_dir):
 
 
 def test_a_corpus_that_names_no_language_is_not_filtered_by_language(spark, labelled_dir):
-    assert corpus_pipeline.filter_languages(spark, documents(spark, odd_rows()), labelled_dir).count() == len(odd_rows())
+    docs = documents(spark, odd_rows())
+    assert corpus_pipeline.filter_languages(spark, docs, labelled_dir).count() == docs.count()
 
 
 def test_the_sample_corpus_loses_junk_and_copies(spark, data_dir):

@@ -10,7 +10,7 @@ from feedmill.llm.sql import TEXT_COUNTS_SQL
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, words
 from tests.support import assert_same_rows, run_sql, tuples
 
-CLEAN = [(100 * kind + number, prose(number, 300, lang), lang) for kind, lang in enumerate(SYLLABLES) for number in range(9)]
+CLEAN = [(number, prose(number // 3, 300, lang), lang) for number, lang in enumerate([*SYLLABLES] * 9)]
 
 # Junk made up for the test. Each passes the rules on counts, so only a distance can reject it.
 JUNK = [
@@ -43,7 +43,8 @@ def jensen_shannon(counts, shares):
         return -sum(share * math.log2(share) for share in distribution if share > 0)
 
     own = [count / sum(counts) for count in counts]
-    return math.sqrt(entropy((p + q) / 2 for p, q in zip(own, shares, strict=True)) - (entropy(own) + entropy(shares)) / 2)
+    mixture = [(p + q) / 2 for p, q in zip(own, shares, strict=True)]
+    return math.sqrt(entropy(mixture) - (entropy(own) + entropy(shares)) / 2)
 
 
 def class_of(character):

@@ -48,7 +48,8 @@ def test_malformed_patterns_are_refused(pattern):
 def test_the_job_matches_its_statement(spark, data_dir, tmp_path, odd):
     if odd:
         data_dir = str(tmp_path)
-        spark.createDataFrame(enumerate(ODD_URLS), "page_id long, url string").write.parquet(f"{data_dir}/pages.parquet")
+        pages = spark.createDataFrame(enumerate(ODD_URLS), "page_id long, url string")
+        pages.write.parquet(f"{data_dir}/pages.parquet")
     rows = jobs.url_verdicts(spark, data_dir).collect()
     assert_same_rows([(*row[:4], row.rule and row.verdict) for row in rows], run_sql(SITE_RULE_SQL, data_dir))
     unwanted = re.compile("adult-|ads-|casino|-bets|pills|spam")
