@@ -22,11 +22,14 @@ from feedmill.plans.storage import materialize
 from feedmill.session import build_session
 from feedmill.sources.tables import read_table
 
+# Somewhat less than half, so that a text in two languages stays.
+MAIN_LANGUAGE_SHARE = 0.4
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts of which at least half is in one language of the corpus. If the corpus names none, keep all."""
+    """Keep texts that have a language of the corpus as their main one. If the corpus names none, keep all."""
     tagger = fit_tagger(docs)
-    return keep_languages(docs, tagger) if tagger.languages else docs
+    return keep_languages(docs, tagger, min_share=MAIN_LANGUAGE_SHARE) if tagger.languages else docs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
