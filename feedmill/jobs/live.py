@@ -158,7 +158,8 @@ def stream_daily_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades numbered per channel and day as they arrive."""
     trades = read_table(spark, data_dir, "tick_trades").select(*TICK, "received_at")
     folder = new_folder(spark, "numbered-trades")
-    return replay_in_order(trades, ARRIVAL_ORDER, lambda live: DailyIndexer(live, folder, SESSION_START)).numbered.read()
+    indexer = replay_in_order(trades, ARRIVAL_ORDER, lambda live: DailyIndexer(live, folder, SESSION_START))
+    return indexer.numbered.read()
 
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:

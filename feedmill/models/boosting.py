@@ -71,7 +71,7 @@ class BoostedTrees:
         }
         if not (count := vectors.count()):
             raise ValueError("there are no training rows")
-        # MLlib samples its split candidates per partition, so the partitions and their order follow from the rows alone.
+        # MLlib samples its split candidates per partition, so partitions and order follow from the rows alone.
         place = F.xxhash64("_features", "label")
         dealt = vectors.repartition(max(count // _ROWS_PER_PARTITION, _LEAST_PARTITIONS), place)
         with cached(dealt.sortWithinPartitions(place)) as training:

@@ -35,7 +35,8 @@ def stack_network(waveforms: Waveforms, traces: DataFrame) -> DataFrame:
     usable = _usable_traces(traces)
     longest, step = usable.agg(F.max(F.size("waveform"))).first()[0] or 2, waveforms.step
     pieces, bits = pieces_with_margin(waveforms, longest)
-    blocks = pieces.groupBy("sid", "block").agg(F.sort_array(F.collect_list(F.struct("start", "values"))).alias("pieces"))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "values")))
+    blocks = pieces.groupBy("sid", "block").agg(in_order.alias("pieces"))
     # Stored, the blocks are a plain scan: Spark broadcasts the traces if they are few, and else splits a busy sensor.
     meetings = materialize(blocks, "sample-blocks").join(usable, "sid")
     stretches = meetings.mapInArrow(lambda batches: bundled(_correlate(batches, step, bits)), _STRETCHES)

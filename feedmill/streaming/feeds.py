@@ -71,7 +71,8 @@ class FeedRouter(NumberedStreamJob):
 
     @staticmethod
     def _select(feeds: Mapping[str, DataFrame], wanted: Subscription) -> DataFrame:
-        ticks = wanted.of_symbols(feeds[wanted.data_type].where(F.col("market_code") == codes.market_code(wanted.market)))
+        in_market = F.col("market_code") == codes.market_code(wanted.market)
+        ticks = wanted.of_symbols(feeds[wanted.data_type].where(in_market))
         routed = ticks.withColumns({"data_type": F.lit(wanted.data_type), "market": F.lit(wanted.market)})
         return routed.select(*_ROUTED_TICK, "symbol", "packed_time", "price", "quantity", "received_at")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
@@ -24,8 +23,9 @@ def replay_in_order(
     SharedPath(spark, f"{folder}/due/_README").write_text("The files that the job has been handed so far.\n")
     job = make_job(stream_files(spark, f"{folder}/due", rows.schema))
 
-    parts = filter(None, (re.match(r"part-(\d+)-.*", name) for name in SharedPath(spark, f"{folder}/sorted").children()))
-    names, cores = [part[0] for part in sorted(parts, key=lambda part: int(part[1]))], spark.sparkContext.defaultParallelism
+    names = [name for name in SharedPath(spark, f"{folder}/sorted").children() if name.startswith("part-")]
+    names.sort(key=lambda name: int(name.split("-")[1]))
+    cores = spark.sparkContext.defaultParallelism
     for first in range(0, len(names), cores):
         for name in names[first : first + cores]:
             SharedPath(spark, f"{folder}/sorted/{name}").publish_as(SharedPath(spark, f"{folder}/due/{name}"))

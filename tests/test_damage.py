@@ -25,7 +25,8 @@ JOBS = {
 
 def store(folder, objects):
     folder.mkdir()
-    pq.write_table(pa.table(list(map(list, zip(*objects))), ["object_key", "content"]), folder / "bucket_objects.parquet")
+    keys, contents = zip(*objects)
+    pq.write_table(pa.table({"object_key": keys, "content": contents}), folder / "bucket_objects.parquet")
     return str(folder)
 
 

@@ -174,7 +174,10 @@ def test_misplaced_wildcards_are_refused(spark, topic_filter):
 
 @pytest.mark.parametrize(
     ("parser", "expected"),
-    [(lambda payload: [{"n": int(payload)}], [(7,)]), (lambda payload, key: [(int(payload),), (len(key),)], [(3,), (7,)])],
+    [
+        (lambda payload: [{"n": int(payload)}], [(7,)]),
+        (lambda payload, key: [(int(payload),), (len(key),)], [(3,), (7,)]),
+    ],
 )
 def test_a_parser_gets_the_arguments_that_it_takes_and_fails_single_messages(spark, parser, expected):
     messages = spark.sql("VALUES ('7', 'key'), ('x', 'key'), ('9999999999', 'key') AS messages(payload, msg_key)")

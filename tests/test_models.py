@@ -185,15 +185,16 @@ def test_class_probabilities_are_calibrated_on_held_out_days(spark, data_dir, fa
 
 
 def test_a_class_that_training_lacked_has_no_probability(spark):
-    rows = spark.range(40, numPartitions=1).select(F.col("id").alias("x"), ((F.col("id") >= 20).cast("int") * 2).alias("y"))
+    rows = spark.range(40, numPartitions=1).selectExpr("id x", "if(id < 20, 0, 2) y")
     model = CalibratedSvm.fit(fit_svm(rows, ["x"], "y", SvmParams(kernel="linear")), rows, "y")
     predicted = model.predict(rows, [0, 1, 2]).collect()
     assert all(row.prediction == row.y and row.probabilities[1] == 0 for row in predicted)
 
 
 def test_a_fit_that_does_not_converge_gives_no_model(spark, small_data_dir):
+    rows = read_table(spark, small_data_dir, "factor_rows")
     with pytest.raises(NotConverged, match="2 passes"):
-        fit_svm(read_table(spark, small_data_dir, "factor_rows"), ["f1"], "rises", SvmParams(kernel="linear", max_passes=2))
+        fit_svm(rows, ["f1"], "rises", SvmParams(kernel="linear", max_passes=2))
 
 
 def test_boosted_trees_do_not_depend_on_the_partitions_of_their_input(spark):

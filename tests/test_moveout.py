@@ -32,7 +32,8 @@ def brute_force(samples, traces):
         for first in (first for first in range(len(times) - size + 1) if is_step[first : first + size - 1].all()):
             window = values[first : first + size] - values[first : first + size].mean()
             spread = math.sqrt((window @ window) * (shape @ shape)) if len(set(waveform)) > 1 else 0
-            sums[template, times[first] - timedelta(milliseconds=delay)].append(spread and weight * window @ shape / spread)
+            origin = times[first] - timedelta(milliseconds=delay)
+            sums[template, origin].append(spread and weight * window @ shape / spread)
     return [(*key, len(terms), float(sum(terms)) / totals[key[0]]) for key, terms in sums.items()]
 
 

@@ -76,7 +76,7 @@ def test_stragglers_do_not_open_the_range_between_them(spark):
 
 
 def test_ranges_cover_any_number_of_scattered_values(spark):
-    batch = spark.range(4 * MAX_RANGES).select(F.xxhash64("id").alias("id")).union(spark.range(-(2**63), 1 - 2**63, 1, 1))
+    batch = spark.range(-(2**63), 1 - 2**63, 1, 1).union(spark.range(4 * MAX_RANGES).select(F.xxhash64("id")))
     assert within_ranges(batch, batch, "id").count() == 4 * MAX_RANGES + 1
 
 

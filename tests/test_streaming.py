@@ -119,7 +119,7 @@ def test_a_parser_that_sees_key_and_topic(arrivals):
 
 def test_raw_messages_reach_a_handler_however_old_their_file_is(arrivals, hostile_dir, tmp_path):
     seen, log = [], arrivals.stream("broker_messages")
-    job = MessageIngest(log, arrivals.folder, "#", handler=lambda rows, _: seen.extend(tuples(rows.select(log.columns))))
+    job = MessageIngest(log, arrivals.folder, "#", handler=lambda rows, _: seen.extend(tuples(rows[log.columns])))
     arrivals.deliver(0)
     job.run()
     arrivals.deliver(1, 2)
