@@ -55,7 +55,7 @@ def svm_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     training = rows.where(is_train)
     CalibratedSvm.fit(fit_svm(training, FACTORS, "regime", SvmParams()), training, "regime").save(spark, folder)
     predicted = CalibratedSvm.load(spark, folder).predict(rows, REGIMES)
-    scored = scores.with_scores(predicted, ~_is_early(), test_log_loss=scores.log_loss(F.col("probabilities")[label]))
+    scored = scores.with_scores(predicted, ~_is_early(), test_log_loss=scores.log_loss(F.get("probabilities", label)))
     return scored.select("sample_id", is_train, "probabilities", "prediction", "test_log_loss")
 
 
