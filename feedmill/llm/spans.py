@@ -1,12 +1,13 @@
 """Encoding each distinct word of a batch only once, for byte-level tokenizers with the usual split pattern.
 
-No match of that pattern runs from a visible character into white space, and none looks behind. A text can
-therefore be cut at such places into *spans*, whose tokens do not depend on their neighbours.
+No match of that pattern runs from a visible character into white space or from a letter into punctuation, and none
+looks behind. A text can therefore be cut at such places into *spans*, whose tokens do not depend on their neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The more text a batch has, the smaller is the share of its spans that are new.
 SPAN_BATCH_BYTES = 14 << 20
 
-_SPANS_PER_CALL = 128
+_SPANS_PER_CALL = 32
 _LAST_SPACE = 0x3000
 _STARTS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(c).encode()[-1] for c in range(_LAST_SPACE + 1) if chr(c).isspace()])
+_IS_MARK = np.isin(np.arange(256), list(b"!\"')*,-./"))
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
 def encode_by_spans(texts: pa.Array, encode: Callable[[list[str]], np.ndarray], token_sizes: np.ndarray) -> pa.Array:
@@ -49,8 +52,9 @@ def _encode_distinct(spans: pa.Array, encode: Callable[[list[str]], np.ndarray],
 
 
 def _is_safe_cut(data: np.ndarray) -> np.ndarray:
-    """For each offset into UTF-8 text, whether ASCII white space follows what is surely no white space."""
-    low = np.flatnonzero(data[1:] <= ord(" ")) + 1
+    """For each offset into UTF-8 text, whether the two bytes beside it prove that no match runs across."""
+    low = np.flatnonzero(data[1:] < ord("0")) + 1
+    before, after = data[low - 1], data[low]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[low] = _STARTS_SPACE[data[low]] & ~_MAY_END_SPACE[data[low - 1]]
+    is_cut[low] = _STARTS_SPACE[after] & ~_MAY_END_SPACE[before] | _IS_MARK[after] & _IS_LETTER[before]
     return is_cut
