@@ -5,6 +5,9 @@
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``, and the environment variable ``TOKENIZER_DIR`` names
 the folder of vocabularies. Every stage works on all that the stage before it kept, and its result is stored as Parquet
 in the shared folder, so a lost executor never sends the work back to an earlier stage.
+
+The filters return rows unchanged, with any further columns whatever their names, and read texts of any length whole.
+A null ``doc_id`` or ``lang`` is no reason to drop a row. An empty table passes through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -27,28 +30,45 @@ MAIN_LANGUAGE_SHARE = 0.4
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts that have a language of the corpus as their main one. If the corpus names none, keep all."""
+    """Keep texts that have a language of the corpus as their main one, also if two tie for that.
+
+    Texts that are null or have no letter go, and repeated rows share their fate. If the corpus names no language,
+    all rows stay.
+    """
     tagger = fit_tagger(docs)
     return keep_languages(docs, tagger, min_share=MAIN_LANGUAGE_SHARE) if tagger.languages else docs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts that resemble those labelled as good."""
+    """Keep texts that resemble those labelled as good, down to a score that just ties with the limit.
+
+    Texts that are null or have no word go, and repeated rows share their fate. If no text is labelled as bad,
+    all others stay.
+    """
     return keep_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")), GOOD_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts with the same bytes, keep the one with the smallest id."""
+    """Of texts with the same bytes, keep the one with the smallest id.
+
+    Null and empty texts are equal. Of repeated rows and others that tie in id, one stays; null ids come last.
+    """
     return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing four fifths of their five-word shingles, keep the one with the smallest id."""
+    """Of texts linked by sharing four fifths of their five-word shingles, keep the one with the smallest id.
+
+    Texts that are null or have no word link with nothing and stay. Ties and null ids are settled as for exact copies.
+    """
     return JaccardJoin(docs, words=5, threshold=0.8).drop_near_copies()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the texts and give every piece its place in a training sequence."""
+    """Tokenize the texts and give every piece its place in a training sequence.
+
+    A null or empty text is the end token alone, repeated rows are packed each, and further columns are left behind.
+    """
     return pack_for_training(docs)
 
 
