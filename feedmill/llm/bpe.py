@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Mapping
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from feedmill.llm.columns import whole_text
 from feedmill.llm.merge_trees import PairRanks, merge_pieces
 from feedmill.llm.sharing import share
-from feedmill.llm.spans import SPAN_BATCH_BYTES, SPLIT_PATTERN, encode_by_spans
+from feedmill.llm.spans import SPLIT_PATTERN, SpanEncoder
 from feedmill.llm.texts import cut_lists, map_texts, offsets_of
 
 MAX_IDS = 1 << 21
@@ -50,8 +51,7 @@ class BytePairCodec:
         """The list of ids of each non-null text."""
         if self._pattern.pattern != SPLIT_PATTERN:
             return self._encode_strings(texts.to_pylist())
-        sizes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
-        return encode_by_spans(texts, lambda strings: self._encode_strings(strings).values.to_numpy(), sizes)
+        return self._by_spans(texts)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes of each list of ids; null if the list is null or holds anything but ids of tokens."""
@@ -60,6 +60,11 @@ class BytePairCodec:
         joined = pc.binary_join(cut_lists(tokens, offsets_of(ids.value_lengths().fill_null(0).to_numpy())), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    @cached_property
+    def _by_spans(self) -> SpanEncoder:
+        sizes = pc.binary_length(self._tokens).fill_null(0).to_numpy()
+        return SpanEncoder(lambda strings: self._encode_strings(strings).values.to_numpy(), sizes)
+
     def _encode_strings(self, strings: list[str]) -> pa.Array:
         matches = [self._pattern.findall(string, concurrent=False) for string in strings]
         pieces = pa.array(chain.from_iterable(matches), pa.binary()).dictionary_encode()
@@ -89,7 +94,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, and_decode: bool = False
 
     schema = "doc_id long, ids array<int>" + (", decoded binary" if and_decode else "")
     texts = docs.select(docs["doc_id"].cast("long"), whole_text().alias("text"))
-    return map_texts(texts, encode, schema, SPAN_BATCH_BYTES)
+    return map_texts(texts, encode, schema)
 
 
 def decode_ids(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.columns import whole_text
 from feedmill.llm.sharing import share
-from feedmill.llm.spans import SPAN_BATCH_BYTES
 from feedmill.llm.texts import cut_bytes, map_texts, offsets_of
 from feedmill.llm.tokenizer import FileTokenizer
 from feedmill.plans.arrow_groups import bundled, run_places
@@ -110,7 +109,7 @@ def pack_documents(
             next_id += windows.max() + 1
 
     pool = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(math.ceil(total_bytes / pool_bytes)))
-    pools = map_texts(texts, cut, _PIECES, SPAN_BATCH_BYTES).withColumn("pool", pool).groupBy("pool")
+    pools = map_texts(texts, cut, _PIECES).withColumn("pool", pool).groupBy("pool")
     return pools.applyInArrow(pack, f"{_PIECES}, sequence_id long, offset long")
 
 

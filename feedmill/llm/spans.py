@@ -1,4 +1,4 @@
-"""Encoding each distinct word of a batch only once, for byte-level tokenizers with the usual split pattern.
+"""Encoding each distinct word only once, for byte-level tokenizers with the usual split pattern.
 
 No match of that pattern runs from a visible character into white space or from a letter into punctuation, and none
 looks behind. A text can therefore be cut at such places into *spans*, whose tokens do not depend on their neighbours.
@@ -11,15 +11,14 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from feedmill.llm.texts import bytes_of, cut_bytes, cut_lists, offsets_of
 
 # The usual split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The more text a batch has, the smaller is the share of its spans that are new.
-SPAN_BATCH_BYTES = 14 << 20
-
+_REMEMBERED_BYTES = 16 << 20
 _SPANS_PER_CALL = 32
 _LAST_SPACE = 0x3000
 _STARTS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -28,27 +27,47 @@ _IS_MARK = np.isin(np.arange(256), list(b"!\"')*,-./"))
 _IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
 
-def encode_by_spans(texts: pa.Array, encode: Callable[[list[str]], np.ndarray], token_sizes: np.ndarray) -> pa.Array:
-    """The list of ids of each non-null text.
+class SpanEncoder:
+    """Encodes texts span by span. It remembers the first spans that it meets, which include all frequent ones.
 
     ``encode`` gives the ids of some strings end to end, and ``token_sizes`` the number of bytes of each id.
     """
-    data, text_offsets = bytes_of(texts)
-    is_cut = _is_safe_cut(data)
-    is_cut[text_offsets] = True
-    span_offsets = np.flatnonzero(is_cut)
-    spans = cut_bytes(data, span_offsets).dictionary_encode()
-    ids = _encode_distinct(spans.dictionary, encode, token_sizes).take(spans.indices)
-    return cut_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(span_offsets, text_offsets)])
-
-
-def _encode_distinct(spans: pa.Array, encode: Callable[[list[str]], np.ndarray], token_sizes: np.ndarray) -> pa.Array:
-    """Spans are joined again where that is safe, since a call per span would cost more than encoding it."""
-    data, offsets = bytes_of(spans)
-    is_break = ~_is_safe_cut(data)[offsets]
-    is_break[::_SPANS_PER_CALL] = True
-    ids = encode(cut_bytes(data, offsets[is_break]).cast(pa.string()).to_pylist())
-    return cut_lists(ids, np.searchsorted(offsets_of(token_sizes[ids]), offsets))
+
+    def __init__(self, encode: Callable[[list[str]], np.ndarray], token_sizes: np.ndarray):
+        self._encode, self._token_sizes = encode, token_sizes
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The list of ids of each non-null text."""
+        data, text_offsets = bytes_of(texts)
+        is_cut = _is_safe_cut(data)
+        is_cut[text_offsets] = True
+        span_offsets = np.flatnonzero(is_cut)
+        spans = cut_bytes(data, span_offsets).dictionary_encode()
+        ids = self._look_up(spans.dictionary).take(spans.indices)
+        return cut_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(span_offsets, text_offsets)])
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        # The batch's spans are the fewer, so the hash table is built of them and the known spans probe it.
+        matches = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        places, met = np.full(len(distinct), -1), np.flatnonzero(matches >= 0)
+        places[matches[met]] = np.arange(len(met))
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(met) + np.arange(len(new))
+        new_ids = self._encode_new(new)
+        ids = pa.concat_arrays([self._known_ids.take(met), new_ids]).take(places)
+        if sum(part.nbytes for part in (self._known, self._known_ids, new, new_ids)) <= _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([self._known, new])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids
+
+    def _encode_new(self, spans: pa.Array) -> pa.Array:
+        """Spans are joined again where that is safe, since a call per span would cost more than encoding it."""
+        data, offsets = bytes_of(spans)
+        is_break = ~_is_safe_cut(data)[offsets]
+        is_break[::_SPANS_PER_CALL] = True
+        ids = self._encode(cut_bytes(data, offsets[is_break]).cast(pa.string()).to_pylist())
+        return cut_lists(ids, np.searchsorted(offsets_of(self._token_sizes[ids]), offsets))
 
 
 def _is_safe_cut(data: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from feedmill.llm.spans import encode_by_spans
+from feedmill.llm.spans import SpanEncoder
 
 MAX_FILE_BYTES = 64 << 20
 
@@ -34,8 +34,12 @@ class FileTokenizer:
         """The list of ids of each non-null text."""
         if self._token_sizes is None:
             return pa.array(self._ids_of(texts.to_pylist()), pa.list_(pa.int32()))
-        return encode_by_spans(
-            texts, lambda strings: np.fromiter(chain.from_iterable(self._ids_of(strings)), np.int32), self._token_sizes
+        return self._by_spans(texts)
+
+    @cached_property
+    def _by_spans(self) -> SpanEncoder:
+        return SpanEncoder(
+            lambda strings: np.fromiter(chain.from_iterable(self._ids_of(strings)), np.int32), self._token_sizes
         )
 
     def _ids_of(self, strings: list[str]) -> Iterator[list[int]]:

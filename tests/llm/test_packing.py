@@ -58,7 +58,9 @@ def test_every_piece_goes_into_the_tightest_window(capacity):
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_match_the_library(tokenizer_dir, name):
     path, texts = f"{tokenizer_dir}/{name}", tangled_texts()
-    assert FileTokenizer(path).encode(pa.array(texts)).to_pylist() == library_ids(path, texts)
+    tokenizer = FileTokenizer(path)
+    for batch in (texts[::2], [], texts, texts[:9]):
+        assert tokenizer.encode(pa.array(batch, pa.string())).to_pylist() == library_ids(path, batch)
 
 
 def test_odd_rows_are_packed_whole_and_alike_in_any_partitions(spark, path):
