@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from feedmill.llm.columns import whole_text
+from feedmill.llm.columns import unicode_text
 from feedmill.llm.merge_trees import PairRanks, merge_pieces
 from feedmill.llm.sharing import share
 from feedmill.llm.spans import SPLIT_PATTERN, SpanEncoder
@@ -93,7 +93,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, and_decode: bool = False
         return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
     schema = "doc_id long, ids array<int>" + (", decoded binary" if and_decode else "")
-    texts = docs.select(docs["doc_id"].cast("long"), whole_text().alias("text"))
+    texts = docs.select(docs["doc_id"].cast("long"), unicode_text().alias("text"))
     return map_texts(texts, encode, schema)
 
 

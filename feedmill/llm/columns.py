@@ -17,6 +17,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def unicode_text() -> Column:
+    """:func:`whole_text` for code that decodes it, with replacement characters for bytes that are not UTF-8."""
+    return F.make_valid_utf8(whole_text())
+
+
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 

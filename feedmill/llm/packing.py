@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.columns import whole_text
+from feedmill.llm.columns import unicode_text
 from feedmill.llm.sharing import share
 from feedmill.llm.texts import cut_bytes, map_texts, offsets_of
 from feedmill.llm.tokenizer import FileTokenizer
@@ -92,7 +92,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError(f"a sequence must hold at least one token, not {capacity}")
-    texts = docs.select(docs["doc_id"].cast("long"), whole_text().alias("text"))
+    texts = docs.select(docs["doc_id"].cast("long"), unicode_text().alias("text"))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _PIECE_OVERHEAD_BYTES)).first()[0] or 1
     shared = share(docs.sparkSession, tokenizer)
 

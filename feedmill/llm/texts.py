@@ -57,13 +57,16 @@ def map_texts(
 def text_function(
     function: Callable[[pa.Array], pa.Array], return_type: str, size: int = BATCH_BYTES
 ) -> Callable[[Column], Column]:
-    """A column function that gives ``function`` about ``size`` bytes of text at a time, with nulls as empty."""
+    """A column function that gives ``function`` about ``size`` bytes of text at a time, with nulls as empty.
+
+    Bytes that are not UTF-8 arrive as replacement characters.
+    """
 
     @F.arrow_udf(return_type)
     def over_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part].fill_null("")) for part in _even_slices(texts, size)])
 
-    return over_texts
+    return lambda text: over_texts(F.make_valid_utf8(text))
 
 
 def _even_slices(texts: pa.Array, size: int) -> list[slice]:

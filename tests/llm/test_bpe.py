@@ -53,6 +53,12 @@ def test_odd_rows_make_a_round_trip(spark, codec, expected_ids):
     assert_same_rows(decode_ids(encoded, codec), [(doc_id, (text or "").encode()) for doc_id, text in odd_rows()])
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, codec):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT 1 doc_id, CAST(X'61FF62' AS string) text")
+    assert encode_texts(docs, codec, and_decode=True).first().decoded == "a\ufffdb".encode()
+
+
 def test_unknown_ids_decode_to_null():
     ids = pa.array([[104, 300], [], None, [299], [-1], [301], [104, None]])
     assert BytePairCodec(BYTES | {b"ey": 300}).decode(ids).to_pylist() == [b"hey", b"", None, None, None, None, None]
