@@ -40,5 +40,8 @@ def within_ranges(history: DataFrame, batch: DataFrame, name: str) -> DataFrame:
         return history.limit(0)
     gaps = {after: spans[after][0] - spans[after - 1][1] for after in range(1, len(spans))}
     cuts = sorted(after for after in nlargest(MAX_RANGES - 1, gaps, key=gaps.get) if gaps[after] > 1)
+    if 2 * sum(gaps[after] for after in cuts) < spans[-1][1] - spans[0][0]:
+        # A long filter that leaves out little costs more than it saves.
+        cuts = []
     ranges = [(spans[first][0], spans[after - 1][1]) for first, after in pairwise([0, *cuts, len(spans)])]
     return history.where(" OR ".join(f"(`{name}` >= {low} AND `{name}` <= {high})" for low, high in ranges))
