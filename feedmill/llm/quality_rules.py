@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +31,7 @@ CHARACTER_CLASSES = {
     "punctuation": r"\p{P}",
 }
 
+_PLACE_MASK = (1 << 31) - 1
 _REFERENCES = "array<struct<lang: string, classes: array<double>, words: map<string, double>, other_words: double>>"
 
 
@@ -173,25 +174,43 @@ def _repeats(values: Column) -> Column:
 
 
 def _repeated_words(words: Column, window: int) -> Column:
-    """Sorting brings equal windows together. Most texts are spared it, because all their windows differ in hash."""
+    """Sorting brings equal windows together: first by a short hash, then the few that agree in it by their words."""
     n_windows = F.size(words) - (window - 1)
-    windows = F.arrays_zip(*[F.slice(words, first + 1, n_windows) for first in range(window)])
 
-    def count(windows: Column, hashes: Column) -> Column:
-        keyed = F.transform(hashes, lambda value, at: F.struct(F.struct(value, windows[at]).alias("key"), at.alias("at")))
-        return F.when(_repeats(hashes) == 0, 0).otherwise(let(let(F.sort_array(keyed), repeated_starts), covered))
-
-    def repeated_starts(ordered: Column) -> Column:
-        def equals_neighbour(item: Column, at: Column) -> Column:
-            return (item["key"] == F.get(ordered, at - 1)["key"]) | (item["key"] == F.get(ordered, at + 1)["key"])
-
-        return F.sort_array(F.filter(ordered, equals_neighbour)["at"])
+    def with_words(stamp: Column) -> Column:
+        at = stamp.bitwiseAND(_PLACE_MASK).cast("int")
+        return F.struct(F.array_join(F.slice(words, at + 1, window), " ").alias("words"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(window))))
 
-    counted = let(windows, lambda each: let(F.transform(each, lambda one: F.xxhash64(one)), lambda h: count(each, h)))
-    return F.when(n_windows > 1, counted).otherwise(0)
+    stamps = let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: _stamps(hashes, n_windows, window))
+    suspects = _with_equals(stamps, lambda stamp: F.shiftright(stamp, _PLACE_MASK.bit_length()))
+    repeated = _with_equals(F.transform(suspects, with_words), lambda suspect: suspect["words"])
+    return F.when(n_windows > 1, let(F.sort_array(repeated["at"]), covered)).otherwise(0)
+
+
+def _stamps(word_hashes: Column, n_windows: Column, window: int) -> Column:
+    """A number per window: a hash of its first, middle and last word, with its place in the lowest bits."""
+
+    def stamp(at: Column) -> Column:
+        first, middle, last = (word_hashes[at + step] for step in (0, window // 2, window - 1))
+        mixed = first.bitwiseXOR(F.shiftleft(middle, 1)).bitwiseXOR(F.shiftleft(last, 2))
+        return F.shiftleft(mixed, _PLACE_MASK.bit_length()).bitwiseOR(at)
+
+    return F.transform(F.sequence(F.lit(0), n_windows - 1), stamp)
+
+
+def _with_equals(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another one. They must sort by that key."""
+
+    def beside_their_like(ordered: Column) -> Column:
+        def has_like(value: Column, at: Column) -> Column:
+            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_like)
+
+    return let(F.sort_array(values), beside_their_like)
 
 
 def _nearest(words: Column, classes: Column, references: Sequence[LanguageReference], rules: QualityRules) -> Column:
