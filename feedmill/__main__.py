@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from feedmill.jobs.catalog import all_jobs
+from feedmill.jobs.catalog import Job, all_jobs
 from feedmill.session import build_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="feedmill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it gives")

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +16,18 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of this package that take a session and a data folder and return a DataFrame."""
+    """The jobs of all modules of this package."""
+    entries = pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}.")
+    return {name: job for entry in entries for name, job in jobs_of(importlib.import_module(entry.name)).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module that take a session and a data folder and return a DataFrame."""
     found = {}
-    for entry in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-            signature = inspect.signature(function)
-            takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            is_job = takes_folder and signature.return_annotation == "DataFrame"
-            if is_job and function.__module__ == entry.name and not name.startswith("_"):
-                found[name] = function
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        takes_folder = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        is_job = takes_folder and signature.return_annotation == "DataFrame"
+        if is_job and function.__module__ == module.__name__ and not name.startswith("_"):
+            found[name] = function
     return found
