@@ -3,6 +3,7 @@
 The global order of all n-grams is cut into fragments, and with it every set into segments. The overlap of a pair is
 counted in each fragment separately and then summed (Rong et al., "Fast and Scalable Distributed Set Similarity
 Joins for Big Data Analytics", 2017). Prefix and position filters, which lose no similar pair, say which pairs to count.
+Every table that a join looks up is stored first, since only then can adaptive execution split a hot rank or pivot.
 """
 
 from __future__ import annotations

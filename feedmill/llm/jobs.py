@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.bpe import BytePairCodec, encode_texts
 from feedmill.llm.columns import ascii_lower, whole_text
+from feedmill.llm.documents import read_documents
 from feedmill.llm.exact_dedup import find_copies
 from feedmill.llm.jaccard_join import JaccardJoin
 from feedmill.llm.language_id import fit_tagger, identify_languages
@@ -19,7 +20,6 @@ from feedmill.llm.quality_rules import fit_references, judge_quality
 from feedmill.llm.sharding import HashTree, assign_shards
 from feedmill.llm.tokenizer import FileTokenizer
 from feedmill.llm.url_filter import UrlRule, judge_urls, site_rules
-from feedmill.plans.parallelism import spread
 from feedmill.sources.tables import read_table
 
 SHARDS = 40
@@ -42,12 +42,6 @@ SITES = [
 BLOCKED_HOSTS = ["*casino*", "*-bets.*", "adult[-.]*", "*.adult[-.]*", "*pills*", "*spam*", "ads[-.]*", "*.ads[-.]*"]
 BLOCKED_PATHS = ["**/wp-admin/**", "**/cgi-bin/**", "**/login", "**/checkout/**", "*/**.exe", "*/**.zip"]
 
-_SMALL_BYTES_PER_CORE = 4 << 20
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"), _SMALL_BYTES_PER_CORE)
-
 
 def quality_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and repetition counts of every document, and whether it is close enough to a language of the corpus."""

@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "",
     " \t\n\v\f\r",
     "x",
-    "Ünï ÇODE İ ß ſ K 😀 漢字 é",
-    "no break em\u0085next\x1cfile   　",
+    "Ünï ÇODE İ ß ſ \u212a 😀 漢字 e\u0301",
+    "no\u00a0break\u2003em\u0085next\x1cfile \u00a0 \u3000",
     "\x00 nul \x7f",
     "  lead and trail  \r\n\r\nline\nline\n\n",
     "12 345 #*$%&|<> ...",
@@ -70,5 +70,5 @@ def odd_rows(first_id: int = 1000) -> list[tuple[int | None, str | None]]:
 def tangled_texts(count: int = 3000) -> list[str]:
     """Short random mixtures of the characters at which a tokenizer's split pattern changes its mind."""
     draw = random.Random(count)
-    parts = [*"   \n\t\r\v\x1c \u0085  　᠎'sdéà漢😀1²!.", "the", "'ll", "<|endoftext|>"]
+    parts = [*"   \n\t\r\v\x1c\u00a0\u0085\u2003\u2028\u3000\u180e'sdéà漢😀1²!.", "the", "'ll", "<|endoftext|>"]
     return ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(count)]
