@@ -16,9 +16,10 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmill.llm.documents import read_documents
 from feedmill.llm.exact_dedup import drop_copies
 from feedmill.llm.jaccard_join import JaccardJoin
-from feedmill.llm.jobs import GOOD_SCORE, pack_for_training, read_documents
+from feedmill.llm.jobs import GOOD_SCORE, pack_for_training
 from feedmill.llm.language_id import fit_tagger, keep_languages
 from feedmill.llm.quality_classifier import fit_quality_model, keep_quality
 from feedmill.plans.storage import materialize
