@@ -39,7 +39,7 @@ _FEATURE_BITS = 17
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _LEXICON_MIN_COUNT = 3
 _MEAN_RUN_WORDS, _SEQUENCE_WORDS = 12, 48
-_BATCH_BYTES_TIMES_LANGUAGES = 20 << 20
+_BATCH_BYTES_TIMES_LANGUAGES = 8 << 20
 
 Features = Iterable[tuple[np.ndarray, np.ndarray]]
 
