@@ -11,13 +11,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from feedmill.llm.columns import unicode_text
 from feedmill.llm.merge_trees import PairRanks, merge_pieces
 from feedmill.llm.sharing import share
 from feedmill.llm.spans import SPLIT_PATTERN, SpanEncoder
+from feedmill.llm.splitting import Splitter
 from feedmill.llm.texts import cut_lists, map_texts, offsets_of
 
 MAX_IDS = 1 << 21
@@ -37,9 +37,7 @@ class BytePairCodec:
             raise ValueError(f"ranks must be distinct numbers from 0 to {MAX_IDS - 1}")
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
         self._pairs = PairRanks(ranks)
-        self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("the split pattern must not have capturing groups")
+        self._split = Splitter(pattern)
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
@@ -49,7 +47,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each non-null text."""
-        if self._pattern.pattern != SPLIT_PATTERN:
+        if self._split.pattern != SPLIT_PATTERN:
             return self._encode_strings(texts.to_pylist())
         return self._by_spans(texts)
 
@@ -66,7 +64,7 @@ class BytePairCodec:
         return SpanEncoder(lambda strings: self._encode_strings(strings).values.to_numpy(), sizes)
 
     def _encode_strings(self, strings: list[str]) -> pa.Array:
-        matches = [self._pattern.findall(string, concurrent=False) for string in strings]
+        matches = list(map(self._split, strings))
         pieces = pa.array(chain.from_iterable(matches), pa.binary()).dictionary_encode()
         distinct = pieces.dictionary
         # A piece that is a token stands for itself, even if no order of merges would lead to it.

@@ -36,6 +36,17 @@ def test_ids_match_the_library_on_tangled_text_and_long_words(codec, expected_id
     assert codec.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\p{L}+|\p{N}+"])
+def test_every_character_is_split_as_the_library_splits_it(pattern):
+    # A merged pair shows that a character was in one match with the letter, digit or mark before it.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {pair: 256 + number for number, pair in enumerate(pairs)}
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{c} 1{c} !{c} " for c in characters[first::64]) for first in range(64)]
+    expected = encoding_of(ranks, pattern).encode_ordinary_batch(texts)
+    assert BytePairCodec(ranks, pattern).encode(pa.array(texts)).equals(pa.array(expected, pa.list_(pa.int32())))
+
+
 @pytest.mark.parametrize("pattern", [SPLIT_PATTERN, "(?s).+"])
 def test_ties_and_ranks_in_any_order(pattern):
     draw = random.Random(2)
