@@ -32,8 +32,11 @@ STATUS_COLUMNS = ["symbol", "status", "cond_bits", "price", "quantity", "filled_
 
 # A fill counts as a fourth operation, which also sorts it after an order row with the same number.
 FILL = 3
-_EVENT_ORDER = [*FEED_ORDER, "op"]
-_FIXED_AT_OPENING = ["symbol", "cond_bits", "expired_time"]
+EVENT_ORDER = [*FEED_ORDER, "op"]
+FIXED_AT_OPENING = ["symbol", "cond_bits", "expired_time"]
+
+# An optional column of events: the cost of a fill that stands for several at different prices.
+WORTH = "worth"
 
 
 def order_events(orders: DataFrame, trades: DataFrame) -> DataFrame:
@@ -41,10 +44,10 @@ def order_events(orders: DataFrame, trades: DataFrame) -> DataFrame:
     op = F.col("op")
     instructions = orders.where(_is_valid_add() | ((op == MODIFY) & _has_valid_terms()) | (op == CANCEL)).select(
         *ORDER,
-        *_EVENT_ORDER,
+        *EVENT_ORDER,
         "price",
         "quantity",
-        *[F.when(op == ADD, F.col(name)).alias(name) for name in _FIXED_AT_OPENING],
+        *[F.when(op == ADD, F.col(name)).alias(name) for name in FIXED_AT_OPENING],
     )
     fills = (
         trades.where(F.col("quantity") > 0)
@@ -70,7 +73,7 @@ def order_steps(events: DataFrame, price_precision: int = PRICE_PRECISION, apart
     steps = _apply_rules(ordinary, keys, WholeGroups())
     if hot:
         crowded = materialize(crowded.distinct(), "crowded-orders")
-        steps = steps.unionByName(_apply_rules(crowded, keys, SampledBlocks(crowded, keys, _EVENT_ORDER)))
+        steps = steps.unionByName(_apply_rules(crowded, keys, SampledBlocks(crowded, keys, EVENT_ORDER)))
     op = F.col("op")
     status = (
         F.when(op == ADD, "Accepted")
@@ -189,11 +192,13 @@ def _is_valid_add() -> Column:
 
 def _apply_rules(events: DataFrame, keys: Sequence[str], blocks: Blocks) -> DataFrame:
     def running(rows: DataFrame, **outputs: Running) -> DataFrame:
-        scanned = scan(rows, keys, _EVENT_ORDER, blocks, **outputs)
+        scanned = scan(rows, keys, EVENT_ORDER, blocks, **outputs)
         return materialize(scanned, "crowded-orders") if blocks.splits_groups else scanned
 
     op, price, quantity, filled = F.col("op"), F.col("price"), F.col("quantity"), F.col("filled_quantity")
-    position = F.struct(*_EVENT_ORDER)
+    position, worth = F.struct(*EVENT_ORDER), price.cast("double") * quantity
+    if WORTH in events.columns:
+        worth = F.coalesce(WORTH, worth)
 
     opened = running(events, adds=running_count(op == ADD), before=previous(position)).where(
         ~position.eqNullSafe(F.col("before")) & F.when(op == ADD, F.col("adds") == 1).otherwise(F.col("adds") > 0)
@@ -201,8 +206,8 @@ def _apply_rules(events: DataFrame, keys: Sequence[str], blocks: Blocks) -> Data
     accepted = running(
         opened.drop("adds", "before"),
         filled_quantity=running_sum(F.when(op == FILL, quantity).otherwise(0)),
-        cost=running_sum(F.when(op == FILL, price.cast("double") * quantity).otherwise(0.0)),
-        **{name: last_known(name) for name in _FIXED_AT_OPENING},
+        cost=running_sum(F.when(op == FILL, worth).otherwise(0.0)),
+        **{name: last_known(name) for name in FIXED_AT_OPENING},
     ).where((op != MODIFY) | (quantity > filled))
 
     sets_terms = op.isin(ADD, MODIFY)

@@ -45,3 +45,12 @@ def within_ranges(history: DataFrame, batch: DataFrame, name: str) -> DataFrame:
         cuts = []
     ranges = [(spans[first][0], spans[after - 1][1]) for first, after in pairwise([0, *cuts, len(spans)])]
     return history.where(" OR ".join(f"(`{name}` >= {low} AND `{name}` <= {high})" for low, high in ranges))
+
+
+def without_values(history: DataFrame, unneeded: DataFrame, name: str) -> DataFrame:
+    """Spare the scan up to ``MAX_RANGES`` values of a non-null integer column, which may fill many pages each.
+
+    Rows of further values stay, so this suits only rows that a later join drops anyway.
+    """
+    values = [value for (value,) in unneeded.select(name).distinct().limit(MAX_RANGES).collect()]
+    return history.where(" AND ".join(f"`{name}` <> {value}" for value in values) or "true")

@@ -4,6 +4,9 @@ A late tick can change what every later tick of its order meant, so a running st
 state. These jobs keep the ticks themselves, by trading day, and each batch replays just the orders
 that it touches with the rules of the batch operator. No order has to fit in one entry of a state
 store, repeats need no state of their own, and the result cannot depend on the order of arrival.
+
+An order with ``fold_after`` or more stored ticks, such as a placeholder id, is also kept folded into
+one row. Batches go on from that row, and read its history only for a tick that reaches back into it.
 """
 
 from __future__ import annotations
@@ -14,12 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.depth import LEVEL, level_deltas, net_changes
+from feedmill.operators.order_folds import fold_orders, resumable, stand_in_events
 from feedmill.operators.order_life import ORDER, last_steps, order_events, order_steps
 from feedmill.operators.ticks import PRICE_PRECISION
-from feedmill.plans.pruning import within_bounds, within_ranges
+from feedmill.plans.pruning import within_bounds, within_ranges, without_values
 from feedmill.plans.storage import materialize
 from feedmill.streaming.job import StreamJob
-from feedmill.streaming.tables import WARM_UP
+from feedmill.streaming.tables import WARM_UP, BatchTable
+
+FOLD_AFTER = 1024
 
 _LEVELS = "trade_date int, symbol string, is_sell boolean, price bigint, aggregate_qty bigint, order_count bigint"
 _STATUSES = (
@@ -31,43 +37,69 @@ _STATUSES = (
 class _OrderReplay(StreamJob):
     rereads_batch = False
 
-    def __init__(self, orders: DataFrame, trades: DataFrame, folder: str):
+    def __init__(self, orders: DataFrame, trades: DataFrame, folder: str, fold_after: int):
         super().__init__(order_events(orders, trades), folder)
         self._events = self.history("events", self.stream.schema, sort_by=["order_id"], partition_by=["trade_date"])
+        self._folds, self._fold_after = BatchTable(self.spark, f"{folder}/folds"), fold_after
 
     def _record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-        """Store a batch, and give it as stored with the earlier events of its orders, None for the first batch.
-
-        The batch's days prune folders, and its ids prune the sorted files down to the pages that hold them.
-        """
+        """Store a batch, and give it as stored with the earlier events of its orders, None for the first batch."""
         self._events.append_batch(batch, batch_id)
         arrived = self._events.recent.read_batch(batch_id)
         if self._events.is_first(batch_id):
             return arrived, None
-        same_days = within_bounds(self._events.read(before=batch_id), arrived, ["trade_date"])
-        earlier = within_ranges(same_days, arrived, "order_id").join(arrived, ORDER, "left_semi")
-        return arrived, materialize(earlier, "earlier-events")
+        if self._folds.has_batch(batch_id - 1) and not (folds := self._folds.read_batch(batch_id - 1)).isEmpty():
+            return arrived, self._resume(folds, arrived, batch_id)
+        earlier = _events_of(arrived, self._events.read(before=batch_id))
+        if not (long := self._long_orders(earlier)).isEmpty():
+            self._folds.append_batch(fold_orders(_united(arrived, earlier).join(long, ORDER, "left_semi")), batch_id)
+        return arrived, earlier
+
+    def _resume(self, folds: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The earlier events, with stand-ins where a fold still holds. The folds of the batch's days are handed on."""
+        resumed = materialize(resumable(folds, arrived), "resumed-orders")
+        replayed = arrived.join(resumed, ORDER, "left_anti")
+        unneeded = resumed.join(replayed, "order_id", "left_anti")
+        stored = _events_of(replayed, without_values(self._events.read(before=batch_id), unneeded, "order_id"))
+        earlier = _united(stored, stand_in_events(resumed))
+        long = self._long_orders(stored).union(resumed.select(*ORDER))
+        renewed = fold_orders(_united(arrived, earlier).join(long, ORDER, "left_semi"), resumed)
+        days = arrived.select("trade_date").distinct()
+        untouched = folds.join(arrived, ORDER, "left_anti").join(days, "trade_date", "left_semi")
+        self._folds.append_batch(renewed.unionByName(untouched), batch_id)
+        self._folds.discard_batches([batch_id - 2])
+        return earlier
+
+    def _long_orders(self, events: DataFrame) -> DataFrame:
+        return events.groupBy(*ORDER).count().where(F.col("count") >= self._fold_after).select(*ORDER)
 
 
 class OrderTracker(_OrderReplay):
     """Keep each order's ``status``, filled quantity and cost, correcting it when its ticks arrive late."""
 
-    def __init__(self, orders: DataFrame, trades: DataFrame, folder: str, price_precision: int = PRICE_PRECISION):
-        super().__init__(orders, trades, folder)
+    def __init__(
+        self,
+        orders: DataFrame,
+        trades: DataFrame,
+        folder: str,
+        price_precision: int = PRICE_PRECISION,
+        fold_after: int = FOLD_AFTER,
+    ):
+        super().__init__(orders, trades, folder, fold_after)
         self._price_precision = price_precision
         self.status = self.keyed_table("status", _STATUSES, ORDER, indexed=False)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived, earlier = self._record(batch, batch_id)
-        events = arrived if earlier is None else arrived.unionByName(earlier)
+        events = arrived if earlier is None else _united(arrived, earlier)
         self.status.upsert(last_steps(order_steps(events, self._price_precision)), batch_id)
 
 
 class DepthTracker(_OrderReplay):
     """Keep the ``depth`` of every level, and append the levels that each batch changed to ``changes``."""
 
-    def __init__(self, orders: DataFrame, trades: DataFrame, folder: str):
-        super().__init__(orders, trades, folder)
+    def __init__(self, orders: DataFrame, trades: DataFrame, folder: str, fold_after: int = FOLD_AFTER):
+        super().__init__(orders, trades, folder, fold_after)
         self.depth = self.keyed_table("depth", _LEVELS, LEVEL)
         self.changes = self.batch_table("changes", _LEVELS)
 
@@ -96,5 +128,15 @@ class DepthTracker(_OrderReplay):
         if earlier is None:
             return level_deltas(order_steps(batch))
         twice = earlier.withColumn("sign", F.explode(F.lit([1, -1])))
-        histories = batch.withColumn("sign", F.lit(1)).unionByName(twice)
+        histories = _united(batch.withColumn("sign", F.lit(1)), twice)
         return level_deltas(order_steps(histories, apart=["sign"]), F.col("sign"))
+
+
+def _events_of(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """The orders' days prune folders, and their ids prune the sorted files down to the pages that hold them."""
+    same_days = within_bounds(history, orders, ["trade_date"])
+    return materialize(within_ranges(same_days, orders, "order_id").join(orders, ORDER, "left_semi"), "earlier-events")
+
+
+def _united(events: DataFrame, more: DataFrame) -> DataFrame:
+    return events.unionByName(more, allowMissingColumns=True)

@@ -329,6 +329,20 @@ def test_book_depth_warms_up_silently(spark, hostile_dir, arrivals):
     assert_same_rows(job.depth.read(), arrivals.expected("stream_book_depth"))
 
 
+def test_folded_orders_end_with_the_same_status(arrivals):
+    feeds = [arrivals.stream(name, sort_by=["received_at"]) for name in ("tick_orders", "tick_trades")]
+    job = arrivals.run_with_a_crash(lambda: OrderTracker(*feeds, arrivals.folder, fold_after=1), writes_before_crash=2)
+    assert BatchTable(job.spark, f"{arrivals.folder}/folds").batches() == [1, 2]
+    assert_same_rows(job.status.read(), arrivals.expected("stream_order_status"))
+
+
+def test_folded_orders_end_with_the_same_depth(arrivals):
+    feeds = [arrivals.stream(name, sort_by=FEED_ORDER) for name in ("tick_orders", "tick_trades")]
+    job = arrivals.run_with_a_crash(lambda: DepthTracker(*feeds, arrivals.folder, fold_after=1))
+    assert BatchTable(job.spark, f"{arrivals.folder}/folds").batches() == [1, 2]
+    assert_same_rows(job.depth.read(), arrivals.expected("stream_book_depth"))
+
+
 def test_model_scoring(arrivals):
     rows = arrivals.stream("factor_rows")
     job = arrivals.run_with_a_crash(lambda: ModelScorer(rows, arrivals.folder, DEPLOYED_MODEL, ["sample_id"]))
