@@ -64,6 +64,11 @@ def svm_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_r_squared(_svm_predictions(spark, data_dir, "next_return", SvmParams(form="epsilon_svr")))
 
 
+def svm_nu_regress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's next return by nu regression, which widens its tube until half of the training rows lie inside."""
+    return _with_r_squared(_svm_predictions(spark, data_dir, "next_return", SvmParams(form="nu_svr", nu=0.5)))
+
+
 def svm_one_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rows lie outside the region that holds the more usual half of the training rows."""
     predicted = _svm_predictions(spark, data_dir, None, SvmParams(form="one_class", nu=0.5))

@@ -12,7 +12,7 @@ from feedmill.functions.temporal import from_micros
 from feedmill.plans.storage import new_folder
 from feedmill.signals import fourier, matched_filter, wavelets
 from feedmill.signals.band_power import mean_band_power
-from feedmill.signals.moveout import stack_network
+from feedmill.signals.moveout import detect_events, stack_network
 from feedmill.signals.waveforms import Waveforms
 from feedmill.sinks.partitioned import Table
 from feedmill.sinks.seismic import records_by_run, save_records
@@ -128,6 +128,15 @@ def seismic_event_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, new_folder(spark, "events")).append(events.withColumnRenamed("template", "period")).read()
 
 
+def network_event_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalogue per network: origins whose stack is five times its noise and the most significant within a second."""
+    network = F.min(F.substring_index("sid", ".", 1)).alias("network")
+    networks = read_table(spark, data_dir, "template_traces").groupBy("template_id").agg(network)
+    stacks = matched_filter_moveout(spark, data_dir)
+    events = detect_events(stacks, networks, min_significance=5.0, separation_us=1_000_000)
+    return Table(spark, new_folder(spark, "network-events")).append(events).read()
+
+
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_suffix(read_table(spark, data_dir, "bucket_objects"), ".mseed")
 

@@ -79,11 +79,14 @@ def pieces_with_margin(waveforms: Waveforms, length: int) -> tuple[DataFrame, in
     return pieces.select("sid", F.col("target").alias("block"), "start", sent.alias("values")), bits
 
 
-def pick_peaks(scores: DataFrame, threshold: float, separation_us: int, decimals: int = 6) -> DataFrame:
+def pick_peaks(
+    scores: DataFrame, threshold: float, separation_us: int, decimals: int = 6, carried: Sequence[str] = ()
+) -> DataFrame:
     """The scores of at least ``threshold`` that no score of their station beats within ``separation_us``.
 
     Scores are compared to ``decimals`` places; on ties the earlier time wins, then the lower template.
     Only a score above the threshold can beat one that is, so all others are dropped before the shuffle.
+    The ``carried`` columns stay with their rows.
     """
     score, micros = F.col("score"), F.col("micros")
     bits = max(_PEAK_BLOCK_BITS, separation_us.bit_length())
@@ -97,7 +100,7 @@ def pick_peaks(scores: DataFrame, threshold: float, separation_us: int, decimals
         .withColumn("block", F.explode(reached))
         .withColumn("is_best", F.min(rank).over(nearby) == rank)
         .where(F.col("is_best") & (F.col("block") == F.shiftright(micros, bits)))
-        .select("station", "ts", "template", "score")
+        .select("station", "ts", "template", "score", *carried)
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedmill.functions.missing import finite
 from feedmill.plans.arrow_groups import as_lists, bundled, list_places
 from feedmill.plans.storage import materialize
-from feedmill.signals.matched_filter import correlations, pieces_with_margin, window_starts
+from feedmill.signals.matched_filter import correlations, pick_peaks, pieces_with_margin, window_starts
 from feedmill.signals.waveforms import Waveforms
 
 _CELL = ["template_id", "origin_block", "phase"]
@@ -50,6 +50,27 @@ def stack_network(waveforms: Waveforms, traces: DataFrame) -> DataFrame:
     )
 
 
+def detect_events(stacks: DataFrame, networks: DataFrame, min_significance: float, separation_us: int) -> DataFrame:
+    """The origins in :func:`stack_network`'s result that stand out most, one per network within ``separation_us``.
+
+    A stack of few or short traces is noisier than one of many, so templates compete by ``significance``: the score in
+    units of its template's root mean square. ``networks`` gives each ``template_id`` its ``network``. On ties the
+    earlier origin wins, then the lower template, and a template whose scores are all 0 detects nothing.
+    """
+    stacks, score = materialize(stacks, "network-stacks"), F.col("score")
+    noise = stacks.groupBy("template_id").agg(F.sqrt(F.avg(score * score)).alias("noise")).join(networks, "template_id")
+    rated = stacks.join(materialize(noise, "stack-noise"), "template_id").select(
+        F.col("network").alias("station"),
+        F.col("origin_ts").alias("ts"),
+        F.col("template_id").alias("template"),
+        F.try_divide(score, "noise").alias("score"),
+        score.alias("stack"),
+        "trace_count",
+    )
+    peaks = pick_peaks(rated, min_significance, separation_us, carried=["stack", "trace_count"])
+    return peaks.toDF("network", "origin_ts", "template_id", "significance", "score", "trace_count")
+
+
 def _usable_traces(traces: DataFrame) -> DataFrame:
     """The usable traces, each with its ``share`` of its template's weight."""
     is_sound = (F.size("waveform") >= 2) & F.forall("waveform", lambda value: finite(value).isNotNull())

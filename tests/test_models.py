@@ -54,7 +54,9 @@ def test_classifiers_on_held_out_days(spark, data_dir, factors, job, label, leas
         assert np.allclose(probabilities.sum(axis=1), 1) and (probabilities.argmax(axis=1) == result.prediction).all()
 
 
-@pytest.mark.parametrize(("job", "least"), [(learning.svm_regress, 0.68), (learning.boosted_regress, 0.62)])
+@pytest.mark.parametrize(
+    ("job", "least"), [(learning.svm_regress, 0.68), (learning.svm_nu_regress, 0.68), (learning.boosted_regress, 0.62)]
+)
 def test_regressions_on_held_out_days(spark, data_dir, factors, job, least):
     result = result_of(job, spark, data_dir)
     score = r_squared(result.prediction[~factors.early], factors.next_return[~factors.early])

@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from feedmill.jobs.seismic import matched_filter_moveout
-from feedmill.signals.moveout import stack_network
+from feedmill.jobs.seismic import matched_filter_moveout, network_event_detect
+from feedmill.signals.moveout import detect_events, stack_network
 from feedmill.signals.waveforms import Waveforms
 from feedmill.sources.tables import read_table
 from tests.support import assert_same_rows, run_sql, tuples
@@ -37,6 +37,21 @@ def brute_force(samples, traces):
     return [(*key, len(terms), float(sum(terms)) / totals[key[0]]) for key, terms in sums.items()]
 
 
+def brute_force_events(stacks, networks):
+    squares = defaultdict(list)
+    for template, _, _, score in stacks:
+        squares[template].append(score**2)
+    noise = {template: math.sqrt(np.mean(values)) for template, values in squares.items()}
+    rated = [(networks[t], at, t, round(score / noise[t], 6), score, n) for t, at, n, score in stacks if noise[t]]
+    strong = [event for event in rated if event[3] >= 5]
+
+    def best_near(network, origin, *_):
+        rivals = [event for event in strong if event[0] == network and abs(event[1] - origin) <= 100 * STEP]
+        return min(rivals, key=lambda event: (-event[3], event[1], event[2]))
+
+    return [event for event in strong if best_near(*event) is event]
+
+
 def test_odd_traces_on_broken_runs(spark, hostile_dir, any_block_size):
     wave = [math.sin(n) for n in range(20)]
     traces = [(1, "N.A..HHZ", 0, 2.0, wave), (1, "N.A..HHZ", -30, 1.0, wave[:3]), (1, "N.A..HHE", 15, 1.0, [1.0, 2.0])]
@@ -62,7 +77,20 @@ def test_a_planted_event_is_found_at_its_origin(spark):
     assert best == (9, start + 700 * STEP, 12, pytest.approx(math.sqrt(1 / 5), abs=0.1))
 
 
-def test_the_job(spark, small_data_dir):
+def test_a_quiet_template_beats_a_noisy_one_of_its_network(spark):
+    start, levels = datetime(2024, 3, 4), {1: (0.01, 0.4), 2: (0.1, 0.9), 3: (0.1, 0.9), 4: (0.0, 0.0)}
+    rows = [(t, start + n * STEP, 2, scores[n == 50 + t]) for t, scores in levels.items() for n in range(200)]
+    stacks = spark.createDataFrame(rows, "template_id long, origin_ts timestamp_ntz, trace_count long, score double")
+    networks = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B"), (4, "C")], "template_id long, network string")
+    events = detect_events(stacks, networks, 5.0, 100_000).drop("significance")
+    assert_same_rows(events, [("A", start + 51 * STEP, 1, 0.4, 2), ("B", start + 53 * STEP, 3, 0.9, 2)])
+
+
+def test_the_jobs(spark, small_data_dir):
     samples = tuples(run_sql("FROM network_samples", small_data_dir))
     traces = tuples(run_sql("SELECT * EXCLUDE (trace_id) FROM template_traces", small_data_dir))
-    assert_same_rows(matched_filter_moveout(spark, small_data_dir), brute_force(samples, traces), 1e-7)
+    stacks = brute_force(samples, traces)
+    assert_same_rows(matched_filter_moveout(spark, small_data_dir), stacks, 1e-7)
+    events = brute_force_events(stacks, {template: sid.partition(".")[0] for template, sid, *_ in traces})
+    assert events
+    assert_same_rows(network_event_detect(spark, small_data_dir), events, 1e-6)
