@@ -52,7 +52,7 @@ def quality_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked: by the longest site rule that fits, or else by the blocked patterns."""
     blocked = [host + path for host in BLOCKED_HOSTS for path in ("", "/**")] + BLOCKED_PATHS
-    rules = site_rules(SITES) + [UrlRule("block", glob) for glob in blocked]
+    rules = site_rules(SITES, as_written=True) + [UrlRule("block", glob) for glob in blocked]
     return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
 
 

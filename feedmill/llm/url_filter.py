@@ -1,11 +1,14 @@
-"""Allowing and blocking URLs by wildcard rules, all of which one automaton tries in a single pass over a URL."""
+"""Allowing and blocking URLs by wildcard rules, all of which an automaton tries in a single pass over a URL."""
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,27 +21,34 @@ from feedmill.llm.texts import text_function
 Verdict = Literal["allow", "block"]
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_ESCAPE, _PORT = re.compile(r"%([0-9A-Fa-f]{2})"), re.compile(r":[0-9]*\Z")
+_UNRESERVED = string.ascii_letters + string.digits + "-._~"
+_OUTCOME = ("rule", "verdict", "glob")
 
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A verdict for URLs whose canonical form, the lower-case host followed by the path, matches a whole glob."""
+    """A verdict for URLs whose :func:`canonical_form` matches a whole glob.
+
+    A rule ``as_written`` sees the lower-case host followed by the path instead, with nothing else changed.
+    """
 
     verdict: Verdict
     glob: str
     name: str | None = None
+    as_written: bool = False
 
 
-def site_rules(sites: Iterable[tuple[Verdict, str, str]]) -> list[UrlRule]:
+def site_rules(sites: Iterable[tuple[Verdict, str, str]], as_written: bool = False) -> list[UrlRule]:
     """Rules from (verdict, host, path): for the host and its subdomains, where the URL's path starts with the path.
 
     A rule is named by its host and path. The longest comes first, and of equally long ones a block.
     """
-    named = [(host.encode().lower().decode() + (path or "/"), verdict, not path) for verdict, host, path in sites]
+    named = [(_ascii_lower(host) + (path or "/"), verdict, not path) for verdict, host, path in sites]
     rules = []
     for name, verdict, any_path in sorted(named, key=lambda site: (-len(site[0]), site[1] != "block")):
         globs = [f"{escape(name)}**", *([escape(name[:-1])] if any_path else [])]
-        rules += [UrlRule(verdict, subdomain + glob, name) for glob in globs for subdomain in ("", "*.")]
+        rules += [UrlRule(verdict, subdomain + glob, name, as_written) for glob in globs for subdomain in ("", "*.")]
     return rules
 
 
@@ -52,6 +62,25 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def canonical_form(address: str) -> str:
+    """One spelling for a host followed by its path, so that another spelling does not slip past a rule.
+
+    The host loses its user, port and final dots, and has A to Z in lower case. Escapes of letters, digits and ``-._~``
+    are decoded, and all others get upper-case digits. The path loses its empty, ``.`` and ``..`` segments.
+    """
+    host, slash, path = _ESCAPE.sub(_plain_escape, address).partition("/")
+    host = _PORT.sub("", host.rpartition("@")[2]).rstrip(".")
+    written, segments = path.split("/"), []
+    for segment in written:
+        if segment == "..":
+            del segments[-1:]
+        elif segment not in ("", "."):
+            segments.append(segment)
+    if written[-1] in ("", ".", ".."):
+        segments.append("")
+    return _ascii_lower(host) + slash + "/".join(segments)
+
+
 def judge_urls(rows: DataFrame, rules: Sequence[UrlRule], default: Verdict = "allow", url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, and the ``rule`` name, ``verdict`` and ``glob`` of the first rule that matches.
 
@@ -59,19 +88,48 @@ def judge_urls(rows: DataFrame, rules: Sequence[UrlRule], default: Verdict = "al
     ``://`` has an empty host and path. URLs of any length are read whole, in linear time, and repeated rows are
     judged alike. Input columns with the names of the new ones are replaced, and an empty table gives no rows.
     """
-    if not {default, *(rule.verdict for rule in rules)} <= {"allow", "block"}:
-        raise ValueError("a verdict is 'allow' or 'block'")
-    fields = ("rule", "verdict", "glob")
-    outcomes = pa.array(
-        [(None, default, None), *((rule.name, rule.verdict, rule.glob) for rule in rules)],
-        pa.struct([(name, pa.string()) for name in fields]),
-    )
-    shared = share(rows.sparkSession, (GlobAutomaton([rule.glob for rule in rules]), outcomes))
-
-    def judge(canonical: pa.Array) -> pa.Array:
-        automaton, outcomes = shared.value
-        return outcomes.take(automaton.first_match(canonical.to_pylist()) + 1)
-
-    host, path = host_of(F.col(url)), path_of(F.col(url))
-    outcome = text_function(judge, "rule string, verdict string, glob string")(F.concat(host, path))
-    return rows.withColumns({"host": host, "path": path, **{name: outcome[name] for name in fields}})
+    outcome, parts = _outcome(rows, rules, default, url), {"host": host_of(F.col(url)), "path": path_of(F.col(url))}
+    return rows.withColumns(parts | {name: outcome[name] for name in _OUTCOME})
+
+
+def keep_allowed(rows: DataFrame, rules: Sequence[UrlRule], default: Verdict = "allow", url: str = "url") -> DataFrame:
+    """The rows that :func:`judge_urls` allows, with all of their columns."""
+    return rows.where(_outcome(rows, rules, default, url)["verdict"] == "allow")
+
+
+class _RuleSet:
+    """An automaton for the rules on written addresses and one for those on canonical forms."""
+
+    def __init__(self, rules: Sequence[UrlRule], default: Verdict):
+        if not {default, *(rule.verdict for rule in rules)} <= {"allow", "block"}:
+            raise ValueError("a verdict is 'allow' or 'block'")
+        outcomes = [*((rule.name, rule.verdict, rule.glob) for rule in rules), (None, default, None)]
+        self._outcomes = pa.array(outcomes, pa.struct([(name, pa.string()) for name in _OUTCOME]))
+        self._automata = {}
+        for as_written in {rule.as_written for rule in rules}:
+            numbers = [number for number, rule in enumerate(rules) if rule.as_written == as_written]
+            automaton = GlobAutomaton([rules[number].glob for number in numbers])
+            # No match is -1, which picks the default at the end.
+            self._automata[as_written] = automaton, np.array([*numbers, len(rules)])
+
+    def judge(self, addresses: pa.Array) -> pa.Array:
+        written, first = addresses.to_pylist(), np.full(len(addresses), len(self._outcomes) - 1)
+        for as_written, (automaton, numbers) in self._automata.items():
+            forms = written if as_written else list(map(canonical_form, written))
+            first = np.minimum(first, numbers[automaton.first_match(forms)])
+        return self._outcomes.take(first)
+
+
+def _outcome(rows: DataFrame, rules: Sequence[UrlRule], default: Verdict, url: str) -> Column:
+    shared = share(rows.sparkSession, _RuleSet(rules, default))
+    judge = text_function(lambda addresses: shared.value.judge(addresses), "rule string, verdict string, glob string")
+    return judge(F.concat(host_of(F.col(url)), path_of(F.col(url))))
+
+
+def _plain_escape(match: re.Match) -> str:
+    character = chr(int(match[1], 16))
+    return character if character in _UNRESERVED else match[0].upper()
+
+
+def _ascii_lower(text: str) -> str:
+    return text.encode().lower().decode()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from feedmill.llm import jobs
 from feedmill.llm.globs import GlobAutomaton, escape
 from feedmill.llm.sql import SITE_RULE_SQL
-from feedmill.llm.url_filter import UrlRule, judge_urls, site_rules
+from feedmill.llm.url_filter import UrlRule, canonical_form, judge_urls, keep_allowed, site_rules
 from tests.support import assert_same_rows, run_sql
 
 AS_REGEX = {
@@ -67,6 +67,31 @@ def test_ties_repeated_rows_and_clashing_columns(spark):
     assert sorted(judged.columns) == ["glob", "host", "other", "path", "rule", "verdict"]
 
 
+def test_canonical_forms():
+    # Addresses and the password are made up for the test.
+    forms = {
+        "": "",
+        "a.org": "a.org",
+        "a.org/": "a.org/",
+        "me:secret@%41.org.:8080/X": "a.org/X",
+        "[::1]:80//a/./b/../c": "[::1]/a/c",
+        "[::1]/../../a/b/..": "[::1]/a/",
+        "a.org/x/%2e%2E/%7ey%2fz%c3%a9%zz%": "a.org/~y%2Fz%C3%A9%zz%",
+        "a.org" + "/b" * 50_000 + "/.." * 50_000: "a.org/",
+    }
+    assert {written: canonical_form(written) for written in forms} == forms
+
+
+def test_other_spellings_do_not_slip_past_a_rule(spark):
+    # Addresses made up for the test.
+    blocked = ["a.org/ads/1", "me@A.org.:80/ads/1", "a.org//%61ds/1", "a.org/x/../ads/1", "a.org/ads/%6Fwn"]
+    allowed = ["a.org/ads/own", "a.org/ads/../news", "a.org@b.org/ads/1"]
+    rules = [UrlRule("allow", "a.org/ads/own", as_written=True), *site_rules([("block", "a.org", "/ads/")])]
+    rows = [(f"http://{address}", 7) for address in blocked + allowed] + [(None, 7)]
+    kept = keep_allowed(spark.createDataFrame(rows, "url string, verdict int"), rules)
+    assert_same_rows(kept, rows[len(blocked) :])
+
+
 def test_no_rules_no_rows_and_unknown_verdicts(spark):
     rows = spark.range(2).select(F.lit("http://a.org/").alias("url"))
     assert_same_rows(judge_urls(rows, []).select("verdict"), [("allow",)] * 2)
