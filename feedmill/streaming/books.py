@@ -25,7 +25,8 @@ from feedmill.plans.storage import materialize
 from feedmill.streaming.job import StreamJob
 from feedmill.streaming.tables import WARM_UP, BatchTable
 
-FOLD_AFTER = 1024
+# Keeping folds adds a few seconds to every batch, which only a long history repays.
+FOLD_AFTER = 100_000
 
 _LEVELS = "trade_date int, symbol string, is_sell boolean, price bigint, aggregate_qty bigint, order_count bigint"
 _STATUSES = (
