@@ -14,6 +14,8 @@ import numpy as np
 from feedmill.llm.texts import mix, offsets_of
 from feedmill.plans.arrow_groups import run_places
 
+NAME = np.dtype("<u4")
+
 _ENTRIES_PER_WORD = 4
 _BITS_PER_ENTRY = 5
 _MOST_LEVELS = 63

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from feedmill.llm.buckets import PARCELS, Buckets
 from feedmill.llm.columns import whole_text
-from feedmill.llm.count_filter import CountFilter, build_shard, expected_counts, shard_of
+from feedmill.llm.count_filter import NAME, CountFilter, build_shard, expected_counts, shard_of
 from feedmill.llm.sharing import share
 from feedmill.llm.texts import (
+    BATCH_BYTES,
     Words,
+    bytes_of,
+    cut_bytes,
     cut_lists,
     extend,
     hash_strings,
@@ -43,9 +46,11 @@ MAX_WORD_LIST_BYTES = 16 << 20
 
 _END = ""
 _WORD_ENTRY_BYTES = 12
+_ROW_OVERHEAD_BYTES = 32
 _SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare_words array<string>, score double"
 
 Probe = Callable[[np.ndarray], np.ndarray]
+Scorer = Callable[[pa.Array, Words, Probe], pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -126,15 +131,13 @@ def score_texts(
     outcomes = model.n_tokens + model.n_words + 1
     frequent = share(spark, _frequent_words(model.word_counts, max_word_list_bytes))
 
-    def score(batch: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
-        tokens = _tokenize(batch["text"])
+    def score(doc_ids: pa.Array, tokens: Words, probe: Probe) -> pa.RecordBatch:
         scores = np.add.reduceat(np.log10(_probabilities(tokens, probe, smoothing, outcomes)), tokens.offsets[:-1])
-        return pa.record_batch({"doc_id": batch["doc_id"], **_exact_counts(tokens, frequent.value), "score": scores})
+        return pa.record_batch({"doc_id": doc_ids, **_exact_counts(tokens, frequent.value), "score": scores})
 
     texts = docs.select(docs["doc_id"].cast("long"), whole_text().alias("text"))
     if (model.filter_shards.agg(F.sum(F.length("bits"))).first()[0] or 0) <= max_filter_bytes:
-        whole = share(spark, _whole_filter(model))
-        scored = map_texts(texts, lambda batch: score(batch, whole.value.levels), _SCORES)
+        scored = _score_in_place(texts, model, score)
     else:
         scored = _score_at_shards(texts, model, score)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
@@ -213,62 +216,78 @@ def _exact_counts(tokens: Words, frequent: pa.Table) -> dict[str, np.ndarray | p
     }
 
 
+def _score_in_place(texts: DataFrame, model: LanguageModel, score: Scorer) -> DataFrame:
+    whole = share(texts.sparkSession, _whole_filter(model))
+    return map_texts(texts, lambda batch: score(batch["doc_id"], _tokenize(batch["text"]), whole.value.levels), _SCORES)
+
+
 def _whole_filter(model: LanguageModel) -> CountFilter:
     shards = model.filter_shards.toArrow()
     return CountFilter(model.n_shards, {shard.as_py(): bits.as_buffer() for shard, bits in zip(*shards.columns)})
 
 
-def _score_at_shards(
-    texts: DataFrame, model: LanguageModel, score: Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
-) -> DataFrame:
-    """Each batch of texts asks every shard once about its distinct n-grams, so no shard is asked more than others."""
-    smoothing, n_shards = model.smoothing, model.n_shards
+def _score_at_shards(texts: DataFrame, model: LanguageModel, score: Scorer) -> DataFrame:
+    """Each batch of texts asks every shard once about its distinct n-grams, however often they occur in it.
 
-    def as_one_row(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"docs": _one_list(batch.to_struct_array())})
+    A hash deals the texts into batches, so a batch has the same questions whenever it is computed. Answers thus need
+    not repeat them: four bytes per n-gram go out and one comes back. Asking and scoring read one shuffle of the texts.
+    """
+    smoothing, n_shards = model.smoothing, model.n_shards
 
-    def ask(row: pa.StructScalar) -> pa.RecordBatch:
-        tokens = _tokenize(row["docs"].values.field("text"))
-        word_keys = hash_strings(tokens.vocabulary)
-        keys = pd.unique(np.concatenate([word_keys, *(keys for keys, _ in _ngrams(tokens, word_keys, smoothing))]))
-        keys = keys[np.argsort(shard_of(keys, n_shards))]
+    def ask(batch: pa.Table) -> pa.Table:
+        keys = _distinct_keys(_tokenize(batch["text"].combine_chunks()), smoothing, n_shards)
         shards = shard_of(keys, n_shards).astype(np.int64)
-        starts = run_starts(shards)
-        lists = cut_lists(keys.view(np.int64), np.append(starts, len(keys)))
-        return pa.record_batch({"shard": shards[starts], "batch": pa.repeat(row["batch"], len(starts)), "keys": lists})
-
-    def score_answered(row: pa.StructScalar) -> pa.RecordBatch:
-        keys, levels = (field.flatten().to_numpy() for field in row["answers"].values.flatten())
-        asked = pd.Index(keys.view(np.uint64))
-        return score(pa.RecordBatch.from_struct_array(row["docs"].values), lambda keys: levels[asked.get_indexer(keys)])
-
-    batches = map_texts(texts, as_one_row, "docs array<struct<doc_id: long, text: string>>")
-    batches = materialize(batches.withColumn("batch", F.monotonically_increasing_id()), "text-batches")
-    questions = batches.mapInArrow(partial(_row_by_row, ask), "shard long, batch long, keys array<long>")
+        starts, names = run_starts(shards), keys.astype(NAME)
+        per_shard = cut_bytes(names.view(np.uint8), np.append(starts, len(names)) * NAME.itemsize)
+        asker = pa.repeat(batch["batch"][0], len(starts))
+        return pa.table({"shard": shards[starts], "batch": asker, "names": per_shard})
+
+    def score_answered(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = _tokenize(batch["text"].combine_chunks())
+        asked = pd.Index(_distinct_keys(tokens, smoothing, n_shards))
+        levels, _ = bytes_of(answers.sort_by("shard")["levels"].combine_chunks())
+        scored = score(batch["doc_id"].combine_chunks(), tokens, lambda keys: levels[asked.get_indexer(keys)])
+        return pa.table(scored).append_column("count", batch["count"])
+
+    total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 1
+    dealt = texts.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(total_bytes / BATCH_BYTES))))
+    # No hash separates repeated rows, so they are scored once and cannot swell their batch.
+    batches = dealt.repartition("batch").groupBy("batch", "doc_id", "text").count().groupBy("batch")
+    questions = batches.applyInArrow(ask, "shard long, batch long, names binary")
     at_shards = questions.unionByName(model.filter_shards, allowMissingColumns=True).repartition("shard")
     at_shards = at_shards.sortWithinPartitions("shard", F.col("bits").isNull())
-    answers = at_shards.mapInArrow(_answer, "batch long, keys array<long>, levels array<byte>")
-    answers = answers.groupBy("batch").agg(F.collect_list(F.struct("keys", "levels")).alias("answers"))
-    return batches.join(answers, "batch").mapInArrow(partial(_row_by_row, score_answered), _SCORES)
+    answers = at_shards.mapInArrow(_answer, "shard long, batch long, levels binary")
+    scored = batches.cogroup(answers.groupBy("batch")).applyInArrow(score_answered, f"{_SCORES}, count long")
+    return _repeated(scored, "count")
 
 
-def _row_by_row(
-    function: Callable[[pa.StructScalar], pa.RecordBatch], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    return (function(row) for batch in batches for row in batch.to_struct_array())
+def _distinct_keys(tokens: Words, smoothing: Smoothing, n_shards: int) -> np.ndarray:
+    """The keys of all tokens and n-grams by shard, in an order that does not depend on that of the texts."""
+    word_keys = hash_strings(tokens.vocabulary)
+    keys = np.sort(np.concatenate([word_keys, *(keys[fits] for keys, fits in _ngrams(tokens, word_keys, smoothing))]))
+    keys = keys[run_starts(keys)]
+    return keys[np.argsort(shard_of(keys, n_shards).astype(np.min_scalar_type(n_shards)), kind="stable")]
 
 
 def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The levels for rows of keys, each of which follows the row with its shard's bits, unless that shard is empty."""
+    """The levels for rows of names, which follow the row with their shard's bits, unless that shard is empty."""
     held, empty = {}, CountFilter(1, {})
-    for row in (row for batch in batches for row in batch.to_struct_array()):
-        if row["bits"].is_valid:
-            held = {row["shard"]: CountFilter(1, {0: row["bits"].as_py()})}
-            continue
-        keys = row["keys"].values
-        levels = held.get(row["shard"], empty).levels(keys.to_numpy().view(np.uint64)).view(np.int8)
-        yield pa.record_batch({"batch": [row["batch"]], "keys": _one_list(keys), "levels": _one_list(levels)})
-
-
-def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
-    return cut_lists(values, np.array([0, len(values)]))
+    for batch in filter(len, batches):
+        shards = batch["shard"].to_numpy()
+        for start, end in pairwise([*run_starts(shards), len(batch)]):
+            rows = batch[start:end]
+            if rows["bits"][0].is_valid:
+                held, rows = {shards[start]: CountFilter(1, {0: rows["bits"][0].as_py()})}, rows[1:]
+            if len(rows):
+                names, offsets = bytes_of(rows["names"])
+                levels = held.get(shards[start], empty).levels(names.view(NAME).astype(np.uint64))
+                answers = cut_bytes(levels, offsets // NAME.itemsize)
+                yield rows.select(["shard", "batch"]).append_column("levels", answers)
+
+
+def _repeated(rows: DataFrame, count: str) -> DataFrame:
+    """Each row ``count`` times, a block at a time, so that no array grows with the count."""
+    block, total = block_rows(rows.sparkSession), F.col(count)
+    blocks = rows.withColumn("done", F.explode(F.sequence(F.lit(0), total - 1, F.lit(block))))
+    copies = blocks.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(total - F.col("done"), F.lit(block)))))
+    return copies.drop(count, "done", "copy")

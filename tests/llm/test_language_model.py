@@ -5,9 +5,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feedmill.llm import jobs
+from feedmill.llm import jobs, language_model
 from feedmill.llm.count_filter import CountFilter, build_shard, shard_of
-from feedmill.llm.language_model import Smoothing, fit_language_model, score_texts
+from feedmill.llm.language_model import MAX_FILTER_BYTES, Smoothing, fit_language_model, score_texts
 from feedmill.llm.sql import UNIGRAM_SCORES_SQL
 from feedmill.llm.texts import mix
 from feedmill.session import BLOCK_ROWS, session_settings
@@ -93,10 +93,19 @@ def test_tables_too_large_to_broadcast_give_the_same_scores(spark, model, scores
     assert_same_rows(routed, scores)
 
 
-def test_empty_tables(spark, model):
-    assert score_texts(documents(spark, []), model).count() == 0
+def test_many_batches_and_a_flood_of_one_row_are_answered_at_the_shards(spark, model, scores, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(language_model, "BATCH_BYTES", 2000)
+    flood, its_score = [SCORED[-1]] * 27, next(row for row in scores if row.doc_id == SCORED[-1][0])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        routed = score_texts(documents(spark, [*flood, *SCORED]), model, max_filter_bytes=100)
+    assert_same_rows(routed, [*scores, *[its_score] * len(flood)])
+
+
+@pytest.mark.parametrize("max_filter_bytes", [MAX_FILTER_BYTES, -1], ids=["broadcast", "at-shards"])
+def test_empty_tables(spark, model, max_filter_bytes):
+    assert score_texts(documents(spark, []), model, max_filter_bytes).count() == 0
     untrained = fit_language_model(documents(spark, []))
-    assert_same_rows(score_texts(documents(spark, [(1, "a b")]), untrained), [(1, 3, 0, 0.0, 0.0)])
+    assert_same_rows(score_texts(documents(spark, [(1, "a b")]), untrained, max_filter_bytes), [(1, 3, 0, 0.0, 0.0)])
 
 
 def test_the_job(spark, data_dir):
