@@ -37,6 +37,11 @@ def content_hash(content: Column) -> Column:
     return F.coalesce(F.unhex(F.md5(content)), F.lit(b""))
 
 
+def identity_hash(content: Column) -> Column:
+    """Like :func:`content_hash`, for callers that compare no bytes: unlike MD5, it has no known collisions."""
+    return F.coalesce(F.unhex(F.substring(F.sha2(content, 256), 1, 32)), F.lit(b""))
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """Nested lists and dicts as one literal."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

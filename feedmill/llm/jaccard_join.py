@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.columns import WORD, content_hash, whole_text
+from feedmill.llm.columns import WORD, identity_hash, whole_text
 from feedmill.llm.components import connected_components
 from feedmill.llm.joins import join_groups, screen, tiled_join
 from feedmill.llm.shingle_sets import CorpusSize, ordered_sets
@@ -42,7 +42,7 @@ class JaccardJoin:
         self._docs = docs.select(
             docs["doc_id"].cast("long"),
             whole_text().alias("text"),
-            content_hash(whole_text()).alias("digest"),
+            identity_hash(whole_text()).alias("digest"),
             F.struct("*").alias("row"),
         )
         self._rows = materialize(self._docs.select("doc_id", "digest", F.octet_length("text").alias("bytes")), "rows")

@@ -29,6 +29,12 @@ ODD_TEXTS = [
     "it's we'll 'd <|endoftext|>",
 ]
 
+# Two different texts with one MD5 digest, as published by Marc Stevens.
+MD5_TWINS = [
+    "TEXTCOLLBYfGiJUETHQ4hAcKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak",
+    "TEXTCOLLBYfGiJUETHQ4hEcKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak",
+]
+
 # Names that the operators use for results and for their own working columns, and some that need quoting.
 CLASHING_NAMES = """
     row row_number content digest count suspect keeper kept keep_id group_size node component component_id n_shingles

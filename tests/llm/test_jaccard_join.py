@@ -13,7 +13,7 @@ from feedmill.llm.components import connected_components
 from feedmill.llm.jaccard_join import JaccardJoin
 from feedmill.llm.sql import NEAR_COPIES_SQL
 from feedmill.session import BLOCK_ROWS, session_settings
-from tests.llm.corpus import documents, lower, odd_rows, prose, words
+from tests.llm.corpus import MD5_TWINS, documents, lower, odd_rows, prose, words
 from tests.support import assert_same_rows, run_sql
 
 
@@ -72,6 +72,11 @@ def join(spark):
     return JaccardJoin(documents(spark, ROWS), words=3, threshold=0.8)
 
 
+def test_different_texts_with_one_md5_digest_stay_apart(spark):
+    twins = JaccardJoin(documents(spark, enumerate(MD5_TWINS)))
+    assert_same_rows(twins.components(), [(0, 1, 0), (1, 1, 1)])
+
+
 def test_components_match_brute_force(join):
     assert_same_rows(join.components(), brute_force(ROWS, 3, 0.8)[0])
 
