@@ -1,5 +1,6 @@
 """Object stores, compared with reading each object in plain Python. The damaged objects are made up for the tests."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -294,3 +295,15 @@ def test_only_requested_keys_load_and_absent_ones_are_reported(spark, tmp_path,
     text_objects.load_text_objects(objects, text_objects.TextFormat({"n": "INT"}), table, report, keys=keys)
     assert tuples(table.read().select("object_key", "n")) == [("a", 1)]
     assert tuples(report.read().drop("error_info")) == [("a", 0, 1), ("gone", 3, 0)]
+
+
+@pytest.mark.parametrize("password, opens", [("open sesame", True), ("wrong", False), (None, False)])
+def test_a_locked_archive_is_unpacked_only_with_its_password(spark, tmp_path, password, opens):
+    # The archive, which holds the one file a.csv, and its password are made up for the test.
+    locked = base64.b64decode(
+        "UEsDBBQAAQAAAAAAIQDUT6iPGQAAAA0AAAAFAAAAYS5jc3aI+V4H/BDgcpPerSr0MCNgLtBLbtKNEB++UEsBAhQAFAABAAAAAAAh"
+        "ANRPqI8ZAAAADQAAAAUAAAAAAAAAAAAAAAAAAAAAAGEuY3N2UEsFBgAAAAABAAEAMwAAADwAAAAAAA=="
+    )
+    unpacked = extract_archives(objects_of(spark, {"locked.zip": locked}), str(tmp_path), password=password)
+    assert unpacked.rows().count() == opens
+    assert [file.read_bytes() for file in tmp_path.rglob("a.csv")] == [b"symbol,price\n"] * opens
