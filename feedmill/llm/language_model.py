@@ -45,7 +45,8 @@ MAX_FILTER_BYTES = 256 << 20
 MAX_WORD_LIST_BYTES = 16 << 20
 
 _END = ""
-_WORD_ENTRY_BYTES = 12
+_WORD_ENTRY_BYTES = 20
+_SCORED_AT_ONCE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 32
 _SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare_words array<string>, score double"
 
@@ -83,6 +84,21 @@ class LanguageModel:
     n_shards: int
 
 
+class _WordList:
+    """Exact counts of some words, indexed once by their hashes. Any other word counts 0."""
+
+    def __init__(self, table: pa.Table):
+        words = table["word"].combine_chunks()
+        self._keys, first = np.unique(hash_strings(words), return_index=True)
+        self._words, self._counts = words.take(first), table["count"].to_numpy()[first]
+
+    def counts(self, words: pa.Array, keys: np.ndarray) -> np.ndarray:
+        if not len(self._keys):
+            return np.zeros(len(words), np.int64)
+        place = np.searchsorted(self._keys[:-1], keys)
+        return self._counts[place] * pc.equal(self._words.take(place), words).to_numpy(zero_copy_only=False)
+
+
 def fit_language_model(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> LanguageModel:
     """Count the tokens and n-grams of every whole text. Null texts count as empty, and repeated rows each time."""
     texts = docs.select(whole_text().alias("text"))
@@ -132,8 +148,10 @@ def score_texts(
     frequent = share(spark, _frequent_words(model.word_counts, max_word_list_bytes))
 
     def score(doc_ids: pa.Array, tokens: Words, probe: Probe) -> pa.RecordBatch:
-        scores = np.add.reduceat(np.log10(_probabilities(tokens, probe, smoothing, outcomes)), tokens.offsets[:-1])
-        return pa.record_batch({"doc_id": doc_ids, **_exact_counts(tokens, frequent.value), "score": scores})
+        word_keys = hash_strings(tokens.vocabulary)
+        logs = np.log10(_probabilities(tokens, word_keys, probe, smoothing, outcomes))
+        exact = _exact_counts(tokens, frequent.value.counts(tokens.vocabulary, word_keys))
+        return pa.record_batch({"doc_id": doc_ids, **exact, "score": np.add.reduceat(logs, tokens.offsets[:-1])})
 
     texts = docs.select(docs["doc_id"].cast("long"), whole_text().alias("text"))
     if (model.filter_shards.agg(F.sum(F.length("bits"))).first()[0] or 0) <= max_filter_bytes:
@@ -176,9 +194,10 @@ def _ngrams(tokens: Words, word_keys: np.ndarray, smoothing: Smoothing) -> Itera
         yield keys, place >= order - 2
 
 
-def _probabilities(tokens: Words, probe: Probe, smoothing: Smoothing, outcomes: int) -> np.ndarray:
+def _probabilities(
+    tokens: Words, word_keys: np.ndarray, probe: Probe, smoothing: Smoothing, outcomes: int
+) -> np.ndarray:
     """An n-gram is no more frequent than its two parts, which spares most probes and bounds the filter's errors."""
-    word_keys = hash_strings(tokens.vocabulary)
     counts = expected_counts(probe(word_keys))[tokens.codes]
     probabilities = np.minimum((counts + 1) / outcomes, 1)
     for keys, fits in _ngrams(tokens, word_keys, smoothing):
@@ -191,7 +210,7 @@ def _probabilities(tokens: Words, probe: Probe, smoothing: Smoothing, outcomes:
     return probabilities
 
 
-def _frequent_words(word_counts: DataFrame, max_bytes: int) -> pa.Table:
+def _frequent_words(word_counts: DataFrame, max_bytes: int) -> _WordList:
     """All words from the least count on at which they still fit. Counts are grouped in a few hundred bands."""
     band = F.floor(4 * F.log2("count"))
     sizes = word_counts.groupBy(band).agg(F.sum(F.octet_length("word") + _WORD_ENTRY_BYTES)).collect()
@@ -200,12 +219,11 @@ def _frequent_words(word_counts: DataFrame, max_bytes: int) -> pa.Table:
         total += size
         if total <= max_bytes:
             least_band = number
-    return word_counts.where(band >= least_band).toArrow().combine_chunks()
+    return _WordList(word_counts.where(band >= least_band).toArrow())
 
 
-def _exact_counts(tokens: Words, frequent: pa.Table) -> dict[str, np.ndarray | pa.Array]:
-    """What the frequent words add to each text's exact figures, and its other tokens."""
-    counts = frequent["count"].take(pc.index_in(tokens.vocabulary, frequent["word"])).fill_null(0).to_numpy()
+def _exact_counts(tokens: Words, counts: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """What the words with known counts add to each text's exact figures, and its other tokens."""
     is_rare = (counts == 0)[tokens.codes]
     rare_offsets = offsets_of(is_rare)[tokens.offsets]
     return {
@@ -218,7 +236,11 @@ def _exact_counts(tokens: Words, frequent: pa.Table) -> dict[str, np.ndarray | p
 
 def _score_in_place(texts: DataFrame, model: LanguageModel, score: Scorer) -> DataFrame:
     whole = share(texts.sparkSession, _whole_filter(model))
-    return map_texts(texts, lambda batch: score(batch["doc_id"], _tokenize(batch["text"]), whole.value.levels), _SCORES)
+
+    def score_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return score(batch["doc_id"], _tokenize(batch["text"]), whole.value.levels)
+
+    return map_texts(texts, score_batch, _SCORES, _SCORED_AT_ONCE_BYTES)
 
 
 def _whole_filter(model: LanguageModel) -> CountFilter:
