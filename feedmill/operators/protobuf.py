@@ -7,8 +7,9 @@ flattening, enum names and zero handling are Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import accumulate, chain
+from operator import attrgetter, itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,8 @@ try:
 except ImportError:
     descriptor_pb2 = None
 
+_MESSAGES_AT_ONCE = 256
+
 # The Spark type of each scalar kind. Unsigned kinds are widened so that every value fits.
 _SCALAR_TYPES = {
     "TYPE_DOUBLE": T.DoubleType(),
@@ -86,16 +89,18 @@ class ProtobufDecoder(Decoder):
 
         @F.arrow_udf(T.ArrayType(nested))
         def read_messages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            parse, as_tuple = message_class(descriptors, message_name).FromString, _reader(nested)
+            parse, parsed_type = message_class(descriptors, message_name).FromString, to_arrow_type(T.ArrayType(nested))
 
-            def read(data: bytes | None) -> list | None:
+            def read(data: bytes | None) -> list:
                 try:
-                    return None if data is None else [as_tuple(parse(data))]
+                    return [] if data is None else [parse(data)]
                 except message.DecodeError:
-                    return None
+                    return []
 
             for payloads in batches:
-                yield pa.array(map(read, payloads.to_pylist()), to_arrow_type(T.ArrayType(nested)))
+                starts = range(0, len(payloads) or 1, _MESSAGES_AT_ONCE)
+                parts = (payloads.slice(start, _MESSAGES_AT_ONCE) for start in starts)
+                yield pa.concat_arrays([_to_arrow(list(map(read, part.to_pylist())), parsed_type) for part in parts])
 
         return F.get(read_messages(payload), 0)
 
@@ -160,12 +165,15 @@ def _require_runtime() -> None:
         raise ImportError("decoding protobuf payloads needs the protobuf package")
 
 
-def _reader(data_type: T.DataType) -> Callable[[Any], Any]:
-    """A function that copies a parsed value into the plain tuples and lists that Arrow takes."""
-    if isinstance(data_type, T.StructType):
-        fields = [(field.name, _reader(field.dataType)) for field in data_type]
-        return lambda parsed: tuple([read(getattr(parsed, name)) for name, read in fields])
-    if isinstance(data_type, T.ArrayType):
-        read_element = _reader(data_type.elementType)
-        return lambda parsed: [read_element(element) for element in parsed]
-    return lambda parsed: parsed
+def _to_arrow(values: list, data_type: pa.DataType) -> pa.Array:
+    """Parsed values as a column. Each field is read from all of them at once, with no Python call per value."""
+    if pa.types.is_list(data_type):
+        offsets = pa.array(accumulate(map(len, values), initial=0), pa.int32())
+        elements = list(chain.from_iterable(map(itemgetter(slice(None)), values)))
+        return pa.ListArray.from_arrays(offsets, _to_arrow(elements, data_type.value_type), data_type)
+    if not pa.types.is_struct(data_type):
+        return pa.array(values, data_type)
+    if not data_type.num_fields:
+        return pa.array([{}] * len(values), data_type)
+    columns = [_to_arrow(list(map(attrgetter(field.name), values)), field.type) for field in data_type]
+    return pa.StructArray.from_arrays(columns, fields=list(data_type))
