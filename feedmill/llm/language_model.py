@@ -59,11 +59,12 @@ class Smoothing:
     """Interpolation of the orders up to ``order``, which ends in add-one probabilities of single tokens.
 
     A context seen ``c`` times gives its own relative frequencies the weight ``max_weight * c / (c + half_count)``
-    and leaves the rest to the next shorter context. Sequences of several tokens count from ``min_count`` on.
+    and leaves the rest to the next shorter context. Every n-gram counts, unless ``min_count`` is raised above 1:
+    rarer sequences of several tokens then score as never seen.
     """
 
     order: int = 3
-    min_count: int = 2
+    min_count: int = 1
     max_weight: float = 0.4
     half_count: float = 400.0
 

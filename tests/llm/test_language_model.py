@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -30,13 +31,13 @@ def histories(text):
     return [tuple(own[max(end - 2, 0) : end + 1]) for end in range(1, len(own))]
 
 
-def brute_force(training, scored):
+def brute_force(training, scored, min_count=1):
     """The model from exact counts in dicts, rounded as the filter rounds them."""
     counts = Counter(gram[start:] for _, text in training for gram in histories(text) for start in range(len(gram)))
     outcomes = sum(count + 1 for gram, count in counts.items() if len(gram) == 1) + 1
 
     def stored(gram):
-        unit = 1 if len(gram) == 1 else SMOOTHING.min_count
+        unit = 1 if len(gram) == 1 else min_count
         level = (counts[gram] // unit).bit_length()
         count = level and unit * (1.5 * 2 ** (level - 1) - 0.5)
         return count if len(gram) == 1 else min(count, stored(gram[1:]), stored(gram[:-1]))
@@ -81,6 +82,20 @@ def test_scores_match_brute_force(scores):
     assert_same_rows(scores, expected, tolerance=0.03)
 
 
+def test_ngrams_seen_once_count(spark):
+    training, scored = [(1, "a b c d e f")], [(1, "a b c d e f"), (2, "f e d c b a")]
+    model = fit_language_model(documents(spark, training), SMOOTHING)
+    seen, backwards = sorted(score_texts(documents(spark, scored), model).collect())
+    assert seen.score > backwards.score + 1
+    assert_same_rows([seen, backwards], brute_force(training, scored))
+
+
+def test_rare_ngrams_are_left_out_on_request(spark):
+    pruned = fit_language_model(documents(spark, TRAINING), replace(SMOOTHING, min_count=2))
+    expected = brute_force(TRAINING, SCORED, min_count=2)
+    assert_same_rows(score_texts(documents(spark, SCORED), pruned), expected, tolerance=0.03)
+
+
 def test_word_order_counts_only_in_the_model(scores):
     seen, shuffled, foreign = (next(row for row in scores if row.doc_id == doc_id) for doc_id in (1, 2, 3))
     assert seen.base_score == pytest.approx(shuffled.base_score)
