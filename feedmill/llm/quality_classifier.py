@@ -85,12 +85,12 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", docs_per_label: int = 2000, passages_per_doc: int = 32
+    docs: DataFrame, labels: DataFrame, label: str = "quality", docs_per_label: int = 2000
 ) -> QualityModel:
     """Learn from the texts whose ``doc_id`` has a 0 or a 1 in the column ``label`` of ``labels``.
 
     The sample is bounded: at most ``docs_per_label`` ids of each label, chosen by hash and weighted back to the
-    labels' true shares, and at most ``passages_per_doc`` passages from all over each text. Scoring has no such bounds.
+    labels' true shares. Each chosen text is learned whole, since any one passage may be the reason for its label.
     Other labels, null ids and wordless texts are passed over, and repeated rows count once. If no text is labelled 0,
     every text with a word scores 1; if all are, it scores 0.
     """
@@ -100,11 +100,8 @@ def fit_quality_model(
     texts = texts.groupBy("label", "turn").agg(F.max("text").alias("text"))
 
     def bags_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-        features, _, per_text = encode_passages(batch["text"])
-        sizes = np.minimum(per_text, passages_per_doc)
-        text, place = run_places(sizes)
-        chosen = features[offsets_of(per_text)[text] + place * per_text[text] // sizes[text]]
-        flat = cut_lists(chosen.ravel(), offsets_of(sizes) * features.shape[1])
+        features, _, sizes = encode_passages(batch["text"])
+        flat = cut_lists(features.ravel(), offsets_of(sizes) * features.shape[1])
         return batch.drop_columns("text").append_column("size", sizes).append_column("features", flat).filter(sizes > 0)
 
     bags = map_texts(texts, bags_of, "label int, turn int, size long, features array<float>").toArrow()

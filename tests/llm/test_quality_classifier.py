@@ -54,6 +54,14 @@ def test_junk_at_the_end_of_a_long_text_rejects_it(spark, model):
     assert_same_rows(keep_quality(docs, model), docs.where("doc_id = 1"))
 
 
+def test_one_bad_passage_of_a_long_text_is_learned(spark):
+    texts = [(n, prose(n // 2, 64 * 64) if n % 2 else spoiled(n // 2, 64, 3 * n + 1)) for n in range(20)]
+    model = fit_quality_model(documents(spark, texts), labels_of(spark, [(n, n % 2) for n in range(20)]))
+    unseen = documents(spark, [(1, prose(200, 64 * 64)), (2, spoiled(200, 64, 63))])
+    scores = dict(tuples(score_quality(unseen, model)))
+    assert scores[1] > 0.9 and scores[2] < 0.1
+
+
 def test_odd_rows_score_alike_in_any_company(spark, model):
     scores = score_quality(documents(spark, odd_rows()), model).collect()
     has_words = [(doc_id, bool(words(text))) for doc_id, text in odd_rows()]
