@@ -13,21 +13,29 @@ from feedmill.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+_LEAST_BATCHES = 2
+
 
 def replay_in_order(
     rows: DataFrame, order: Sequence[str], make_job: Callable[[DataFrame], Job], rows_per_file: int = 1 << 22
 ) -> Job:
-    """Sort the rows into files and hand the job a file per core at a time, so that a failure costs one such batch."""
+    """Sort the rows into files and hand the job a file per core at a time, so that a failure costs one such batch.
+
+    A small table is cut into several batches too. The file source cannot make the cuts itself: it takes files in the
+    order in which their tasks happened to finish.
+    """
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "replay")
-    rows.repartitionByRange(rows.count() // rows_per_file + 1, *order).write.parquet(f"{folder}/sorted")
+    cores = spark.sparkContext.defaultParallelism
+    batches = max(rows.count() // (rows_per_file * cores) + 1, _LEAST_BATCHES)
+    rows.repartitionByRange(batches * cores, *order).write.parquet(f"{folder}/sorted")
     SharedPath(spark, f"{folder}/due/_README").write_text("The files that the job has been handed so far.\n")
     job = make_job(stream_files(spark, f"{folder}/due", rows.schema))
 
     names = [name for name in SharedPath(spark, f"{folder}/sorted").children() if name.startswith("part-")]
     names.sort(key=lambda name: int(name.split("-")[1]))
-    cores = spark.sparkContext.defaultParallelism
-    for first in range(0, len(names), cores):
-        for name in names[first : first + cores]:
+    per_batch = max(-(-len(names) // batches), 1)
+    for first in range(0, len(names), per_batch):
+        for name in names[first : first + per_batch]:
             SharedPath(spark, f"{folder}/sorted/{name}").publish_as(SharedPath(spark, f"{folder}/due/{name}"))
         job.run()
     return job

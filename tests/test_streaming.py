@@ -263,6 +263,13 @@ def test_a_stored_table_is_replayed_in_order_and_in_bounded_batches(spark, hosti
     assert_same_rows(job.numbered.read(), arrivals.expected("stream_daily_index"))
 
 
+def test_a_small_table_is_replayed_in_several_batches_too(spark, hostile_dir, arrivals):
+    trades = read_table(spark, hostile_dir, "tick_trades").select(*TICK, "received_at")
+    job = replay_in_order(trades, ARRIVAL_ORDER, partial(DailyIndexer, folder=arrivals.folder, start=SESSION_START))
+    assert job.numbered.batches() == [0, 1]
+    assert_same_rows(job.numbered.read(), arrivals.expected("stream_daily_index"))
+
+
 def test_snapshot_routing(spark, hostile_dir, arrivals):
     route = partial(SnapshotRouter, arrivals.stream("quote_snapshots"), read_table(spark, hostile_dir, "securities"))
     wanted = [Subscription("snapshot", "sh"), Subscription("fund_snapshot", "sz", ["159000"])]
