@@ -12,7 +12,7 @@ from feedmill.plans.parallelism import spread
 from feedmill.plans.storage import SharedPath, new_folder
 from feedmill.sinks import key_value
 from feedmill.session import accept_repeated_json_keys
-from feedmill.sinks.arrow_messages import from_arrow_payloads, to_arrow_payloads
+from feedmill.sinks.arrow_messages import from_arrow_payloads, to_arrow_messages
 from feedmill.sinks.partitioned import Table
 from feedmill.sinks.publish import CsvPublisher, encode, publish, row_messages
 from feedmill.sources.message_log import MESSAGE
@@ -49,7 +49,9 @@ def publish_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_arrow_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes sent as Arrow payloads, which lose no value or type, and as a subscriber decodes them."""
     quotes = read_table(spark, data_dir, "quote_snapshots")
-    log = Table(spark, new_folder(spark, "quote-log")).append(to_arrow_payloads(quotes, dictionary_columns=["phase"]))
+    by_security = quotes.withColumn("topic", F.concat_ws("/", F.lit("quotes"), "sym_id"))
+    messages = to_arrow_messages(by_security, ["snap_id"], dictionary_columns=["phase"])
+    log = publish(messages, Table(spark, new_folder(spark, "quote-log")))
     return from_arrow_payloads(log.read(), quotes.schema)
 
 

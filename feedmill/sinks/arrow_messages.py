@@ -6,10 +6,33 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedmill.functions.temporal import quotient
 from feedmill.functions.types import convert_arrow
+from feedmill.plans.scans import number_rows
+
+
+def to_arrow_messages(
+    rows: DataFrame, order: Sequence[str], batch_size: int = 8192, dictionary_columns: Sequence[str] = ()
+) -> DataFrame:
+    """Pack rows, which have a ``topic`` beside their columns, ``batch_size`` to a message in a unique order."""
+    if batch_size < 1:
+        raise ValueError("the batch size must be positive")
+    names = rows.drop("topic").columns
+    positions = {name: names.index(name) for name in dictionary_columns}
+
+    def pack(group: pa.Table) -> pa.Table:
+        payload = _payload(group.sort_by("_row_no").select(names), positions)
+        head = {"topic": group["topic"][:1], "msg_offset": group["_batch_no"][:1]}
+        return pa.table({**head, "payload_bin": [payload], "row_count": pa.array([len(group)], pa.int32())})
+
+    numbered = number_rows(rows, ["topic"], order, "_row_no")
+    batches = numbered.withColumn("_batch_no", quotient(F.col("_row_no"), batch_size)).groupBy("topic", "_batch_no")
+    messages = batches.applyInArrow(pack, "topic string, msg_offset bigint, payload_bin binary, row_count int")
+    return messages.withColumn("msg_key", F.lit(None).cast("string"))
 
 
 def to_arrow_payloads(rows: DataFrame, batch_size: int = 8192, dictionary_columns: Sequence[str] = ()) -> DataFrame:
@@ -18,18 +41,11 @@ def to_arrow_payloads(rows: DataFrame, batch_size: int = 8192, dictionary_column
         raise ValueError("the batch size must be positive")
     positions = {name: rows.columns.index(name) for name in dictionary_columns}
 
-    def payload(batch: pa.RecordBatch) -> bytes:
-        for name, position in positions.items():
-            batch = batch.set_column(position, name, batch[name].dictionary_encode())
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as writer:
-            writer.write_batch(batch)
-        return sink.getvalue().to_pybytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if parts := [batch.slice(start, batch_size) for start in range(0, batch.num_rows, batch_size)]:
-                yield pa.record_batch({"payload_bin": list(map(payload, parts)), "row_count": list(map(len, parts))})
+                payloads = [_payload(part, positions) for part in parts]
+                yield pa.record_batch({"payload_bin": payloads, "row_count": list(map(len, parts))})
 
     return rows.mapInArrow(encode, "payload_bin binary, row_count bigint")
 
@@ -44,3 +60,12 @@ def from_arrow_payloads(messages: DataFrame, schema: StructType) -> DataFrame:
                 yield pa.record_batch([convert_arrow(rows[field.name], field.type) for field in wanted], schema=wanted)
 
     return messages.select("payload_bin").mapInArrow(decode, schema)
+
+
+def _payload(rows: pa.RecordBatch | pa.Table, dictionary_positions: dict[str, int]) -> bytes:
+    for name, position in dictionary_positions.items():
+        rows = rows.set_column(position, name, rows[name].dictionary_encode())
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()

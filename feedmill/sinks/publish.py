@@ -89,15 +89,16 @@ def publish(messages: DataFrame, log: Table, keep_offsets: bool = False) -> Tabl
 
 
 def log_entries(messages: DataFrame, *more: str) -> DataFrame:
-    """Text messages in the layout of the message log, sent now, followed by ``more`` of their columns."""
+    """Text or binary messages in the layout of the message log, sent now, followed by ``more`` of their columns."""
+    is_text = "payload" in messages.columns
     return messages.select(
         "topic",
         F.col("msg_partition").cast("bigint"),
         F.col("msg_offset").cast("bigint"),
         "msg_key",
         from_micros(F.unix_micros(F.current_timestamp())).alias("sent_at"),
-        "payload",
-        F.lit(None).cast("binary").alias("payload_bin"),
+        "payload" if is_text else F.lit(None).cast("string").alias("payload"),
+        F.lit(None).cast("binary").alias("payload_bin") if is_text else "payload_bin",
         *more,
     )
 

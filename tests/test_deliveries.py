@@ -3,12 +3,13 @@
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from feedmill.operators.decoders import CsvDecoder
 from feedmill.sinks import key_value
-from feedmill.sinks.arrow_messages import from_arrow_payloads, to_arrow_payloads
+from feedmill.sinks.arrow_messages import from_arrow_payloads, to_arrow_messages, to_arrow_payloads
 from feedmill.sinks.partitioned import Table
 from feedmill.sinks.publish import CsvPublisher, encode, publish, to_kafka_records
 from feedmill.sources.databases import Database
@@ -117,6 +118,15 @@ def test_arrow_payloads_lose_nothing(spark, hostile_dir):
     assert_same_rows(from_arrow_payloads(payloads, quotes.schema), quotes, tolerance=0)
 
 
+def test_arrow_messages_hold_their_topics_rows_in_order(spark, tmp_path):
+    log = Table(spark, str(tmp_path))
+    for rows in ([("a", 3), ("a", 2), ("a", 1)], [("a", 4), ("b", 5)]):
+        publish(to_arrow_messages(spark.createDataFrame(rows, "topic string, n long"), ["n"], batch_size=2), log)
+    sent = {(row.topic, row.msg_offset): pa.ipc.open_stream(row.payload_bin).read_all() for row in log.read().collect()}
+    numbers = {message: rows["n"].to_pylist() for message, rows in sent.items()}
+    assert numbers == {("a", 0): [1, 2], ("a", 1): [3], ("a", 2): [4], ("b", 0): [5]}
+
+
 def test_kafka_records_take_the_layout_of_the_log(spark):
     record = "'t' topic, 1 partition, 5L offset, X'6B' key, X'FF' value, timestamp_seconds(60) timestamp"
     records = spark.sql(f"SELECT {record}")
