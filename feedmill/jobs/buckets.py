@@ -83,9 +83,14 @@ def archive_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def object_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object stored again as a gzip file, with the size and checksum that decompressing it gives back."""
-    packed = Table(spark, new_folder(spark, "packed-objects")).append(gzip_objects(_objects(spark, data_dir)))
+    objects = _objects(spark, data_dir).where(F.col("content").isNotNull())
+    packed = Table(spark, new_folder(spark, "packed-objects")).append(gzip_objects(objects))
     size, etag = F.length("content").cast("bigint").alias("size_bytes"), F.md5("content").alias("etag")
-    return gunzip_objects(packed.read()).rows().select("object_key", size, etag)
+    listing = objects.select("object_key", F.struct(size, etag).alias("listed"))
+    restored = gunzip_objects(packed.read()).rows().select("object_key", F.struct(size, etag).alias("restored"))
+    damaged = F.raise_error(F.concat(F.lit("decompressing does not restore "), "object_key"))
+    checked = F.when(F.col("restored") == F.col("listed"), F.col("restored")).otherwise(damaged)
+    return listing.join(restored, "object_key", "left").withColumn("checked", checked).select("object_key", "checked.*")
 
 
 def feather_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,26 +12,41 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.temporal import quotient
 from feedmill.plans.blocks import SampledBlocks
+from feedmill.plans.parallelism import spread
 from feedmill.plans.scans import running_count, running_sum, scan
 from feedmill.plans.storage import materialize
-from feedmill.sources.objects import Piece, decode_objects
 
 DEFAULT_LEVEL = 6
 DEFAULT_ARCHIVE_BYTES = 64 << 20
+DEFAULT_MEMBER_BYTES = 4 << 20
 
 # The most that an entry's headers take beside its name, and the share by which deflating can enlarge content.
 _ENTRY_BYTES = 256
 _GROWTH = 1 / 1000
 
 
-def gzip_objects(objects: DataFrame, level: int = DEFAULT_LEVEL) -> DataFrame:
-    """Every object that has content, compressed where it lies, with ``.gz`` added to its key."""
-    _check_level(level)
-
-    def compress(_key: str, content: bytes) -> list[Piece]:
-        return [{"content": gzip.compress(content, level, mtime=0)}]
+def gzip_objects(objects: DataFrame, level: int = DEFAULT_LEVEL, member_bytes: int = DEFAULT_MEMBER_BYTES) -> DataFrame:
+    """Every object that has content, compressed, with ``.gz`` added to its key.
 
-    packed = decode_objects(objects, compress, "content binary").rows()
+    An object of up to ``member_bytes`` is compressed where it lies. A larger one is cut into ranges of that size,
+    which many tasks compress as the members of one gzip file.
+    """
+    _check_level(level)
+    if member_bytes < 1:
+        raise ValueError("the member size must be positive")
+
+    @F.arrow_udf("binary")
+    def compress(contents: pa.Array) -> pa.Array:
+        return pa.array([gzip.compress(content.as_py(), level, mtime=0) for content in contents], pa.binary())
+
+    files, size = objects.select("object_key", "content"), F.length("content")
+    small = spread(files.where(size <= member_bytes)).withColumn("content", compress("content"))
+    starts = F.sequence(F.lit(1), size, F.lit(member_bytes))
+    cuts = F.posexplode(F.transform(starts, lambda start: F.substring("content", start, member_bytes)))
+    ranges = files.where(size > member_bytes).select("object_key", cuts.alias("member_no", "content"))
+    members = ranges.repartition("object_key", "member_no").withColumn("content", compress("content"))
+    in_order = F.expr("listagg(content) WITHIN GROUP (ORDER BY member_no)").alias("content")
+    packed = small.unionByName(members.groupBy("object_key").agg(in_order))
     return packed.withColumn("object_key", F.concat("object_key", F.lit(".gz")))
 
 

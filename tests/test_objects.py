@@ -276,6 +276,14 @@ def test_a_large_folder_is_packed_into_archives_of_bounded_size(spark):
     assert_same_rows([entry for content in archives.values() for entry in unzipped(content)], list(contents.items()))
 
 
+def test_a_large_object_is_compressed_as_gzip_members_in_order(spark):
+    contents = {str(size): random.Random(size).randbytes(size) for size in (0, 100, 101, 200, 1234)}
+    packed = dict(tuples(gzip_objects(objects_of(spark, contents | {"lost": None}), member_bytes=100)))
+    assert {key.removesuffix(".gz"): gzip.decompress(content) for key, content in packed.items()} == contents
+    members = [gzip.compress(contents["1234"][start : start + 100], 6, mtime=0) for start in range(0, 1234, 100)]
+    assert packed["1234.gz"] == b"".join(members)
+
+
 def test_gzip_levels_and_damaged_files(spark):
     plain = objects_of(spark, {"a": b"tick " * 999})
     [(key, stored)], [(_, smallest)] = (tuples(gzip_objects(plain, level)) for level in (0, 9))
