@@ -38,33 +38,40 @@ class Buckets:
         return self._cut(records, math.ceil(self.count / self.fan_out))
 
     def apply(self, parcels: DataFrame, function: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-        """Call a function with the records of each bucket that has any, as a structured array in no set order."""
+        """Call a function with the records of each bucket that has any, as :meth:`unpack` gives them."""
+        buckets = self.routed(parcels).groupBy("route")
+        return buckets.applyInArrow(lambda rows: pa.table(function(self.unpack(rows))), schema)
+
+    def routed(self, parcels: DataFrame) -> DataFrame:
+        """The same records in parcels whose ``route`` is their bucket."""
         width = math.ceil(self.count / self.fan_out)
         while width > 1:
             width = math.ceil(width / self.fan_out)
             gathered = parcels.repartition("route").sortWithinPartitions("route")
             parcels = gathered.mapInArrow(partial(self._forward, width=width), PARCELS)
-        return parcels.groupBy("route").applyInArrow(lambda rows: pa.table(function(self._unpack(rows))), schema)
+        return parcels
+
+    def unpack(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """A structured array, in which a bucket's records from one :meth:`pack` stay together and in their order."""
+        decompress, size = zstandard.ZstdDecompressor().decompress, self._record.itemsize
+        parts = [np.frombuffer(decompress(parcel), np.uint8).reshape(size, -1) for parcel in rows["parcel"].to_pylist()]
+        return np.concatenate([part.T.copy() for part in parts]).view(self._record).ravel()
 
     @property
     def _record(self) -> np.dtype:
         return np.dtype([("bucket", "<u4"), *self.fields])
 
     def _forward(self, batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-        return (self._cut(self._unpack(rows), width) for rows in bundled(batches))
+        return (self._cut(self.unpack(rows), width) for rows in bundled(batches))
 
     def _cut(self, records: np.ndarray, width: int) -> pa.RecordBatch:
         routes = records["bucket"] // width
-        order = np.argsort(routes.astype(np.min_scalar_type(self.count // width)), kind="stable")
-        routes = routes[order].astype(np.int64)
+        if (routes[1:] < routes[:-1]).any():
+            order = np.argsort(routes.astype(np.min_scalar_type(self.count // width)), kind="stable")
+            routes, records = routes[order], records.take(order)
         starts = run_starts(routes)
         # With like bytes of all records side by side, small and similar numbers compress to almost nothing.
-        matrix = records.take(order).view(np.uint8).reshape(len(records), records.itemsize)
+        matrix = records.view(np.uint8).reshape(len(records), records.itemsize)
         compress = zstandard.ZstdCompressor(level=1).compress
-        parcels = [compress(part.T.tobytes()) for part in np.split(matrix, starts)[1:]]
-        return pa.record_batch({"route": routes[starts], "parcel": pa.array(parcels, pa.binary())})
-
-    def _unpack(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        decompress, size = zstandard.ZstdDecompressor().decompress, self._record.itemsize
-        parts = [np.frombuffer(decompress(parcel), np.uint8).reshape(size, -1) for parcel in rows["parcel"].to_pylist()]
-        return np.concatenate([part.T.copy() for part in parts]).view(self._record).ravel()
+        parcels = [compress(part.T.ravel()) for part in np.split(matrix, starts)[1:]]
+        return pa.record_batch({"route": routes[starts].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})

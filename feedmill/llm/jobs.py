@@ -77,7 +77,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's log probability under word counts and under a trigram model, both learned from six sevenths."""
     docs, held_out = read_documents(spark, data_dir), _held_out(one_in=7)
-    model = fit_language_model(docs.where(~held_out))
+    model = fit_language_model(docs, learn_from=~held_out)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scores = score_texts(docs, model)
     return scores.select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")

@@ -1,14 +1,19 @@
 import math
 import random
+import time
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from feedmill.llm import jobs, language_model
 from feedmill.llm.count_filter import CountFilter, build_shard, shard_of
 from feedmill.llm.language_model import MAX_FILTER_BYTES, Smoothing, fit_language_model, score_texts
+from feedmill.llm.shard_lookup import ShardLookup, names_of
 from feedmill.llm.sql import UNIGRAM_SCORES_SQL
 from feedmill.llm.texts import mix
 from feedmill.session import BLOCK_ROWS, session_settings
@@ -123,6 +128,52 @@ def test_empty_tables(spark, model, max_filter_bytes):
     assert_same_rows(score_texts(documents(spark, [(1, "a b")]), untrained, max_filter_bytes), [(1, 3, 0, 0.0, 0.0)])
 
 
+@pytest.mark.parametrize("min_count", [1, 2])
+def test_a_corpus_is_looked_up_while_its_filter_is_built(spark, monkeypatch, min_count):
+    monkeypatch.setattr(language_model, "BATCH_BYTES", 2000)
+    docs, smoothing = documents(spark, [*TRAINING, *SCORED]), replace(SMOOTHING, min_count=min_count)
+    learn_from = ~F.col("doc_id").isin(2, 3)
+    with session_settings(spark, {BLOCK_ROWS: "5000"}):
+        plain = fit_language_model(docs.where(learn_from), smoothing)
+        prepared = fit_language_model(docs, smoothing, learn_from)
+    assert_same_rows(prepared.filter_shards, plain.filter_shards)
+    assert_same_rows(score_texts(docs, replace(prepared, filter_shards=None)), score_texts(docs, plain))
+
+
+def test_few_training_rows_do_not_draw_all_ngrams_to_their_shards(spark):
+    rows = [(1, "a b"), (2, "a b c d e f"), (None, "g h")]
+    docs = documents(spark, rows)
+    model = fit_language_model(docs, SMOOTHING, F.col("doc_id") == 1)
+    assert model.corpus is None
+    assert_same_rows(score_texts(docs, model), brute_force(rows[:1], rows))
+
+
+def test_names_travel_in_about_three_bytes():
+    lookup = ShardLookup(n_shards=10)
+    addresses = np.unique(lookup.addresses(mix(np.arange(40_000))))
+    parcels = lookup.ask(0, addresses, np.ones(len(addresses), int))
+    assert parcels.nbytes < 3.2 * len(addresses)
+    asked = lookup.to_shards.unpack(pa.concat_batches([parcels, parcels]))
+    assert np.array_equal(asked["bucket"].astype(np.uint64) << 32 | names_of(asked), np.tile(addresses, 2))
+
+
+def test_learning_leaves_no_shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    def new_bytes():
+        return sum(spark._jvm.java.io.File(str(file)).length() for file in shuffle_files() - earlier)
+
+    earlier = shuffle_files()
+    fit_language_model(documents(spark, TRAINING))
+    deadline = time.monotonic() + 2
+    while new_bytes() > 1000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert new_bytes() <= 1000
+
+
 def test_the_job(spark, data_dir):
     rows = jobs.text_likelihoods(spark, data_dir).collect()
     assert_same_rows([row[:6] for row in rows], run_sql(UNIGRAM_SCORES_SQL, data_dir))
