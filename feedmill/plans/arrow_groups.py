@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,14 @@ def bundled(batches: Iterable[pa.RecordBatch], size_bytes: int = _BUNDLE_BYTES)
         yield pa.concat_batches(waiting)
 
 
+def sliced(batches: Iterable[pa.RecordBatch], lists: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut into non-empty ones with about ``size`` elements in a column of non-null lists. Rows stay whole."""
+    for batch in filter(len, batches):
+        lengths = batch[lists].value_lengths().to_numpy()
+        firsts = np.flatnonzero(np.diff((lengths.cumsum() - lengths) // size, prepend=-1))
+        yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+
 def sorted_batch(table: pa.Table, columns: Sequence[str]) -> pa.RecordBatch:
     """A non-empty table in Spark's ascending order, with nulls first."""
     ascending = [(name, "ascending") for name in columns]

@@ -2,7 +2,8 @@
 
 A sample is four bytes, far less than the row that carries it. So each task first packs what it reads
 into an array per sensor and block, dropping repeats, and only those arrays are shuffled. They are
-then merged by the same step, a batch at a time, so even endless repeats of one time take no room.
+then merged by the same step, a bounded number of samples at a time, so neither long series nor
+endless repeats of one time take more room.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.temporal import to_micros
-from feedmill.plans.arrow_groups import as_lists, bundled, list_places
+from feedmill.plans.arrow_groups import as_lists, bundled, list_places, sliced
 
 _SENSOR_BLOCK = ["sid", "block"]
+_MERGED_AT_ONCE = 1 << 18
 
 
 def cut_into_pieces(samples: DataFrame, step: int, span_bits: int) -> DataFrame:
@@ -61,7 +63,8 @@ def _packed(samples: pa.RecordBatch) -> pa.RecordBatch:
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted rows of :func:`_packed`, merged so that each sensor and block has just one."""
     unfinished = []
-    for batch in filter(len, batches):
+    # One batch of arrays may hold millions of samples, and each takes about a hundred bytes while it is sorted.
+    for batch in sliced(batches, "micros", _MERGED_AT_ONCE):
         parts = pa.concat_batches([*unfinished, batch])
         owners = parts.select(_SENSOR_BLOCK).take(parts["micros"].value_parent_indices())
         columns = [*owners.columns, parts["micros"].flatten(), parts["amplitude"].flatten()]
