@@ -8,6 +8,9 @@ in the shared folder, so a lost executor never sends the work back to an earlier
 
 The filters return rows unchanged, with any further columns whatever their names, and read texts of any length whole.
 A null ``doc_id`` or ``lang`` is no reason to drop a row. An empty table passes through every stage as an empty table.
+
+Unless the session has its own limit, texts go to Python a few megabytes at a time. A stage that is called by itself
+leaves that setting in the session, since its result is computed later; :func:`run` puts the earlier one back.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ from feedmill.llm.jaccard_join import JaccardJoin
 from feedmill.llm.jobs import GOOD_SCORE, pack_for_training
 from feedmill.llm.language_id import fit_tagger, keep_languages
 from feedmill.llm.quality_classifier import fit_quality_model, keep_quality
+from feedmill.llm.texts import BATCH_BYTES
 from feedmill.plans.storage import materialize
-from feedmill.session import build_session
+from feedmill.session import ARROW_BATCH_BYTES, build_session, limit_arrow_batches, session_settings
 from feedmill.sources.tables import read_table
 
 # Somewhat less than half, so that a text in two languages stays.
@@ -36,6 +40,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts that are null or have no letter go, and repeated rows share their fate. If the corpus names no language,
     all rows stay.
     """
+    limit_arrow_batches(spark, BATCH_BYTES)
     tagger = fit_tagger(docs)
     return keep_languages(docs, tagger, min_share=MAIN_LANGUAGE_SHARE) if tagger.languages else docs
 
@@ -46,6 +51,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Texts that are null or have no word go, and repeated rows share their fate. If no text is labelled as bad,
     all others stay.
     """
+    limit_arrow_batches(spark, BATCH_BYTES)
     return keep_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")), GOOD_SCORE)
 
 
@@ -62,6 +68,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts that are null or have no word link with nothing and stay. Ties and null ids are settled as for exact copies.
     """
+    limit_arrow_batches(spark, BATCH_BYTES)
     return JaccardJoin(docs, words=5, threshold=0.8).drop_near_copies()
 
 
@@ -70,6 +77,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is the end token alone, repeated rows are packed each, and further columns are left behind.
     """
+    limit_arrow_batches(spark, BATCH_BYTES)
     return pack_for_training(docs)
 
 
@@ -85,8 +93,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces, with their token ids, of the documents that pass all filters."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with session_settings(spark, {ARROW_BATCH_BYTES: spark.conf.get(ARROW_BATCH_BYTES, str(BATCH_BYTES))}):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 

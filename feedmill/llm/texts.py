@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -44,7 +46,9 @@ def split_words(texts: pa.Array) -> Words:
 def text_batches(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Non-empty batches with about ``size`` bytes in the column ``text``. A longer text comes whole."""
     for batch in filter(len, batches):
+        _release_freed_memory()
         yield from (batch[part] for part in _even_slices(batch["text"], size))
+    _release_freed_memory()
 
 
 def map_texts(
@@ -64,11 +68,19 @@ def text_function(
 
     @F.arrow_udf(return_type)
     def over_texts(texts: pa.Array) -> pa.Array:
+        _release_freed_memory()
         return pa.concat_arrays([function(texts[part].fill_null("")) for part in _even_slices(texts, size)])
 
     return lambda text: over_texts(F.make_valid_utf8(text))
 
 
+def _release_freed_memory() -> None:
+    """Spark reuses its workers, in which Arrow's pool and the C heap would each stay as large as they ever were."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def _even_slices(texts: pa.Array, size: int) -> list[slice]:
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     goals = np.linspace(0, starts[-1], starts[-1] // size + 2)[1:-1]
