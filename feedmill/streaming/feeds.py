stream_sequence_guard: fold ticks into bitmaps once

Symptom: The guard scanned both feeds twice and passed over its cached ticks five times, mostly to work out the same sequence numbers again.
Evidence: For 2,287,949 ticks it read 4,683,816 rows in 24 stages, with 5 cache scans and 106 MB of shuffle; two of those stages built identical bitmaps.
Fix: A batch's ticks are folded into bitmaps once, and new numbers and touched lines come from those. The first batch has no history to look up, so it folds the cached ticks and scans the feeds once; later batches still scan them twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 542 s, shuffle 1.03 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 6.05 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3935 -> 3834 s, shuffle 5.99 -> 5.80 GB, spill 10.38 -> 10.05 GB, read 36.09 -> 19.51 GB, longest task 111 -> 117 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 776 -> 758 s, shuffle 1.03 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 10.18 -> 6.05 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -14,7 +14,7 @@ from feedmill.functions.temporal import moment, packed_timestamp
 from feedmill.operators import sequences
 from feedmill.operators.ticks import CHANNEL, CHANNEL_DAY, LINE, TICK, merge_feeds, with_daily_index
 from feedmill.plans.pruning import within_bounds
-from feedmill.plans.storage import materialize
+from feedmill.plans.storage import cached, materialize
 from feedmill.sinks.partitioned import Transform
 from feedmill.streaming.numbered import NumberedStreamJob, SeenNumbers
 
@@ -121,18 +121,25 @@ class SequenceGuard(NumberedStreamJob):
         self._parked = self.history("parked", ticks.schema, sort_by=["seq"], partition_by=["trade_date"])
         self._numbers = SeenNumbers(self, "numbers", LINE, "seq")
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._seen.words.is_first(batch_id):
+            # With nothing to look up beforehand, the numbers can be noted from the ticks that are cached anyway.
+            with cached(batch.distinct()) as ticks:
+                self.process_fresh(self._seen.admit(ticks, batch_id, distinct=False), batch_id)
+        else:
+            super().process(batch, batch_id)
+
     def process_fresh(self, batch: DataFrame, batch_id: int) -> None:
         seq, reach, settled = F.col("seq"), F.col("released_through"), F.col("settled")
-        words = sequences.presence(self._numbers.admit(batch.select(*TICK), batch_id), LINE, "seq")
-        earlier = self.status.lookup(batch, before=batch_id).select(
+        words = self._numbers.admit_words(self._seen.noted_by(batch_id), batch_id)
+        earlier = self.status.lookup(self._numbers.noted_by(batch_id), before=batch_id).select(
             *LINE,
             reach.alias("settled"),
             (reach + F.col("held_count")).alias("present"),
             F.col("highest_seq").alias("highest"),
         )
-        lines = batch.select(*LINE).distinct().join(earlier, LINE, "left").fillna(0, ["settled", "present", "highest"])
-        # A line whose ticks bring no new number gets an empty word.
-        words = materialize(lines.join(words, LINE, "left").fillna(0, ["word", "mask"]), "new-numbers")
+        words = words.join(earlier, LINE, "left").fillna(0, ["settled", "present", "highest"])
+        words = materialize(words, "new-numbers")
         fills_gap = (F.col("highest") > F.col("present")) & (F.col("mask") != 0)
         reopened = words.where(fills_gap & (sequences.lowest_number() == settled + 1)).select(*LINE, "settled")
         lowest = reopened.agg(F.min("settled")).first()[0]

@@ -23,20 +23,44 @@ class SeenNumbers:
     """Which values of ``number`` each ``line`` has had. Lines that include ``trade_date`` are stored by that day."""
 
     def __init__(self, job: StreamJob, name: str, line: Sequence[str], number: str):
-        self._line, self._number = list(line), number
+        self._line, self._number, self._word = list(line), number, [*line, "word"]
         self._day = [name for name in line if name == "trade_date"]
         schema = sequences.presence(job.empty_batch(), line, number).schema
         self.words = job.history(name, schema, sort_by=["word"], partition_by=self._day)
 
-    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Note a batch's numbers, and return its distinct rows whose number no earlier batch held."""
+    def admit(self, rows: DataFrame, batch_id: int, distinct: bool = True) -> DataFrame:
+        """Note a batch's numbers, and return its distinct rows whose number no earlier batch held.
+
+        ``distinct`` may be turned off for a batch that is known to hold no row twice.
+        """
         self.words.append_batch(sequences.presence(rows, self._line, self._number), batch_id)
+        rows = rows.distinct() if distinct else rows
+        if self.words.is_first(batch_id):
+            return rows
+        return sequences.absent_from(rows, self._earlier(batch_id), self._line, self._number)
+
+    def admit_words(self, words: DataFrame, batch_id: int) -> DataFrame:
+        """:meth:`admit` for numbers that are words already. A word without a new number comes back empty."""
+        self.words.append_batch(self._united(words), batch_id)
+        arrived = self.noted_by(batch_id)
         if self.words.is_first(batch_id):
-            return rows.distinct()
-        arrived, word = self.words.recent.read_batch(batch_id), [*self._line, "word"]
+            return arrived
+        earlier = self._earlier(batch_id).withColumnRenamed("mask", "known")
+        new_bits = F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0))))
+        return arrived.join(earlier, self._word, "left").select(*self._word, new_bits.alias("mask"))
+
+    def noted_by(self, batch_id: int) -> DataFrame:
+        """The words of all numbers that a batch held, new or not."""
+        return self.words.recent.read_batch(batch_id)
+
+    def _earlier(self, batch_id: int) -> DataFrame:
+        """What the batches before this one held of its words."""
+        arrived = self.noted_by(batch_id)
         nearby = within_ranges(within_bounds(self.words.read(before=batch_id), arrived, self._day), arrived, "word")
-        earlier = nearby.join(arrived, word, "left_semi").groupBy(*word).agg(F.bit_or("mask").alias("mask"))
-        return sequences.absent_from(rows.distinct(), earlier, self._line, self._number)
+        return self._united(nearby.join(arrived, self._word, "left_semi"))
+
+    def _united(self, words: DataFrame) -> DataFrame:
+        return words.groupBy(*self._word).agg(F.bit_or("mask").alias("mask"))
 
 
 class NumberedStreamJob(StreamJob):
