quality_divergence: keep rare words out of the shuffle

Symptom: Finding each language's 24 most common words shuffled every task's whole vocabulary and read it back twice, for ranks and for totals.
Evidence: On 0.51 GB of documents, 17.4 million word counts made 322 MB of shuffle written and 644 MB read, with 84 MB in the largest task.
Fix: Words that the first pass finds likely are counted by name and all others in 4,096 hash buckets. Any bucket large enough to hide a common word is recounted word by word in an extra pass, so the result stays exact.
Effect: at 0.6 GB of input CPU 917 -> 701 s, shuffle 0.25 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 134 -> 35 MB; at 6 GB of input CPU 5812 -> 4996 s, shuffle 1.76 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 92 -> 82 s, peak JVM execution memory of a task 235 -> 35 MB; with hot keys, at 0.6 GB of input CPU 423 -> 502 s, shuffle 0.11 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 84 -> 35 MB.

@@ -12,7 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedmill.functions.types import let
@@ -31,6 +31,10 @@ CHARACTER_CLASSES = {
     "punctuation": r"\p{P}",
 }
 
+# These decide only how much is shuffled. Sketch and buckets are fine enough to notice one word in a thousand.
+_LIKELY_WORDS, _SKETCHED_WORDS, _WORD_BUCKETS = 100, 1500, 4096
+_EXCERPT_CHARS = 64
+
 _PLACE_MASK = (1 << 31) - 1
 _REFERENCES = "array<struct<lang: string, classes: array<double>, words: map<string, double>, other_words: double>>"
 
@@ -72,8 +76,8 @@ def fit_references(docs: DataFrame, common_words: int = 24) -> list[LanguageRefe
     """
     texts = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
     texts = texts.where(F.col("text").rlike(WORD))
-    classes = _median_class_shares(texts)
-    words = _common_word_shares(texts, common_words)
+    classes, likely = _median_class_shares(texts)
+    words = _common_word_shares(texts, common_words, likely)
     return [
         LanguageReference(lang, shares, words[lang], max(1 - math.fsum(words[lang].values()), 0.0))
         for lang, shares in sorted(classes.items())
@@ -104,30 +108,68 @@ def keep_usual(
     return docs.where(_report(whole_text(), references, rules)["kept"])
 
 
-def _median_class_shares(texts: DataFrame) -> dict[str, list[float]]:
+def _median_class_shares(texts: DataFrame) -> tuple[dict[str, list[float]], list[str]]:
+    """The class shares of each language and, from the same pass, words that are likely to be common in some."""
     counts = _class_counts(F.col("text"))
     # With a thousand possible values, an exact median is a small table of counts that tasks build before the shuffle.
     per_mille = let(F.length("text"), lambda total: F.transform(counts, lambda count: F.round(count / total * 1000)))
-    shares = texts.select("lang", F.explode(F.array(per_mille)).alias("shares"))
+    drawn = texts.withColumn("word", _any_word(F.col("text")))
+    shares = drawn.select("lang", "word", F.explode(F.array(per_mille)).alias("shares"))
     medians = F.array(*[F.median(F.col("shares")[number]) for number in range(len(CHARACTER_CLASSES) + 1)])
-    found = shares.groupBy("lang").agg(medians).limit(MAX_LANGUAGES + 1).collect()
+    frequent = F.call_function("approx_top_k", F.col("word"), F.lit(_LIKELY_WORDS), F.lit(_SKETCHED_WORDS))["item"]
+    found = shares.groupBy("lang").agg(medians, frequent).limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     # Half a thousandth is added to every class, as all medians may be zero.
-    return {lang: [(share + 0.5) / (sum(row) + 0.5 * len(row)) for share in row] for lang, row in found}
+    classes = {lang: [(share + 0.5) / (sum(row) + 0.5 * len(row)) for share in row] for lang, row, _ in found}
+    return classes, sorted({word for *_, words in found for word in words})
+
+
+def _any_word(text: Column) -> Column:
+    """The word after a random place in the text; empty if none starts nearby."""
+    excerpt = F.substring(text, (F.rand(seed=1) * F.length(text)).cast("int"), _EXCERPT_CHARS)
+    return F.regexp_extract(excerpt, f"{WHITE_SPACE}({WORD})", 1)
 
 
-def _common_word_shares(texts: DataFrame, common_words: int) -> dict[str, dict[str, float]]:
-    counts = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("word", "lang").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = counts.withColumn("rank", rank).where(F.col("rank") <= common_words)
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+def _common_word_shares(texts: DataFrame, common_words: int, likely: list[str]) -> dict[str, dict[str, float]]:
+    """Exact shares, whichever words are ``likely``, without shuffling the long tail of rare words.
+
+    Likely words are counted one by one and all others by hash bucket. No word is more frequent than its bucket, so
+    only buckets that rank among the common words can hide one. Those are counted again, word by word.
+    """
+    word, bucket = F.col("word"), F.col("bucket")
+    words = texts.select("lang", F.explode(words_of(F.col("text"))).alias("word"))
+    words = words.withColumn("bucket", F.when(~word.isin(likely), F.pmod(F.hash(word), F.lit(_WORD_BUCKETS))))
+    tally = words.groupBy(F.when(bucket.isNull(), word).alias("word"), "bucket", "lang").count()
+    common = _leading(tally, common_words).collect()
+    totals = {row.lang: row.total for row in common}
+    if unsure := {row.lang: row.buckets for row in common if row.buckets}:
+        may_be_common = bucket.isNull() | bucket.isin(set().union(*unsure.values()))
+        counts = words.where(F.col("lang").isin(list(unsure)) & may_be_common).groupBy("word", "lang").count()
+        recounted = counts.withColumn("rank", F.row_number().over(_by_count())).where(F.col("rank") <= common_words)
+        common = [row for row in common if row.lang not in unsure] + recounted.collect()
     shares = defaultdict(dict)
-    for row in common.join(totals, "lang").collect():
-        shares[row.lang][row.word] = row["count"] / row.total
+    for row in sorted(common, key=lambda row: (-row["count"], row.word)):
+        shares[row.lang][row.word] = row["count"] / totals[row.lang]
     return shares
 
 
+def _leading(tally: DataFrame, common_words: int) -> DataFrame:
+    """Each language's first words and ``total``. A row without a word lists the ``buckets`` that rank among them."""
+    ranked = tally.select(
+        "*",
+        F.count("word").over(_by_count().rowsBetween(Window.unboundedPreceding, -1)).alias("words_ahead"),
+        F.sum("count").over(Window.partitionBy("lang")).alias("total"),
+    )
+    leading = ranked.where(F.col("words_ahead") < common_words).groupBy("lang", "total", "word")
+    return leading.agg(F.sum("count").alias("count"), F.collect_list("bucket").alias("buckets"))
+
+
+def _by_count() -> WindowSpec:
+    """A bucket, which has no word, comes first in a tie, since a word inside it might."""
+    return Window.partitionBy("lang").orderBy(F.desc("count"), F.asc_nulls_first("word"))
+
+
 def _report(text: Column, references: Sequence[LanguageReference], rules: QualityRules) -> Column:
     def measure(words: Column, classes: Column) -> Column:
         named = {name: classes[number] for number, name in enumerate(CHARACTER_CLASSES)}

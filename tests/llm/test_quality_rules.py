@@ -1,10 +1,12 @@
 import math
+import random
 from collections import Counter
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from feedmill.llm import jobs
+from feedmill.llm import jobs, quality_rules
 from feedmill.llm.quality_rules import CHARACTER_CLASSES, fit_references, judge_quality, keep_usual
 from feedmill.llm.sql import TEXT_COUNTS_SQL
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, words
@@ -52,12 +54,65 @@ def class_of(character):
     return next(number for number, pattern in enumerate(patterns) if regex.match(pattern, character))
 
 
+def common_shares(rows, common_words):
+    counts = {lang: Counter() for _, text, lang in rows if lang is not None and words(text)}
+    for _, text, lang in rows:
+        counts.get(lang, Counter()).update(words(text))
+    return {
+        lang: {word: own[word] / own.total() for word in sorted(own, key=lambda one: (-own[one], one))[:common_words]}
+        for lang, own in counts.items()
+    }
+
+
+def shuffled_rows(node):
+    """How many rows an executed plan wrote to its shuffles."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(node.children().apply(number)) for number in range(node.children().size()))
+
+
 def test_references_hold_the_common_words_of_languages_with_text(references):
     assert {reference.lang: set(reference.words) for reference in references} == {
         lang: set(syllables) for lang, syllables in SYLLABLES.items()
     }
 
 
+@pytest.mark.parametrize("flood", [0, 25_000], ids=["even", "flooded-by-an-unguessed-word"])
+def test_rare_words_are_not_shuffled(spark, monkeypatch, flood):
+    # Texts made up for the test, with 100,000 words that occur once.
+    draw = random.Random(1)
+    texts = [" ".join(f"{draw.choice('abcde')} rare{number}x{at}" for at in range(200)) for number in range(500)]
+    rows = [(number, text, "en") for number, text in enumerate(texts + ["spam"] * flood)]
+    docs, collected = documents(spark, rows, partitions=2), []
+    collect = type(docs).collect
+    monkeypatch.setattr(type(docs), "collect", lambda frame: collected.append(frame) or collect(frame))
+    (reference,) = fit_references(docs, common_words=3)
+    assert reference.words == common_shares(rows, 3)["en"]
+    assert 0 < sum(shuffled_rows(frame._jdf.queryExecution().executedPlan()) for frame in collected) < 20_000
+
+
+@pytest.mark.parametrize("buckets", [2, 4096])
+@pytest.mark.parametrize("guess", ["", "b"])
+@pytest.mark.parametrize("common_words", [1, 3])
+def test_common_words_are_exact_however_poor_the_guess(spark, monkeypatch, buckets, guess, common_words):
+    monkeypatch.setattr(quality_rules, "_WORD_BUCKETS", buckets)
+    monkeypatch.setattr(quality_rules, "_any_word", lambda text: F.lit(guess))
+    rows = [(1, "b b a a c d e", "tie"), (2, "b b b b c a", "clear"), (3, "z y x w v u", "flat"), (4, "b", "lone")]
+    found = fit_references(documents(spark, rows), common_words)
+    assert {reference.lang: reference.words for reference in found} == common_shares(rows, common_words)
+
+
+def test_common_words_of_null_empty_and_repeated_rows(spark):
+    texts = [None, "", " \n", "é e z é", "a\tb\r\nb", "\U0001f600 \uffff", "no\u00a0break"]
+    rows = [(doc_id, text, lang) for doc_id in (1, 1, None) for text in texts for lang in ("en", "", None)]
+    rows += [(2, None, "none"), (3, "\U0001f600 \uffff é z a", "ties")]
+    found = fit_references(documents(spark, rows), common_words=4)
+    assert {reference.lang: reference.words for reference in found} == common_shares(rows, 4)
+
+
 def test_counts_on_odd_rows(spark, references):
     rows = [*odd_rows(), *REPETITIVE, (-8, prose(4, 25) * 800)]
     report = judge_quality(documents(spark, rows), references).collect()
