@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions import codes
@@ -32,10 +32,12 @@ class Subscription:
     symbols: Sequence[str] | DataFrame | None = None
     transform: Transform | None = None
 
-    def of_symbols(self, rows: DataFrame) -> DataFrame:
-        if isinstance(self.symbols, DataFrame):
-            return rows.join(self.symbols.toDF("symbol"), "symbol", "left_semi")
-        return rows if self.symbols is None else rows.where(F.col("symbol").isin(list(self.symbols)))
+    def of_symbols(self, rows: DataFrame, exempt: Column | bool = False) -> DataFrame:
+        """The rows of the subscribed symbols, and those for which ``exempt`` holds."""
+        if self.symbols is None:
+            return rows
+        symbols = self.symbols.toDF("symbol") if isinstance(self.symbols, DataFrame) else list(self.symbols)
+        return rows.where(F.col("symbol").isin(symbols) | exempt)
 
     def transformed(self, rows: DataFrame) -> DataFrame:
         return self.transform(rows) if self.transform else rows
@@ -56,9 +58,15 @@ def by_route(subscriptions: Sequence[Subscription], data_types: Sequence[str]) -
 class FeedRouter(NumberedStreamJob):
     """Decode the subscribed ticks of ``feeds``, streams by data type, into one of ``tables`` per type and market."""
 
+    # Routes share no tick, so the feeds are read once into a cache and each route drops the repeats of its own part.
+    rereads_batch = True
+    rereads_fresh = False
+    splits_fresh = True
+
     def __init__(self, feeds: Mapping[str, DataFrame], folder: str, subscriptions: Sequence[Subscription]):
         self._routes = by_route(subscriptions, list(feeds))
-        subscribed = reduce(DataFrame.unionByName, [self._select(feeds, wanted) for wanted in subscriptions])
+        data_types = dict.fromkeys(wanted.data_type for wanted in subscriptions)
+        subscribed = reduce(DataFrame.unionByName, [self._select(feeds[name], name) for name in data_types])
         super().__init__(subscribed, folder, _ROUTED_LINE)
         self.tables = {
             route: self.batch_table("_".join(route), self._decode(self.empty_batch(), route).schema)
@@ -69,11 +77,14 @@ class FeedRouter(NumberedStreamJob):
         for route, table in self.tables.items():
             table.append_batch(self._decode(batch, route), batch_id)
 
-    @staticmethod
-    def _select(feeds: Mapping[str, DataFrame], wanted: Subscription) -> DataFrame:
-        in_market = F.col("market_code") == codes.market_code(wanted.market)
-        ticks = wanted.of_symbols(feeds[wanted.data_type].where(in_market))
-        routed = ticks.withColumns({"data_type": F.lit(wanted.data_type), "market": F.lit(wanted.market)})
+    def _select(self, feed: DataFrame, data_type: str) -> DataFrame:
+        """The ticks of all subscriptions to a feed, from one scan of it."""
+        code = F.col("market_code")
+        by_code = {codes.market_code(one.market): one for one in self._routes.values() if one.data_type == data_type}
+        ticks = feed.where(code.isin(list(by_code)))
+        for own_code, wanted in by_code.items():
+            ticks = wanted.of_symbols(ticks, exempt=code != own_code)
+        routed = ticks.withColumns({"data_type": F.lit(data_type), "market": codes.market_name(code)})
         return routed.select(*_ROUTED_TICK, "symbol", "packed_time", "price", "quantity", "received_at")
 
     def _decode(self, batch: DataFrame, route: tuple[str, str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedmill.operators import sequences
 from feedmill.plans.pruning import within_bounds, within_ranges
-from feedmill.plans.storage import cached
+from feedmill.plans.storage import cached, materialize
 from feedmill.streaming.job import StreamJob
 
 
@@ -28,16 +28,19 @@ class SeenNumbers:
         schema = sequences.presence(job.empty_batch(), line, number).schema
         self.words = job.history(name, schema, sort_by=["word"], partition_by=self._day)
 
-    def admit(self, rows: DataFrame, batch_id: int, distinct: bool = True) -> DataFrame:
+    def admit(self, rows: DataFrame, batch_id: int, distinct: bool = True, in_parts: bool = False) -> DataFrame:
         """Note a batch's numbers, and return its distinct rows whose number no earlier batch held.
 
-        ``distinct`` may be turned off for a batch that is known to hold no row twice.
+        ``distinct`` may be turned off for a batch that is known to hold no row twice. If the result will be read
+        ``in_parts``, the lookup of earlier numbers is stored, so that it runs only once.
         """
         self.words.append_batch(sequences.presence(rows, self._line, self._number), batch_id)
         rows = rows.distinct() if distinct else rows
         if self.words.is_first(batch_id):
             return rows
-        return sequences.absent_from(rows, self._earlier(batch_id), self._line, self._number)
+        earlier = self._earlier(batch_id)
+        earlier = materialize(earlier, "earlier-numbers") if in_parts else earlier
+        return sequences.absent_from(rows, earlier, self._line, self._number)
 
     def admit_words(self, words: DataFrame, batch_id: int) -> DataFrame:
         """:meth:`admit` for numbers that are words already. A word without a new number comes back empty."""
@@ -72,6 +75,9 @@ class NumberedStreamJob(StreamJob):
     # Whether :meth:`process_fresh` passes over its rows more than once.
     rereads_fresh = True
 
+    # Whether :meth:`process_fresh` reads its rows in several parts that share no row.
+    splits_fresh = False
+
     def __init__(self, rows: DataFrame, folder: str, line: Sequence[str], number: str = "seq"):
         super().__init__(rows, folder)
         self._seen = SeenNumbers(self, "seen", line, number)
@@ -81,6 +87,6 @@ class NumberedStreamJob(StreamJob):
         """Write what follows from the distinct rows that no earlier batch held."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self._seen.admit(batch, batch_id)
+        fresh = self._seen.admit(batch, batch_id, in_parts=self.splits_fresh)
         with cached(fresh) if self.rereads_fresh else nullcontext():
             self.process_fresh(fresh, batch_id)

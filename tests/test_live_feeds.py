@@ -4,7 +4,7 @@ import pytest
 
 from feedmill.operators import sequences
 from feedmill.sources.tables import stream_files
-from feedmill.streaming.feeds import SequenceGuard
+from feedmill.streaming.feeds import FeedRouter, SequenceGuard, Subscription
 from tests.support import assert_same_rows
 
 DAY = 20240102
@@ -74,3 +74,46 @@ def test_the_guard_on_null_keys_shared_numbers_repeats_and_empty_batches(feeds):
     assert_same_rows(guard.status.read(), [(1, 1, DAY, 4, 128, 1, 123, True), (1, 2, DAY, 0, 2, 1, 1, True)])
     released = [(seq, "order") for seq in (1, 2, 3, 4)] + [(1, "trade"), (3, "trade")]
     assert_same_rows(guard.released.read().select("seq", "msg_type"), released)
+
+
+def test_the_router_reads_each_feed_once_per_batch(spark, feeds):
+    symbols = {"sh": spark.createDataFrame([("600000",)], "code string"), "sz": None}
+    wanted = [Subscription(data_type, market, symbols[market]) for data_type in feeds.streams for market in symbols]
+    router = FeedRouter(feeds.streams, feeds.folder, wanted)
+    assert feeds.run(router, ticks(1, 2) + ticks(1, market=2), ticks(3) + ticks(2, market=2)) == 5
+    assert feeds.run(router, ticks(2, 4), ticks(3, market=2)) == 3
+
+
+def test_no_route_looks_up_the_seen_numbers_again(feeds):
+    files = []
+
+    def note_files(rows):
+        files.extend(rows.inputFiles())
+        return rows
+
+    router = FeedRouter(feeds.streams, feeds.folder, [Subscription("order", "sh", transform=note_files)])
+    feeds.run(router, ticks(1))
+    feeds.run(router, ticks(1, 2))
+    assert_same_rows(router.tables["order", "sh"].read().select("seq"), [(1,), (2,)])
+    assert files and not [file for file in files if f"{feeds.folder}/seen" in file]
+
+
+def test_each_subscription_keeps_to_its_own_market_and_symbols(spark, feeds):
+    listed = spark.createDataFrame([("a",), ("a",), (None,)], "code string")
+    symbols = {("order", "sh"): listed, ("trade", "sz"): ["b"], ("order", "sz"): None, ("trade", "sh"): []}
+    router = FeedRouter(feeds.streams, feeds.folder, [Subscription(*route, own) for route, own in symbols.items()])
+    named = list(enumerate(["a", "b", None, "", "A"], 1))
+    rows = [(market, 1, DAY, seq, symbol) for market in (1, 2, 3, None) for seq, symbol in named]
+    # Without a whole key, a tick is recognised as a repeat only within its batch.
+    rows += ticks(8, channel=None, symbol="a") + ticks(9, day=None, symbol="a")
+    for batch in (rows * 2 + ticks(None, None, symbol="a"), [], rows):
+        feeds.run(router, batch, batch)
+    expected = {
+        ("order", "sh"): [(1, "a"), (None, "a")] + [(8, "a"), (9, "a")] * 2,
+        ("order", "sz"): named,
+        ("trade", "sh"): [],
+        ("trade", "sz"): [(2, "b")],
+    }
+    for route, table in router.tables.items():
+        routed = table.read().select("data_type", "market", "seq", "symbol")
+        assert_same_rows(routed, [(*route, *tick) for tick in expected[route]])
